@@ -1,0 +1,69 @@
+"""From features to the small weighted table on which a forest is grown.
+
+The order of category codes means nothing, and a tree of limited depth cannot tell thousands of stops
+apart by it. For regression the best split of a category follows its mean target (Breiman et al.,
+"Classification and Regression Trees", 1984), so each code is given a *level*: its mean training duration
+on a logarithmic scale. Start times are used by the hour. Rows that then look alike are merged into one
+weighted row, which leaves the gain of every split unchanged and makes the cost of growing trees almost
+independent of the size of the timetable.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linewise.functions.clock import SECONDS_PER_HOUR
+from linewise.operators.model.features import CATEGORY_COLUMNS, CODED_FEATURES, UNKNOWN
+
+# Neighbouring levels are about 9% apart, which makes fewer than 100 of them up to an hour.
+LEVELS_PER_LOG_UNIT = 12
+
+# Everything about a segment that its prediction depends on.
+SITUATION = (*CATEGORY_COLUMNS, "direction_id", "start_hour")
+
+# What the trees split on, in the order of the five features.
+TREE_INPUTS = ("route_encoded_level", "direction", "start_hour", "from_encoded_level", "to_encoded_level")
+
+
+def with_start_hour(rows: DataFrame) -> DataFrame:
+    """Add ``start_hour``, on the service day's clock."""
+    return rows.withColumn("start_hour", F.floor(F.col("start_time_sec") / SECONDS_PER_HOUR))
+
+
+def tally(rows: DataFrame, *by: str) -> DataFrame:
+    """The ``row_count`` and ``total_sec`` of the segments in each situation."""
+    totals = [F.count("*").alias("row_count"), F.sum("duration_sec").alias("total_sec")]
+    return with_start_hour(rows).groupBy(*by, *SITUATION).agg(*totals)
+
+
+def mean_duration() -> Column:
+    """The aggregate that gives the mean duration of the segments behind some tallies."""
+    return F.try_divide(F.sum("total_sec"), F.sum("row_count"))
+
+
+def fit_levels(coded_tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``level`` of each ``code`` of each coded ``feature``."""
+    per_code = coded_tallies.unpivot([*scope, "row_count", "total_sec"], list(CODED_FEATURES), "feature", "code")
+    return per_code.groupBy(*scope, "feature", "code").agg(_level(mean_duration()).alias("level"))
+
+
+def with_tree_inputs(coded: DataFrame, levels: DataFrame, overall_mean: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """Add the ``TREE_INPUTS``. A code without a level borrows a stop's, the route's or the overall mean's."""
+    for feature in CODED_FEATURES:
+        lookup = levels.where(F.col("feature") == feature).select(*scope, "code", "level")
+        coded = coded.join(lookup.toDF(*scope, feature, f"{feature}_level"), [*scope, feature], "left")
+    names = [f"{feature}_level" for feature in CODED_FEATURES]
+    filled = {name: F.coalesce(name, *reversed(names), _level(overall_mean)) for name in names}
+    return coded.withColumns({**filled, "direction": F.coalesce("direction_id", F.lit(UNKNOWN))})
+
+
+def weighted_rows(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per combination of ``TREE_INPUTS``, with its ``row_count`` and ``mean_sec``."""
+    return tallies.groupBy(*scope, *TREE_INPUTS).agg(mean_duration().alias("mean_sec"), F.sum("row_count").alias("row_count"))
+
+
+def _level(seconds: Column) -> Column:
+    return F.rint(F.log(seconds) * LEVELS_PER_LOG_UNIT).cast("int")

@@ -1,0 +1,155 @@
+"""Window functions that stay parallel when one group holds much of the data.
+
+A Spark window sends each group to a single task. ``along`` first looks for groups too large for
+that. It cuts those into ranges, runs the window inside each range, and hands on one summary row per
+range. All other groups, which usually means all groups, take an ordinary window with one shuffle.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from linewise.runtime import limits
+from linewise.runtime.scratch import materialize, materialize_measured
+
+# A group at the size limit leaves about this many rows in the sample that looks for large groups.
+_SAMPLED_ROWS_AT_LIMIT = 100
+
+
+@dataclass(frozen=True)
+class Neighbour:
+    """A column's value in the next or previous row; with ``skip_nulls``, in the nearest that has one."""
+
+    column: str
+    forward: bool
+    skip_nulls: bool = False
+
+    def over(self, window: WindowSpec) -> Column:
+        """The value where the window holds the whole group."""
+        return self._nearest(self.column, self.skip_nulls).over(window)
+
+    def range_summary(self, order: Column) -> Column:
+        """What a range offers to the rows of the adjoining ranges."""
+        pick = F.min_by if self.forward else F.max_by
+        eligible = F.col(self.column).isNotNull() if self.skip_nulls else F.lit(True)
+        return pick(F.struct(self.column), F.when(eligible, order))
+
+    def carried(self, summary: str, ranges: WindowSpec) -> Column:
+        """What a range inherits from the summaries of the others."""
+        return self._nearest(summary, skip_nulls=True).over(ranges)[self.column]
+
+    def completed(self, window: WindowSpec, carried: Column) -> Column:
+        """The value where the window holds one range of the group."""
+        if self.skip_nulls:
+            return F.coalesce(self.over(window), carried)
+        has_neighbour = self._nearest("true", skip_nulls=False).over(window)
+        return F.when(has_neighbour, self.over(window)).otherwise(carried)
+
+    def _nearest(self, value: str, skip_nulls: bool) -> Column:
+        return F.expr(f"{'lead' if self.forward else 'lag'}({value}) {'IGNORE' if skip_nulls else 'RESPECT'} NULLS")
+
+
+@dataclass(frozen=True)
+class RunningTotal:
+    """The sum of a non-null column up to and including the row; without a column, the row's number."""
+
+    column: str | None = None
+
+    def over(self, window: WindowSpec) -> Column:
+        """The value where the window holds the whole group."""
+        if self.column is None:
+            return F.row_number().over(window).cast("long")
+        return F.sum(self.column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def range_summary(self, order: Column) -> Column:
+        """What a range adds to the rows of all later ranges, whatever its own order."""
+        return F.count("*") if self.column is None else F.sum(self.column)
+
+    def carried(self, summary: str, ranges: WindowSpec) -> Column:
+        """What a range inherits from the summaries of the others."""
+        return F.sum(summary).over(ranges) - F.col(summary)
+
+    def completed(self, window: WindowSpec, carried: Column) -> Column:
+        """The value where the window holds one range of the group."""
+        return self.over(window) + carried
+
+
+OrderedColumn = Neighbour | RunningTotal
+
+
+def following(column: str, skip_nulls: bool = False) -> Neighbour:
+    """Like ``lead``."""
+    return Neighbour(column, True, skip_nulls)
+
+
+def preceding(column: str, skip_nulls: bool = False) -> Neighbour:
+    """Like ``lag``."""
+    return Neighbour(column, False, skip_nulls)
+
+
+def row_number() -> RunningTotal:
+    """The row's position in its group, from 1."""
+    return RunningTotal()
+
+
+def along(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Mapping[str, OrderedColumn],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``columns``, computed along each group of ``keys`` in ascending ``order``, nulls first.
+
+    ``prepare`` may derive columns row by row, including those to order by. It runs after the shuffle,
+    so its cost is spread over all tasks however few splits the input has. Looking for large groups
+    evaluates the keys of ``frame`` once more, or those of ``sized_like``, a cheaper frame with the same groups.
+    """
+    keys = list(keys)
+    limit = limits.GROUP_ROWS.of(frame.sparkSession)
+
+    def in_whole_groups(rows: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return prepare(rows.repartition(*keys)).withColumns({name: spec.over(window) for name, spec in columns.items()})
+
+    large = _large_groups(frame if sized_like is None else sized_like, keys, limit)
+    if large.isEmpty():
+        return in_whole_groups(frame)
+    large = materialize(large)
+    in_ranges = _in_ranges(prepare(frame.join(large, keys, "left_semi")), keys, order, columns, limit)
+    return in_whole_groups(frame.join(large, keys, "left_anti")).unionByName(in_ranges)
+
+
+def _large_groups(frame: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Keys with roughly ``limit`` rows or more. Either path is exact, so a sample is enough to choose."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sizes = frame.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return sizes.where(F.col("count") > limit * fraction).select(*keys)
+
+
+def _in_ranges(
+    rows: DataFrame, keys: list[str], order: Sequence[str], columns: Mapping[str, OrderedColumn], limit: int
+) -> DataFrame:
+    # The tie-break lets even identical rows fall into different ranges. It and the range number
+    # are written down before use, so that a retried task cannot see other values.
+    rows, count = materialize_measured(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    order = [*order, "_tie"]
+    ranged = rows.repartitionByRange(max(2, math.ceil(2 * count / limit)), *keys, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+    summaries = ranged.groupBy(*keys, "_range").agg(
+        *[spec.range_summary(F.struct(*order)).alias(name) for name, spec in columns.items()]
+    )
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    carried = summaries.select(
+        *keys, "_range", F.struct(*[spec.carried(name, ranges).alias(name) for name, spec in columns.items()]).alias("_carried")
+    )
+    window = Window.partitionBy(*keys, "_range").orderBy(*order)
+    completed = {name: spec.completed(window, F.col("_carried")[name]) for name, spec in columns.items()}
+    return ranged.join(carried, [*keys, "_range"]).withColumns(completed).drop("_tie", "_range", "_carried")

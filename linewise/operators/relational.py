@@ -1,0 +1,55 @@
+"""Small relational building blocks that several operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linewise.runtime import limits
+from linewise.runtime.parallel import task_count
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which null matches null. The keys appear once."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner many-to-many join that divides crowded keys among tasks.
+
+    Adaptive execution splits a join by the size of its input, so it misses a key whose input is
+    small but whose matches are many. Here each key's right rows are hashed on ``spread_by`` into as
+    many slices as their number calls for, and the left rows visit every slice of their key.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    slice_count = F.ceil(F.count("*") / limits.JOIN_SLICE_ROWS.of(spark))
+    slices = right.groupBy(*keys).agg(slice_count.alias("_slices"))
+    right = right.join(slices, keys).withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.col("_slices")))
+    left = left.join(slices, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    left, right = (side.drop("_slices").repartition(task_count(spark), *keys, "_slice") for side in (left, right))
+    return left.join(right, [*keys, "_slice"]).drop("_slice")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Compare two tables with unique keys.
+
+    One row per key that is ``added``, ``removed`` or has ``changed`` values, with each value as
+    ``old_<name>`` and ``new_<name>``. Null equals only null.
+    """
+    old, new = F.col("_old"), F.col("_new")
+    both = before.select(*keys, F.struct(*values).alias("_old")).join(
+        after.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
+    )
+    change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    pairs = [side[name].alias(f"{age}_{name}") for name in values for age, side in (("old", old), ("new", new))]
+    return both.where(~old.eqNullSafe(new)).select(*keys, change_type.alias("change_type"), *pairs)
