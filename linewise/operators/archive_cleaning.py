@@ -76,27 +76,19 @@ def cleaning_report(profile: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_records(chunks: DataFrame) -> DataFrame:
-    """The CSV ``record`` and its ``line`` for every row of every cleaned table; the header is line 0."""
+def cleaned_text(chunks: DataFrame) -> DataFrame:
+    """Each chunk as cleaned CSV ``text`` for the file ``name`` in its archive's ``folder``. Nothing is shuffled."""
 
     def cleaned(fields: Column) -> Column:
         def value(is_date: Column, index: Column) -> Column:
             return F.when(is_date, iso_date(F.get(fields, index))).otherwise(F.get(fields, index))
 
-        return F.transform("is_date", value)
+        return csv_record(F.transform("is_date", value))
 
+    header = F.when(F.col("first_row") == 0, csv_record(F.col("header")))
+    records = F.concat_ws("\n", header, F.transform("rows", cleaned), F.lit(""))
     tables = chunks.where(F.col("status") == "table").withColumn("is_date", F.transform("header", _is_date))
-    with_header = F.concat(F.array("header"), F.transform("rows", cleaned))
-    return (
-        tables.select(*_MEMBER, "first_row", F.posexplode(with_header).alias("offset", "fields"))
-        .where((F.col("offset") > 0) | (F.col("first_row") == 0))
-        .select(
-            "archive_id",
-            _output_name().alias("output_name"),
-            (F.col("first_row") + F.col("offset")).alias("line"),
-            csv_record(F.col("fields")).alias("record"),
-        )
-    )
+    return tables.select(F.col("archive_id").cast("string").alias("folder"), _output_name().alias("name"), records.alias("text"))
 
 
 def _is_date(column_name: Column) -> Column:

@@ -1,39 +1,42 @@
-"""Journeys that one train serves without a change."""
+"""Journeys that one train serves without a change.
+
+Each pair of stops is looked up from its quieter end: the calls there become *probes* that search their
+trip for a call at the busier end, so a pair with the hub costs only as much as its other stop. A probe
+at the destination looks backwards and one at the origin forwards. Multiplying sequence numbers and times
+by a ``sign`` of 1 or -1 makes these the same search, for an earlier call that is not later in time.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import along, preceding
+from linewise.operators.ordering import along, large_groups, preceding
+from linewise.operators.relational import union_all
 from linewise.operators.requests import ENDS
-from linewise.operators.segments import with_service_seconds
-from linewise.runtime.parallel import task_count
+from linewise.operators.segments import CALL_ORDER, with_service_seconds
+from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize, materialize_measured
 
-# Calls of one trip at one stop up to which comparing every departure with every arrival is cheapest.
-FEW_VISITS = 16
+# In a trip with more calls than this, a probe no longer compares itself with each call at the busier end.
+LONG_TRIP_CALLS = 1_000
 
-_VISIT = ["trip_id", "stop_id"]
+_VISIT = ["trip_id", "busy"]
 
 
-def direct_rides(stop_times: DataFrame, pairs: DataFrame, few_visits: int = FEW_VISITS) -> DataFrame:
+def direct_rides(stop_times: DataFrame, pairs: DataFrame, long_trip_calls: int = LONG_TRIP_CALLS) -> DataFrame:
     """Per distinct pair of different stops, the trips that ride from one to the other and the fastest ride.
 
     A ride lasts from a call's departure to the arrival of a later call of the trip, and is never negative.
     """
-    pairs = materialize(pairs.where(F.col("origin") != F.col("destination")).select(*ENDS))
-    requested = pairs.select(F.explode(F.array(*ENDS)).alias("stop_id"))
-    calls = with_service_seconds(stop_times.join(requested, "stop_id", "left_semi"))
-    calls = materialize(calls.select(*_VISIT, "stop_sequence", "arrival_time_sec", "departure_time_sec").distinct())
-    visits, most_visits = materialize_measured(calls.groupBy(*_VISIT).count(), F.max("count"))
-
-    serving = _trips_serving_both_ends(pairs, visits)
-    rides = _compare_calls(serving.where(F.col("visits") <= few_visits), calls)
-    if (most_visits or 0) > few_visits:
-        rides = rides.unionByName(_merge_calls(serving.where(F.col("visits") > few_visits), calls))
-
-    per_trip = rides.where(F.col("seconds") >= 0).groupBy(*ENDS, "trip_id").agg(F.min("seconds").alias("seconds"))
+    pairs = pairs.where(F.col("origin") != F.col("destination")).select(*ENDS)
+    calls = materialize(with_service_seconds(spread(stop_times, "trip_id")).select("trip_id", *CALL_ORDER))
+    sided = materialize(_with_quiet_and_busy_end(pairs, calls))
+    long_trips, long_count = materialize_measured(large_groups(calls, ["trip_id"], long_trip_calls))
+    per_trip = _compare_calls(sided, calls.join(long_trips, "trip_id", "left_anti"))
+    if long_count:
+        per_trip = per_trip.unionByName(_merge_calls(sided, calls.join(long_trips, "trip_id", "left_semi").distinct()))
+
     best = per_trip.groupBy(*ENDS).agg(F.count("*").alias("trips"), F.min(F.struct("seconds", "trip_id")).alias("best"))
     return pairs.join(best, list(ENDS), "left").select(
         *ENDS,
@@ -43,61 +46,63 @@ def direct_rides(stop_times: DataFrame, pairs: DataFrame, few_visits: int = FEW_
     )
 
 
-def _trips_serving_both_ends(pairs: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each pair with every trip that calls at both its stops, and the lesser number of ``visits``.
-
-    The trips of a pair's quieter stop are tested against the busier one, so that a pair with the hub
-    costs only as much as its other end.
-    """
-    traffic = visits.groupBy("stop_id").agg(F.count("*").alias("trips"))
+def _with_quiet_and_busy_end(pairs: DataFrame, calls: DataFrame) -> DataFrame:
+    traffic = calls.groupBy("stop_id").count()
     for end in ENDS:
-        pairs = pairs.join(traffic.toDF(end, f"{end}_trips"), end)
-    quiet, busy = (pick(*[F.struct(F.col(f"{end}_trips").alias("trips"), F.col(end).alias("id")) for end in ENDS])["id"] for pick in (F.least, F.greatest))
-    scattered = visits.repartition(task_count(visits.sparkSession))
-    return (
-        pairs.select(*ENDS, quiet.alias("quiet"), busy.alias("busy"))
-        .join(scattered.toDF("trip_id", "quiet", "quiet_visits"), "quiet")
-        .join(visits.toDF("trip_id", "busy", "busy_visits"), ["trip_id", "busy"])
-        .select(*ENDS, "trip_id", F.least("quiet_visits", "busy_visits").alias("visits"))
+        pairs = pairs.join(traffic.toDF(end, f"{end}_calls"), end)
+    backwards = F.col("destination_calls") < F.col("origin_calls")
+    origin, destination = map(F.col, ENDS)
+    return pairs.select(
+        *ENDS,
+        F.when(backwards, 1).otherwise(-1).cast("long").alias("sign"),
+        F.when(backwards, destination).otherwise(origin).alias("stop_id"),
+        F.when(backwards, origin).otherwise(destination).alias("busy"),
     )
 
 
-def _compare_calls(serving: DataFrame, calls: DataFrame) -> DataFrame:
-    """The ``seconds`` of every ride, for trips that visit one of the two stops only a few times."""
-    departures = calls.select(*_VISIT, "stop_sequence", "departure_time_sec").toDF("trip_id", "origin", "boards", "leaves")
-    arrivals = calls.select(*_VISIT, "stop_sequence", "arrival_time_sec").toDF("trip_id", "destination", "alights", "arrives")
-    return (
-        serving.join(departures, ["trip_id", "origin"])
-        .join(arrivals, ["trip_id", "destination"])
-        .where(F.col("alights") > F.col("boards"))
-        .select(*ENDS, "trip_id", (F.col("arrives") - F.col("leaves")).alias("seconds"))
-    )
+def _probes(sided: DataFrame, calls: DataFrame) -> DataFrame:
+    sequence, time = _signed(is_probe=True)
+    return sided.join(calls, "stop_id").select(*ENDS, *_VISIT, "sign", sequence.alias("sequence"), time.alias("time"))
+
 
+def _signed(is_probe: bool) -> tuple[Column, Column]:
+    """A call's sequence number, and the time at which the ride begins or ends there, both times the sign."""
+    ends_ride = (F.col("sign") > 0) == is_probe
+    time = F.when(ends_ride, F.col("arrival_time_sec")).otherwise(F.col("departure_time_sec"))
+    return F.col("sign") * F.col("stop_sequence"), F.col("sign") * time
 
-def _merge_calls(serving: DataFrame, calls: DataFrame) -> DataFrame:
-    """Rides that include the shortest, for trips that circle past both stops too often to pair all calls.
 
-    One sequence number is below another exactly if, at some bit, they agree above it and only the second
-    has it set. Within such a bit and prefix every departure precedes every arrival, so each arrival just
-    needs the latest departure that is not after it.
+def _compare_calls(sided: DataFrame, calls: DataFrame) -> DataFrame:
+    sequence, time = _signed(is_probe=False)
+    matches = _probes(sided, calls).join(calls.withColumnRenamed("stop_id", "busy"), _VISIT)
+    return _shortest_per_trip(matches.where(sequence < F.col("sequence")), F.col("time") - time)
+
+
+def _merge_calls(sided: DataFrame, calls: DataFrame) -> DataFrame:
+    """The same result by sorting, for trips that may pass two stops so often that their calls cannot be paired.
+
+    One number is below another exactly if, at some bit, they agree above it and only the second has it
+    set. Within such a bit and prefix every call at the busier end is earlier in the trip than every probe,
+    so each probe just needs the nearest of them that is not later in time.
     """
-    lowest, highest = calls.agg(F.min("stop_sequence"), F.max("stop_sequence")).first()
-    bits = F.explode(F.sequence(F.lit(0), F.lit((highest - lowest).bit_length())))
-    shifted = F.call_function("shiftright", F.col("stop_sequence").cast("long") - lowest, F.col("bit"))
-
-    def events(end: str, time: str, is_arrival: int) -> DataFrame:
-        at_end = serving.join(calls.withColumnRenamed("stop_id", end), ["trip_id", end]).withColumn("bit", bits)
-        return at_end.where(F.isnotnull(time) & (shifted % 2 == is_arrival)).select(
-            *ENDS,
-            "trip_id",
-            "bit",
-            F.shiftright(shifted, 1).alias("prefix"),
-            F.col(time).alias("time"),
-            F.lit(is_arrival).alias("is_arrival"),
-        )
-
-    timeline = events("origin", "departure_time_sec", 0).unionByName(events("destination", "arrival_time_sec", 1))
-    timeline = materialize(timeline.withColumn("leaves", F.when(F.col("is_arrival") == 0, F.col("time"))))
-    latest = {"left": preceding("leaves", skip_nulls=True)}
-    matched = along(timeline, [*ENDS, "trip_id", "bit", "prefix"], ["time", "is_arrival"], latest)
-    return matched.where(F.col("is_arrival") == 1).select(*ENDS, "trip_id", (F.col("time") - F.col("left")).alias("seconds"))
+    offset = calls.agg(F.max(F.abs(F.col("stop_sequence").cast("long")))).first()[0]
+    sequence, time = _signed(is_probe=False)
+    partners = (
+        calls.withColumnRenamed("stop_id", "busy")
+        .join(sided.select("busy", "sign").distinct(), "busy")
+        .select(*_VISIT, "sign", sequence.alias("sequence"), time.alias("time"), time.alias("partner_time"))
+    )
+    upper_bits = F.call_function("shiftright", F.col("sequence") + offset, F.col("bit"))
+    timeline = materialize(
+        union_all([partners.withColumn("is_probe", F.lit(0)), _probes(sided, calls).withColumn("is_probe", F.lit(1))])
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(offset.bit_length()))))
+        .where(F.isnotnull("time") & (upper_bits % 2 == F.col("is_probe")))
+        .withColumn("prefix", F.shiftright(upper_bits, 1))
+    )
+    nearest = {"nearest": preceding("partner_time", skip_nulls=True)}
+    matches = along(timeline, [*_VISIT, "sign", "bit", "prefix"], ["time", "is_probe"], nearest)
+    return _shortest_per_trip(matches.where(F.col("is_probe") == 1), F.col("time") - F.col("nearest"))
+
+
+def _shortest_per_trip(matches: DataFrame, seconds: Column) -> DataFrame:
+    return matches.where(seconds >= 0).groupBy(*_VISIT, *ENDS).agg(F.min(seconds).alias("seconds"))

@@ -8,6 +8,7 @@ A city on its own thus has no gate, and one that hangs on a hub has the hub as i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -19,13 +20,16 @@ from pyspark.sql.types import StructType
 from linewise.operators.graph.components import connected_labels, neighbourhoods
 from linewise.operators.graph.in_cell import GATE, LINK, SEED, TARGET
 from linewise.operators.ordering import RunningTotal, along
-from linewise.operators.relational import union_all
+from linewise.operators.relational import salted_join, union_all
 from linewise.runtime import limits
 from linewise.runtime.parallel import task_count
 from linewise.runtime.scratch import materialize, materialize_measured
 
 CellFunction = Callable[[pa.Table], pa.Table]
 
+# Pieces without a hub are hashed into bins this full on average, so that tiny ones share a task.
+_BIN_FILL = 0.05
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -33,7 +37,8 @@ class Cells:
 
     ``links`` holds the graph's rows with their ``cell``. If they have a ``layers`` column, a link
     exists only for searches in one of those layers, or for all where it is null. ``members`` has a row
-    per ``node`` and ``cell``, with ``is_gate`` and ``is_dead_end``: the node is the cell's only gate.
+    per ``node`` and ``cell`` with three flags: ``is_gate``, ``is_dead_end`` if the node is the cell's
+    only gate, and ``is_closed`` if the cell has no gate at all.
     """
 
     links: DataFrame
@@ -49,6 +54,13 @@ class Cells:
         members = self.members if where is None else self.members.where(where)
         return rows.join(members.select("node", "cell"), "node")
 
+    def place_widely(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """``place`` for when many searches stand at a hub and enter all of its many cells."""
+        if not self.has_gates:
+            return self.place(rows, where)
+        members = self.members if where is None else self.members.where(where)
+        return salted_join(rows, members.select("node", "cell"), ["node"], spread_by="cell")
+
     def run(
         self, function: CellFunction, schema: StructType | str, seeds: DataFrame, targets: DataFrame | None = None
     ) -> DataFrame:
@@ -58,7 +70,7 @@ class Cells:
         """
         spark = seeds.sparkSession
         tasks, group = task_count(spark), ["cell", "layer"]
-        block_count = F.ceil(F.approx_count_distinct("search") / limits.SEARCHES_PER_TASK.of(spark))
+        block_count = F.ceil(F.approx_count_distinct("search", 0.15) / limits.SEARCHES_PER_TASK.of(spark))
         visited = seeds.groupBy(*group).agg(block_count.alias("blocks"))
 
         work = seeds.withColumn("role", F.lit(SEED))
@@ -90,10 +102,10 @@ def cut_links(links: DataFrame, stops: Column, size: Column, capacity: int) -> C
     links, total = materialize_measured(links, F.sum(size))
     if (total or 0) <= capacity:
         links = links.withColumn("cell", F.lit(0).cast("long"))
-        members = _memberships(links, stops).withColumns({"is_gate": F.lit(False), "is_dead_end": F.lit(False)})
-        return Cells(links, members, has_gates=False)
+        flags = {"is_gate": F.lit(False), "is_dead_end": F.lit(False), "is_closed": F.lit(True)}
+        return Cells(links, _memberships(links, stops).withColumns(flags), has_gates=False)
 
-    links = materialize(_in_pieces(links, stops))
+    links = materialize(_in_pieces(links, stops, bins=math.ceil(total / (capacity * _BIN_FILL))))
     sizes = links.groupBy("cell").agg(F.sum(size).alias("size"))
     oversized = sizes.where(F.col("size") > capacity).select("cell")
     if not oversized.isEmpty():
@@ -109,18 +121,21 @@ def _adjacent(links: DataFrame, stops: Column) -> DataFrame:
     return links.select(F.inline(pairs)).distinct()
 
 
-def _in_pieces(links: DataFrame, stops: Column) -> DataFrame:
+def _in_pieces(links: DataFrame, stops: Column, bins: int) -> DataFrame:
     """Put each link into the cell of the piece that stays connected when the hubs are taken out."""
-    adjacent = _adjacent(links, stops)
-    degrees = adjacent.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
-    hubs = degrees.where(F.col("count") > limits.HUB_LINKS.of(links.sparkSession)).select("node")
+    adjacent = materialize(_adjacent(links, stops))
+    neighbours = adjacent.union(adjacent.select("dst", "src")).toDF("hub", "node")
+    hubs = neighbours.groupBy("hub").count().where(F.col("count") > limits.HUB_LINKS.of(links.sparkSession)).select("hub")
     inner = adjacent.join(hubs.toDF("src"), "src", "left_anti").join(hubs.toDF("dst"), "dst", "left_anti")
-    pieces = materialize(connected_labels(inner))
+    labels = materialize(connected_labels(inner))
+    at_hubs = neighbours.join(hubs, "hub").join(labels, "node").select("label", F.col("label").alias("own")).distinct()
+    shared = F.pmod(F.xxhash64("label"), bins).cast("string")
+    pieces = labels.join(at_hubs, "label", "left").select("node", F.coalesce("own", shared))
 
     # A link between a hub and a stop with no other neighbour belongs to no piece and makes its own.
     own_piece = F.concat_ws(" ", F.least("_first", "_second"), F.greatest("_first", "_second"))
     return (
-        links.withColumns({"_first": stops[0], "_second": stops[1]})
+        links.withColumns({"_first": stops[0], "_second": F.get(F.array_distinct(stops), 1)})
         .join(pieces.toDF("_first", "_first_piece"), "_first", "left")
         .join(pieces.toDF("_second", "_second_piece"), "_second", "left")
         .select(*links.columns, F.xxhash64(F.coalesce("_first_piece", "_second_piece", own_piece)).alias("cell"))
@@ -145,4 +160,5 @@ def _with_gates(memberships: DataFrame) -> DataFrame:
     members = memberships.join(sharing, "node")
     gate_counts = members.groupBy("cell").agg(F.count_if("is_gate").alias("gate_count"))
     is_dead_end = F.col("is_gate") & (F.col("gate_count") == 1)
-    return members.join(gate_counts, "cell").select("node", "cell", "is_gate", is_dead_end.alias("is_dead_end"))
+    flags = {"is_dead_end": is_dead_end, "is_closed": F.col("gate_count") == 0}
+    return members.join(gate_counts, "cell").withColumns(flags).drop("gate_count")

@@ -58,6 +58,29 @@ def extend_lists(prefixes: pa.ListArray, ends: np.ndarray, parent: np.ndarray, d
     return pa.ListArray.from_arrays(offsets, items.take(np.argsort(owners, kind="stable")), type=prefixes.type)
 
 
+class TimeIndex:
+    """Events sorted by a group number and then by time. ``order`` is the permutation that sorts them."""
+
+    def __init__(self, group: np.ndarray, time: np.ndarray) -> None:
+        self._earliest = time.min(initial=0)
+        self._span = time.max(initial=0) - self._earliest + 1
+        keys = self._key(group, time)
+        self.order = np.argsort(keys, kind="stable")
+        self._keys = keys[self.order]
+        self._ends = np.cumsum(np.bincount(group, minlength=1))
+
+    def first(self, group: np.ndarray, time: np.ndarray) -> np.ndarray:
+        """The position of each group's first event at or after a time; its ``end`` if there is none."""
+        return np.searchsorted(self._keys, self._key(group, time))
+
+    def end(self, group: np.ndarray) -> np.ndarray:
+        """The position after each group's last event."""
+        return self._ends.take(group, mode="clip")
+
+    def _key(self, group: np.ndarray, time: np.ndarray) -> np.ndarray:
+        return group * self._span + np.clip(time - self._earliest, 0, self._span)
+
+
 class Digraph:
     """Edges between nodes numbered below ``width``, which must be sorted by ``src``."""
 

@@ -60,11 +60,10 @@ class RouteRule:
         slots = choose_slots(cell, totals[self.costs[0]])
         columns = {cost: total[slots] for cost, total in totals.items()}
         if self.hops or self.path:
-            hops, parent, seed = self._route_tree(cell, is_cheapest)
-            columns["hops"] = hops[slots]
-        if self.path:
-            so_far = cell.seeds["path"].combine_chunks().take(seed[slots])
-            columns["path"] = extend_lists(so_far, slots, parent, lambda steps: cell.nodes.take(steps % cell.graph.width))
+            tree = _RouteTree(cell, is_cheapest, by_path=self.path)
+            columns["hops"] = tree.hops[slots]
+            if self.path:
+                columns["path"] = tree.paths(slots)
         return cell.labels(slots, columns)
 
     def _least_costs(self, cell: CellSearch) -> tuple[dict[str, np.ndarray], StepFunction]:
@@ -75,29 +74,44 @@ class RouteRule:
             limit = UNREACHED
         return totals, allowed
 
-    def _route_tree(self, cell: CellSearch, is_cheapest: StepFunction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each slot's hops, parent slot and seed, by a breadth-first walk over the cheapest steps.
 
-        The frontier is kept in the order of its paths and a node's edges are in the order of their
-        stop ids, so the first step to reach a slot is the one with the smallest path.
-        """
-        hops, parent, seed = np.full((3, cell.shape[0] * cell.shape[1]), -1, np.int32)
+class _RouteTree:
+    """Each slot's ``hops`` and path, from a breadth-first walk over the cheapest steps.
+
+    The frontier is kept in the order of its paths and a node's edges are in the order of their stop
+    ids, so the first step to reach a slot is the one with the smallest path.
+    """
+
+    def __init__(self, cell: CellSearch, is_cheapest: StepFunction, by_path: bool) -> None:
+        self._cell = cell
+        self.hops, self._parent, self._seed = np.full((3, cell.shape[0] * cell.shape[1]), -1, np.int32)
         seed_hops = cell.seeds["hops"].to_numpy()
-        hops[cell.starts], seed[cell.starts] = seed_hops, np.arange(len(seed_hops))
-        paths = cell.seeds["path"].to_pylist() if self.path else [[]] * len(seed_hops)
-        seed_rank = np.argsort(sorted(range(len(paths)), key=paths.__getitem__))
+        self.hops[cell.starts], self._seed[cell.starts] = seed_hops, np.arange(len(seed_hops))
 
         frontier, level = cell.starts[:0], 0
         while len(frontier) or np.any(seed_hops >= level):
-            if np.any(seed_hops == level):
-                frontier = np.concatenate([frontier, cell.starts[seed_hops == level]])
-                frontier = frontier[np.argsort(seed_rank[seed[frontier]], kind="stable")]
+            joining = cell.starts[seed_hops == level]
+            frontier = np.concatenate([frontier, joining])
+            if by_path and len(joining):
+                self._restore_order(frontier, joining)
             tail, edge, head = cell.graph.steps(frontier)
-            discovers = np.flatnonzero((hops[head] < 0) & is_cheapest(tail, edge, head))
+            discovers = np.flatnonzero((self.hops[head] < 0) & is_cheapest(tail, edge, head))
             winners = discovers[np.sort(np.unique(head[discovers], return_index=True)[1])]
-            frontier, level = head[winners], level + 1
-            hops[frontier], parent[frontier], seed[frontier] = level, tail[winners], seed[tail[winners]]
-        return hops, parent, seed
+            tail, frontier, level = tail[winners], head[winners], level + 1
+            self.hops[frontier], self._parent[frontier], self._seed[frontier] = level, tail, self._seed[tail]
+
+    def paths(self, slots: np.ndarray) -> pa.ListArray:
+        """The stop ids from each slot's origin, which may lie in another cell, to the slot."""
+        cell = self._cell
+        so_far = cell.seeds["path"].combine_chunks().take(self._seed[slots])
+        return extend_lists(so_far, slots, self._parent, lambda steps: cell.nodes.take(steps % cell.graph.width))
+
+    def _restore_order(self, frontier: np.ndarray, joining: np.ndarray) -> None:
+        """Sort, in place, the frontier of each search that a seed has just joined."""
+        width = self._cell.graph.width
+        disturbed = np.isin(frontier // width, joining // width)
+        paths = self.paths(frontier[disturbed]).to_pylist()
+        frontier[disturbed] = frontier[disturbed][sorted(range(len(paths)), key=paths.__getitem__)]
 
 
 def _open_steps(cell: CellSearch) -> StepFunction:

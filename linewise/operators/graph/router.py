@@ -25,13 +25,13 @@ class Router:
 
     @classmethod
     def over(cls, edges: DataFrame, costs: Sequence[str] = ("weight",)) -> Router:
-        """Prepare edges from ``src`` to ``dst`` whose ``costs`` are never null or negative.
+        """Prepare edges from ``src`` to ``dst`` whose ``costs`` must not be null or negative.
 
         Several costs are minimised one after the other. An optional array column ``layers`` confines
         an edge to the questions asked in those layers, so that variants of a network share one run.
         """
         optional = [name for name in ("layers", "closed_for") if name in edges.columns]
-        links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", *costs, *optional)
+        links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", *map(_checked, costs), *optional)
         return cls(cut_edges(links), tuple(costs))
 
     def by(self, *costs: str) -> Router:
@@ -69,7 +69,7 @@ class Router:
     def flood(self, seeds: DataFrame, rule: RouteRule) -> DataFrame:
         """The best label at every stop reached by searches that start at one stop or at several gates."""
         settled = self._search(rule).to_gates(seeds)
-        inside = self.cells.run(rule.label_inside, settled.schema.toNullable(), self.cells.place(settled))
+        inside = self.cells.run(rule.label_inside, settled.schema.toNullable(), self.cells.place_widely(settled))
         return settled.unionByName(inside)
 
     def reach(self, origins: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ class Router:
         """
         rule = RouteRule(self.costs[:1])
         settled = self._search(rule).to_gates(self._origin_seeds(origins, rule))
-        parts = union_all([self._summarise(self.cells.place(settled), rule, ()), _summarise_gates(settled, rule, ())])
+        inside = self._summarise(self.cells.place_widely(settled), rule, ())
+        parts = union_all([inside, _summarise_gates(settled, rule, ())])
         return parts.groupBy(F.col("search").alias("origin")).agg(
             F.sum("reached").alias("reached"), F.sum("total").alias("total"), F.max("farthest").alias("farthest")
         )
@@ -105,7 +106,7 @@ class Router:
         cost, counts = rule.costs[0], [f"within_{limit}" for limit in limits]
         arrivals = settled.withColumn("arrival", F.concat_ws(":", cost, "node"))
         shared_seeds = arrivals.select("layer", F.col("arrival").alias("search"), "node", cost).distinct()
-        behind = self._summarise(self.cells.place(shared_seeds, F.col("is_dead_end")), rule, limits)
+        behind = self._summarise(self.cells.place_widely(shared_seeds, F.col("is_dead_end")), rule, limits)
         behind = materialize(behind.select(F.col("search").alias("arrival"), "cell", *counts))
         behind_gate = behind.groupBy("arrival").agg(*[F.sum(name).alias(name) for name in counts])
 
@@ -158,6 +159,12 @@ def detours(edges: DataFrame, is_closable: Column) -> DataFrame:
     return found.select(F.from_json("search", "array<string>")[0].alias("src"), F.col("node").alias("dst"), "weight")
 
 
+def _checked(cost: str) -> Column:
+    """A negative cycle would keep a search running forever, so a bad cost fails the job at once."""
+    complaint = F.raise_error(f"The {cost} of every edge must be zero or more")
+    return F.when(F.col(cost) >= 0, F.col(cost)).otherwise(complaint).alias(cost)
+
+
 def _as_routes(labels: DataFrame, *columns: str) -> DataFrame:
     return labels.select(F.col("search").alias("origin"), F.col("node").alias("destination"), *columns)
 

@@ -17,6 +17,7 @@ from linewise.runtime import limits
 from linewise.runtime.scratch import materialize, materialize_measured
 
 SEARCH = ["layer", "search"]
+_LABEL_KEY = [*SEARCH, "node"]
 
 # Each pass writes only its improvements. They are merged this often to keep the plan short.
 _PASSES_BETWEEN_MERGES = 6
@@ -42,36 +43,48 @@ class Search:
     payload: tuple[str, ...] = ()
 
     def to_targets(self, seeds: DataFrame, targets: DataFrame) -> DataFrame:
-        """The final labels at those targets that can be reached. No target may be its search's seed."""
-        if self.cells.has_gates:
-            targets = materialize(targets)
-            return self._settle(seeds, targets).join(targets, [*SEARCH, "node"], "left_semi")
-        return self._explored(self.cells.place(seeds), self.cells.place(targets))
+        """The final labels at the targets that can be reached. A search has one seed, which is no target.
+
+        A search that starts in a closed cell ends there, in one pass and with nothing to compare.
+        """
+        found = self._explored(self.cells.place(seeds, F.col("is_closed")), self.cells.place(targets, F.col("is_closed")))
+        if not self.cells.has_gates:
+            return found
+        seeds = materialize(self._in_open_cells(seeds))
+        targets = materialize(targets.join(seeds, SEARCH, "left_semi"))
+        return found.unionByName(self._final(self._settle(seeds, targets).join(targets, _LABEL_KEY, "left_semi")))
 
     def to_gates(self, seeds: DataFrame) -> DataFrame:
         """The final labels at the seeds and at all gates that they reach."""
-        return self._settle(seeds, None) if self.cells.has_gates else seeds
+        if not self.cells.has_gates:
+            return seeds
+        settled = self._settle(materialize(self._in_open_cells(seeds)), None)
+        return materialize(self._final(settled.unionByName(seeds)))
 
     @property
     def columns(self) -> list[str]:
         """The columns of a label."""
-        return [*SEARCH, "node", *self.tiers, *self.rank, *self.payload]
+        return [*_LABEL_KEY, *self.tiers, *self.rank, *self.payload]
+
+    def _in_open_cells(self, seeds: DataFrame) -> DataFrame:
+        return seeds.join(self.cells.members.where(~F.col("is_closed")), "node", "left_semi").select(*self.columns)
 
     def _settle(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
+        """The seeds and every label that was an improvement when it was found."""
         allowed = limits.SEARCH_PASSES.of(seeds.sparkSession)
         gates = self.cells.members.where("is_gate").select("node", "is_gate").distinct()
-        known = frontier = materialize(seeds.select(*self.columns))
+        known = frontier = seeds
         for number in range(1, allowed + 1):
-            improved = self._unbeaten(self._best(self._advance(frontier, targets)), known, [*SEARCH, "node"])
-            improved, at_gates = materialize_measured(improved.join(gates, "node", "left"), F.count("is_gate"))
+            improved = self._unbeaten(self._best(self._advance(frontier, targets)), known, _LABEL_KEY)
+            improved, waiting = materialize_measured(improved.join(gates, "node", "left"), F.count("is_gate"))
             known = known.unionByName(improved.select(*self.columns))
-            if not at_gates:
-                return self._final(known)
+            frontier = improved.where("is_gate").select(*self.columns)
+            if waiting and targets is not None:
+                frontier, waiting = materialize_measured(self._unbeaten(frontier, self._ceilings(known, targets), SEARCH))
+            if not waiting:
+                return known
             if number % _PASSES_BETWEEN_MERGES == 0:
                 known = materialize(self._best(known))
-            frontier = improved.where("is_gate").select(*self.columns)
-            if targets is not None:
-                frontier = materialize(self._unbeaten(frontier, self._ceilings(known, targets), SEARCH))
         raise SearchNotSettledError(f"Routes still improve after {allowed} passes; raise {limits.SEARCH_PASSES.key}")
 
     def _advance(self, frontier: DataFrame, targets: DataFrame | None) -> DataFrame:
@@ -82,13 +95,13 @@ class Search:
         wanted = self.cells.place(targets, ~F.col("is_gate"))
         dead_ends = self.cells.members.where("is_dead_end").select("cell", "node")
         doors = wanted.select(*SEARCH, "cell").distinct().join(dead_ends, "cell")
-        return self._explored(entering.unionByName(frontier.join(doors, [*SEARCH, "node"])), wanted)
+        return self._explored(entering.unionByName(frontier.join(doors, _LABEL_KEY)), wanted)
 
     def _explored(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
         return self.cells.run(self.explore, seeds.select(*self.columns).schema.toNullable(), seeds, targets)
 
     def _best(self, labels: DataFrame) -> DataFrame:
-        key = [*SEARCH, "node", *self.tiers]
+        key = [*_LABEL_KEY, *self.tiers]
         best = F.min(F.struct(*self.rank, *self.payload))
         return labels.groupBy(*key).agg(best.alias("best")).select(*key, "best.*")
 
@@ -97,7 +110,7 @@ class Search:
         if not self.tiers:
             return best
         lower_tiers = best.withColumns({tier: F.col(tier) + 1 for tier in self.tiers})
-        return self._unbeaten(best, lower_tiers, [*SEARCH, "node"])
+        return self._unbeaten(best, lower_tiers, _LABEL_KEY)
 
     def _unbeaten(self, labels: DataFrame, rivals: DataFrame, key: list[str]) -> DataFrame:
         """The labels for which no rival with the same key is at least as good."""

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from linewise.functions.clock import SECONDS_PER_DAY
 from linewise.operators.graph.cells import cut_links
-from linewise.operators.graph.in_cell import UNREACHED, CellSearch
+from linewise.operators.graph.in_cell import UNREACHED, CellSearch, TimeIndex
 from linewise.operators.graph.search import Search
 from linewise.operators.journeys.questions import seeds_and_targets, service_layers, timed_questions, with_answers
 from linewise.operators.network import PAIR, Network
 from linewise.operators.relational import union_all
 from linewise.runtime import limits
 
+# Every edge counts as at least this many rides, which bounds a cell's stops as well as its rides.
+_LEAST_EDGE_SIZE = 10
+
 
 def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network, dates: DataFrame) -> DataFrame:
     """Per request, its ``start_sec`` and the earliest ``arrival_sec`` by the services of its UTC date.
@@ -25,7 +28,7 @@ def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network
     """
     questions = timed_questions(requests, network.nodes)
     links = union_all([_departure_boards(segments, service_layers(questions, dates, [0])), network.walks])
-    size = F.coalesce(F.array_size("rides"), F.lit(1))
+    size = F.greatest(F.array_size("rides"), F.lit(_LEAST_EDGE_SIZE))
     cells = cut_links(links, F.array(*PAIR), size, limits.CELL_RIDES.of(requests.sparkSession))
     arrivals = Search(cells, _explore, rank=("arrival_sec",)).to_targets(*seeds_and_targets(questions))
     return with_answers(questions, arrivals).select("request_id", "status", "start_sec", "arrival_sec")
@@ -63,19 +66,15 @@ class _Schedule:
         rides = pc.list_flatten(links["rides"]).combine_chunks()
         edge = pc.list_parent_indices(links["rides"]).to_numpy()
         leaves, arrives = rides.field("leaves").to_numpy(), rides.field("arrives").to_numpy()
-        self._clock = np.unique(np.concatenate([leaves, arrives, [UNREACHED]]))
+        self._index = TimeIndex(edge, leaves)
 
         # A later train may overtake, so each ride stands for the best arrival of itself and all after it.
-        order = np.lexsort((leaves, edge))
-        self._leaves = self._key(edge, leaves)[order]
-        past_the_end = self._key(len(self._walk), 0)
-        self._best = np.minimum.accumulate(np.append(self._key(edge, arrives)[order], past_the_end)[::-1])[::-1]
+        # Lifting every edge above those before it keeps that running minimum within the edge.
+        lift = edge * (arrives.max(initial=0) - arrives.min(initial=0) + 1)
+        best = np.minimum.accumulate((arrives[self._index.order] + lift)[::-1])[::-1] - lift
+        self._best = np.append(best, UNREACHED)
 
     def arrival(self, edge: np.ndarray, ready: np.ndarray) -> np.ndarray:
         """When someone who is ready at the start of an edge reaches its end."""
-        found_edge, moment = np.divmod(self._best[np.searchsorted(self._leaves, self._key(edge, ready))], len(self._clock))
-        return np.where(found_edge == edge, self._clock[moment], ready + self._walk[edge])
-
-    def _key(self, edge: np.ndarray | int, time: np.ndarray | int) -> np.ndarray:
-        """One number that sorts by edge, then by time."""
-        return edge * len(self._clock) + np.searchsorted(self._clock, time)
+        ride = self._index.first(edge, ready)
+        return np.where(ride < self._index.end(edge), self._best[ride], ready + self._walk[edge])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.clock import SECONDS_PER_HOUR
-from linewise.operators.model.features import CATEGORY_COLUMNS, CODED_FEATURES, UNKNOWN
+from linewise.operators.model.features import CATEGORY_COLUMNS, CODED_FEATURES, FEATURES, UNKNOWN, category_mentions
 
 # Neighbouring levels are about 9% apart, which makes fewer than 100 of them up to an hour.
 LEVELS_PER_LOG_UNIT = 12
@@ -44,20 +44,31 @@ def mean_duration() -> Column:
     return F.try_divide(F.sum("total_sec"), F.sum("row_count"))
 
 
-def fit_levels(coded_tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``level`` of each ``code`` of each coded ``feature``."""
-    per_code = coded_tallies.unpivot([*scope, "row_count", "total_sec"], list(CODED_FEATURES), "feature", "code")
-    return per_code.groupBy(*scope, "feature", "code").agg(_level(mean_duration()).alias("level"))
+def fit_levels(tallies: DataFrame, codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``level`` of each ``code`` that occurs in the tallies, for each coded ``feature``."""
+    return (
+        tallies.select(*scope, "row_count", "total_sec", F.inline(category_mentions()))
+        .groupBy(*scope, "feature", "kind", "category")
+        .agg(_level(mean_duration()).alias("level"))
+        .join(codes, [*scope, "kind", "category"])
+        .drop("category")
+    )
 
 
-def with_tree_inputs(coded: DataFrame, levels: DataFrame, overall_mean: Column, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the ``TREE_INPUTS``. A code without a level borrows a stop's, the route's or the overall mean's."""
+def with_tree_inputs(
+    rows: DataFrame, codes: DataFrame, levels: DataFrame, overall_mean: Column, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``TREE_INPUTS`` to rows with a ``start_hour``.
+
+    An unknown code has no level, so it borrows that of a stop or the route, or else of the overall mean.
+    """
+    by_category = levels.join(codes, [*scope, "kind", "code"])
     for feature in CODED_FEATURES:
-        lookup = levels.where(F.col("feature") == feature).select(*scope, "code", "level")
-        coded = coded.join(lookup.toDF(*scope, feature, f"{feature}_level"), [*scope, feature], "left")
+        lookup = by_category.where(F.col("feature") == feature).select(*scope, "category", "level")
+        rows = rows.join(lookup.toDF(*scope, FEATURES[feature], f"{feature}_level"), [*scope, FEATURES[feature]], "left")
     names = [f"{feature}_level" for feature in CODED_FEATURES]
     filled = {name: F.coalesce(name, *reversed(names), _level(overall_mean)) for name in names}
-    return coded.withColumns({**filled, "direction": F.coalesce("direction_id", F.lit(UNKNOWN))})
+    return rows.withColumns({**filled, "direction": F.coalesce("direction_id", F.lit(UNKNOWN))})
 
 
 def weighted_rows(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

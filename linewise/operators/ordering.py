@@ -118,7 +118,7 @@ def along(
         window = Window.partitionBy(*keys).orderBy(*order)
         return prepare(rows.repartition(*keys)).withColumns({name: spec.over(window) for name, spec in columns.items()})
 
-    large = _large_groups(frame if sized_like is None else sized_like, keys, limit)
+    large = large_groups(frame if sized_like is None else sized_like, keys, limit)
     if large.isEmpty():
         return in_whole_groups(frame)
     large = materialize(large)
@@ -126,8 +126,8 @@ def along(
     return in_whole_groups(frame.join(large, keys, "left_anti")).unionByName(in_ranges)
 
 
-def _large_groups(frame: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """Keys with roughly ``limit`` rows or more. Either path is exact, so a sample is enough to choose."""
+def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Keys with roughly ``limit`` rows or more, by a sample: enough to choose between two exact methods."""
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = frame.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     return sizes.where(F.col("count") > limit * fraction).select(*keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linewise.operators.network import PAIR, travel_edges
 from linewise.operators.relational import union_all
 from linewise.operators.segments import SEGMENT_COLUMNS, trip_segments
+from linewise.runtime.scratch import materialize
 
 CALL_KEY = ("trip_id", "stop_sequence")
 CALL_VALUES = ("stop_id", "arrival_time", "departure_time")
@@ -74,3 +75,13 @@ def recomputed_edges(segments: DataFrame, pairs: DataFrame) -> DataFrame:
     """The travel edges of only some pairs. A minimum cannot be undone, so all their segments are read."""
     ends = ["from_stop_id", "to_stop_id"]
     return travel_edges(segments.join(pairs.toDF(*ends), ends, "left_semi"))
+
+
+def edges_before_and_after(stop_times: DataFrame, trips: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The travel edges without and with the winners, from a single pass over the trips that they leave alone."""
+    touched = winners.select("trip_id", F.lit(["before"]).alias("versions")).distinct()
+    old = trip_segments(stop_times, trips).join(touched, "trip_id", "left")
+    old = old.withColumn("version", F.explode(F.coalesce("versions", F.lit(["before", "after"]))))
+    new = corrected_segments(stop_times, trips, winners).withColumn("version", F.lit("after"))
+    edges = materialize(travel_edges(union_all([old, new]), scope=["version"]))
+    return edges.where(F.col("version") == "before"), edges.where(F.col("version") == "after")

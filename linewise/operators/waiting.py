@@ -1,24 +1,24 @@
-"""How long travellers wait: between departures at a stop, and for a train after a transfer.
-
-Departures and arrivals are counted per second before any window. A window over one stop and service
-is then at most as long as the clock, whether the stop has ten calls or a third of all calls.
-"""
+"""How long travellers wait: between departures at a stop, and for a train after a transfer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.network import PAIR
+from linewise.operators.ordering import along, following
 from linewise.operators.relational import union_all
-from linewise.runtime.scratch import materialize
 
 _BOARD = ("stop_id", "service_id")
 
 
 def headways(segments: DataFrame) -> DataFrame:
-    """Per stop and service, the gaps between departures and the wait of someone arriving at random."""
-    departures = _trips_per_second(segments, "from_stop_id", "start_time_sec")
+    """Per stop and service, the gaps between departures and the wait of someone arriving at random.
+
+    Departures are counted per second first. The window over a stop is then at most as long as the
+    clock, whether the stop has ten calls or a third of all calls.
+    """
+    departures = _events(segments, "from_stop_id", "start_time_sec").distinct()
+    departures = departures.groupBy(*_BOARD, "second").agg(F.count("*").alias("trips"))
     gap = F.col("second") - F.lag("second").over(Window.partitionBy(*_BOARD).orderBy("second"))
     simultaneous = F.when(F.col("trips") > 1, 0)
     return (
@@ -37,35 +37,34 @@ def headways(segments: DataFrame) -> DataFrame:
 
 def transfer_waits(segments: DataFrame, walks: DataFrame) -> DataFrame:
     """Per walk and service, how long the travellers of each arriving train wait for the next departure."""
-    arrivals = _trips_per_second(segments, "to_stop_id", "end_time_sec").withColumnRenamed("stop_id", "src")
-    ready = materialize(
-        arrivals.join(walks, "src").withColumns({"stop_id": F.col("dst"), "second": F.col("second") + F.col("weight")})
+    arrivals = _events(segments, "to_stop_id", "end_time_sec").withColumnRenamed("stop_id", "src").join(walks, "src")
+    ready = arrivals.withColumns({"stop_id": F.col("dst"), "second": F.col("second") + F.col("weight")})
+    departures = (
+        _events(segments, "from_stop_id", "start_time_sec")
+        .join(walks.select(F.col("dst").alias("stop_id")), "stop_id", "left_semi")
+        .select(*_BOARD, "second", F.col("second").alias("departure"))
     )
 
-    # An as-of join: put both kinds of moment on one timeline and look ahead to the nearest departure.
-    departures = segments.select("from_stop_id", "service_id", "start_time_sec").toDF(*_BOARD, "second").dropna()
-    departures = departures.join(walks.select(F.col("dst").alias("stop_id")), "stop_id", "left_semi")
-    timeline = (
-        union_all([departures.withColumn("departure", F.col("second")), ready.select(*_BOARD, "second")])
-        .groupBy(*_BOARD, "second")
-        .agg(F.min("departure").alias("departure"))
+    # An as-of join: both kinds of moment share a timeline, on which being ready sorts before departing.
+    timeline = along(
+        union_all([ready.distinct(), departures]),
+        _BOARD,
+        ["second", "departure"],
+        {"next_departure": following("departure", skip_nulls=True)},
+        sized_like=union_all([ready, departures]),
     )
-    next_departure = F.min("departure").over(Window.partitionBy(*_BOARD).orderBy(F.desc("second")))
-    waits = timeline.select(*_BOARD, "second", (next_departure - F.col("second")).alias("wait"))
-
-    connected = F.sum(F.when(F.isnotnull("wait"), F.col("trips")))
+    wait = F.col("next_departure") - F.col("second")
     return (
-        ready.join(waits, [*_BOARD, "second"])
-        .groupBy(*PAIR, "service_id")
+        timeline.where(F.isnull("departure"))
+        .groupBy("src", F.col("stop_id").alias("dst"), "service_id")
         .agg(
-            F.sum("trips").alias("arrival_count"),
-            F.zeroifnull(connected).alias("connected_count"),
-            (F.sum(F.col("wait") * F.col("trips")) / connected).alias("mean_wait_sec"),
-            F.max("wait").alias("max_wait_sec"),
+            F.count("*").alias("arrival_count"),
+            F.count(wait).alias("connected_count"),
+            F.avg(wait).alias("mean_wait_sec"),
+            F.max(wait).alias("max_wait_sec"),
         )
     )
 
 
-def _trips_per_second(segments: DataFrame, stop: str, time: str) -> DataFrame:
-    events = segments.select(stop, "service_id", time, "trip_id").dropna().distinct()
-    return events.groupBy(stop, "service_id", time).count().toDF(*_BOARD, "second", "trips")
+def _events(segments: DataFrame, stop: str, time: str) -> DataFrame:
+    return segments.select(stop, "service_id", time, "trip_id").toDF(*_BOARD, "second", "trip_id").dropna()

@@ -13,7 +13,8 @@ from linewise.operators.segments import CALL_ORDER, trip_segments, with_service_
 from linewise.plans.feed_store import FeedStore
 from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize
-from linewise.sources.archives import offered_tables, typed_table, unpack, unreadable_archives, write_member_files
+from linewise.sources.archives import offered_tables, typed_table, unpack, unreadable_archives
+from linewise.sources.named_files import write_named_files
 from linewise.sources.schemas import STORED_TABLES
 from linewise.sources.store import Store
 from linewise.sources.tables import read_table
@@ -53,13 +54,13 @@ def archive_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feed_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every table of every archive as CSV with ISO dates, and report on each.
 
-    The files go to ``cleaned/``, the percentages of sparse columns to ``high_missing`` and the returned
-    rows to ``report``. Empty members and unreadable archives are reported and do not stop the job.
+    The files go to ``cleaned/<archive_id>/``, the percentages of sparse columns to ``high_missing`` and the
+    returned rows to ``report``. Empty members and unreadable archives are reported and do not stop the job.
     """
     output = Store.at(spark, output_dir)
-    # Unpacking twice costs less than storing the unpacked text, and keeps each table in one task.
+    # Unpacking twice costs less than storing the unpacked text, and keeps each table's chunks in order.
     chunks = unpack(spread(_archives(spark, data_dir)))
-    write_member_files(archive_cleaning.cleaned_records(chunks), output.path("cleaned"))
+    output.write("cleaned_files", write_named_files(archive_cleaning.cleaned_text(chunks), output.path("cleaned")))
     profile = materialize(archive_cleaning.profile_columns(chunks))
     reports = {
         "high_missing": _missing_values(profile.where("high_missing")),

@@ -46,15 +46,17 @@ FROM (SELECT 'calendar' AS table_name, 'start_date' AS column_name, service_id,
       UNION ALL SELECT 'calendar_dates', 'service_date', service_id, service_date FROM calendar_dates)
 """
 
+_AS_TEXT = "nullif(COLUMNS(*)::VARCHAR, if(typeof(COLUMNS(*)) = 'DOUBLE', 'nan', ''))"
+
 _ALL_VALUES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, column_name, text FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
+    f"""SELECT '{table}' AS table_name, column_name, text FROM (SELECT {_AS_TEXT} FROM {table})
         UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))"""
     for table in FEED_TABLES
 )
 
 _MISSING_VALUES = f"""
 SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER (coalesce(text, '') = '') AS missing_count,
+       count(*) - count(text) AS missing_count,
        100 * missing_count / row_count AS missing_pct,
        count(*) - count({date_of("text")}) AS no_date_count
 FROM ({_ALL_VALUES})

@@ -57,12 +57,15 @@ def refresh_travel_edges(spark: SparkSession, data_dir: str, output_dir: str | N
     return changed_rows(before, after, PAIR, ["weight", "route_id"])
 
 
-def journeys_changed_by_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def journeys_changed_by_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requested journeys that the corrections make faster, slower, possible or impossible."""
-    stops, transfers = read_tables(spark, data_dir, "stops", "transfers")
-    before, after = _correct_edges(data_dir, Store.at(spark, output_dir))
-    networks = [network_of_rides(rides, stops, transfers) for rides in (before, materialize(after))]
-    return changed_journeys(requests_of(spark, data_dir), *networks)
+    trips, stops, transfers = read_tables(spark, data_dir, "trips", "stops", "transfers")
+    versions = updates.edges_before_and_after(calls_of(spark, data_dir), trips, _winners(spark, data_dir))
+    return changed_journeys(requests_of(spark, data_dir), *[network_of_rides(rides, stops, transfers) for rides in versions])
+
+
+def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(updates.latest_updates(read_table(spark, data_dir, "stop_time_updates")))
 
 
 def _store_segments(data_dir: str, store: Store) -> KeyedTable:
@@ -74,8 +77,7 @@ def _store_segments(data_dir: str, store: Store) -> KeyedTable:
 def _correct_segments(segments: KeyedTable, data_dir: str) -> DataFrame:
     """Replace the segments of the corrected trips and return the net changes."""
     spark = segments.folder.spark
-    corrections, trips = read_tables(spark, data_dir, "stop_time_updates", "trips")
-    winners = materialize(updates.latest_updates(corrections))
+    trips, winners = read_table(spark, data_dir, "trips"), _winners(spark, data_dir)
     touched = winners.select("trip_id").distinct()
     before = segments.read().join(touched, "trip_id", "left_semi")
     after = materialize(updates.corrected_segments(calls_of(spark, data_dir), trips, winners))

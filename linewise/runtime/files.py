@@ -30,3 +30,9 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, hadoop_path = resolve(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same to other libraries and on other machines."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()

@@ -40,7 +40,7 @@ CELL_RIDES = Limit("spark.linewise.maxCellRides", 250_000)
 HUB_LINKS = Limit("spark.linewise.hubLinks", 64)
 
 # Searches that share one copy of a cell.
-SEARCHES_PER_TASK = Limit("spark.linewise.searchesPerTask", 128)
+SEARCHES_PER_TASK = Limit("spark.linewise.searchesPerTask", 256)
 
 # Cell borders that a route may cross before the search gives up with an error.
 SEARCH_PASSES = Limit("spark.linewise.maxSearchPasses", 10_000)

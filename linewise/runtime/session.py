@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     # Timetables compress well, so a few megabytes of Parquet already deserve several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative and streaming jobs repeat the same stages, so their generated code should be kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes planning five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

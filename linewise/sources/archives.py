@@ -21,15 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linewise.functions.text import parse_as
-from linewise.sources.schemas import CLEANED_SUFFIX, COLUMN_TYPES, TABLE_SUFFIX
-from linewise.sources.store import replacing
+from linewise.sources.schemas import COLUMN_TYPES, TABLE_SUFFIX
 
 UNREADABLE = ("missing", "corrupt")
 CHUNK_ROWS = 2_000
 
 _BATCH_ROWS = 50_000
 _LONGEST_FIELD = 2**31 - 1
-_PORTABLE_NAME = r"\A[ -~]{1,80}\z"
 _CHUNK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -139,19 +137,6 @@ def typed_table(chunks: DataFrame, table: str) -> DataFrame:
     )
 
 
-def write_member_files(records: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with one file per archive and table, holding each ``record`` in the order of ``line``.
-
-    A file lies in ``archive_id=<id>/output_name=<name>/``. Spark escapes slashes in those names, so no
-    member can reach outside the folder. A name that file systems might refuse is replaced by its hash.
-    All records of a table must be in one partition, as they are when nothing was shuffled after ``unpack``.
-    """
-    name = F.col("output_name")
-    portable = F.when(name.rlike(_PORTABLE_NAME), name).otherwise(F.concat(F.sha1(name), F.lit(CLEANED_SUFFIX)))
-    in_order = records.withColumn("output_name", portable).sortWithinPartitions("archive_id", "output_name", "line")
-    replacing(in_order.drop("line")).partitionBy("archive_id", "output_name").text(folder)
-
-
 def _archive_chunks(content: bytes | None, members: Collection[str] | None, chunk_rows: int) -> Iterator[dict]:
     archive = None if content is None else _open_if_intact(content)
     if archive is None:

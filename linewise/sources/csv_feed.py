@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.text import column_named, parse_as
+from linewise.functions.text import column_named
 from linewise.runtime import files
 from linewise.runtime.parallel import concurrently
 from linewise.runtime.scratch import materialize
@@ -48,13 +48,13 @@ def read_csv(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOV
 
 
 def with_types(text: DataFrame, types: Mapping[str, str], na_values: Collection[str] = ()) -> DataFrame:
-    """Convert text columns by name, so that their order in the file does not matter."""
+    """Convert text columns by name, so that their order in the file does not matter. Bad values become null."""
 
     def converted(name: str) -> Column:
         value = column_named(name)
         if na_values:
             value = F.when(~value.isin(*na_values), value)
-        return parse_as(value, types.get(name, "string")).alias(name)
+        return value.try_cast(types.get(name, "string")).alias(name)
 
     return text.select(*map(converted, text.columns))
 
@@ -65,12 +65,12 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def write_cleaned(spark: SparkSession, feed: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as ``<name>_cleaned.csv`` and return the text that those files hold."""
+    """Write each table as ``<name>_cleaned.csv`` and return what those files hold."""
 
     def write_and_reopen(name: str) -> DataFrame:
         path = f"{folder}/{name}{CLEANED_SUFFIX}"
         write_csv(feed[name], path)
-        return read_csv(spark, path)
+        return with_types(read_csv(spark, path), dict(feed[name].dtypes))
 
     return concurrently(spark, write_and_reopen, feed)
 
