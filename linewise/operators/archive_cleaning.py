@@ -88,7 +88,7 @@ def cleaned_text(chunks: DataFrame) -> DataFrame:
     header = F.when(F.col("first_row") == 0, csv_record(F.col("header")))
     records = F.concat_ws("\n", header, F.transform("rows", cleaned), F.lit(""))
     tables = chunks.where(F.col("status") == "table").withColumn("is_date", F.transform("header", _is_date))
-    return tables.select(F.col("archive_id").cast("string").alias("folder"), _output_name().alias("name"), records.alias("text"))
+    return tables.select(F.col("archive_id").cast("string"), _output_name(), records).toDF("folder", "name", "text")
 
 
 def _is_date(column_name: Column) -> Column:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from linewise.operators.graph.router import Router
 from linewise.operators.network import PAIR, Network
-from linewise.operators.ordering import along, preceding
-from linewise.operators.relational import changed_rows, union_all
 from linewise.operators.segments import trip_segments
+from linewise.relational.combine import changed_rows, union_all
+from linewise.relational.ordering import along, preceding
 from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize
 from linewise.sources.archives import offered_tables, typed_table, unpack
+from linewise.sources.schemas import TIMETABLE
 
 ARCHIVE = ("archive_id",)
-TIMETABLE = ("stop_times", "trips")
 
 # Of two archives of one feed, the one that is greater in these columns is the newer.
 VERSION_ORDER = ("published_at", "archive_id")
@@ -39,7 +39,8 @@ def holders_of_timetables(tables: DataFrame, holder: str = "archive_id") -> Data
 
 def timetable_versions(archives: DataFrame, chunks: DataFrame) -> DataFrame:
     """The id, feed and publication time of each archive that holds a timetable."""
-    return archives.select("feed_name", *VERSION_ORDER).join(holders_of_timetables(offered_tables(chunks)), "archive_id")
+    complete = holders_of_timetables(offered_tables(chunks))
+    return archives.select("feed_name", *VERSION_ORDER).join(complete, "archive_id")
 
 
 def network_summaries(versions: DataFrame, network: Network) -> DataFrame:
@@ -74,7 +75,8 @@ def network_summaries(versions: DataFrame, network: Network) -> DataFrame:
 
 def version_changes(versions: DataFrame, rides: DataFrame) -> DataFrame:
     """The connections that each version ``added``, ``removed`` or ``retimed`` against its feed's version before."""
-    ordered = along(materialize(versions), ["feed_name"], VERSION_ORDER, {"previous_archive_id": preceding("archive_id")})
+    predecessor = {"previous_archive_id": preceding("archive_id")}
+    ordered = along(materialize(versions), ["feed_name"], VERSION_ORDER, predecessor)
     steps = ordered.where(F.isnotnull("previous_archive_id")).select("archive_id", "feed_name", "previous_archive_id")
     rides = materialize(rides)
     before = rides.withColumnRenamed("archive_id", "previous_archive_id").join(steps, "previous_archive_id")

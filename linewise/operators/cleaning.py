@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.dates import is_date_column, iso_date
 from linewise.functions.text import column_named, is_missing
-from linewise.operators.relational import union_all
+from linewise.relational.combine import small_table, union_all
 
 # A column is reported when strictly more than this percentage of its values is missing.
 HIGH_MISSING_PCT = 10
@@ -17,7 +17,18 @@ HIGH_MISSING_PCT = 10
 
 def missing_profile(feed: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column with its counts and share of missing values, in one scan per table."""
-    return with_missing_share(union_all(_missing_counts(name, table) for name, table in feed.items()))
+    per_table = union_all(
+        table.agg(*missing_counts(table), F.lit(name).alias("table_name"), F.lit(table.columns).alias("column_name"))
+        for name, table in feed.items()
+    )
+    per_column = F.inline(F.arrays_zip("column_name", "missing_count"))
+    return with_missing_share(per_table.select("table_name", per_column, "row_count"))
+
+
+def missing_counts(table: DataFrame) -> list[Column]:
+    """The aggregates ``row_count`` and ``missing_count``, an array with a count for each column."""
+    counts = [F.count_if(is_missing(column_named(name), kind)) for name, kind in table.dtypes]
+    return [F.count("*").alias("row_count"), F.array(*counts).alias("missing_count")]
 
 
 def with_missing_share(counts: DataFrame) -> DataFrame:
@@ -62,21 +73,13 @@ def column_statistics(feed: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_column_statistics(name, table) for name, table in feed.items())
 
 
-def _missing_counts(table_name: str, table: DataFrame) -> DataFrame:
-    per_column = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(is_missing(column_named(name), kind)).alias("missing_count"))
-        for name, kind in table.dtypes
-    ]
-    totals = table.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("per_column"))
-    return totals.select(F.lit(table_name).alias("table_name"), F.inline("per_column"), "row_count")
-
-
 def _column_statistics(table_name: str, table: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    texts = [(column_named(name) + 0 if kind == "double" else column_named(name)).cast("string") for name, kind in table.dtypes]
-    frequencies = table.select(F.posexplode(F.array(*texts)).alias("index", "value")).groupBy("index", "value").count()
+    values = [column_named(name) + 0 if kind == "double" else column_named(name) for name, kind in table.dtypes]
+    texts = F.array(*[value.cast("string") for value in values])
+    frequencies = table.select(F.posexplode(texts).alias("index", "value")).groupBy("index", "value").count()
     # A count of zero for every column keeps the columns of an empty table in the result.
-    no_values = table.sparkSession.range(0, len(texts), 1, 1).select(F.col("id").alias("index"), F.lit(0).alias("count"))
+    no_values = small_table(table.sparkSession, [{"index": index, "count": 0} for index in range(len(values))])
     names, kinds = (F.lit(list(part))[F.col("index")] for part in zip(*table.dtypes, strict=True))
     return (
         union_all([frequencies, no_values])

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import along, large_groups, preceding
-from linewise.operators.relational import union_all
 from linewise.operators.requests import ENDS
 from linewise.operators.segments import CALL_ORDER, with_service_seconds
+from linewise.relational.combine import union_all
+from linewise.relational.ordering import along, large_groups, preceding
 from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize, materialize_measured
 

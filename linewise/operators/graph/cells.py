@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from linewise.operators.graph.components import connected_labels, neighbourhoods
 from linewise.operators.graph.in_cell import GATE, LINK, SEED, TARGET
-from linewise.operators.ordering import RunningTotal, along
-from linewise.operators.relational import salted_join, union_all
+from linewise.relational.combine import salted_join, union_all
+from linewise.relational.ordering import RunningTotal, along
 from linewise.runtime import limits
 from linewise.runtime.parallel import task_count
 from linewise.runtime.scratch import materialize, materialize_measured
@@ -125,7 +125,8 @@ def _in_pieces(links: DataFrame, stops: Column, bins: int) -> DataFrame:
     """Put each link into the cell of the piece that stays connected when the hubs are taken out."""
     adjacent = materialize(_adjacent(links, stops))
     neighbours = adjacent.union(adjacent.select("dst", "src")).toDF("hub", "node")
-    hubs = neighbours.groupBy("hub").count().where(F.col("count") > limits.HUB_LINKS.of(links.sparkSession)).select("hub")
+    is_hub = F.col("count") > limits.HUB_LINKS.of(links.sparkSession)
+    hubs = neighbours.groupBy("hub").count().where(is_hub).select("hub")
     inner = adjacent.join(hubs.toDF("src"), "src", "left_anti").join(hubs.toDF("dst"), "dst", "left_anti")
     labels = materialize(connected_labels(inner))
     at_hubs = neighbours.join(hubs, "hub").join(labels, "node").select("label", F.col("label").alias("own")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.graph.router import Router
 from linewise.operators.graph.strong_components import with_component_ends
-from linewise.operators.ordering import along, row_number
+from linewise.relational.ordering import along, row_number
 from linewise.runtime.scratch import materialize
 
 # With this many routes a share's standard error is at most 0.0056, and far less for small shares.
@@ -67,7 +67,7 @@ def _estimated_totals(components: DataFrame, router: Router, landmarks: int) ->
     """
     sample = _in_random_order(components).where(F.col("position") < landmarks)
     to_landmarks = router.reversed().from_origins(_as_origins(sample))
-    sampled = materialize(to_landmarks.groupBy(F.col("destination").alias("stop_id")).agg(F.avg("weight").alias("mean")))
+    sampled = materialize(to_landmarks.groupBy("destination").avg("weight").toDF("stop_id", "mean"))
     anchors = sample.where(F.col("position") == 0)
     exact = router.reach(_as_origins(anchors)).select(F.col("origin").alias("stop_id"), "total")
     scaled = F.col("mean") * F.col("component_size")

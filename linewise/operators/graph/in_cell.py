@@ -157,7 +157,8 @@ class CellSearch:
         """The rows that report ``columns`` for the slots."""
         search, node = np.divmod(slots, self.shape[1])
         layer = pa.repeat(self.seeds["layer"][0], len(slots))
-        return pa.table({"layer": layer, "search": self.searches.take(search), "node": self.nodes.take(node), **columns})
+        key = {"layer": layer, "search": self.searches.take(search), "node": self.nodes.take(node)}
+        return pa.table({**key, **columns})
 
     def _slots(self, rows: pa.Table) -> np.ndarray:
         search, node = positions(rows["search"], self.searches), positions(rows["node"], self._stops)

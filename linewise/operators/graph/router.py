@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linewise.operators.graph.cells import Cells, cut_edges
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.search import SEARCH, Search
-from linewise.operators.relational import union_all
+from linewise.relational.combine import union_all
 from linewise.runtime.scratch import materialize
 
 
@@ -132,7 +132,7 @@ class Router:
         return Search(self.cells, rule.label_ends, rule.rank)
 
     def _origin_seeds(self, origins: DataFrame, rule: RouteRule) -> DataFrame:
-        starts = origins.select(F.lit("").alias("layer"), F.col("origin").alias("search"), F.col("origin").alias("node"))
+        starts = origins.select(F.lit(""), "origin", "origin").toDF(*SEARCH, "node")
         return self._at_start(starts, rule)
 
     def _at_start(self, starts: DataFrame, rule: RouteRule) -> DataFrame:

@@ -47,7 +47,8 @@ class Search:
 
         A search that starts in a closed cell ends there, in one pass and with nothing to compare.
         """
-        found = self._explored(self.cells.place(seeds, F.col("is_closed")), self.cells.place(targets, F.col("is_closed")))
+        is_closed = F.col("is_closed")
+        found = self._explored(self.cells.place(seeds, is_closed), self.cells.place(targets, is_closed))
         if not self.cells.has_gates:
             return found
         seeds = materialize(self._in_open_cells(seeds))
@@ -80,7 +81,8 @@ class Search:
             known = known.unionByName(improved.select(*self.columns))
             frontier = improved.where("is_gate").select(*self.columns)
             if waiting and targets is not None:
-                frontier, waiting = materialize_measured(self._unbeaten(frontier, self._ceilings(known, targets), SEARCH))
+                promising = self._unbeaten(frontier, self._ceilings(known, targets), SEARCH)
+                frontier, waiting = materialize_measured(promising)
             if not waiting:
                 return known
             if number % _PASSES_BETWEEN_MERGES == 0:

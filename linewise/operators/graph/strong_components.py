@@ -17,7 +17,7 @@ from linewise.operators.graph.components import name_components
 from linewise.operators.graph.in_cell import Digraph, distinct_values, positions
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.router import Router
-from linewise.operators.relational import union_all
+from linewise.relational.combine import union_all
 from linewise.runtime.scratch import materialize
 
 

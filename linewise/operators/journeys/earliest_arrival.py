@@ -14,7 +14,7 @@ from linewise.operators.graph.in_cell import UNREACHED, CellSearch, TimeIndex
 from linewise.operators.graph.search import Search
 from linewise.operators.journeys.questions import seeds_and_targets, service_layers, timed_questions, with_answers
 from linewise.operators.network import PAIR, Network
-from linewise.operators.relational import union_all
+from linewise.relational.combine import union_all
 from linewise.runtime import limits
 
 # Every edge counts as at least this many rides, which bounds a cell's stops as well as its rides.

@@ -12,7 +12,9 @@ from linewise.runtime.scratch import materialize
 MORNING_SEC = 28_800
 
 
-def with_predicted_weights(edges: DataFrame, segments: DataFrame, model: DurationModel, start_sec: int = MORNING_SEC) -> DataFrame:
+def with_predicted_weights(
+    edges: DataFrame, segments: DataFrame, model: DurationModel, start_sec: int = MORNING_SEC
+) -> DataFrame:
     """Add ``predicted_sec``: a walk's own weight, or a ride's predicted duration when leaving at ``start_sec``.
 
     A ride is predicted for its edge's route and the least direction among the segments of its stop pair.

@@ -65,7 +65,8 @@ def with_tree_inputs(
     by_category = levels.join(codes, [*scope, "kind", "code"])
     for feature in CODED_FEATURES:
         lookup = by_category.where(F.col("feature") == feature).select(*scope, "category", "level")
-        rows = rows.join(lookup.toDF(*scope, FEATURES[feature], f"{feature}_level"), [*scope, FEATURES[feature]], "left")
+        key = [*scope, FEATURES[feature]]
+        rows = rows.join(lookup.toDF(*key, f"{feature}_level"), key, "left")
     names = [f"{feature}_level" for feature in CODED_FEATURES]
     filled = {name: F.coalesce(name, *reversed(names), _level(overall_mean)) for name in names}
     return rows.withColumns({**filled, "direction": F.coalesce("direction_id", F.lit(UNKNOWN))})
@@ -73,7 +74,8 @@ def with_tree_inputs(
 
 def weighted_rows(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per combination of ``TREE_INPUTS``, with its ``row_count`` and ``mean_sec``."""
-    return tallies.groupBy(*scope, *TREE_INPUTS).agg(mean_duration().alias("mean_sec"), F.sum("row_count").alias("row_count"))
+    alike = tallies.groupBy(*scope, *TREE_INPUTS)
+    return alike.agg(mean_duration().alias("mean_sec"), F.sum("row_count").alias("row_count"))
 
 
 def _level(seconds: Column) -> Column:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.relational import salted_join, union_all
 from linewise.operators.stops import platforms
+from linewise.relational.combine import salted_join, union_all
 from linewise.runtime.scratch import materialize
 
 # Seconds allowed for a transfer whose feed gives no positive time.

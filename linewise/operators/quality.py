@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.text import is_missing
-from linewise.operators.ordering import following, preceding, row_number
-from linewise.operators.relational import union_all
 from linewise.operators.segments import (
     CALL_ORDER,
     LONGEST_RIDE_SEC,
@@ -17,6 +15,8 @@ from linewise.operators.segments import (
     has_plausible_duration,
     with_service_seconds,
 )
+from linewise.relational.combine import union_all
+from linewise.relational.ordering import following, preceding, row_number
 from linewise.runtime.scratch import materialize
 
 
@@ -94,7 +94,8 @@ def outlier_report(segments: DataFrame) -> DataFrame:
         "long_count": duration >= LONGEST_RIDE_SEC,
         "kept_count": has_plausible_duration(),
     }
-    per_trip = segments.groupBy("route_id", "trip_id").agg(*[F.count_if(test).alias(name) for name, test in kinds.items()])
+    counts = [F.count_if(test).alias(name) for name, test in kinds.items()]
+    per_trip = segments.groupBy("route_id", "trip_id").agg(*counts)
     affected = F.count_if(F.col("kept_count") < F.col("segment_count")).alias("affected_trips")
     return per_trip.groupBy("route_id").agg(*[F.sum(name).alias(name) for name in kinds], affected)
 
@@ -110,7 +111,8 @@ def interpolate_times(stop_times: DataFrame) -> DataFrame:
     # Few trips have a gap, and only their calls need to be put in order.
     with_gaps = materialize(with_service_seconds(stop_times).where(~is_timed).select("trip_id").distinct())
     numbered = along_trips(stop_times.join(with_gaps, "trip_id", "left_semi"), {"call_number": row_number()})
-    anchor = F.struct(number, F.coalesce(arrival, departure).alias("reached"), F.coalesce(departure, arrival).alias("left"))
+    reached, left = F.coalesce(arrival, departure), F.coalesce(departure, arrival)
+    anchor = F.struct(number, reached.alias("reached"), left.alias("left"))
     anchored = materialize(numbered.select("trip_id", number, *CALL_ORDER, F.when(is_timed, anchor).alias("anchor")))
     nearest = {"earlier": preceding("anchor", skip_nulls=True), "later": following("anchor", skip_nulls=True)}
 

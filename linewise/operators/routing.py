@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from linewise.functions.clock import hour_of_day
 from linewise.operators.graph.router import Router
 from linewise.operators.network import PAIR, Network, network_of_rides, travel_edges
-from linewise.operators.relational import changed_rows, union_all
 from linewise.operators.requests import ENDS, REQUEST_ENDS, distinct_requests, requested_pairs, with_request_names
 from linewise.operators.stops import platforms, stations_of, with_stop_names
+from linewise.relational.combine import union_all
 from linewise.runtime.scratch import materialize
 
 SHOWN_LEGS = 5
@@ -33,10 +33,9 @@ def fastest_routes(requests: DataFrame, nodes: DataFrame, router: Router, path:
     routes = router.between(requests.select(*REQUEST_ENDS).toDF(*ENDS).distinct(), hops=True, path=path)
     routes = with_request_names(routes.withColumnRenamed("weight", "total_sec")).withColumn("is_known", F.lit(True))
 
-    asked = distinct_requests(requests)
+    asked, named = distinct_requests(requests), nodes.select("stop_id", "stop_name", F.lit(True))
     for end in ENDS:
-        named = nodes.select("stop_id", "stop_name", F.lit(True)).toDF(f"{end}_stop_id", f"{end}_name", f"{end}_is_node")
-        asked = asked.join(named, f"{end}_stop_id", "left")
+        asked = asked.join(named.toDF(f"{end}_stop_id", f"{end}_name", f"{end}_is_node"), f"{end}_stop_id", "left")
     asked = asked.withColumn("is_known", F.col("origin_is_node") & F.col("destination_is_node"))
 
     status = F.when(F.isnull("is_known"), "unknown_stop").when(F.isnull("total_sec"), "no_path").otherwise("ok")
@@ -143,12 +142,12 @@ def times_by_band(requests: DataFrame, segments: DataFrame, stops: DataFrame, tr
 
 def changed_journeys(requests: DataFrame, before: Network, after: Network) -> DataFrame:
     """The requested pairs whose fastest time differs between two networks; null stands for no route."""
-    networks, pairs = {"before": before, "after": after}, materialize(requested_pairs(requests))
-    edges = union_all(network.usable_edges.withColumn("layers", F.lit([name])) for name, network in networks.items())
-    asked = union_all(_among(pairs, network.nodes).withColumn("layer", F.lit(name)) for name, network in networks.items())
-    times = materialize(Router.over(edges).between(materialize(asked)).withColumnRenamed("weight", "sec"))
-    changes = changed_rows(*[times.where(F.col("layer") == name) for name in networks], ENDS, ["sec"])
-    return with_request_names(changes.join(pairs, list(ENDS))).select(*REQUEST_ENDS, "old_sec", "new_sec", "request_count")
+    layers, pairs = {"before": before, "after": after}, materialize(requested_pairs(requests))
+    edges = union_all(layers[name].usable_edges.withColumn("layers", F.lit([name])) for name in layers)
+    asked = union_all(_among(pairs, layers[name].nodes).withColumn("layer", F.lit(name)) for name in layers)
+    times = Router.over(edges).between(materialize(asked))
+    compared = times.groupBy(*ENDS).pivot("layer", list(layers)).min("weight").toDF(*ENDS, "old_sec", "new_sec")
+    return with_request_names(compared.where(~F.equal_null("old_sec", "new_sec")).join(pairs, list(ENDS)))
 
 
 def routes_by_prediction(requests: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:

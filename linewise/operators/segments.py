@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.clock import service_seconds
-from linewise.operators.ordering import OrderedColumn, along, following
+from linewise.relational.combine import union_all
+from linewise.relational.ordering import OrderedColumn, along, following
+
+TIME_COLUMNS = ("arrival_time", "departure_time")
 
 # Calls with the same sequence number are ordered by their other values, so that results repeat.
 CALL_ORDER = ("stop_sequence", "arrival_time_sec", "departure_time_sec", "stop_id")
@@ -32,7 +35,7 @@ LONGEST_RIDE_SEC = 3_600
 
 def with_service_seconds(stop_times: DataFrame) -> DataFrame:
     """Add ``arrival_time_sec`` and ``departure_time_sec``, unless the calls already carry them."""
-    lacking = [time for time in ("arrival_time", "departure_time") if f"{time}_sec" not in stop_times.columns]
+    lacking = [time for time in TIME_COLUMNS if f"{time}_sec" not in stop_times.columns]
     return stop_times.select("*", *[service_seconds(time).alias(f"{time}_sec") for time in lacking])
 
 
@@ -41,16 +44,16 @@ def along_trips(
     columns: Mapping[str, OrderedColumn],
     scope: Sequence[str] = (),
     order: Sequence[str] = CALL_ORDER,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """The calls with their seconds and with ``columns`` computed along each trip."""
-    return along(stop_times, [*scope, "trip_id"], order, columns, prepare=with_service_seconds)
+    """The calls with their seconds and with ``columns`` computed along each trip, as by ``ordering.along``."""
+    return along(stop_times, [*scope, "trip_id"], order, columns, with_service_seconds, sized_like)
 
 
-def with_next_stop(stop_times: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def with_next_stop(stop_times: DataFrame, scope: Sequence[str] = (), sized_like: DataFrame | None = None) -> DataFrame:
     """Add the stop (``to_stop_id``) and arrival (``end_time_sec``) of the trip's next call."""
-    return along_trips(
-        stop_times, {"to_stop_id": following("stop_id"), "end_time_sec": following("arrival_time_sec")}, scope
-    )
+    next_call = {"to_stop_id": following("stop_id"), "end_time_sec": following("arrival_time_sec")}
+    return along_trips(stop_times, next_call, scope, sized_like=sized_like)
 
 
 def with_trip_attributes(rows: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -65,9 +68,12 @@ def trip_segments(stop_times: DataFrame, trips: DataFrame, scope: Sequence[str]
     The duration runs from departure to the next arrival, so it leaves out time spent at stops. Null,
     zero and negative durations stay; ``plausible_segments`` removes them.
     """
-    calls = stop_times.where(F.col("trip_id").isNotNull())
+    needed = {*scope, "trip_id", *CALL_ORDER, *TIME_COLUMNS}
+    calls = stop_times.select(*[name for name in stop_times.columns if name in needed]).where(F.isnotnull("trip_id"))
+    # The join normally shares the window's partitions. Counting the trips' rows too makes a much repeated
+    # trip take the other path, whose join has its own shuffle that adaptive execution can split.
     rides = (
-        with_next_stop(calls, scope)
+        with_next_stop(calls, scope, sized_like=union_all(rows.select(*scope, "trip_id") for rows in (calls, trips)))
         .where(F.col("to_stop_id").isNotNull())
         .select(
             *scope,

@@ -26,10 +26,11 @@ def busiest_stations(stop_times: DataFrame, trips: DataFrame, stops: DataFrame,
     their_stops = per_stop.join(F.broadcast(winners), "station_id", "left_semi")
     visits = calls.join(their_stops, "stop_id").select("station_id", "trip_id").distinct()
     trip_counts = visits.groupBy("station_id").agg(F.count("*").alias("trip_count"))
-    route_counts = visits.join(trips, "trip_id").groupBy("station_id").agg(F.count_distinct("route_id").alias("routes"))
-    counted = winners.join(trip_counts, "station_id").join(route_counts, "station_id", "left")
+    routes = visits.join(trips, "trip_id", "left")
+    route_counts = routes.groupBy("station_id").agg(F.count_distinct("route_id").alias("route_count"))
+    counted = winners.join(trip_counts, "station_id").join(route_counts, "station_id")
     return with_stop_names(counted, stops, station_name="station_id").select(
-        "station_id", "station_rank", "station_name", "call_count", "trip_count", F.zeroifnull("routes").alias("route_count")
+        "station_id", "station_rank", "station_name", "call_count", "trip_count", "route_count"
     )
 
 

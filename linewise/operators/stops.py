@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions import geo
-from linewise.operators.relational import salted_join
+from linewise.relational.combine import salted_join
 
 WALKING_RADIUS_M = 250
 
@@ -30,7 +30,8 @@ def positions_of(stops: DataFrame) -> DataFrame:
 
 def with_station(rows: DataFrame, stops: DataFrame) -> DataFrame:
     """Add the ``station_id`` of each row's stop. An unlisted stop is its own station."""
-    return rows.join(stations_of(stops), "stop_id", "left").withColumn("station_id", F.coalesce("station_id", "stop_id"))
+    listed = rows.join(stations_of(stops), "stop_id", "left")
+    return listed.withColumn("station_id", F.coalesce("station_id", "stop_id"))
 
 
 def with_stop_names(rows: DataFrame, stops: DataFrame, **id_columns: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.geo import great_circle_m
-from linewise.operators.ordering import along, following, preceding, row_number
 from linewise.operators.segments import CALL_ORDER, along_trips, with_service_seconds
 from linewise.operators.stops import positions_of
+from linewise.relational.ordering import along, following, preceding, row_number
 from linewise.runtime.scratch import materialize
 
 
@@ -19,14 +19,8 @@ def trip_spans(stop_times: DataFrame) -> DataFrame:
 
 def trip_summaries(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Per trip, its calls, end stops, span, time spent at stops and distance between located stops."""
-    calls = along(
-        stop_times.join(positions_of(stops), "stop_id", "left"),
-        ["trip_id"],
-        CALL_ORDER,
-        {"next_position": following("position")},
-        prepare=with_service_seconds,
-        sized_like=stop_times,
-    )
+    located = stop_times.join(positions_of(stops), "stop_id", "left")
+    calls = along_trips(located, {"next_position": following("position")}, sized_like=stop_times)
     return calls.groupBy("trip_id").agg(
         F.count("*").alias("call_count"),
         F.min_by("stop_id", F.struct(*CALL_ORDER)).alias("first_stop_id"),
@@ -39,7 +33,8 @@ def trip_summaries(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
 
 def stopping_patterns(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The different lists of stops that each route runs, ranked by their number of trips."""
-    calls = along_trips(stop_times.where(F.col("stop_id").isNotNull()), {"number": row_number(), "previous": preceding("stop_id")})
+    neighbours = {"number": row_number(), "previous": preceding("stop_id")}
+    calls = along_trips(stop_times.where(F.isnotnull("stop_id")), neighbours)
     patterns = (
         calls.where(~F.equal_null("stop_id", "previous"))
         .groupBy("trip_id")

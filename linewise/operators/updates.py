@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.operators.network import PAIR, travel_edges
-from linewise.operators.relational import union_all
 from linewise.operators.segments import SEGMENT_COLUMNS, trip_segments
+from linewise.relational.combine import union_all
 from linewise.runtime.scratch import materialize
 
 CALL_KEY = ("trip_id", "stop_sequence")
@@ -29,9 +29,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     ``update_count`` counts the call's valid rows, so it counts updates once repeats have been dropped.
     """
     is_deleted = F.col("change_type") == "delete"
-    state = F.struct(
-        *PRECEDENCE, is_deleted.alias("is_deleted"), *[F.when(~is_deleted, F.col(name)).alias(name) for name in CALL_VALUES]
-    )
+    values = [F.when(~is_deleted, F.col(name)).alias(name) for name in CALL_VALUES]
+    state = F.struct(*PRECEDENCE, is_deleted.alias("is_deleted"), *values)
     return (
         updates.where(is_valid_update())
         .groupBy(*CALL_KEY)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.operators.ordering import along, following
-from linewise.operators.relational import union_all
+from linewise.relational.combine import union_all
+from linewise.relational.ordering import along, following
 
 _BOARD = ("stop_id", "service_id")
 

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import archive_cleaning, archive_feeds
-from linewise.operators.archive_feeds import ARCHIVE, TIMETABLE, archive_segments, timetable_versions, unpack_tables
+from linewise.operators.archive_feeds import ARCHIVE, archive_segments, timetable_versions, unpack_tables
 from linewise.operators.network import build_network, travel_edges
-from linewise.operators.relational import union_all
-from linewise.operators.segments import CALL_ORDER, trip_segments, with_service_seconds
+from linewise.operators.segments import trip_segments, with_service_seconds
 from linewise.plans.feed_store import FeedStore
+from linewise.relational.combine import union_all
 from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize
 from linewise.sources.archives import offered_tables, typed_table, unpack, unreadable_archives
 from linewise.sources.named_files import write_named_files
-from linewise.sources.schemas import STORED_TABLES
+from linewise.sources.schemas import STORED_TABLES, TIMETABLE
 from linewise.sources.store import Store
 from linewise.sources.tables import read_table
 
@@ -83,8 +83,8 @@ def load_feed_archives(spark: SparkSession, data_dir: str, output_dir: str | Non
     stored = store.write_all(
         {**tables, "archive_tables": union_all([offered, derived]), "unreadable_archives": unreadable_archives(chunks)}
     )
-    calls = stored["stop_times"].select(*ARCHIVE, "trip_id", *CALL_ORDER)
-    stored["trip_segments"] = store.write("trip_segments", trip_segments(calls, stored["trips"], ARCHIVE))
+    segments = trip_segments(stored["stop_times"], stored["trips"], ARCHIVE)
+    stored["trip_segments"] = store.write("trip_segments", segments)
 
     def checksums(name: str) -> DataFrame:
         seconds = [F.col(_CHECKSUM_COLUMNS[name]).alias("seconds")] if name in _CHECKSUM_COLUMNS else []
@@ -102,7 +102,8 @@ def route_feed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each archive's own network and summarise the fastest routes between all its stops."""
     archives = _archives(spark, data_dir)
     chunks = unpack_tables(archives, (*TIMETABLE, "stops", "transfers"))
-    network = build_network(archive_segments(chunks), typed_table(chunks, "stops"), typed_table(chunks, "transfers"), ARCHIVE)
+    stops, transfers = typed_table(chunks, "stops"), typed_table(chunks, "transfers")
+    network = build_network(archive_segments(chunks), stops, transfers, ARCHIVE)
     return archive_feeds.network_summaries(timetable_versions(archives, chunks), network)
 
 
@@ -110,7 +111,8 @@ def feed_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stop-to-stop connections that each new version of a feed adds, removes or retimes."""
     archives = _archives(spark, data_dir)
     chunks = unpack_tables(archives, TIMETABLE)
-    return archive_feeds.version_changes(timetable_versions(archives, chunks), travel_edges(archive_segments(chunks), ARCHIVE))
+    rides = travel_edges(archive_segments(chunks), ARCHIVE)
+    return archive_feeds.version_changes(timetable_versions(archives, chunks), rides)
 
 
 def refresh_feed_store(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
@@ -131,4 +133,5 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _missing_values(profile: DataFrame) -> DataFrame:
-    return profile.select("archive_id", "member", "column_position", "column_name", "missing_count", "missing_pct", "high_missing")
+    column = ("archive_id", "member", "column_position", "column_name")
+    return profile.select(*column, "missing_count", "missing_pct", "high_missing")

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.operators.relational import union_all
 from linewise.plans.feeds import build_store, clean_feed
 from linewise.plans.inputs import requests_of
 from linewise.plans.models import train_from_store
 from linewise.plans.routes import route_from_store
+from linewise.relational.combine import union_all
 from linewise.sources.csv_feed import read_feed
 from linewise.sources.store import Store
 from linewise.sources.tables import read_parquet_feed
@@ -85,7 +85,7 @@ class FeedRun:
     def route(self) -> dict[str, int]:
         """Write the ``routes`` of all requests."""
         routes, size = route_from_store(self._store, requests_of(self.output.spark, self.data_dir))
-        by_status = [F.count_if(F.col("status") == status).alias(status) for status in ("ok", "no_path", "unknown_stop")]
+        by_status = [F.count_if(F.col("status") == name).alias(name) for name in ("ok", "no_path", "unknown_stop")]
         outcomes = self.output.write("routes", routes).agg(*by_status, F.sum("total_sec").alias("total_sec"))
         return {"nodes": size["nodes"], "edges": size["edges"], **outcomes.first().asDict()}
 

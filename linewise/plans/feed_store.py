@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.archive_feeds import TIMETABLE, VERSION_ORDER, holders_of_timetables, unpack_tables
-from linewise.operators.relational import union_all
-from linewise.operators.segments import CALL_ORDER, trip_segments, with_service_seconds
+from linewise.operators.archive_feeds import VERSION_ORDER, holders_of_timetables, unpack_tables
+from linewise.operators.segments import trip_segments, with_service_seconds
+from linewise.relational.combine import union_all
 from linewise.runtime.parallel import concurrently
 from linewise.runtime.scratch import materialize_measured
 from linewise.sources.archives import offered_tables, typed_table
 from linewise.sources.keyed_table import KeyedTable
-from linewise.sources.schemas import STORED_TABLES
+from linewise.sources.schemas import STORED_TABLES, TIMETABLE
 from linewise.sources.store import Store
 
 _FEED_TABLE = ["feed_name", "table_name"]
@@ -35,7 +35,7 @@ class FeedStore:
         revision = self._sources.next_revision()
         chunks = unpack_tables(archives, STORED_TABLES)
         winners, count = materialize_measured(self._winning_offers(offered_tables(chunks).join(archives, "archive_id")))
-        if count == 0:
+        if count == 0 and revision > 0:
             return
 
         def replace_table(name: str) -> None:
@@ -45,8 +45,8 @@ class FeedStore:
 
         concurrently(self.store.spark, replace_table, STORED_TABLES)
         retimed = winners.where(F.col("table_name").isin(*TIMETABLE)).select("feed_name")
-        calls, trips = (self._table(name).read(revision + 1).join(retimed, "feed_name", "left_semi") for name in TIMETABLE)
-        segments = trip_segments(calls.select("feed_name", "trip_id", *CALL_ORDER), trips, scope=["feed_name"])
+        current = [self._table(name).read(before=revision + 1) for name in TIMETABLE]
+        segments = trip_segments(*[table.join(retimed, "feed_name", "left_semi") for table in current], ["feed_name"])
         self._table("trip_segments").update(segments, retimed, revision)
         self._sources.update(winners, revision=revision)
 
@@ -67,7 +67,8 @@ class FeedStore:
         newest = offers.groupBy(*_FEED_TABLE).agg(F.max(F.struct(*VERSION_ORDER)).alias("offered"))
         if self._sources.exists():
             stored = self._sources.read().select(*_FEED_TABLE, F.struct(*VERSION_ORDER).alias("stored"))
-            newest = newest.join(stored, _FEED_TABLE, "left").where(F.isnull("stored") | (F.col("offered") > F.col("stored")))
+            is_newer = F.isnull("stored") | (F.col("offered") > F.col("stored"))
+            newest = newest.join(stored, _FEED_TABLE, "left").where(is_newer)
         return newest.select(*_FEED_TABLE, "offered.*")
 
     @property

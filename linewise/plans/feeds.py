@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.dates import DATE_MARKER
 from linewise.operators import cleaning
-from linewise.operators.segments import CALL_ORDER, preview, trip_segments, with_service_seconds
+from linewise.operators.segments import preview, trip_segments, with_service_seconds
 from linewise.plans.inputs import calls_of, segments_of
+from linewise.relational.combine import small_table
 from linewise.runtime.parallel import spread
 from linewise.sources.csv_feed import read_feed, write_cleaned
 from linewise.sources.schemas import STORED_TABLES
@@ -64,38 +65,50 @@ def segment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_feed(spark: SparkSession, feed_path: str, output_dir: str | None = None) -> DataFrame:
     """Store a folder or ZIP file of headed CSV as typed tables, and describe every stored column."""
-    return cleaning.column_statistics(store_tables(read_feed(spark, feed_path), Store.at(spark, output_dir)))
+    stored = store_tables(read_feed(spark, feed_path), Store.at(spark, output_dir), STORED_TABLES)
+    if not stored:
+        raise MissingTableError(f"The feed at {feed_path} has none of the tables {', '.join(STORED_TABLES)}")
+    return cleaning.column_statistics(stored)
 
 
 def clean_feed(feed: Mapping[str, DataFrame], output: Store) -> DataFrame:
-    """Write the cleaned tables and return each column's missing values before and, read back, after."""
-    cleaned = {name: cleaning.standardize_dates(table) for name, table in feed.items()}
+    """Write the cleaned tables and return each column's missing values before and, read back, after.
+
+    The counts before cleaning are taken as the rows pass on their way out, so the input is read only once.
+    """
+    before = {name: Observation() for name in feed}
+    observed = {name: table.observe(before[name], *cleaning.missing_counts(table)) for name, table in feed.items()}
+    cleaned = {name: cleaning.standardize_dates(table) for name, table in observed.items()}
     after = cleaning.missing_profile(write_cleaned(output.spark, cleaned, output.root))
-    column = ["table_name", "column_name"]
+
+    counts = [
+        {"table_name": name, "column_name": column, "missing_count": count}
+        for name, table in feed.items()
+        for column, count in zip(table.columns, before[name].get["missing_count"], strict=True)
+    ]
+    key = ["table_name", "column_name"]
+    both = after.withColumnRenamed("missing_count", "missing_after").join(small_table(output.spark, counts), key)
     return (
-        cleaning.missing_profile(feed)
-        .join(after.select(*column, F.col("missing_count").alias("missing_after")), column)
+        cleaning.with_missing_share(both)
         .withColumn("is_date", F.lower("column_name").contains(DATE_MARKER))
-        .select(*column, "row_count", "missing_pct", "high_missing", "is_date", "missing_after")
+        .select(*key, "row_count", "missing_pct", "high_missing", "is_date", "missing_after")
     )
 
 
-def store_tables(feed: Mapping[str, DataFrame], store: Store) -> dict[str, DataFrame]:
-    """Replace whichever of the store's tables the feed has. The calls gain their times in seconds."""
-    tables = {name: feed[name] for name in STORED_TABLES if name in feed}
-    if not tables:
-        raise MissingTableError(f"The feed has none of the tables {', '.join(STORED_TABLES)}")
+def store_tables(feed: Mapping[str, DataFrame], store: Store, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Replace whichever of the named tables the feed has. The calls gain their times in seconds."""
+    tables = {name: feed[name] for name in names if name in feed}
     if "stop_times" in tables:
         tables["stop_times"] = with_service_seconds(spread(tables["stop_times"], "trip_id"))
     return store.write_all(tables)
 
 
-def build_store(feed: Mapping[str, DataFrame], store: Store) -> DataFrame:
-    """Store the feed's tables, derive ``trip_segments`` from them and return its stored rows."""
+def build_store(feed: Mapping[str, DataFrame], store: Store, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
+    """Store some or all of the feed's tables and its ``trip_segments``, and return the stored segments."""
     if not {"stop_times", "trips"} <= feed.keys():
         raise MissingTableError("Segments need both stop_times and trips, and the feed lacks one of them")
-    stored = store_tables(feed, store)
-    calls = stored["stop_times"].select("trip_id", *CALL_ORDER)
-    segments = store.write("trip_segments", trip_segments(calls, with_declared_columns(stored["trips"], "trips")))
+    sources = {**feed, **store_tables(feed, store, tables)}
+    trips = with_declared_columns(sources["trips"], "trips")
+    segments = store.write("trip_segments", trip_segments(sources["stop_times"], trips))
     log.info("Stored segments in %s, for example:\n%s", store.root, "\n".join(map(str, segments.take(5))))
     return segments

@@ -59,9 +59,12 @@ def network_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edges_faster_than_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edges that beat the straight-line estimate, which is why routing never prunes by it."""
-    edges = with_straight_line_estimate(network_of(spark, data_dir).usable_edges, read_table(spark, data_dir, "stops"), *PAIR)
-    return edges.where(F.col("estimate_sec") > F.col("weight")).select(
-        *PAIR, "edge_type", "weight", "distance_m", "estimate_sec", F.try_divide("distance_m", "weight").alias("speed_mps")
+    edges, stops = network_of(spark, data_dir).usable_edges, read_table(spark, data_dir, "stops")
+    return (
+        with_straight_line_estimate(edges, stops, *PAIR)
+        .where(F.col("estimate_sec") > F.col("weight"))
+        .select(*PAIR, "edge_type", "weight", "distance_m", "estimate_sec")
+        .withColumn("speed_mps", F.try_divide("distance_m", "weight"))
     )
 
 

@@ -13,12 +13,12 @@ from linewise.operators.graph.router import Router, detours
 from linewise.operators.network import PAIR, Network, build_network, platform_transfer_edges
 from linewise.operators.requests import REQUEST_ENDS, distinct_requests, frequent_pairs, with_request_names
 from linewise.operators.stops import with_straight_line_estimate
-from linewise.plans.feeds import build_trip_segments
+from linewise.plans.feeds import build_store
 from linewise.plans.inputs import calls_of, network_of, requests_of, segments_of
 from linewise.runtime.scratch import materialize, materialize_measured
-from linewise.sources.schemas import schema_of
+from linewise.sources.schemas import TIMETABLE
 from linewise.sources.store import Store
-from linewise.sources.tables import read_table, read_tables, with_declared_columns
+from linewise.sources.tables import read_parquet_feed, read_table, read_tables, with_declared_columns
 
 __all__ = [
     "approx_frequent_journeys",
@@ -41,9 +41,10 @@ ACCESSIBILITY_MINUTES = (15, 30, 45)
 
 
 def plan_fastest_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the timetable store and find the fastest route for every journey request from it."""
+    """Store the tables that routing needs and find the fastest route for every journey request from them."""
     store = Store.at(spark, output_dir)
-    build_trip_segments(spark, data_dir, store.root)
+    needed = ("stops", "transfers")
+    build_store(read_parquet_feed(spark, data_dir, (*TIMETABLE, *needed)), store, needed)
     return route_from_store(store, requests_of(spark, data_dir))[0]
 
 
@@ -62,7 +63,7 @@ def route_from_store(store: Store, requests: DataFrame) -> tuple[DataFrame, dict
 def stored_network(store: Store) -> Network:
     """The network of a timetable store. Transfers are optional in a feed, so they may be absent."""
     segments, stops = store.read("trip_segments"), store.read("stops")
-    transfers = store.read("transfers") if store.has("transfers") else store.spark.createDataFrame([], schema_of("transfers"))
+    transfers = store.read("transfers") if store.has("transfers") else store.spark.range(0)
     return build_network(segments, with_declared_columns(stops, "stops"), with_declared_columns(transfers, "transfers"))
 
 
@@ -136,7 +137,8 @@ def stop_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the other stops that can be reached from each stop within 15, 30 and 45 minutes."""
     network = network_of(spark, data_dir)
     origins = materialize(_all_origins(network))
-    counts = Router.over(network.usable_edges).count_within(origins, [60 * minutes for minutes in ACCESSIBILITY_MINUTES])
+    limits = [60 * minutes for minutes in ACCESSIBILITY_MINUTES]
+    counts = Router.over(network.usable_edges).count_within(origins, limits)
     names = [f"within_{minutes}" for minutes in ACCESSIBILITY_MINUTES]
     return origins.join(counts, "origin", "left").toDF("stop_id", *names).fillna(0)
 

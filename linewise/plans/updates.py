@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from linewise.operators import updates
 from linewise.operators.network import PAIR, network_of_rides, travel_edges
-from linewise.operators.relational import changed_rows
 from linewise.operators.routing import changed_journeys
 from linewise.operators.updates import CALL_KEY, CALL_VALUES
 from linewise.plans.inputs import calls_of, requests_of, segments_of
+from linewise.relational.combine import changed_rows
 from linewise.runtime.scratch import materialize, materialize_measured
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.store import Store
@@ -27,7 +27,11 @@ def merge_stop_time_updates(spark: SparkSession, data_dir: str, output_dir: str
     store, corrections = Store.at(spark, output_dir), read_table(spark, data_dir, "stop_time_updates")
     calls = KeyedTable(store.section("stop_times"), CALL_KEY)
     if not calls.exists():
-        untouched = {"issued_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
+        untouched = {
+            "issued_at": F.lit(None).cast("timestamp"),
+            "update_id": F.lit(None).cast("long"),
+            "is_deleted": F.lit(False),
+        }
         calls.replace(read_table(spark, data_dir, "stop_times").withColumns(untouched))
     store.write("quarantine", corrections.where(~updates.is_valid_update()).distinct())
     merge_into(calls, corrections)
@@ -61,7 +65,8 @@ def journeys_changed_by_updates(spark: SparkSession, data_dir: str) -> DataFrame
     """Find the requested journeys that the corrections make faster, slower, possible or impossible."""
     trips, stops, transfers = read_tables(spark, data_dir, "trips", "stops", "transfers")
     versions = updates.edges_before_and_after(calls_of(spark, data_dir), trips, _winners(spark, data_dir))
-    return changed_journeys(requests_of(spark, data_dir), *[network_of_rides(rides, stops, transfers) for rides in versions])
+    before, after = (network_of_rides(rides, stops, transfers) for rides in versions)
+    return changed_journeys(requests_of(spark, data_dir), before, after)
 
 
 def _winners(spark: SparkSession, data_dir: str) -> DataFrame:

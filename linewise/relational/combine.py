@@ -1,17 +1,23 @@
-"""Small relational building blocks that several operators share."""
+"""Ways to combine and compare tables that Spark has no single call for."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.runtime import limits
 from linewise.runtime.parallel import task_count
 
 
+def small_table(spark: SparkSession, rows: list[dict], schema: str | None = None) -> DataFrame:
+    """A few figures as a DataFrame. Going through Arrow spares the Python tasks that a list would start."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -147,9 +147,8 @@ def _in_ranges(
         *[spec.range_summary(F.struct(*order)).alias(name) for name, spec in columns.items()]
     )
     ranges = Window.partitionBy(*keys).orderBy("_range")
-    carried = summaries.select(
-        *keys, "_range", F.struct(*[spec.carried(name, ranges).alias(name) for name, spec in columns.items()]).alias("_carried")
-    )
+    inherited = F.struct(*[spec.carried(name, ranges).alias(name) for name, spec in columns.items()])
+    carried = summaries.select(*keys, "_range", inherited.alias("_carried"))
     window = Window.partitionBy(*keys, "_range").orderBy(*order)
     completed = {name: spec.completed(window, F.col("_carried")[name]) for name, spec in columns.items()}
     return ranged.join(carried, [*keys, "_range"]).withColumns(completed).drop("_tie", "_range", "_carried")

@@ -1,7 +1,7 @@
 """How much work one task may take on.
 
 Each limit is a Spark setting. Work beyond a limit is divided among more tasks and never left
-out, so changing a limit changes speed and memory use only.
+out, so no limit can make a result incomplete.
 """
 
 from __future__ import annotations

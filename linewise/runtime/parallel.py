@@ -25,7 +25,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a compute-heavy stage, which adaptive execution would shrink by its byte size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen_by_user = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen_by_user or 1))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -12,11 +12,8 @@ from linewise.runtime import files
 from linewise.runtime.parallel import concurrently
 from linewise.runtime.scratch import materialize
 from linewise.sources import archives
+from linewise.sources.csv_files import read_csv, write_csv
 from linewise.sources.schemas import CLEANED_SUFFIX, COLUMN_TYPES, TABLE_SUFFIX
-from linewise.sources.store import replacing
-
-# Below this size a table is not worth the extra scan that decides whether its files can be split.
-SPLIT_ABOVE_BYTES = 64 << 20
 
 
 class UnreadableFeedError(ValueError):
@@ -34,19 +31,6 @@ def read_feed(spark: SparkSession, path: str, na_values: Collection[str] = ()) -
     return {name: with_types(text, COLUMN_TYPES.get(name, {}), na_values) for name, text in texts.items()}
 
 
-def read_csv(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """A headed CSV file, or a folder of them, with every column as text.
-
-    Spark cannot split a file whose fields may hold line breaks. A large table is therefore searched
-    for a line that leaves a quote open, and read in parallel splits if it has none.
-    """
-    multi_line = True
-    if files.size_in_bytes(spark, path) > split_above_bytes:
-        open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-        multi_line = not open_quotes.isEmpty()
-    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
-
-
 def with_types(text: DataFrame, types: Mapping[str, str], na_values: Collection[str] = ()) -> DataFrame:
     """Convert text columns by name, so that their order in the file does not matter. Bad values become null."""
 
@@ -59,11 +43,6 @@ def with_types(text: DataFrame, types: Mapping[str, str], na_values: Collection[
     return text.select(*map(converted, text.columns))
 
 
-def write_csv(table: DataFrame, path: str) -> None:
-    """Replace a folder of headed CSV files. Quotes, line breaks and outer blanks survive."""
-    replacing(table).csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
 def write_cleaned(spark: SparkSession, feed: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table as ``<name>_cleaned.csv`` and return what those files hold."""
 

@@ -30,7 +30,7 @@ def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
     percent-encoded, so whatever they contain, the file lies two levels below the root.
     """
     spark = pieces.sparkSession
-    replacing(spark.createDataFrame([], "folder string, text string")).partitionBy("folder").text(root)
+    replacing(pieces.limit(0)).partitionBy("folder", "name").text(root)
     root_uri = files.qualified_uri(spark, root).replace("s3a://", "s3://", 1)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,9 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 STORED_TABLES = ("stops", "routes", "trips", "calendar", "transfers", "stop_times")
 FEED_TABLES = (*STORED_TABLES, "calendar_dates")
 
+# The two tables that segments are made from.
+TIMETABLE = ("stop_times", "trips")
+
 # Inside a feed a table is a CSV file with this suffix; its cleaned copy gets the other one.
 TABLE_SUFFIX = ".txt"
 CLEANED_SUFFIX = "_cleaned.csv"

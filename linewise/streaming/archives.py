@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.archive_feeds import TIMETABLE, archive_segments, holders_of_timetables, unpack_tables
+from linewise.operators.archive_feeds import archive_segments, holders_of_timetables, unpack_tables
 from linewise.sources.archives import offered_tables, unreadable_archives
 from linewise.sources.keyed_table import KeyedTable
+from linewise.sources.schemas import TIMETABLE
 from linewise.sources.store import Store
 from linewise.streaming.job import BatchLog, StreamJob
 

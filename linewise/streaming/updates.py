@@ -33,7 +33,8 @@ class CorrectionTracker(StreamJob):
         self.quarantine.append(updates.where(~is_valid_update()), batch_id)
         contenders = latest_updates(updates)
         if self.states.exists(before=batch_id):
-            contenders = contenders.unionByName(self.states.read(before=batch_id).join(updates, list(CALL_KEY), "left_semi"))
+            stored = self.states.read(before=batch_id).join(updates, list(CALL_KEY), "left_semi")
+            contenders = contenders.unionByName(stored)
         winner = F.max(F.struct(*PRECEDENCE, "is_deleted", *CALL_VALUES))
         states = contenders.groupBy(*CALL_KEY).agg(
             *[winner[name].alias(name) for name in ("update_id", "issued_at", "is_deleted", *CALL_VALUES)],

@@ -61,7 +61,8 @@ def _stops(dice):
             station, east = f"{town}{number}", (lon + 0.002 * number + 180) % 360 - 180
             stops += [(station, f' "{station}"', lat, east, 1), (f"{station}E", None, lat, None, 2, station)]
             for side in "NS"[: 1 if station == "A4" else 2]:
-                stops.append((station + side, station, lat + dice.random() / 1e3, east, dice.choice([0, None]), station))
+                north, location_type = lat + dice.random() / 1e3, dice.choice([0, None])
+                stops.append((station + side, station, north, east, location_type, station))
     return stops
 
 
@@ -87,7 +88,8 @@ def _timetable(dice):
 
 
 def _transfers(dice):
-    ends = [("A1N", "A2N"), ("A4S", "A4N"), ("A2N", "A2N"), ("A2N", "nowhere"), ("A1", "A2"), ("É3", "É3"), ("001", "002S")]
+    ends = [("A1N", "A2N"), ("A4S", "A4N"), ("A2N", "A2N"), ("A2N", "nowhere")]
+    ends += [("A1", "A2"), ("É3", "É3"), ("001", "002S")]
     for town in TOWNS:
         for number in (0, 2, 5):
             ends += [(f"{town}{number}N", f"{town}{number}S"), (f"{town}{number}S", f"{town}{number}N")]
@@ -114,11 +116,13 @@ def _updates(dice, calls):
 
 
 def _archives():
-    stops = '﻿stop_lon,stop_id,stop_name,stop_lat,zone\r\n1e1,007," NA, ""x""\r\ny", +.5 ,z\r\n\r\n"40,7",NA\r\n,,,n/a,,surplus\r\n1,007\r\n'
+    stops = "\ufeffstop_lon,stop_id,stop_name,stop_lat,zone\r\n"
+    stops += '1e1,007," NA, ""x""\r\ny", +.5 ,z\r\n\r\n"40,7",NA\r\n,,,n/a,,surplus\r\n1,007\r\n'
     trips = "trip_id,route_id,direction_id\nt,r,x\nt,q,1\n,r,0\nu,,\n"
-    calls = "stop_sequence,trip_id,stop_id,arrival_time,departure_time\n{}"
-    first = calls.format("10,t,NA,8:02:00,8:02:00\n 2 ,t,007,8:00:00,8:00:00\n1.0,t,z,bad\n1,,a\n2,,b\n1,u,NA,,9:00:00\n2,u,q,8:00:00")
-    later = calls.format("1,t,007,8:00:00,8:00:00\n2,t,NA,8:03:00,8:03:00\n3,t,new,8:03:00,\n")
+    header = "stop_sequence,trip_id,stop_id,arrival_time,departure_time\n"
+    first = header + "10,t,NA,8:02:00,8:02:00\n 2 ,t,007,8:00:00,8:00:00\n1.0,t,z,bad\n"
+    first += "1,,a\n2,,b\n1,u,NA,,9:00:00\n2,u,q,8:00:00"
+    later = header + "1,t,007,8:00:00,8:00:00\n2,t,NA,8:03:00,8:03:00\n3,t,new,8:03:00,\n"
     others = {
         "transfers.txt": "from_stop_id,to_stop_id,min_transfer_time\nNA,007,0\nNA,007,200\nq,z,5\nq,gone,5\nq,q,1\n",
         "feed_info.txt": 'Feed_End_DATE,last_updated,note\n99991231,today,"a,b"\n20230229,00010101,\n',

@@ -198,8 +198,8 @@ class PlainArchives:
             readable = [archive for archive in archives if not archive.problem]
             current = None, None, None
             if readable:
-                segments = readable[-1].segments()
-                current = readable[-1].archive_id, readable[-1].published_at, None if segments is None else len(segments)
+                newest, segments = readable[-1], readable[-1].segments()
+                current = newest.archive_id, newest.published_at, None if segments is None else len(segments)
             yield feed, len(archives), len(archives) - len(readable), *current
 
 

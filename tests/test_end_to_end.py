@@ -64,7 +64,8 @@ def test_the_command_line_takes_a_minimal_zip_file_to_routes(spark, tmp_path):
     members = {
         "stops.txt": "stop_id,stop_name\n01,Alder\n02,Birch\n",
         "trips.txt": "route_id,trip_id\nR,t\n",
-        "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\nt,,8:00:00,01,1\nt,8:02:00,,02,2\n",
+        "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\n"
+        "t,,8:00:00,01,1\nt,8:02:00,,02,2\n",
     }
     (tmp_path / "feed.zip").write_bytes(zipped(members))
     data_dir = write_tables(tmp_path, {"journey_requests": [(1, None, "01", "02")]})

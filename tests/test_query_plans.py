@@ -31,7 +31,9 @@ def test_trip_summaries_reuse_the_partitioning_by_trip(spark, sample_dir, plan_o
     assert nodes(plan_of(BATCH_JOBS["trip_summaries"](spark, sample_dir))).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", ["feed_integrity_report", "nearby_stop_pairs", "platform_transfer_edges", "stop_headways"])
+@pytest.mark.parametrize(
+    "job", ["feed_integrity_report", "nearby_stop_pairs", "platform_transfer_edges", "stop_headways"]
+)
 def test_relational_jobs_use_neither_python_nor_nested_loops(spark, sample_dir, plan_of, job):
     plan = nodes(plan_of(BATCH_JOBS[job](spark, sample_dir)))
     assert plan

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from linewise.cli import BATCH_JOBS
 from linewise.operators.direct_rides import direct_rides
-from linewise.operators.ordering import RunningTotal, along, following, preceding, row_number
-from linewise.operators.relational import salted_join
 from linewise.operators.requests import requested_pairs, with_request_names
 from linewise.plans import feeds_sql, journeys_sql, quality_sql, service_sql
 from linewise.plans.inputs import calls_of, requests_of
+from linewise.relational.combine import salted_join
+from linewise.relational.ordering import RunningTotal, along, following, preceding, row_number
 from linewise.runtime import limits
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.dirty_feed import dirty_tables

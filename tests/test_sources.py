@@ -11,7 +11,7 @@ from linewise.operators import archive_cleaning
 from linewise.plans.archives import clean_feed_archives, load_feed_archives
 from linewise.plans.feeds import load_csv_feed
 from linewise.plans.quality import quarantine_bad_calls
-from linewise.sources import archives, csv_feed
+from linewise.sources import archives, csv_feed, csv_files
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.named_files import write_named_files
 from linewise.sources.store import MissingTableError, Store
@@ -65,24 +65,40 @@ def test_absent_and_damaged_feeds_are_refused(spark, tmp_path):
         csv_feed.read_feed(spark, str(tmp_path / "feed.zip"))
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, csv_feed.SPLIT_ABOVE_BYTES])
+@pytest.mark.parametrize("split_above_bytes", [0, csv_files.SPLIT_ABOVE_BYTES])
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", '"\n\n"', "\n", "a\rb"]])
 def test_awkward_text_survives_csv(spark, tmp_path, line_breaks, split_above_bytes):
     texts = [" x ", '"q"', 'a\\"b', "end\\", "a,b", "007", "NA", "#", "é", None, *line_breaks]
     rows = [(text, str(number), text) for number, text in enumerate(texts * 5)]
-    csv_feed.write_csv(spark.createDataFrame(rows, "a string, n string, b string"), str(tmp_path / "t"))
-    assert_same_rows(csv_feed.read_csv(spark, str(tmp_path / "t"), split_above_bytes), rows)
+    csv_files.write_csv(spark.createDataFrame(rows, "a string, n string, b string"), str(tmp_path / "t"))
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "t"), split_above_bytes), rows)
+
+
+@pytest.mark.parametrize(
+    ("record", "expected", "is_split"),
+    [('{},"a\n""b"",\n\nc"\r\n\r\n', 'a\n"b",\n\nc', True), ('{},5" gauge\n', '5" gauge', False)],
+    ids=["quoted line breaks", "stray quotes"],
+)
+def test_a_large_file_is_split_if_its_quotes_can_be_trusted(spark, tmp_path, capsys, record, expected, is_split):
+    (tmp_path / "big.txt").write_bytes(("\ufeffn,text\n" + "".join(map(record.format, range(100)))).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "301")
+    try:
+        table = csv_files.read_csv(spark, str(tmp_path / "big.txt"), split_above_bytes=0)
+        assert_same_rows(table, [(str(n), expected) for n in range(100)])
+        table.explain()
+        assert ("FileScan text" in capsys.readouterr().out) == is_split
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def cleaned_tables(data_dir):
-    def cleaned(header, row):
-        return [(iso(value) if "date" in name.lower() else value) or "" for name, value in zip(header, row, strict=True)]
-
-    return {
-        (str(archive.archive_id), name.replace(".txt", "_cleaned.csv")): [header, *[cleaned(header, row) for row in rows]]
-        for archive in plain_archives(data_dir).archives
-        for name, (header, rows) in archive.tables.items()
-    }
+    tables = {}
+    for archive in plain_archives(data_dir).archives:
+        for name, (header, rows) in archive.tables.items():
+            dated = [index for index, column in enumerate(header) if "date" in column.lower()]
+            cleaned = [[(iso(text) if i in dated else text) or "" for i, text in enumerate(row)] for row in rows]
+            tables[str(archive.archive_id), name.replace(".txt", "_cleaned.csv")] = [header, *cleaned]
+    return tables
 
 
 def written_tables(folder):

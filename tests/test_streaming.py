@@ -78,9 +78,8 @@ def test_a_late_upsert_does_not_revive_a_deleted_call(output, follow):
     second = [deletion, invalid, (4, monday(), "upsert", "t", 1, "late"), (5, monday(), "upsert", "t", 2, "new")]
     job = CorrectionTracker(output)
     _, final = follow(job, "stop_time_updates", first, second)
-    assert_same_rows(
-        final, [("t", 1, 1, monday(hours=5), True, None, None, None, 2), ("t", 2, 5, monday(), False, "new", None, None, 2)]
-    )
+    deleted = ("t", 1, 1, monday(hours=5), True, None, None, None, 2)
+    assert_same_rows(final, [deleted, ("t", 2, 5, monday(), False, "new", None, None, 2)])
     assert_same_rows(job.quarantine.read().select("update_id"), [(2,)])
 
 
@@ -89,7 +88,8 @@ def test_each_request_is_answered_once(spark, output, follow):
     job = RouteAnswerer(output, build_network(segments, table(spark, "stops", STOPS), table(spark, "transfers", [])))
     first = [(1, None, "A", "C"), (2, monday(), "C", "A")]
     _, final = follow(job, "journey_requests", first * 2, [first[0], (3, monday(), "A", "a")])
-    expected = [(1, None, "ok", 240, 2), (2, monday(), "no_path", None, None), (3, monday(), "unknown_stop", None, None)]
+    unrouted = [(2, monday(), "no_path", None, None), (3, monday(), "unknown_stop", None, None)]
+    expected = [(1, None, "ok", 240, 2), *unrouted]
     assert_same_rows(final, expected)
 
 
@@ -105,4 +105,5 @@ def test_archives_are_loaded_once_and_a_late_older_one_is_not_current(dirty_dir,
     _, final = follow(job, "feed_archives", archives[1::2], archives[::2])
     assert_same_rows(final, plain.feed_status())
     assert job.segments.read().count() == sum(len(archive.segments() or ()) for archive in plain.archives)
-    assert_same_rows(job.unreadable.read(), [(each.archive_id, each.problem) for each in plain.archives if each.problem])
+    unreadable = [(archive.archive_id, archive.problem) for archive in plain.archives if archive.problem]
+    assert_same_rows(job.unreadable.read(), unreadable)

@@ -41,7 +41,8 @@ CALLS = [
     ("unknown", "Z", 2, "15:30:00", "15:30:00"),
 ]
 TRANSFERS = [("A3", "B1", 2, 0), ("B1", "A3", 2, None), ("A2", "A2", 2, 300), ("B2", "Q", 2, 90), ("X", "B2", 2, 45)]
-REQUESTS = [(1, None, "A1", "B2"), (2, None, "Z", "Z"), (3, None, "B2", "A1"), (4, None, "A1", "Q"), (5, None, "Q", "Q")]
+ASKED = [("A1", "B2"), ("Z", "Z"), ("B2", "A1"), ("A1", "Q"), ("Q", "Q")]
+REQUESTS = [(number, None, *ends) for number, ends in enumerate(ASKED, start=1)]
 
 
 @pytest.fixture(scope="module")
