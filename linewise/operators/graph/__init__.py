@@ -1,7 +1,7 @@
 """Graph algorithms over edge tables of any size.
 
 Following a route one edge per Spark stage would take a stage for every stop on it. Instead the graph
-is cut into cells of bounded size (``cells``), a task moves a block of searches across one whole cell
+is cut into cells of bounded size (``cutting``), a task moves a block of searches across one whole cell
 (``in_cell``), and joins carry the searches from cell to cell until nothing improves (``search``).
 This is the subgraph-centric model of Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013.
 """

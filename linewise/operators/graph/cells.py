@@ -1,14 +1,7 @@
-"""Cutting a graph into cells that each fit in a task.
-
-Every link lies in exactly one cell, and a stop whose links lie in several is a *gate*. Searches are
-exact for any cut, but fast for one with few gates, so the cut follows the graph: hubs are set aside,
-each piece that remains connected becomes a cell, and only a piece that is still too large is split.
-A city on its own thus has no gate, and one that hangs on a hub has the hub as its only gate.
-"""
+"""A graph in cells, and running blocks of searches inside them."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -17,18 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linewise.operators.graph.components import connected_labels, neighbourhoods
 from linewise.operators.graph.in_cell import GATE, LINK, SEED, TARGET
 from linewise.relational.combine import salted_join, union_all
-from linewise.relational.ordering import RunningTotal, along
 from linewise.runtime import limits
 from linewise.runtime.parallel import task_count
-from linewise.runtime.scratch import materialize, materialize_measured
 
 CellFunction = Callable[[pa.Table], pa.Table]
 
-# Pieces without a hub are hashed into bins this full on average, so that tiny ones share a task.
-_BIN_FILL = 0.05
+# A search keeps state for every node of its cell, so a cell with more nodes than this gets smaller blocks.
+_NODES_PER_SEARCH = 16_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +27,9 @@ class Cells:
 
     ``links`` holds the graph's rows with their ``cell``. If they have a ``layers`` column, a link
     exists only for searches in one of those layers, or for all where it is null. ``members`` has a row
-    per ``node`` and ``cell`` with three flags: ``is_gate``, ``is_dead_end`` if the node is the cell's
-    only gate, and ``is_closed`` if the cell has no gate at all.
+    per ``node`` and ``cell`` with three flags: ``is_gate`` if the node lies in several cells, ``is_dead_end``
+    if it is the cell's only gate, and ``is_closed`` if the cell has none. ``node_count`` is the size of the
+    cell, or null if all cells are known to be small.
     """
 
     links: DataFrame
@@ -49,17 +40,20 @@ class Cells:
         """The same cut with every edge turned the other way."""
         return replace(self, links=self.links.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
 
-    def place(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
-        """Repeat each row for every ``cell`` of its ``node``, or for those memberships that meet a condition."""
+    def places(self, where: Column | None = None) -> DataFrame:
+        """The ``node``, ``cell`` and ``node_count`` of all memberships, or of those that meet a condition."""
         members = self.members if where is None else self.members.where(where)
-        return rows.join(members.select("node", "cell"), "node")
+        return members.select("node", "cell", "node_count")
+
+    def place(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """Repeat each row for all ``places`` of its ``node``."""
+        return rows.join(self.places(where), "node")
 
     def place_widely(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """``place`` for when many searches stand at a hub and enter all of its many cells."""
         if not self.has_gates:
             return self.place(rows, where)
-        members = self.members if where is None else self.members.where(where)
-        return salted_join(rows, members.select("node", "cell"), ["node"], spread_by="cell")
+        return salted_join(rows, self.places(where), ["node"], spread_by="cell")
 
     def run(
         self, function: CellFunction, schema: StructType | str, seeds: DataFrame, targets: DataFrame | None = None
@@ -70,7 +64,8 @@ class Cells:
         """
         spark = seeds.sparkSession
         tasks, group = task_count(spark), ["cell", "layer"]
-        block_count = F.ceil(F.approx_count_distinct("search", 0.15) / limits.SEARCHES_PER_TASK.of(spark))
+        load = F.approx_count_distinct("search", 0.15) * F.greatest(F.max("node_count") / _NODES_PER_SEARCH, F.lit(1))
+        block_count = F.ceil(load / limits.SEARCHES_PER_TASK.of(spark))
         visited = seeds.groupBy(*group).agg(block_count.alias("blocks"))
 
         work = seeds.withColumn("role", F.lit(SEED))
@@ -88,78 +83,5 @@ class Cells:
         # Scattering the rows first keeps one task from making all copies of a popular cell.
         copies = contents.repartition(tasks).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
-        blocks = union_all([work, copies]).drop("blocks").repartition(tasks, *group, "block")
+        blocks = union_all([work, copies]).drop("blocks", "node_count").repartition(tasks, *group, "block")
         return blocks.groupBy(*group, "block").applyInArrow(lambda rows: function(rows), schema)
-
-
-def cut_edges(edges: DataFrame) -> Cells:
-    """Cut a graph whose rows are edges from ``src`` to ``dst``."""
-    return cut_links(edges, F.array("src", "dst"), F.lit(1), limits.CELL_EDGES.of(edges.sparkSession))
-
-
-def cut_links(links: DataFrame, stops: Column, size: Column, capacity: int) -> Cells:
-    """Cut a graph whose rows each join an array of two or more ``stops`` and take up ``size`` of a cell."""
-    links, total = materialize_measured(links, F.sum(size))
-    if (total or 0) <= capacity:
-        links = links.withColumn("cell", F.lit(0).cast("long"))
-        flags = {"is_gate": F.lit(False), "is_dead_end": F.lit(False), "is_closed": F.lit(True)}
-        return Cells(links, _memberships(links, stops).withColumns(flags), has_gates=False)
-
-    links = materialize(_in_pieces(links, stops, bins=math.ceil(total / (capacity * _BIN_FILL))))
-    sizes = links.groupBy("cell").agg(F.sum(size).alias("size"))
-    oversized = sizes.where(F.col("size") > capacity).select("cell")
-    if not oversized.isEmpty():
-        parts = _split(links.join(oversized, "cell", "left_semi"), stops, size, capacity)
-        links = materialize(links.join(oversized, "cell", "left_anti").unionByName(parts))
-    members, gate_count = materialize_measured(_with_gates(_memberships(links, stops)), F.count_if("is_gate"))
-    return Cells(links, members, has_gates=gate_count > 0)
-
-
-def _adjacent(links: DataFrame, stops: Column) -> DataFrame:
-    hops = F.size(stops) - 1
-    pairs = F.arrays_zip(F.slice(stops, 1, hops).alias("src"), F.slice(stops, 2, hops).alias("dst"))
-    return links.select(F.inline(pairs)).distinct()
-
-
-def _in_pieces(links: DataFrame, stops: Column, bins: int) -> DataFrame:
-    """Put each link into the cell of the piece that stays connected when the hubs are taken out."""
-    adjacent = materialize(_adjacent(links, stops))
-    neighbours = adjacent.union(adjacent.select("dst", "src")).toDF("hub", "node")
-    is_hub = F.col("count") > limits.HUB_LINKS.of(links.sparkSession)
-    hubs = neighbours.groupBy("hub").count().where(is_hub).select("hub")
-    inner = adjacent.join(hubs.toDF("src"), "src", "left_anti").join(hubs.toDF("dst"), "dst", "left_anti")
-    labels = materialize(connected_labels(inner))
-    at_hubs = neighbours.join(hubs, "hub").join(labels, "node").select("label", F.col("label").alias("own")).distinct()
-    shared = F.pmod(F.xxhash64("label"), bins).cast("string")
-    pieces = labels.join(at_hubs, "label", "left").select("node", F.coalesce("own", shared))
-
-    # A link between a hub and a stop with no other neighbour belongs to no piece and makes its own.
-    own_piece = F.concat_ws(" ", F.least("_first", "_second"), F.greatest("_first", "_second"))
-    return (
-        links.withColumns({"_first": stops[0], "_second": F.get(F.array_distinct(stops), 1)})
-        .join(pieces.toDF("_first", "_first_piece"), "_first", "left")
-        .join(pieces.toDF("_second", "_second_piece"), "_second", "left")
-        .select(*links.columns, F.xxhash64(F.coalesce("_first_piece", "_second_piece", own_piece)).alias("cell"))
-    )
-
-
-def _split(links: DataFrame, stops: Column, size: Column, capacity: int) -> DataFrame:
-    """Fill new cells with a large cell's links, neighbourhood by neighbourhood."""
-    addresses = neighbourhoods(_adjacent(links, stops)).toDF("_first", "_address")
-    addressed = materialize(links.withColumns({"_first": stops[0], "_size": size}).join(addresses, "_first", "left"))
-    filling = along(addressed, ["cell"], ["_address"], {"_filled": RunningTotal("_size")})
-    part = F.floor((F.col("_filled") - F.col("_size")) / capacity)
-    return filling.withColumn("cell", F.xxhash64("cell", part)).select(*links.columns)
-
-
-def _memberships(links: DataFrame, stops: Column) -> DataFrame:
-    return links.select(F.explode(stops).alias("node"), "cell").distinct()
-
-
-def _with_gates(memberships: DataFrame) -> DataFrame:
-    sharing = memberships.groupBy("node").agg((F.count("*") > 1).alias("is_gate"))
-    members = memberships.join(sharing, "node")
-    gate_counts = members.groupBy("cell").agg(F.count_if("is_gate").alias("gate_count"))
-    is_dead_end = F.col("is_gate") & (F.col("gate_count") == 1)
-    flags = {"is_dead_end": is_dead_end, "is_closed": F.col("gate_count") == 0}
-    return members.join(gate_counts, "cell").withColumns(flags).drop("gate_count")

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.graph.cells import Cells, cut_edges
+from linewise.operators.graph.cells import Cells
+from linewise.operators.graph.cutting import cut_edges
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.search import SEARCH, Search
 from linewise.relational.combine import union_all
@@ -111,7 +112,7 @@ class Router:
         behind_gate = behind.groupBy("arrival").agg(*[F.sum(name).alias(name) for name in counts])
 
         own_cells = self.cells.members.where(~F.col("is_gate")).select(F.col("node").alias("search"), "cell")
-        own_doors = own_cells.join(self.cells.members.where("is_dead_end").select("cell", "node"), "cell")
+        own_doors = own_cells.join(self.cells.places(F.col("is_dead_end")), "cell")
         returning = arrivals.join(own_doors, ["search", "node"])
         explored = self.cells.place(settled, ~F.col("is_dead_end")).unionByName(returning.drop("arrival"))
         own_share = returning.join(behind, ["arrival", "cell"]).withColumns({name: -F.col(name) for name in counts})

@@ -95,8 +95,7 @@ class Search:
         if targets is None:
             return self._explored(entering, None)
         wanted = self.cells.place(targets, ~F.col("is_gate"))
-        dead_ends = self.cells.members.where("is_dead_end").select("cell", "node")
-        doors = wanted.select(*SEARCH, "cell").distinct().join(dead_ends, "cell")
+        doors = wanted.select(*SEARCH, "cell").distinct().join(self.cells.places(F.col("is_dead_end")), "cell")
         return self._explored(entering.unionByName(frontier.join(doors, _LABEL_KEY)), wanted)
 
     def _explored(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:

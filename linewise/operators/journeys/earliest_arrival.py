@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.clock import SECONDS_PER_DAY
-from linewise.operators.graph.cells import cut_links
+from linewise.operators.graph.cutting import Cutter
 from linewise.operators.graph.in_cell import UNREACHED, CellSearch, TimeIndex
 from linewise.operators.graph.search import Search
 from linewise.operators.journeys.questions import seeds_and_targets, service_layers, timed_questions, with_answers
@@ -17,9 +17,6 @@ from linewise.operators.network import PAIR, Network
 from linewise.relational.combine import union_all
 from linewise.runtime import limits
 
-# Every edge counts as at least this many rides, which bounds a cell's stops as well as its rides.
-_LEAST_EDGE_SIZE = 10
-
 
 def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network, dates: DataFrame) -> DataFrame:
     """Per request, its ``start_sec`` and the earliest ``arrival_sec`` by the services of its UTC date.
@@ -28,8 +25,8 @@ def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network
     """
     questions = timed_questions(requests, network.nodes)
     links = union_all([_departure_boards(segments, service_layers(questions, dates, [0])), network.walks])
-    size = F.greatest(F.array_size("rides"), F.lit(_LEAST_EDGE_SIZE))
-    cells = cut_links(links, F.array(*PAIR), size, limits.CELL_RIDES.of(requests.sparkSession))
+    size = F.coalesce(F.array_size("rides"), F.lit(1))
+    cells = Cutter(F.array(*PAIR), size, limits.CELL_RIDES.of(requests.sparkSession)).cut(links)
     arrivals = Search(cells, _explore, rank=("arrival_sec",)).to_targets(*seeds_and_targets(questions))
     return with_answers(questions, arrivals).select("request_id", "status", "start_sec", "arrival_sec")
 

@@ -16,22 +16,23 @@ def forest_predictions(
     random, total = np.random.default_rng(settings.seed), np.zeros(len(target))
     for _ in range(settings.trees):
         sample = random.poisson(weight)
-        total += _tree_predictions(bins, target, sample if sample.any() else weight, settings.max_depth)
+        total += _tree_predictions(bins, target, sample if sample.any() else weight, settings)
     return total / settings.trees
 
 
-def _tree_predictions(bins: np.ndarray, target: np.ndarray, weight: np.ndarray, max_depth: int) -> np.ndarray:
+def _tree_predictions(bins: np.ndarray, target: np.ndarray, weight: np.ndarray, settings: ForestSettings) -> np.ndarray:
     """Split all leaves at once, each where its histograms promise the least squared error."""
     feature_count, row_count = bins.shape
     bin_count, leaf = bins.max() + 1, np.zeros(row_count, np.int64)
     weights, sums = np.tile(weight, feature_count), np.tile(weight * target, feature_count)
-    for _ in range(max_depth):
+    for _ in range(settings.max_depth):
         shape = (leaf.max() + 1, feature_count, bin_count)
         slot = ((leaf * feature_count + np.arange(feature_count)[:, None]) * bin_count + bins).ravel()
         left_weight, right_weight = _either_side(slot, weights, shape)
         left_sum, right_sum = _either_side(slot, sums, shape)
         gain = left_sum**2 / np.maximum(left_weight, 1) + right_sum**2 / np.maximum(right_weight, 1)
-        gain = np.where((left_weight > 0) & (right_weight > 0), gain, -1).reshape(shape[0], -1)
+        is_allowed = np.minimum(left_weight, right_weight) >= max(settings.min_leaf_rows, 1)
+        gain = np.where(is_allowed, gain, -1).reshape(shape[0], -1)
         feature, threshold = np.divmod(gain.argmax(axis=1), bin_count)
         threshold[gain.max(axis=1) < 0] = bin_count
         leaf = 2 * leaf + (bins[feature[leaf], np.arange(row_count)] > threshold[leaf])

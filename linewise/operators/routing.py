@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.clock import hour_of_day
+from linewise.functions.paths import steps_of
 from linewise.operators.graph.router import Router
 from linewise.operators.network import PAIR, Network, network_of_rides, travel_edges
 from linewise.operators.requests import ENDS, REQUEST_ENDS, distinct_requests, requested_pairs, with_request_names
@@ -55,7 +56,7 @@ def route_legs(requests: DataFrame, network: Network, max_legs: int = SHOWN_LEGS
     """Directions for the first legs of each request's fastest route: one row per edge."""
     edges = materialize(network.usable_edges)
     routes = Router.over(edges).between(requested_pairs(requests), path=True)
-    steps = routes.select(*ENDS, F.posexplode(_edges_of(F.slice("path", 1, max_legs + 1))).alias("index", "edge"))
+    steps = routes.select(*ENDS, F.posexplode(steps_of(F.slice("path", 1, max_legs + 1))).alias("index", "edge"))
     legs = steps.select(*ENDS, (F.col("index") + 1).alias("step"), "edge.*").join(edges, list(PAIR))
     legs = with_request_names(with_stop_names(legs, network.nodes, from_name="src", to_name="dst"))
     riding = F.concat(F.lit("Take "), "route_id", F.lit(" line"))
@@ -76,7 +77,7 @@ def edge_load(requests: DataFrame, network: Network) -> DataFrame:
     pairs = materialize(requested_pairs(requests))
     routes = Router.over(network.usable_edges).between(pairs, path=True).join(pairs, list(ENDS))
     load = (
-        routes.select("request_count", F.inline(_edges_of(F.col("path"))))
+        routes.select("request_count", F.inline(steps_of(F.col("path"))))
         .groupBy(*PAIR)
         .agg(F.sum("request_count").alias("request_count"), F.count("*").alias("pair_count"))
     )
@@ -168,8 +169,3 @@ def _among(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ENDS:
         pairs = pairs.join(nodes.select(F.col("stop_id").alias(end)), end, "left_semi")
     return pairs
-
-
-def _edges_of(path: Column) -> Column:
-    hops = F.array_size(path) - 1
-    return F.arrays_zip(F.slice(path, 1, hops).alias("src"), F.slice(path, 2, hops).alias("dst"))

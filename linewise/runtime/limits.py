@@ -33,7 +33,7 @@ GROUP_ROWS = Limit("spark.linewise.maxGroupRows", 250_000)
 JOIN_SLICE_ROWS = Limit("spark.linewise.joinSliceRows", 500)
 
 # Edges of a network, and scheduled rides of a day's timetable, that one search task holds.
-CELL_EDGES = Limit("spark.linewise.maxCellEdges", 10_000)
+CELL_EDGES = Limit("spark.linewise.maxCellEdges", 100_000)
 CELL_RIDES = Limit("spark.linewise.maxCellRides", 250_000)
 
 # A stop with more links than this is a hub: it borders many cells instead of belonging to one.
