@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linewise.operators.graph.reach import reach_totals
 from linewise.operators.graph.router import Router
 from linewise.operators.network import PAIR, Network
 from linewise.operators.segments import trip_segments
@@ -54,7 +55,7 @@ def network_summaries(versions: DataFrame, network: Network) -> DataFrame:
 
     edges = materialize(network.edges)
     router = Router.over(edges.where("is_usable").withColumns({end: qualified(end) for end in PAIR}))
-    reach = router.reach(router.cells.links.select(F.col("src").alias("origin")).distinct())
+    reach = reach_totals(router, router.cells.links.select(F.col("src").alias("origin")).distinct())
     facts = union_all(
         [
             network.nodes.select("archive_id", F.lit(True).alias("node")),

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linewise.operators.graph.in_cell import GATE, LINK, SEED, TARGET
@@ -17,6 +18,8 @@ from linewise.runtime.parallel import task_count
 
 CellFunction = Callable[[pa.Table], pa.Table]
 
+_BLOCK = ("cell", "layer", "block")
+
 # A search keeps state for every node of its cell, so a cell with more nodes than this gets smaller blocks.
 _NODES_PER_SEARCH = 16_000
 
@@ -56,32 +59,36 @@ class Cells:
         return salted_join(rows, self.places(where), ["node"], spread_by="cell")
 
     def run(
-        self, function: CellFunction, schema: StructType | str, seeds: DataFrame, targets: DataFrame | None = None
+        self, function: CellFunction, schema: StructType, seeds: DataFrame, targets: DataFrame | None = None
     ) -> DataFrame:
         """Apply ``function`` to each block of placed searches together with a copy of its cell.
 
         A cell gets as many blocks as its searches call for, so a popular one occupies many tasks.
         """
         spark = seeds.sparkSession
-        tasks, group = task_count(spark), ["cell", "layer"]
-        load = F.approx_count_distinct("search", 0.15) * F.greatest(F.max("node_count") / _NODES_PER_SEARCH, F.lit(1))
-        block_count = F.ceil(load / limits.SEARCHES_PER_TASK.of(spark))
-        visited = seeds.groupBy(*group).agg(block_count.alias("blocks"))
-
         work = seeds.withColumn("role", F.lit(SEED))
         if targets is not None:
             work = union_all([work, targets.withColumn("role", F.lit(TARGET))])
-        work = work.join(visited, group).withColumn("block", F.pmod(F.xxhash64("search"), F.col("blocks")))
+        load = F.approx_count_distinct("search", 0.15) * F.greatest(F.max("node_count") / _NODES_PER_SEARCH, F.lit(1))
+        visited = work.groupBy("cell", "layer").agg(F.ceil(load / limits.SEARCHES_PER_TASK.of(spark)).alias("blocks"))
+        work = work.join(visited, ["cell", "layer"]).withColumn("block", F.pmod(F.xxhash64("search"), F.col("blocks")))
 
+        nothing = to_arrow_schema(schema).empty_table()
+
+        def run_block(rows: pa.Table) -> pa.Table:
+            return function(rows) if SEED in rows["role"].to_numpy() else nothing
+
+        blocks = union_all([work, self._copies(visited)]).drop("blocks", "node_count")
+        return blocks.repartition(task_count(spark), *_BLOCK).groupBy(*_BLOCK).applyInArrow(run_block, schema)
+
+    def _copies(self, visited: DataFrame) -> DataFrame:
+        """The links and gates of each visited cell and layer, once for every ``block``."""
         contents = self.links.withColumn("role", F.lit(LINK))
         if self.has_gates:
-            gates = self.members.where("is_gate").select("cell", "node", F.lit(GATE).alias("role"))
-            contents = union_all([contents, gates])
+            contents = union_all([contents, self.places(F.col("is_gate")).withColumn("role", F.lit(GATE))])
         contents = contents.join(visited, "cell")
         if "layers" in contents.columns:
             contents = contents.where(F.isnull("layers") | F.array_contains("layers", F.col("layer"))).drop("layers")
         # Scattering the rows first keeps one task from making all copies of a popular cell.
-        copies = contents.repartition(tasks).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-
-        blocks = union_all([work, copies]).drop("blocks", "node_count").repartition(tasks, *group, "block")
-        return blocks.groupBy(*group, "block").applyInArrow(lambda rows: function(rows), schema)
+        scattered = contents.repartition(task_count(visited.sparkSession))
+        return scattered.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

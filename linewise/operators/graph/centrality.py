@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.operators.graph.reach import reach_totals
 from linewise.operators.graph.router import Router
 from linewise.operators.graph.strong_components import with_component_ends
 from linewise.relational.ordering import along, row_number
@@ -49,7 +50,7 @@ def closeness(components: DataFrame, edges: DataFrame, landmarks: int = LANDMARK
     size = F.col("component_size")
     inner_edges = with_component_ends(edges, components).where(F.col("src_component") == F.col("dst_component"))
     router = Router.over(inner_edges)
-    totals = router.reach(_as_origins(components.where(size.between(2, landmarks)))).select("origin", "total")
+    totals = reach_totals(router, _as_origins(components.where(size.between(2, landmarks)))).select("origin", "total")
     large = components.where(size > landmarks)
     if not large.isEmpty():
         totals = totals.unionByName(_estimated_totals(large, router, landmarks))
@@ -69,7 +70,7 @@ def _estimated_totals(components: DataFrame, router: Router, landmarks: int) ->
     to_landmarks = router.reversed().from_origins(_as_origins(sample))
     sampled = materialize(to_landmarks.groupBy("destination").avg("weight").toDF("stop_id", "mean"))
     anchors = sample.where(F.col("position") == 0)
-    exact = router.reach(_as_origins(anchors)).select(F.col("origin").alias("stop_id"), "total")
+    exact = reach_totals(router, _as_origins(anchors)).select(F.col("origin").alias("stop_id"), "total")
     scaled = F.col("mean") * F.col("component_size")
     errors = anchors.join(exact, "stop_id").join(sampled, "stop_id")
     errors = errors.select("component_id", (scaled - F.col("total")).alias("error"))

@@ -10,7 +10,6 @@ for any cut but fast for one with few gates, so the graph is cut only as far as
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -47,10 +46,8 @@ class Cutter:
     def cut(self, links: DataFrame) -> Cells:
         """Compute the links once and assign each to a cell."""
         links, fill = materialize_measured(links, self._fill)
-        if fill <= 1:
-            return self._closed_cells(links.withColumn("cell", F.lit(0).cast("long")))
-        components = materialize(self._by_component(links, bins=math.ceil(fill / _BIN_FILL)))
-        pieces = _refined(components, self._fill > 1, self._between_hubs)
+        components = materialize(self._by_component(links, bins=int(fill / _BIN_FILL) + 1))
+        pieces = components if fill <= 1 else _refined(components, self._fill > 1, self._between_hubs)
         if pieces is components:
             return self._closed_cells(components)
         return self._gated_cells(_refined(pieces, F.sum(self.size) > self.capacity, self._by_neighbourhood))
@@ -116,5 +113,5 @@ def _refined(links: DataFrame, is_too_large: Column, recut: Callable[[DataFrame]
 
 
 def _with_label(links: DataFrame, node: Column, labels: DataFrame) -> DataFrame:
-    labelled = links.withColumn("_node", node).join(materialize(labels).toDF("_node", "_label"), "_node", "left")
+    labelled = links.withColumn("_node", node).join(labels.toDF("_node", "_label"), "_node", "left")
     return labelled.withColumn("_label", F.coalesce("_label", "_node"))

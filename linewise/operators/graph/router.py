@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,7 @@ from pyspark.sql import functions as F
 from linewise.operators.graph.cells import Cells
 from linewise.operators.graph.cutting import cut_edges
 from linewise.operators.graph.route_rule import RouteRule
-from linewise.operators.graph.search import SEARCH, Search
-from linewise.relational.combine import union_all
-from linewise.runtime.scratch import materialize
+from linewise.operators.graph.search import ONLY_LAYER, SEARCH, Search
 
 
 @dataclass(frozen=True)
@@ -52,113 +49,41 @@ class Router:
         rule = RouteRule(self.costs, hops, path)
         layer = ["layer"] if "layer" in pairs.columns else []
         asked = pairs.select(
-            (F.col("layer") if layer else F.lit("")).alias("layer"),
+            (F.col("layer") if layer else F.lit(ONLY_LAYER)).alias("layer"),
             F.col("origin").alias("search"),
             F.col("destination").alias("node"),
         )
         targets = asked.where(F.col("search") != F.col("node"))
         seeds = self._at_start(targets.select(*SEARCH, F.col("search").alias("node")).distinct(), rule)
         staying = self._at_start(asked.where(F.col("search") == F.col("node")), rule)
-        routes = self._search(rule).to_targets(seeds, targets).unionByName(staying)
+        routes = self.search(rule).to_targets(seeds, targets).unionByName(staying)
         return _as_routes(routes, *layer, *rule.rank)
 
     def from_origins(self, origins: DataFrame, hops: bool = False, path: bool = False) -> DataFrame:
         """Like ``between``, from each distinct ``origin`` to every stop that it reaches, itself included."""
         rule = RouteRule(self.costs, hops, path)
-        return _as_routes(self.flood(self._origin_seeds(origins, rule), rule), *rule.rank)
+        return _as_routes(self.flood(self.seeds_at(origins, rule), rule), *rule.rank)
 
     def flood(self, seeds: DataFrame, rule: RouteRule) -> DataFrame:
         """The best label at every stop reached by searches that start at one stop or at several gates."""
-        settled = self._search(rule).to_gates(seeds)
+        settled = self.search(rule).to_gates(seeds)
         inside = self.cells.run(rule.label_inside, settled.schema.toNullable(), self.cells.place_widely(settled))
         return settled.unionByName(inside)
 
-    def reach(self, origins: DataFrame) -> DataFrame:
-        """Per ``origin`` that reaches other stops: how many are ``reached``, their ``total`` and ``farthest`` cost.
-
-        Tasks reduce their own results, so the pairs of stops never become rows.
-        """
-        rule = RouteRule(self.costs[:1])
-        settled = self._search(rule).to_gates(self._origin_seeds(origins, rule))
-        inside = self._summarise(self.cells.place_widely(settled), rule, ())
-        parts = union_all([inside, _summarise_gates(settled, rule, ())])
-        return parts.groupBy(F.col("search").alias("origin")).agg(
-            F.sum("reached").alias("reached"), F.sum("total").alias("total"), F.max("farthest").alias("farthest")
-        )
-
-    def count_within(self, origins: DataFrame, limits: Sequence[int]) -> DataFrame:
-        """Per ``origin`` that reaches other stops: ``within_<limit>``, how many cost at most each limit."""
-        rule = RouteRule(self.costs[:1], limit=max(limits))
-        counts = [f"within_{limit}" for limit in limits]
-        settled = self._search(rule).to_gates(self._origin_seeds(origins, rule))
-        if self.cells.has_gates:
-            parts = self._count_across_gates(settled, rule, limits)
-        else:
-            parts = self._summarise(self.cells.place(settled), rule, limits)
-        return parts.groupBy(F.col("search").alias("origin")).agg(*[F.sum(name).alias(name) for name in counts])
-
-    def _count_across_gates(self, settled: DataFrame, rule: RouteRule, limits: Sequence[int]) -> DataFrame:
-        """Partial counts that avoid sending every search into every dead end behind a hub.
-
-        What lies within reach in a dead end depends only on the cost at its gate, and the limit bounds
-        the number of different costs. So each gate and cost is explored once for all searches. The
-        exception is a search's own cell, whose share is taken out again and explored from the origin.
-        """
-        cost, counts = rule.costs[0], [f"within_{limit}" for limit in limits]
-        arrivals = settled.withColumn("arrival", F.concat_ws(":", cost, "node"))
-        shared_seeds = arrivals.select("layer", F.col("arrival").alias("search"), "node", cost).distinct()
-        behind = self._summarise(self.cells.place_widely(shared_seeds, F.col("is_dead_end")), rule, limits)
-        behind = materialize(behind.select(F.col("search").alias("arrival"), "cell", *counts))
-        behind_gate = behind.groupBy("arrival").agg(*[F.sum(name).alias(name) for name in counts])
-
-        own_cells = self.cells.members.where(~F.col("is_gate")).select(F.col("node").alias("search"), "cell")
-        own_doors = own_cells.join(self.cells.places(F.col("is_dead_end")), "cell")
-        returning = arrivals.join(own_doors, ["search", "node"])
-        explored = self.cells.place(settled, ~F.col("is_dead_end")).unionByName(returning.drop("arrival"))
-        own_share = returning.join(behind, ["arrival", "cell"]).withColumns({name: -F.col(name) for name in counts})
-        parts = [
-            self._summarise(explored, rule, limits),
-            _summarise_gates(settled, rule, limits),
-            arrivals.join(behind_gate, "arrival"),
-            own_share,
-        ]
-        return union_all(part.select("search", *counts) for part in parts)
-
-    def _summarise(self, placed_seeds: DataFrame, rule: RouteRule, limits: Sequence[int]) -> DataFrame:
-        columns = ["search string, cell long, reached long, total double", f"farthest {self._type_of(rule.costs[0])}"]
-        schema = ", ".join([*columns, *[f"within_{limit} long" for limit in limits]])
-        return self.cells.run(partial(rule.summarise_inside, limits=limits), schema, placed_seeds)
-
-    def _search(self, rule: RouteRule) -> Search:
+    def search(self, rule: RouteRule) -> Search:
+        """The search that applies a rule to this graph."""
         return Search(self.cells, rule.label_ends, rule.rank)
 
-    def _origin_seeds(self, origins: DataFrame, rule: RouteRule) -> DataFrame:
-        starts = origins.select(F.lit(""), "origin", "origin").toDF(*SEARCH, "node")
-        return self._at_start(starts, rule)
+    def seeds_at(self, origins: DataFrame, rule: RouteRule) -> DataFrame:
+        """A search for each ``origin``, named after it."""
+        return self._at_start(origins.select(F.lit(ONLY_LAYER), "origin", "origin").toDF(*SEARCH, "node"), rule)
 
     def _at_start(self, starts: DataFrame, rule: RouteRule) -> DataFrame:
         """The label of the route that has not left its first stop."""
-        zero = {cost: F.lit(0).cast(self._type_of(cost)) for cost in rule.costs}
+        zero = {cost: F.lit(0).cast(self.cells.links.schema[cost].dataType) for cost in rule.costs}
         zero.update(hops=F.lit(0), path=F.array("node"))
         return starts.select(*SEARCH, "node", *[zero[name].alias(name) for name in rule.rank])
 
-    def _type_of(self, cost: str) -> str:
-        return self.cells.links.schema[cost].dataType.simpleString()
-
-
-def detours(edges: DataFrame, is_closable: Column) -> DataFrame:
-    """For each closable edge that can be bypassed, the least weight from its ``src`` to its ``dst`` without it."""
-    name = F.to_json(F.array("src", "dst"))
-    router = Router.over(edges.withColumn("closed_for", F.when(is_closable, name)))
-    closures = router.cells.links.where(F.col("closed_for").isNotNull()).select(
-        F.lit("").alias("layer"), F.col("closed_for").alias("search"), "src", "dst"
-    )
-    rule = RouteRule(router.costs)
-    seeds = closures.select(*SEARCH, F.col("src").alias("node"), F.lit(0).cast("long").alias("weight"))
-    targets = closures.select(*SEARCH, F.col("dst").alias("node"))
-    found = Search(router.cells, rule.label_ends, rule.rank).to_targets(seeds, targets)
-    return found.select(F.from_json("search", "array<string>")[0].alias("src"), F.col("node").alias("dst"), "weight")
-
 
 def _checked(cost: str) -> Column:
     """A negative cycle would keep a search running forever, so a bad cost fails the job at once."""
@@ -168,15 +93,3 @@ def _checked(cost: str) -> Column:
 
 def _as_routes(labels: DataFrame, *columns: str) -> DataFrame:
     return labels.select(F.col("search").alias("origin"), F.col("node").alias("destination"), *columns)
-
-
-def _summarise_gates(settled: DataFrame, rule: RouteRule, limits: Sequence[int]) -> DataFrame:
-    """Gates belong to no single cell, so they are counted here, in the form that tasks use."""
-    cost = F.col(rule.costs[0])
-    return settled.where(F.col("search") != F.col("node")).select(
-        "search",
-        F.lit(1).alias("reached"),
-        cost.alias("total"),
-        cost.alias("farthest"),
-        *[(cost <= limit).cast("long").alias(f"within_{limit}") for limit in limits],
-    )

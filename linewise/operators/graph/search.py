@@ -19,6 +19,9 @@ from linewise.runtime.scratch import materialize, materialize_measured
 SEARCH = ["layer", "search"]
 _LABEL_KEY = [*SEARCH, "node"]
 
+# The layer of all searches in a graph that has no layers.
+ONLY_LAYER = ""
+
 # Each pass writes only its improvements. They are merged this often to keep the plan short.
 _PASSES_BETWEEN_MERGES = 6
 
@@ -127,7 +130,7 @@ class Search:
         """The worst target label of each search that has reached all its targets: going further is useless."""
         wanted = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"))
         return (
-            self._best(known.join(targets, [*SEARCH, "node"], "left_semi"))
+            self._best(known.join(targets, _LABEL_KEY, "left_semi"))
             .groupBy(*SEARCH, *self.tiers)
             .agg(F.max(F.struct(*self.rank)).alias("worst"), F.count("*").alias("target_count"))
             .join(wanted, [*SEARCH, "target_count"], "left_semi")

@@ -17,6 +17,7 @@ from linewise.operators.graph.components import name_components
 from linewise.operators.graph.in_cell import Digraph, distinct_values, positions
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.router import Router
+from linewise.operators.graph.search import ONLY_LAYER
 from linewise.relational.combine import union_all
 from linewise.runtime.scratch import materialize
 
@@ -56,7 +57,7 @@ def _peel_gate_components(router: Router) -> tuple[DataFrame, DataFrame]:
     """One attempt across cells, with priorities for the gates: the labels it settles and the edges left."""
     gates = router.cells.members.where("is_gate").select("node").distinct().sortWithinPartitions(F.xxhash64("node"))
     gates = materialize(gates.withColumn("priority", F.monotonically_increasing_id()))
-    seeds = gates.select(F.lit("").alias("layer"), F.lit("").alias("search"), "node", "priority")
+    seeds = gates.withColumns({"layer": F.lit(ONLY_LAYER), "search": F.lit("least priority")})
     upstream, downstream = (
         direction.flood(seeds, RouteRule(router.costs)).select("node", F.col("priority").alias(name))
         for name, direction in (("upstream", router), ("downstream", router.reversed()))

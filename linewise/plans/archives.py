@@ -60,7 +60,7 @@ def clean_feed_archives(spark: SparkSession, data_dir: str, output_dir: str | No
     output = Store.at(spark, output_dir)
     # Unpacking twice costs less than storing the unpacked text, and keeps each table's chunks in order.
     chunks = unpack(spread(_archives(spark, data_dir)))
-    output.write("cleaned_files", write_named_files(archive_cleaning.cleaned_text(chunks), output.path("cleaned")))
+    write_named_files(archive_cleaning.cleaned_text(chunks), output, "cleaned")
     profile = materialize(archive_cleaning.profile_columns(chunks))
     reports = {
         "high_missing": _missing_values(profile.where("high_missing")),

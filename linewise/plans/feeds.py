@@ -82,14 +82,15 @@ def clean_feed(feed: Mapping[str, DataFrame], output: Store) -> DataFrame:
     after = cleaning.missing_profile(write_cleaned(output.spark, cleaned, output.root))
 
     counts = [
-        {"table_name": name, "column_name": column, "missing_count": count}
+        {**before[name].get, "table_name": name, "column_name": column, "missing_count": count}
         for name, table in feed.items()
         for column, count in zip(table.columns, before[name].get["missing_count"], strict=True)
     ]
     key = ["table_name", "column_name"]
-    both = after.withColumnRenamed("missing_count", "missing_after").join(small_table(output.spark, counts), key)
+    after = after.select(*key, F.col("missing_count").alias("missing_after"))
     return (
-        cleaning.with_missing_share(both)
+        cleaning.with_missing_share(small_table(output.spark, counts))
+        .join(after, key)
         .withColumn("is_date", F.lower("column_name").contains(DATE_MARKER))
         .select(*key, "row_count", "missing_pct", "high_missing", "is_date", "missing_after")
     )

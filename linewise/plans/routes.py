@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.operators import routing
-from linewise.operators.graph.router import Router, detours
+from linewise.operators.graph.closures import detours
+from linewise.operators.graph.reach import count_within
+from linewise.operators.graph.router import Router
 from linewise.operators.network import PAIR, Network, build_network, platform_transfer_edges
 from linewise.operators.requests import REQUEST_ENDS, distinct_requests, frequent_pairs, with_request_names
 from linewise.operators.stops import with_straight_line_estimate
@@ -138,7 +140,7 @@ def stop_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
     network = network_of(spark, data_dir)
     origins = materialize(_all_origins(network))
     limits = [60 * minutes for minutes in ACCESSIBILITY_MINUTES]
-    counts = Router.over(network.usable_edges).count_within(origins, limits)
+    counts = count_within(Router.over(network.usable_edges), origins, limits)
     names = [f"within_{minutes}" for minutes in ACCESSIBILITY_MINUTES]
     return origins.join(counts, "origin", "left").toDF("stop_id", *names).fillna(0)
 

@@ -42,7 +42,7 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into a new table, which is removed when the application ends."""
     spark = frame.sparkSession
     path = new_folder(spark, "scratch")
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.option(files.MARK_SUCCESS, "false").partitionBy(*partition_by).parquet(path)
     if (tables := _short_lived.get()) is not None:
         tables.append(path)
     else:

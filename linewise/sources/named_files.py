@@ -18,20 +18,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from linewise.runtime import files
-from linewise.sources.store import replacing
+from linewise.sources.store import Store
 
 _LONGEST_NAME = 200
 
 
-def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
-    """Start ``root`` anew and return a listing of files whose evaluation writes them.
+def write_named_files(pieces: DataFrame, store: Store, table: str) -> DataFrame:
+    """Replace a table with a listing of files, which are written into subfolders of it, and return the listing.
 
     Consecutive rows with the same ``folder`` and ``name`` are the pieces of ``text`` of one file. Both are
-    percent-encoded, so whatever they contain, the file lies two levels below the root.
+    percent-encoded, so whatever they contain, the file lies two levels below the table's folder.
     """
-    spark = pieces.sparkSession
-    replacing(pieces.limit(0)).partitionBy("folder", "name").text(root)
-    root_uri = files.qualified_uri(spark, root).replace("s3a://", "s3://", 1)
+    root_uri = files.qualified_uri(store.spark, store.path(table)).replace("s3a://", "s3://", 1)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
@@ -45,7 +43,8 @@ def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
             file_system.move(unfinished, f"{base}/{path}")
             yield pa.record_batch({"folder": [folder], "name": [name], "path": [path], "size_bytes": [size]})
 
-    return pieces.mapInArrow(write_partition, "folder string, name string, path string, size_bytes long")
+    listing = pieces.mapInArrow(write_partition, "folder string, name string, path string, size_bytes long")
+    return store.write(table, listing)
 
 
 def _safe_name(name: str) -> str:

@@ -18,11 +18,7 @@ class MissingTableError(FileNotFoundError):
 
 def replacing(frame: DataFrame) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it as finished, whatever the session's defaults."""
-    return (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static").option(files.MARK_SUCCESS, "true")
 
 
 @dataclass(frozen=True)

@@ -38,3 +38,9 @@ def test_relational_jobs_use_neither_python_nor_nested_loops(spark, sample_dir,
     plan = nodes(plan_of(BATCH_JOBS[job](spark, sample_dir)))
     assert plan
     assert not [node for node in plan if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", node)]
+
+
+def test_routing_joins_on_keys_only(spark, sample_dir, plan_of):
+    plan = nodes(plan_of(BATCH_JOBS["route_legs"](spark, sample_dir)))
+    assert plan.count("FlatMapGroupsInArrow") == 1
+    assert not [node for node in plan if re.search("Cartesian|NestedLoop", node)]

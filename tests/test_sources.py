@@ -124,16 +124,16 @@ def test_results_do_not_depend_on_the_chunk_size(spark, dirty_dir, tmp_path):
     chunks = archives.unpack(read_table(spark, dirty_dir, "feed_archives"), chunk_rows=1)
     report = archive_cleaning.cleaning_report(archive_cleaning.profile_columns(chunks))
     assert_same_rows(report, plain_archives(dirty_dir).clean_feed_archives())
-    write_named_files(archive_cleaning.cleaned_text(chunks), str(tmp_path)).collect()
-    assert written_tables(tmp_path) == cleaned_tables(dirty_dir)
+    write_named_files(archive_cleaning.cleaned_text(chunks), Store(spark, str(tmp_path)), "files")
+    assert written_tables(tmp_path / "files") == cleaned_tables(dirty_dir)
 
 
 def test_any_name_makes_a_file_of_its_own(spark, tmp_path):
     names = ["..", "/etc/x", "é" * 300 + "a", "é" * 300 + "b", "a.gz"]
     pieces = spark.createDataFrame([("..", name, name) for name in names], "folder string, name string, text string")
-    listing = write_named_files(pieces, str(tmp_path)).collect()
-    assert {row.name: (tmp_path / row.path).read_text("utf-8") for row in listing} == {name: name for name in names}
-    assert all((tmp_path / row.path).resolve().parent.parent == tmp_path for row in listing)
+    listing, root = write_named_files(pieces, Store(spark, str(tmp_path)), "files").collect(), tmp_path / "files"
+    assert {row.name: (root / row.path).read_text("utf-8") for row in listing} == {name: name for name in names}
+    assert all((root / row.path).resolve().parent.parent == root for row in listing)
 
 
 def test_loaded_archives_keep_extra_columns_and_report_unreadable_ones(spark, dirty_dir, tmp_path):
