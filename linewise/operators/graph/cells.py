@@ -32,12 +32,13 @@ class Cells:
     exists only for searches in one of those layers, or for all where it is null. ``members`` has a row
     per ``node`` and ``cell`` with three flags: ``is_gate`` if the node lies in several cells, ``is_dead_end``
     if it is the cell's only gate, and ``is_closed`` if the cell has none. ``node_count`` is the size of the
-    cell, or null if all cells are known to be small.
+    cell, or null if all cells are known to be small. A *through cell* has more than one gate.
     """
 
     links: DataFrame
     members: DataFrame
-    has_gates: bool
+    has_gates: bool = False
+    has_through_cells: bool = False
 
     def reversed(self) -> Cells:
         """The same cut with every edge turned the other way."""

@@ -54,7 +54,10 @@ def neighbourhoods(edges: DataFrame, seed: int = 0) -> DataFrame:
     own_part = F.array(F.xxhash64("node"))
     if count == 0:
         return links.select(F.col("src").alias("node")).withColumn("address", own_part)
-    leaders = _leaders(links, seed)
+    # A node that others follow stays with them here. That keeps clusters connected, and so their borders short.
+    choices = _leaders(links, seed)
+    followed = choices.select("leader", "leader").toDF("node", "itself").distinct()
+    leaders = choices.join(followed, "node", "left").select("node", F.coalesce("itself", "leader").alias("leader"))
     clusters = neighbourhoods(_contracted(links, leaders), seed + 1).withColumnRenamed("node", "leader")
     cluster_part = F.coalesce("address", F.array(F.xxhash64("leader")))
     return leaders.join(clusters, "leader", "left").select("node", F.concat(cluster_part, own_part).alias("address"))

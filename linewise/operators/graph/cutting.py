@@ -92,15 +92,16 @@ class Cutter:
     def _closed_cells(self, links: DataFrame) -> Cells:
         flags = {"is_gate": F.lit(False), "is_dead_end": F.lit(False), "is_closed": F.lit(True)}
         members = self._memberships(links).withColumns({**flags, "node_count": F.lit(None).cast("long")})
-        return Cells(links, members, has_gates=False)
+        return Cells(links, members)
 
     def _gated_cells(self, links: DataFrame) -> Cells:
         memberships = self._memberships(links)
         members = memberships.join(memberships.groupBy("node").agg((F.count("*") > 1).alias("is_gate")), "node")
         counts = members.groupBy("cell").agg(F.count("*").alias("node_count"), F.count_if("is_gate").alias("gates"))
         flags = {"is_dead_end": F.col("is_gate") & (F.col("gates") == 1), "is_closed": F.col("gates") == 0}
-        members, gates = materialize_measured(members.join(counts, "cell").withColumns(flags), F.count_if("is_gate"))
-        return Cells(links, members, has_gates=gates > 0)
+        kinds = F.array(F.bool_or("is_gate"), F.bool_or(F.col("gates") > 1))
+        members, found = materialize_measured(members.join(counts, "cell").withColumns(flags), kinds)
+        return Cells(links, members, has_gates=found[0], has_through_cells=found[1])
 
 
 def _refined(links: DataFrame, is_too_large: Column, recut: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -120,7 +120,6 @@ class CellSearch:
     def __init__(self, rows: pa.Table) -> None:
         self.links = with_role(rows, LINK).sort_by([("src", "ascending"), ("dst", "ascending")])
         self.seeds = with_role(rows, SEED)
-        self._targets = with_role(rows, TARGET)
         gates = distinct_values(with_role(rows, GATE)["node"])
         self._stops = distinct_values(self.links["src"], self.links["dst"], self.seeds["node"])
 
@@ -132,7 +131,12 @@ class CellSearch:
 
         self.searches = distinct_values(self.seeds["search"])
         self.shape = (len(self.searches), len(self.nodes))
-        self.starts = self._slots(self.seeds)
+        self.starts, self._targets = self._slots(self.seeds), self._slots(with_role(rows, TARGET))
+
+        # A search that can leave the cell brings its ceiling and the number of its targets in all cells.
+        local_count = np.bincount(self._targets // self.shape[1], minlength=self.shape[0])
+        self._has_all_targets = local_count >= self._per_search("target_count", 1)
+        self._known_ceiling = self._per_search("ceiling", UNREACHED)
 
     def seeded(self, column: str) -> np.ndarray:
         """A value per slot: the seeds' own where they start, unreached elsewhere."""
@@ -141,10 +145,21 @@ class CellSearch:
         values[self.starts] = known
         return values
 
+    def spread(self, values: np.ndarray, offer: StepFunction) -> None:
+        """Relax from the seeds, but no further than can help a search to reach one of its targets sooner."""
+
+        def useful_offer(tail: np.ndarray, edge: np.ndarray, head: np.ndarray) -> np.ndarray:
+            offered = offer(tail, edge, head)
+            return np.where(offered <= self._ceilings(values)[tail // self.shape[1]], offered, UNREACHED)
+
+        self.graph.relax(values, self.starts, useful_offer)
+        by_search = values.reshape(self.shape)
+        by_search[by_search > self._ceilings(values)[:, None]] = UNREACHED
+
     def reached_ends(self, values: np.ndarray) -> np.ndarray:
         """The slots of the targets and gates that were reached."""
         arrivals = np.arange(self.shape[0])[:, None] * self.shape[1] + np.arange(len(self._stops), self.shape[1])
-        slots = np.concatenate([self._slots(self._targets), arrivals.ravel()])
+        slots = np.concatenate([self._targets, arrivals.ravel()])
         return slots[values[slots] < UNREACHED]
 
     def reached_inside(self, values: np.ndarray) -> np.ndarray:
@@ -160,6 +175,17 @@ class CellSearch:
         key = {"layer": layer, "search": self.searches.take(search), "node": self.nodes.take(node)}
         return pa.table({**key, **columns})
 
+    def _ceilings(self, values: np.ndarray) -> np.ndarray:
+        """Per search, a value by which it is known to reach all its targets."""
+        worst = np.full(self.shape[0], -UNREACHED, values.dtype)
+        np.maximum.at(worst, self._targets // self.shape[1], values[self._targets])
+        return np.minimum(np.where(self._has_all_targets, worst, UNREACHED), self._known_ceiling)
+
+    def _per_search(self, column: str, default: int) -> np.ndarray | int:
+        if column not in self.seeds.column_names or self.seeds[column].null_count:
+            return default
+        return self.seeds[column].to_numpy()[positions(self.searches, self.seeds["search"].combine_chunks())]
+
     def _slots(self, rows: pa.Table) -> np.ndarray:
         search, node = positions(rows["search"], self.searches), positions(rows["node"], self._stops)
         return (search * self.shape[1] + node)[(search >= 0) & (node >= 0)]

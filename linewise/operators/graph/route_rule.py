@@ -68,10 +68,9 @@ class RouteRule:
 
     def _least_costs(self, cell: CellSearch) -> tuple[dict[str, np.ndarray], StepFunction]:
         """Each slot's costs, and a test for the steps that lie on a route attaining all of them."""
-        totals, allowed, limit = {}, _open_steps(cell), self.limit
+        totals, allowed = {}, _open_steps(cell)
         for cost in self.costs:
-            totals[cost], allowed = _minimise(cell, cost, allowed, limit)
-            limit = UNREACHED
+            totals[cost], allowed = _minimise(cell, cost, allowed, None if totals else self.limit)
         return totals, allowed
 
 
@@ -122,16 +121,22 @@ def _open_steps(cell: CellSearch) -> StepFunction:
     return lambda tail, edge, head: closed_for[edge] != tail // cell.graph.width
 
 
-def _minimise(cell: CellSearch, cost: str, allowed: StepFunction, limit: int) -> tuple[np.ndarray, StepFunction]:
-    """The least sum of one cost over the allowed steps, and a test for the allowed steps that attain it."""
+def _minimise(cell: CellSearch, cost: str, allowed: StepFunction, limit: int | None) -> tuple[np.ndarray, StepFunction]:
+    """The least sum of one cost over the allowed steps, and a test for the allowed steps that attain it.
+
+    Only the first cost has a ``limit``. It decides how far the search goes, and later ones just break ties.
+    """
     total, weight = cell.seeded(cost), cell.links[cost].to_numpy()
 
     def offer(tail: np.ndarray, edge: np.ndarray, head: np.ndarray) -> np.ndarray:
         extended = total[tail] + weight[edge]
-        return np.where(allowed(tail, edge, head) & (extended <= limit), extended, UNREACHED)
+        return np.where(allowed(tail, edge, head) & (limit is None or extended <= limit), extended, UNREACHED)
 
     def attains(tail: np.ndarray, edge: np.ndarray, head: np.ndarray) -> np.ndarray:
-        return allowed(tail, edge, head) & (total[tail] + weight[edge] == total[head])
+        return allowed(tail, edge, head) & (total[tail] + weight[edge] == total[head]) & (total[head] < UNREACHED)
 
-    cell.graph.relax(total, cell.starts, offer)
+    if limit is None:
+        cell.graph.relax(total, cell.starts, offer)
+    else:
+        cell.spread(total, offer)
     return total, attains

@@ -12,6 +12,7 @@ from linewise.operators.graph.cells import Cells
 from linewise.operators.graph.cutting import cut_edges
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.search import ONLY_LAYER, SEARCH, Search
+from linewise.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,10 @@ class Router:
             F.col("destination").alias("node"),
         )
         targets = asked.where(F.col("search") != F.col("node"))
-        seeds = self._at_start(targets.select(*SEARCH, F.col("search").alias("node")).distinct(), rule)
+        if path and self.cells.has_through_cells:
+            targets = self._reachable_with_ceilings(targets)
         staying = self._at_start(asked.where(F.col("search") == F.col("node")), rule)
-        routes = self.search(rule).to_targets(seeds, targets).unionByName(staying)
+        routes = self._labels_at(targets, rule).unionByName(staying)
         return _as_routes(routes, *layer, *rule.rank)
 
     def from_origins(self, origins: DataFrame, hops: bool = False, path: bool = False) -> DataFrame:
@@ -78,6 +80,15 @@ class Router:
         """A search for each ``origin``, named after it."""
         return self._at_start(origins.select(F.lit(ONLY_LAYER), "origin", "origin").toDF(*SEARCH, "node"), rule)
 
+    def _labels_at(self, targets: DataFrame, rule: RouteRule) -> DataFrame:
+        seeds = self._at_start(targets.select(*SEARCH, F.col("search").alias("node")).distinct(), rule)
+        return self.search(rule).to_targets(seeds, targets)
+
+    def _reachable_with_ceilings(self, targets: DataFrame) -> DataFrame:
+        """Carrying paths to many gates is costly, so a search without them first finds out how far to go."""
+        found = self._labels_at(targets, RouteRule(self.costs[:1]))
+        return materialize(found.withColumnRenamed(self.costs[0], "ceiling"))
+
     def _at_start(self, starts: DataFrame, rule: RouteRule) -> DataFrame:
         """The label of the route that has not left its first stop."""
         zero = {cost: F.lit(0).cast(self.cells.links.schema[cost].dataType) for cost in rule.costs}

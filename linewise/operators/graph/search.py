@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.operators.graph.cells import CellFunction, Cells
+from linewise.operators.graph.in_cell import UNREACHED
 from linewise.runtime import limits
 from linewise.runtime.scratch import materialize, materialize_measured
 
@@ -48,14 +49,20 @@ class Search:
     def to_targets(self, seeds: DataFrame, targets: DataFrame) -> DataFrame:
         """The final labels at the targets that can be reached. A search has one seed, which is no target.
 
-        A search that starts in a closed cell ends there, in one pass and with nothing to compare.
+        Targets may state a ``ceiling`` that their first rank column is known not to exceed. A search that
+        starts in a closed cell ends there, in one pass and with nothing to compare.
         """
+        if "ceiling" not in targets.columns:
+            targets = targets.withColumn("ceiling", F.lit(UNREACHED))
         is_closed = F.col("is_closed")
         found = self._explored(self.cells.place(seeds, is_closed), self.cells.place(targets, is_closed))
         if not self.cells.has_gates:
             return found
-        seeds = materialize(self._in_open_cells(seeds))
-        targets = materialize(targets.join(seeds, SEARCH, "left_semi"))
+
+        seeds = self._in_open_cells(seeds)
+        goals = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"), F.max("ceiling").alias("ceiling"))
+        seeds = materialize(seeds.join(goals, SEARCH))
+        targets = materialize(targets.join(seeds, SEARCH, "left_semi").select(*_LABEL_KEY))
         return found.unionByName(self._final(self._settle(seeds, targets).join(targets, _LABEL_KEY, "left_semi")))
 
     def to_gates(self, seeds: DataFrame) -> DataFrame:
@@ -77,15 +84,14 @@ class Search:
         """The seeds and every label that was an improvement when it was found."""
         allowed = limits.SEARCH_PASSES.of(seeds.sparkSession)
         gates = self.cells.members.where("is_gate").select("node", "is_gate").distinct()
-        known = frontier = seeds
+        known, frontier = seeds.select(*self.columns), seeds
         for number in range(1, allowed + 1):
             improved = self._unbeaten(self._best(self._advance(frontier, targets)), known, _LABEL_KEY)
             improved, waiting = materialize_measured(improved.join(gates, "node", "left"), F.count("is_gate"))
             known = known.unionByName(improved.select(*self.columns))
             frontier = improved.where("is_gate").select(*self.columns)
             if waiting and targets is not None:
-                promising = self._unbeaten(frontier, self._ceilings(known, targets), SEARCH)
-                frontier, waiting = materialize_measured(promising)
+                frontier, waiting = materialize_measured(self._promising(frontier, known, seeds, targets))
             if not waiting:
                 return known
             if number % _PASSES_BETWEEN_MERGES == 0:
@@ -97,7 +103,7 @@ class Search:
         entering = self.cells.place(frontier, ~F.col("is_dead_end"))
         if targets is None:
             return self._explored(entering, None)
-        wanted = self.cells.place(targets, ~F.col("is_gate"))
+        wanted = self.cells.place(targets.join(frontier, SEARCH, "left_semi"), ~F.col("is_gate"))
         doors = wanted.select(*SEARCH, "cell").distinct().join(self.cells.places(F.col("is_dead_end")), "cell")
         return self._explored(entering.unionByName(frontier.join(doors, _LABEL_KEY)), wanted)
 
@@ -126,13 +132,19 @@ class Search:
         ]
         return labels.join(rivals, beats, "left_anti")
 
-    def _ceilings(self, known: DataFrame, targets: DataFrame) -> DataFrame:
-        """The worst target label of each search that has reached all its targets: going further is useless."""
-        wanted = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"))
-        return (
+    def _promising(self, frontier: DataFrame, known: DataFrame, seeds: DataFrame, targets: DataFrame) -> DataFrame:
+        """The labels that may still improve a target, with their search's ``target_count`` and ``ceiling``.
+
+        Once a search has reached all its targets, nothing worse than the worst of them is worth following.
+        """
+        goals = seeds.select(*SEARCH, "target_count", "ceiling")
+        worst = (
             self._best(known.join(targets, _LABEL_KEY, "left_semi"))
             .groupBy(*SEARCH, *self.tiers)
             .agg(F.max(F.struct(*self.rank)).alias("worst"), F.count("*").alias("target_count"))
-            .join(wanted, [*SEARCH, "target_count"], "left_semi")
+            .join(goals, [*SEARCH, "target_count"], "left_semi")
             .select(*SEARCH, *self.tiers, "worst.*")
         )
+        reached = worst.groupBy(*SEARCH).agg(F.max(self.rank[0]).alias("reached"))
+        goals = goals.join(reached, SEARCH, "left").withColumn("ceiling", F.least("ceiling", "reached")).drop("reached")
+        return self._unbeaten(frontier, worst, SEARCH).join(goals, SEARCH)

@@ -50,7 +50,7 @@ def _departure_boards(segments: DataFrame, layers: DataFrame) -> DataFrame:
 def _explore(rows: pa.Table) -> pa.Table:
     cell = CellSearch(rows)
     schedule, time = _Schedule(cell.links), cell.seeded("arrival_sec")
-    cell.graph.relax(time, cell.starts, lambda tail, edge, head: schedule.arrival(edge, time[tail]))
+    cell.spread(time, lambda tail, edge, head: schedule.arrival(edge, time[tail]))
     slots = cell.reached_ends(time)
     return cell.labels(slots, {"arrival_sec": time[slots]})
 

@@ -6,7 +6,7 @@ These routes use each ride's fastest scheduled time and ignore waiting, dwell an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.clock import hour_of_day
@@ -54,12 +54,8 @@ def fastest_routes(requests: DataFrame, nodes: DataFrame, router: Router, path:
 
 def route_legs(requests: DataFrame, network: Network, max_legs: int = SHOWN_LEGS) -> DataFrame:
     """Directions for the first legs of each request's fastest route: one row per edge."""
-    edges = materialize(network.usable_edges)
-    routes = Router.over(edges).between(requested_pairs(requests), path=True)
-    steps = routes.select(*ENDS, F.posexplode(steps_of(F.slice("path", 1, max_legs + 1))).alias("index", "edge"))
-    legs = steps.select(*ENDS, (F.col("index") + 1).alias("step"), "edge.*").join(edges, list(PAIR))
-    legs = with_request_names(with_stop_names(legs, network.nodes, from_name="src", to_name="dst"))
-    riding = F.concat(F.lit("Take "), "route_id", F.lit(" line"))
+    steps = _route_steps(requests, network).where(F.col("step") <= max_legs)
+    legs = with_request_names(with_stop_names(steps, network.nodes, from_name="src", to_name="dst"))
     return legs.join(distinct_requests(requests.select("request_id", *REQUEST_ENDS)), list(REQUEST_ENDS)).select(
         "request_id",
         "step",
@@ -67,11 +63,30 @@ def route_legs(requests: DataFrame, network: Network, max_legs: int = SHOWN_LEGS
         F.col("dst").alias("to_stop_id"),
         "from_name",
         "to_name",
-        F.when(F.col("edge_type") == "transfer", "Transfer/Walk").otherwise(riding).alias("mode"),
+        "mode",
         "weight",
     )
 
 
+def directions(requests: DataFrame, network: Network) -> DataFrame:
+    """Per requested pair, its whole fastest route as stages: consecutive edges with the same ``mode`` are one."""
+    along_route = Window.partitionBy(*ENDS).orderBy("step")
+    begins_stage = (F.col("step") == 1) | ~F.equal_null("mode", F.lag("mode").over(along_route))
+    stages = (
+        _route_steps(requests, network)
+        .withColumn("begins_stage", begins_stage)
+        .withColumn("stage", F.count_if("begins_stage").over(along_route).cast("int"))
+        .groupBy(*ENDS, "stage", "mode")
+        .agg(
+            F.min_by("src", "step").alias("from_stop_id"),
+            F.max_by("dst", "step").alias("to_stop_id"),
+            F.count("*").alias("hops"),
+            F.sum("weight").alias("total_sec"),
+        )
+    )
+    return with_request_names(stages)
+
+
 def edge_load(requests: DataFrame, network: Network) -> DataFrame:
     """Every edge with the requests, and the distinct pairs of ends, whose fastest route uses it."""
     pairs = materialize(requested_pairs(requests))
@@ -165,6 +180,19 @@ def pairs_of_nodes(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(_among(requests.select(*REQUEST_ENDS).toDF(*ENDS).distinct(), nodes))
 
 
+def _route_steps(requests: DataFrame, network: Network) -> DataFrame:
+    """Each edge of each requested pair's fastest route, with its ``step`` from 1 and its ``mode`` in words."""
+    edges = materialize(network.usable_edges)
+    routes = Router.over(edges).between(requested_pairs(requests), path=True)
+    steps = routes.select(*ENDS, F.posexplode(steps_of(F.col("path"))).alias("index", "edge"))
+    riding = F.concat(F.lit("Take "), "route_id", F.lit(" line"))
+    return (
+        steps.select(*ENDS, (F.col("index") + 1).alias("step"), "edge.*")
+        .join(edges, list(PAIR))
+        .withColumn("mode", F.when(F.col("edge_type") == "transfer", "Transfer/Walk").otherwise(riding))
+    )
+
+
 def _among(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     for end in ENDS:
         pairs = pairs.join(nodes.select(F.col("stop_id").alias(end)), end, "left_semi")

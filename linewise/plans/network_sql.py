@@ -4,15 +4,11 @@ from linewise.plans.feeds_sql import TRIP_SEGMENTS
 
 
 def metres_between(a: str, b: str) -> str:
-    """The expression for the distance between two rows of ``stops``, by the chord that joins them."""
-    axes = (
-        "cos(radians({0}.stop_lat)) * cos(radians({0}.stop_lon))",
-        "cos(radians({0}.stop_lat)) * sin(radians({0}.stop_lon))",
-        "sin(radians({0}.stop_lat))",
-    )
-    squared_chord = " + ".join(f"pow({axis.format(a)} - {axis.format(b)}, 2)" for axis in axes)
+    """The expression for the great-circle distance between two rows of ``stops``."""
+    north, east = (f"pow(sin(radians({b}.{axis} - {a}.{axis}) / 2), 2)" for axis in ("stop_lat", "stop_lon"))
+    share = f"{north} + cos(radians({a}.stop_lat)) * cos(radians({b}.stop_lat)) * {east}"
     are_located = f"isfinite({a}.stop_lat + {a}.stop_lon + {b}.stop_lat + {b}.stop_lon)"
-    return f"CASE WHEN {are_located} THEN 2 * 6371000 * asin(least(sqrt({squared_chord}) / 2, 1)) END"
+    return f"CASE WHEN {are_located} THEN 2 * 6371000 * asin(sqrt(least(greatest({share}, 0), 1))) END"
 
 
 WALKING_TIME = "if(min_transfer_time > 0, min_transfer_time, 180)::BIGINT"

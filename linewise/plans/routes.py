@@ -28,10 +28,12 @@ __all__ = [
     "edge_request_load",
     "fewest_transfer_routes",
     "plan_fastest_routes",
+    "route_directions",
     "route_legs",
     "routes_by_time_band",
     "station_to_station_times",
     "stop_accessibility",
+    "straight_line_errors",
     "straight_line_estimates",
     "travel_time_matrix",
     "travel_times_from_hub",
@@ -76,6 +78,19 @@ def straight_line_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.select("request_id", "distance_m", "estimate_sec")
 
 
+def straight_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the straight-line estimate of each routable journey with its exact fastest time."""
+    network = network_of(spark, data_dir)
+    pairs = routing.pairs_of_nodes(requests_of(spark, data_dir), network.nodes)
+    times = with_request_names(Router.over(network.usable_edges).between(pairs))
+    compared = with_straight_line_estimate(times, read_table(spark, data_dir, "stops"), *REQUEST_ENDS)
+    return (
+        compared.where(F.isnotnull("distance_m"))
+        .select(*REQUEST_ENDS, F.col("weight").alias("total_sec"), "estimate_sec")
+        .withColumn("error_sec", F.col("estimate_sec") - F.col("total_sec"))
+    )
+
+
 def approx_frequent_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hundred most requested journeys, whose routes are worth keeping ready."""
     return frequent_pairs(requests_of(spark, data_dir)).withColumnRenamed("request_count", "approx_requests")
@@ -86,6 +101,11 @@ def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_legs(requests_of(spark, data_dir), network_of(spark, data_dir))
 
 
+def route_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give whole directions for every requested journey, with one row per line ridden or stretch walked."""
+    return routing.directions(requests_of(spark, data_dir), network_of(spark, data_dir))
+
+
 def edge_request_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every request along its fastest route and count the travellers on each edge."""
     return routing.edge_load(requests_of(spark, data_dir), network_of(spark, data_dir))

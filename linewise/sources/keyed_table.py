@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.runtime import files
+from linewise.runtime.scratch import materialize
 from linewise.sources.store import MissingTableError, Store
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -60,7 +61,7 @@ class KeyedTable:
         self._write(rows.withColumn("_is_marker", F.lit(False)), revision, _SNAPSHOT)
 
     def update(self, rows: DataFrame, cleared: DataFrame | None = None, revision: int | None = None) -> None:
-        """Drop all rows of the keys found in ``rows`` or ``cleared``, then add ``rows``."""
+        """Drop all rows of the keys found in ``rows`` or ``cleared``, then add ``rows``. Both are read once."""
         revision = self.next_revision() if revision is None else revision
         earlier = self._live_folders(revision)
         changes = rows.withColumn("_is_marker", F.lit(False))
@@ -70,8 +71,9 @@ class KeyedTable:
         if not earlier:
             self.replace(rows, revision)
         elif len(earlier) > self.max_change_sets:
-            untouched = self.read(revision).join(changes.select(*self.keys), list(self.keys), "left_anti")
-            self.replace(rows.unionByName(untouched), revision)
+            changes = materialize(changes)
+            untouched = self.read(revision).join(changes, list(self.keys), "left_anti")
+            self.replace(changes.where(~F.col("_is_marker")).drop("_is_marker").unionByName(untouched), revision)
         else:
             self._write(changes, revision, _CHANGES)
 

@@ -18,13 +18,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from linewise.runtime import files
-from linewise.sources.store import Store
+from linewise.sources.store import Store, replacing
 
 _LONGEST_NAME = 200
 
 
-def write_named_files(pieces: DataFrame, store: Store, table: str) -> DataFrame:
-    """Replace a table with a listing of files, which are written into subfolders of it, and return the listing.
+def write_named_files(pieces: DataFrame, store: Store, table: str) -> None:
+    """Replace a table with a listing of files, which are written into subfolders of it.
 
     Consecutive rows with the same ``folder`` and ``name`` are the pieces of ``text`` of one file. Both are
     percent-encoded, so whatever they contain, the file lies two levels below the table's folder.
@@ -44,7 +44,7 @@ def write_named_files(pieces: DataFrame, store: Store, table: str) -> DataFrame:
             yield pa.record_batch({"folder": [folder], "name": [name], "path": [path], "size_bytes": [size]})
 
     listing = pieces.mapInArrow(write_partition, "folder string, name string, path string, size_bytes long")
-    return store.write(table, listing)
+    replacing(listing).parquet(store.path(table))
 
 
 def _safe_name(name: str) -> str:

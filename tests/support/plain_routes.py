@@ -3,10 +3,10 @@
 import heapq
 from collections import Counter, defaultdict
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import groupby, pairwise
 from statistics import fmean
 
-from linewise.plans import feeds_sql, network_sql, updates_sql
+from linewise.plans import feeds_sql, network_sql, routes_sql, updates_sql
 from tests.support.compare import query
 
 
@@ -65,12 +65,27 @@ class PlainRoutes:
             minutes = None if cost is None else cost / 60
             yield request_id, *ends, *map(self.names.get, ends), status, path, cost, minutes, hops
 
+    def mode(self, pair):
+        _, kind, route_id = self.edges[pair]
+        return "Transfer/Walk" if kind == "transfer" else None if route_id is None else f"Take {route_id} line"
+
     def route_legs(self):
         for request_id, *ends in self.requests:
             for step, pair in enumerate(pairwise((self.route(*ends)[3] or ())[:6]), start=1):
-                weight, kind, route_id = self.edges[pair]
-                mode = "Transfer/Walk" if kind == "transfer" else None if route_id is None else f"Take {route_id} line"
-                yield request_id, step, *pair, *map(self.names.get, pair), mode, weight
+                yield request_id, step, *pair, *map(self.names.get, pair), self.mode(pair), self.edges[pair][0]
+
+    def route_directions(self):
+        for ends in self.pairs:
+            stages = [(mode, list(pairs)) for mode, pairs in groupby(pairwise(self.route(*ends)[3] or ()), self.mode)]
+            for number, (mode, pairs) in enumerate(stages, start=1):
+                seconds = sum(self.edges[pair][0] for pair in pairs)
+                yield *ends, number, mode, pairs[0][0], pairs[-1][1], len(pairs), seconds
+
+    def straight_line_errors(self):
+        estimates = {row[0]: row[1:] for row in query(self.data_dir, routes_sql.STRAIGHT_LINE_ESTIMATES)}
+        for ends, (metres, estimate) in {request[1:]: estimates[request[0]] for request in self.requests}.items():
+            if metres is not None and (seconds := self.route(*ends)[1]) is not None:
+                yield *ends, seconds, estimate, estimate - seconds
 
     def edge_request_load(self):
         users = defaultdict(list)

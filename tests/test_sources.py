@@ -131,7 +131,9 @@ def test_results_do_not_depend_on_the_chunk_size(spark, dirty_dir, tmp_path):
 def test_any_name_makes_a_file_of_its_own(spark, tmp_path):
     names = ["..", "/etc/x", "é" * 300 + "a", "é" * 300 + "b", "a.gz"]
     pieces = spark.createDataFrame([("..", name, name) for name in names], "folder string, name string, text string")
-    listing, root = write_named_files(pieces, Store(spark, str(tmp_path)), "files").collect(), tmp_path / "files"
+    store, root = Store(spark, str(tmp_path)), tmp_path / "files"
+    write_named_files(pieces, store, "files")
+    listing = store.read("files").collect()
     assert {row.name: (root / row.path).read_text("utf-8") for row in listing} == {name: name for name in names}
     assert all((root / row.path).resolve().parent.parent == root for row in listing)
 
