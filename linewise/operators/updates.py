@@ -24,19 +24,22 @@ def is_valid_update() -> Column:
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """The winning valid update of each call. A deletion has ``is_deleted`` and no values.
+    """The state in which the valid updates leave each call that they name."""
+    return as_call_states(winning_updates(updates.where(is_valid_update()))).drop("update_count")
 
-    ``update_count`` counts the call's valid rows, so it counts updates once repeats have been dropped.
-    """
+
+def winning_updates(updates: DataFrame, *apart: Column) -> DataFrame:
+    """The update that takes precedence for each call and value of ``apart``, and the ``update_count`` of its rows."""
+    winner = F.max(F.struct(*PRECEDENCE, "change_type", *CALL_VALUES))
+    contests = updates.groupBy(*CALL_KEY, *apart).agg(winner.alias("winner"), F.count("*").alias("update_count"))
+    return contests.select(*CALL_KEY, "winner.*", "update_count")
+
+
+def as_call_states(winners: DataFrame) -> DataFrame:
+    """Valid winning updates as the states of their calls. A deleted call has ``is_deleted`` and no values."""
     is_deleted = F.col("change_type") == "delete"
     values = [F.when(~is_deleted, F.col(name)).alias(name) for name in CALL_VALUES]
-    state = F.struct(*PRECEDENCE, is_deleted.alias("is_deleted"), *values)
-    return (
-        updates.where(is_valid_update())
-        .groupBy(*CALL_KEY)
-        .agg(F.max(state).alias("winner"), F.count("*").alias("update_count"))
-        .select(*CALL_KEY, "winner.*", "update_count")
-    )
+    return winners.select(*CALL_KEY, "update_id", "issued_at", is_deleted.alias("is_deleted"), *values, "update_count")
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:

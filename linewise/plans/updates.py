@@ -44,7 +44,7 @@ def merge_into(calls: KeyedTable, corrections: DataFrame) -> None:
     A deleted call stays as a row with ``is_deleted``, so that an older correction cannot revive it later.
     """
     stored = calls.read()
-    winners = updates.newer_than_stored(updates.latest_updates(corrections).drop("update_count"), stored)
+    winners = updates.newer_than_stored(updates.latest_updates(corrections), stored)
     winners, count = materialize_measured(stored.limit(0).unionByName(winners, allowMissingColumns=True))
     if count:
         calls.update(winners)

@@ -21,7 +21,7 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """A headed CSV file, or a folder of them, with every column as text.
+    """A headed CSV file, or a folder of files with the same header, with every column as text.
 
     Spark either splits a file or allows line breaks inside fields, but not both. A large file is therefore
     searched for lines with an odd number of quotes. Without any it is split as usual; otherwise its lines

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as input files arrive.
 
 No row is ever too late for these jobs, so they use no watermark and their state grows with the
-distinct keys seen. On a cluster, keep that state in Spark's RocksDB state store.
+distinct keys seen. ``runtime.session.build_session`` therefore keeps that state in RocksDB.
 """

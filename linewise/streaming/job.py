@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,15 @@ class BatchLog:
         """Store a batch's rows and return them."""
         return self.folder.write(f"batch_id={batch_id}", rows)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.folder.spark.read.parquet(self.folder.root).drop("batch_id")
+    def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
+        paths = [self.folder.root] if batch_ids is None else [self.folder.path(f"batch_id={n}") for n in batch_ids]
+        return self.folder.spark.read.parquet(*paths).drop("batch_id")
+
+    def batches_holding(self, keys: DataFrame) -> set[int]:
+        """The ids of the batches with a row that agrees with some row of ``keys``."""
+        matches = self.folder.spark.read.parquet(self.folder.root).join(keys, keys.columns, "left_semi")
+        return {row["batch_id"] for row in matches.select("batch_id").distinct().collect()}
 
 
 class StreamJob(ABC):

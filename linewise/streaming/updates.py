@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linewise.operators.updates import CALL_KEY, CALL_VALUES, PRECEDENCE, is_valid_update, latest_updates
+from linewise.operators.updates import CALL_KEY, as_call_states, is_valid_update, winning_updates
+from linewise.runtime.scratch import materialize
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.store import Store
 from linewise.streaming.job import BatchLog, StreamJob
@@ -14,33 +15,26 @@ from linewise.streaming.job import BatchLog, StreamJob
 class CorrectionTracker(StreamJob):
     """Keeps ``call_states``, the winning correction of every corrected call, and quarantines invalid ones.
 
-    Deletions stay in the table, so a late older correction cannot revive a deleted call.
+    Deletions stay in the state, so a late older correction cannot revive a deleted call.
     """
 
+    output_mode = "update"
+
     def __init__(self, output: Store) -> None:
         super().__init__(output)
-        self.received = BatchLog(output.section("updates"))
         self.quarantine = BatchLog(output.section("quarantine"))
         self.states = KeyedTable(output.section("call_states"), CALL_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Drop repeated deliveries, however far apart."""
-        return stream.dropDuplicates(["update_id"])
+        """Drop repeated deliveries and keep each call's winner. An invalid update passes as a group of its own."""
+        rejected_id = F.when(~is_valid_update(), F.col("update_id")).alias("rejected_id")
+        return winning_updates(stream.dropDuplicates(["update_id"]), rejected_id)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Let the batch's winners compete with the stored states of their calls."""
-        updates = self.received.append(batch, batch_id)
-        self.quarantine.append(updates.where(~is_valid_update()), batch_id)
-        contenders = latest_updates(updates)
-        if self.states.exists(before=batch_id):
-            stored = self.states.read(before=batch_id).join(updates, list(CALL_KEY), "left_semi")
-            contenders = contenders.unionByName(stored)
-        winner = F.max(F.struct(*PRECEDENCE, "is_deleted", *CALL_VALUES))
-        states = contenders.groupBy(*CALL_KEY).agg(
-            *[winner[name].alias(name) for name in ("update_id", "issued_at", "is_deleted", *CALL_VALUES)],
-            F.sum("update_count").alias("update_count"),
-        )
-        self.states.update(states, revision=batch_id)
+        """Upsert the calls that the batch corrected, and set its invalid updates aside."""
+        winners = materialize(batch)
+        self.quarantine.append(winners.where(~is_valid_update()).drop("update_count"), batch_id)
+        self.states.update(as_call_states(winners.where(is_valid_update())), revision=batch_id)
 
     def result(self) -> DataFrame:
         """One row per corrected call."""

@@ -22,6 +22,7 @@ def assert_maps(spark, function, expected, data_type="string"):
 def test_service_seconds_reads_loose_times_without_wrapping(spark):
     readable = {"00:00:00": 0, "8:05:09": 29109, " 8:05:09\n": 29109, "+08:05:09": 29109, "25:30:00": 91800}
     readable |= {"08:75:00": 33300, "01:02:03:x": 3723, "-1:00:00": -3600, "999999999:0:0": 3599999996400}
+    # The garbled times are made up for the test.
     unreadable = [None, "", "tbd", "14:02", "08:00:00.5", "1_0:00:00", "1234567890:0:0", "٠٨:٠٠:٠٠", "\x018:00:00"]
     assert_maps(spark, clock.service_seconds, readable | dict.fromkeys(unreadable))
 

@@ -129,6 +129,7 @@ def test_results_do_not_depend_on_the_chunk_size(spark, dirty_dir, tmp_path):
 
 
 def test_any_name_makes_a_file_of_its_own(spark, tmp_path):
+    # The hostile names are made up for the test.
     names = ["..", "/etc/x", "é" * 300 + "a", "é" * 300 + "b", "a.gz"]
     pieces = spark.createDataFrame([("..", name, name) for name in names], "folder string, name string, text string")
     store, root = Store(spark, str(tmp_path)), tmp_path / "files"
