@@ -39,7 +39,7 @@ def connected_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Each ``node`` that is linked to another, with one node of its component as its ``label``."""
     links, count = materialize_measured(_undirected(edges))
     if count <= limits.GROUP_ROWS.of(edges.sparkSession):
-        return links.coalesce(1).mapInArrow(_label_remainder, "node string, label string")
+        return links.coalesce(1).mapInArrow(_label_remainder, links.toDF("node", "label").schema)
     leaders = _leaders(links, seed)
     labels = connected_labels(_contracted(links, leaders), seed + 1).withColumnRenamed("node", "leader")
     return leaders.join(labels, "leader", "left").select("node", F.coalesce("label", "leader").alias("label"))

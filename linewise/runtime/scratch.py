@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -71,3 +71,10 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         for path in tables:
             file_system, own_table = files.resolve(spark, path)
             file_system.delete(own_table, True)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        return outside.run(materialize, steps())

@@ -3,13 +3,12 @@
 import math
 from datetime import datetime, timezone
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linewise.sources.schemas import COLUMN_TYPES
-
 
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or an iterable as tuples."""
@@ -32,8 +31,8 @@ def assert_same_rows(actual, expected):
 def database(data_dir):
     """An in-process DuckDB with a view of each input table."""
     connection = duckdb.connect()
-    for table in COLUMN_TYPES:
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
     return connection
 
 
