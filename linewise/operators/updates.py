@@ -68,6 +68,12 @@ def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return net.where(F.col("copies_change") != 0)
 
 
+def changes_by_updates(stop_times: DataFrame, trips: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``segment_changes`` that the winners make, from the calls of the trips that they touch alone."""
+    calls = materialize(stop_times.join(winners, "trip_id", "left_semi"))
+    return segment_changes(trip_segments(calls, trips), trip_segments(apply_updates(calls, winners), trips))
+
+
 def affected_pairs(changes: DataFrame) -> DataFrame:
     """The distinct stop pairs, as ``src`` and ``dst``, whose edges some segment changes may alter."""
     return changes.select("from_stop_id", "to_stop_id").toDF(*PAIR).dropna().distinct()

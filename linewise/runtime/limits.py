@@ -32,10 +32,16 @@ GROUP_ROWS = Limit("spark.linewise.maxGroupRows", 250_000)
 # Rows of one key that a single row is compared with inside one task of a many-to-many join.
 JOIN_SLICE_ROWS = Limit("spark.linewise.joinSliceRows", 500)
 
+# Bytes of an archive's member that are split and parsed together.
+TEXT_BLOCK_BYTES = Limit("spark.linewise.textBlockBytes", 2 << 20)
+
 # Edges of a network, and scheduled rides of a day's timetable, that one search task holds.
 CELL_EDGES = Limit("spark.linewise.maxCellEdges", 100_000)
 CELL_RIDES = Limit("spark.linewise.maxCellRides", 250_000)
 
+# Calls of one trip that one row of a cell holds. A longer trip continues in further rows.
+RUN_CALLS = Limit("spark.linewise.maxRunCalls", 10_000)
+
 # A stop with more links than this is a hub: it borders many cells instead of belonging to one.
 HUB_LINKS = Limit("spark.linewise.hubLinks", 64)
 

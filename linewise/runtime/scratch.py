@@ -51,11 +51,11 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measured(frame: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+def materialize_measured(frame: DataFrame, measure: Column | None = None, *partition_by: str) -> tuple[DataFrame, Any]:
     """``materialize``, plus one aggregate taken during the write: by default the row count."""
     observation = Observation()
     measure = F.count("*") if measure is None else measure
-    table = materialize(frame.observe(observation, measure.alias("measure")))
+    table = materialize(frame.observe(observation, measure.alias("measure")), *partition_by)
     return table, observation.get["measure"]
 
 

@@ -52,9 +52,9 @@ class Store:
         table = self.spark.read.parquet(self.path(name))
         return table.select(*columns) if columns else table
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
+    def write(self, name: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table and return its stored rows."""
-        replacing(frame).parquet(self.path(name))
+        replacing(frame).partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -58,12 +58,18 @@ def clock(seconds):
 
 
 @contextmanager
-def lowered(spark, limits):
-    """Set ``{limit: value}`` for a while, so that small inputs take the paths meant for large ones."""
-    for limit, value in limits.items():
-        spark.conf.set(limit.key, str(value))
+def configured(spark, settings):
+    """Change Spark settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for limit in limits:
-            spark.conf.unset(limit.key)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def lowered(spark, limits):
+    """Set ``{limit: value}`` for a while, so that small inputs take the paths meant for large ones."""
+    return configured(spark, {limit.key: value for limit, value in limits.items()})
