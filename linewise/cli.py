@@ -10,7 +10,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linewise.plans import archives, end_to_end, feeds, journeys, models, network, quality, routes, service, updates
+from linewise.plans import (
+    archives,
+    end_to_end,
+    exports,
+    feeds,
+    journeys,
+    models,
+    network,
+    quality,
+    routes,
+    service,
+    updates,
+)
 from linewise.plans.inputs import network_of
 from linewise.runtime.session import build_session
 from linewise.sources.store import Store
@@ -23,7 +35,7 @@ from linewise.streaming.updates import CorrectionTracker
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name)
-    for module in (end_to_end, feeds, archives, quality, network, routes, journeys, service, updates, models)
+    for module in (end_to_end, feeds, exports, archives, quality, network, routes, journeys, service, updates, models)
     for name in module.__all__
 }
 
@@ -37,10 +49,13 @@ STREAM_JOBS: dict[str, tuple[type[StreamJob], str, Callable[[SparkSession, str],
     "stream_request_demand": (DemandCounter, "journey_requests", partial(read_table, table="stops")),
 }
 
-# The optional parameters that batch jobs may have, as command line options.
+# The further parameters that batch jobs may have, as command line options.
 _JOB_OPTIONS = {
     "output_dir": {"help": "where the job writes its tables"},
     "feed_path": {"help": "a CSV folder or ZIP file to take the feed from"},
+    "model_dir": {"help": "the folder of a saved duration model"},
+    "missing_words": {"nargs": "*", "metavar": "WORD", "help": "field values to treat as missing, such as NA"},
+    "days_ahead": {"type": int, "help": "how many service days after its own a request may use"},
     "stages": {"nargs": "+", "choices": end_to_end.STAGES, "help": "run only these stages"},
     "runs": {"type": int, "help": "the number of instalments in which to apply the archives"},
     "save": {"action": argparse.BooleanOptionalAction, "help": "whether to save the model"},
@@ -87,9 +102,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, function in BATCH_JOBS.items():
         job = add_job(name, function, "the folder with the input")
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.default is not parameter.empty:
-                job.add_argument(f"--{parameter.name.replace('_', '-')}", **_JOB_OPTIONS[parameter.name])
+        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+            flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+            job.add_argument(flag, required=is_required, **_JOB_OPTIONS[parameter.name])
 
     for name, (job_class, table, read_static) in STREAM_JOBS.items():
         job = add_job(name, job_class, f"the folder in which Parquet files of {table} arrive")

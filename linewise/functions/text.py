@@ -17,11 +17,21 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """Text as a ``string``, ``int`` or ``double``; null if it is not plainly such a number."""
-    if data_type == "string":
-        return text
-    return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+def field_at(fields: Column, index: Column | int) -> Column:
+    """One of a row's raw fields; null if it is empty or the row is too short."""
+    return F.nullif(F.get(fields, index), F.lit(""))
+
+
+def parse_as(text: Column, data_type: str, as_written: bool = False) -> Column:
+    """Text as a value of a type; null if it should be an ``int`` or ``double`` and is not plainly one.
+
+    ``as_written`` also admits Spark's own spelling of any value, such as ``NaN``, so that a table survives export.
+    """
+    value = text.try_cast(data_type)
+    if data_type not in _NUMBER_PATTERNS:
+        return value
+    is_plain = text.rlike(_NUMBER_PATTERNS[data_type])
+    return F.when((value.cast("string") == text) | is_plain if as_written else is_plain, value)
 
 
 def is_missing(value: Column, data_type: str = "string") -> Column:

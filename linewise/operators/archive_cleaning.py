@@ -6,13 +6,14 @@ functions on the chunks from ``sources.archives.unpack``. One plan then serves a
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.dates import DATE_MARKER, iso_date
-from linewise.functions.text import csv_record
+from linewise.functions.text import csv_record, field_at
 from linewise.operators.cleaning import with_missing_share
-from linewise.sources.archives import field_at
 from linewise.sources.schemas import CLEANED_SUFFIX, TABLE_SUFFIX
 
 _MEMBER = ("archive_id", "member")
@@ -24,29 +25,59 @@ def list_members(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy(*_MEMBER, "status", "size_bytes", "header").agg(row_count)
 
 
-def profile_columns(chunks: DataFrame) -> DataFrame:
-    """One row per column of each table, with its missing values and what cleaning does to its dates.
+def without_words(chunks: DataFrame, missing_words: Collection[str] = ()) -> DataFrame:
+    """Null the fields that equal one of the words exactly, and count them per column in ``word_counts``."""
+    if not missing_words:
+        return chunks.withColumn("word_counts", F.array_repeat(F.lit(0), F.array_size("header")))
 
-    Members that are no tables, and unreadable archives, keep one row without a column.
-    """
+    def count(_: Column, index: Column) -> Column:
+        return F.array_size(F.filter("rows", lambda fields: field_at(fields, index).isin(*missing_words)))
+
+    def nulled(fields: Column) -> Column:
+        return F.transform(fields, lambda field: F.when(~field.isin(*missing_words), field))
+
+    rows = F.transform("rows", nulled)
+    return chunks.withColumn("word_counts", F.transform("header", count)).withColumn("rows", rows)
+
+
+def chunk_profile() -> Column:
+    """What one chunk of ``without_words`` adds to the profile of its member's columns."""
 
     def describe(name: Column, index: Column) -> Column:
         values = F.array_compact(F.transform("rows", lambda fields: field_at(fields, index)))
+        dates = F.when(_is_date(name), F.array_compact(F.transform(values, lambda text: iso_date(text))))
         return F.struct(
             (index + 1).alias("column_position"),
             name.alias("column_name"),
             F.array_size("rows").alias("row_count"),
+            F.get("word_counts", index).alias("word_count"),
             F.array_size(values).alias("value_count"),
-            F.when(_is_date(name), F.array_compact(F.transform(values, lambda text: iso_date(text)))).alias("dates"),
+            F.array_size(dates).alias("date_count"),
+            F.array_min(dates).alias("first_date"),
+            F.array_max(dates).alias("last_date"),
         )
 
-    per_chunk = chunks.select(*_MEMBER, "status", F.inline_outer(F.transform("header", describe)))
+    return F.struct(*_MEMBER, "status", F.transform("header", describe).alias("columns"))
+
+
+def profile_columns(chunks: DataFrame) -> DataFrame:
+    """One row per column of each table, with its missing values and what cleaning does to its dates.
+
+    Members that are no tables, and unreadable archives, keep one row without a column.
+    """
+    return merge_profiles(without_words(chunks).select(chunk_profile().alias("note")))
+
+
+def merge_profiles(notes: DataFrame) -> DataFrame:
+    """``profile_columns`` from a ``note`` with the ``chunk_profile`` of every chunk."""
+    per_chunk = notes.select("note.*").select(*_MEMBER, "status", F.inline_outer("columns"))
     per_column = per_chunk.groupBy(*_MEMBER, "status", "column_position", "column_name").agg(
         F.sum("row_count").alias("row_count"),
+        F.sum("word_count").alias("word_count"),
         F.sum(F.col("row_count") - F.col("value_count")).alias("missing_count"),
-        F.zeroifnull(F.sum(F.col("value_count") - F.array_size("dates"))).alias("dates_lost"),
-        F.min(F.array_min("dates")).alias("first_date"),
-        F.max(F.array_max("dates")).alias("last_date"),
+        F.zeroifnull(F.sum(F.col("value_count") - F.col("date_count"))).alias("dates_lost"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     return with_missing_share(per_column)
 
@@ -77,7 +108,7 @@ def cleaning_report(profile: DataFrame) -> DataFrame:
 
 
 def cleaned_text(chunks: DataFrame) -> DataFrame:
-    """Each chunk as cleaned CSV ``text`` for the file ``name`` in its archive's ``folder``. Nothing is shuffled."""
+    """Each chunk of ``without_words`` as a piece of its cleaned file, noted with its profile. Nothing is shuffled."""
 
     def cleaned(fields: Column) -> Column:
         def value(is_date: Column, index: Column) -> Column:
@@ -87,8 +118,9 @@ def cleaned_text(chunks: DataFrame) -> DataFrame:
 
     header = F.when(F.col("first_row") == 0, csv_record(F.col("header")))
     records = F.concat_ws("\n", header, F.transform("rows", cleaned), F.lit(""))
-    tables = chunks.where(F.col("status") == "table").withColumn("is_date", F.transform("header", _is_date))
-    return tables.select(F.col("archive_id").cast("string"), _output_name(), records).toDF("folder", "name", "text")
+    names = F.when(F.col("status") == "table", F.array(F.col("archive_id").cast("string"), _output_name()))
+    marked = chunks.withColumn("is_date", F.transform("header", _is_date))
+    return marked.select(names, records, chunk_profile()).toDF("names", "text", "note")
 
 
 def _is_date(column_name: Column) -> Column:

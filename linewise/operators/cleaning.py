@@ -68,8 +68,14 @@ def date_conversions(feed: Mapping[str, DataFrame], key: str) -> DataFrame:
     return values.select("table_name", "column_name", key, "raw_value", iso_date("raw_value").alias("iso_date"))
 
 
+def missing_as_null(table: DataFrame) -> DataFrame:
+    """The table with NaN and empty text turned into null."""
+    values = {name: F.when(~is_missing(column_named(name), kind), column_named(name)) for name, kind in table.dtypes}
+    return table.withColumns(values)
+
+
 def column_statistics(feed: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column with its type, nulls, exact distinct values and length of text."""
+    """Per table and column, its type, nulls, exact distinct values, and length of text or sum of integers."""
     return union_all(_column_statistics(name, table) for name, table in feed.items())
 
 
@@ -81,6 +87,7 @@ def _column_statistics(table_name: str, table: DataFrame) -> DataFrame:
     # A count of zero for every column keeps the columns of an empty table in the result.
     no_values = small_table(table.sparkSession, [{"index": index, "count": 0} for index in range(len(values))])
     names, kinds = (F.lit(list(part))[F.col("index")] for part in zip(*table.dtypes, strict=True))
+    is_integer = kinds.isin("int", "bigint")
     return (
         union_all([frequencies, no_values])
         .groupBy("index")
@@ -89,6 +96,7 @@ def _column_statistics(table_name: str, table: DataFrame) -> DataFrame:
             F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
             F.count("value").alias("distinct_count"),
             F.zeroifnull(F.sum(F.length("value") * F.col("count"))).alias("total_chars"),
+            F.zeroifnull(F.sum(F.when(is_integer, F.col("value").cast("long")) * F.col("count"))).alias("total"),
         )
         .select(
             F.lit(table_name).alias("table_name"),
@@ -98,5 +106,6 @@ def _column_statistics(table_name: str, table: DataFrame) -> DataFrame:
             "null_count",
             "distinct_count",
             F.when(kinds == "string", F.col("total_chars")).alias("total_chars"),
+            F.when(is_integer, F.col("total")).alias("total"),
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from linewise.operators.segments import trip_segments, with_service_seconds
 from linewise.plans.feed_store import FeedStore
 from linewise.relational.combine import union_all
 from linewise.runtime.parallel import spread
-from linewise.runtime.scratch import materialize
 from linewise.sources.archives import offered_tables, typed_table, unpack, unreadable_archives
 from linewise.sources.named_files import write_named_files
 from linewise.sources.schemas import STORED_TABLES, TIMETABLE
@@ -24,12 +25,22 @@ __all__ = [
     "archive_missing_profile",
     "archive_stops",
     "clean_feed_archives",
+    "clean_with_missing_words",
     "feed_version_changes",
     "load_feed_archives",
     "refresh_feed_store",
     "route_feed_archives",
 ]
 
+# What spreadsheets, databases and C libraries print for a value that is not there.
+MISSING_WORDS = (
+    *("#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "n/a", "NA"),
+    *("NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+_COLUMN = ("archive_id", "member", "column_position", "column_name")
+
 # The column whose sum serves as a checksum of each table that has times.
 _CHECKSUM_COLUMNS = {"stop_times": "arrival_time_sec", "trip_segments": "duration_sec"}
 
@@ -51,22 +62,29 @@ def archive_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missing_values(profile.where(F.col("status") == "table"))
 
 
-def clean_feed_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_feed_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_words: Collection[str] = ()
+) -> DataFrame:
     """Write every table of every archive as CSV with ISO dates, and report on each.
 
     The files go to ``cleaned/<archive_id>/``, the percentages of sparse columns to ``high_missing`` and the
     returned rows to ``report``. Empty members and unreadable archives are reported and do not stop the job.
     """
-    output = Store.at(spark, output_dir)
-    # Unpacking twice costs less than storing the unpacked text, and keeps each table's chunks in order.
-    chunks = unpack(spread(_archives(spark, data_dir)))
-    write_named_files(archive_cleaning.cleaned_text(chunks), output, "cleaned")
-    profile = materialize(archive_cleaning.profile_columns(chunks))
-    reports = {
-        "high_missing": _missing_values(profile.where("high_missing")),
-        "report": archive_cleaning.cleaning_report(profile),
-    }
-    return output.write_all(reports)["report"]
+    return _clean(_archives(spark, data_dir), Store.at(spark, output_dir), missing_words)[1]
+
+
+def clean_with_missing_words(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_words: Collection[str] = MISSING_WORDS
+) -> DataFrame:
+    """Clean every archive with words such as NA counted as missing, and show what that costs each column.
+
+    An id may be ``NA`` too, so look at ``word_count`` before relying on the files. The outputs are those
+    of ``clean_feed_archives``.
+    """
+    profile, _ = _clean(_archives(spark, data_dir), Store.at(spark, output_dir), missing_words)
+    missing_after = (F.col("missing_count") + F.col("dates_lost")).alias("missing_after")
+    tables = profile.where(F.col("status") == "table")
+    return tables.select(*_COLUMN, "word_count", "missing_pct", "high_missing", missing_after)
 
 
 def load_feed_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,6 +150,17 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_archives")
 
 
+def _clean(archives: DataFrame, output: Store, missing_words: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """The profile of the columns and the stored report, from the one pass that also writes the files."""
+    chunks = archive_cleaning.without_words(unpack(spread(archives)), missing_words)
+    listing = write_named_files(archive_cleaning.cleaned_text(chunks), output, "cleaned")
+    profile = archive_cleaning.merge_profiles(listing)
+    reports = {
+        "high_missing": _missing_values(profile.where("high_missing")),
+        "report": archive_cleaning.cleaning_report(profile),
+    }
+    return profile, output.write_all(reports)["report"]
+
+
 def _missing_values(profile: DataFrame) -> DataFrame:
-    column = ("archive_id", "member", "column_position", "column_name")
-    return profile.select(*column, "missing_count", "missing_pct", "high_missing")
+    return profile.select(*_COLUMN, "missing_count", "missing_pct", "high_missing")

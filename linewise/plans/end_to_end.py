@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,17 @@ def run_feed_end_to_end(
     output_dir: str | None = None,
     stages: Iterable[str] = STAGES,
     feed_path: str | None = None,
+    missing_words: Collection[str] = (),
 ) -> DataFrame:
     """Clean, load, route and train, skipping stages that have finished in ``output_dir``, and report on each.
 
-    The feed is the Parquet tables in ``data_dir``, or the CSV folder or ZIP file at ``feed_path``.
+    The feed is the Parquet tables in ``data_dir``, or the CSV folder or ZIP file at ``feed_path``, in
+    which ``missing_words`` then count as empty fields.
     """
     wanted = set(stages)
     if not wanted or not wanted <= set(STAGES):
         raise ValueError(f"Choose stages from {', '.join(STAGES)}")
-    run = FeedRun(Store.at(spark, output_dir), data_dir, feed_path)
+    run = FeedRun(Store.at(spark, output_dir), data_dir, feed_path, missing_words)
     return union_all([run.ensure(stage) for stage in STAGES if stage in wanted])
 
 
@@ -53,6 +56,7 @@ class FeedRun:
     output: Store
     data_dir: str
     feed_path: str | None = None
+    missing_words: Collection[str] = ()
 
     def ensure(self, stage: str) -> DataFrame:
         """Run a stage unless it has finished, and return its measures."""
@@ -69,7 +73,7 @@ class FeedRun:
 
     def clean(self) -> dict[str, int]:
         """Write the ``cleaned`` CSV files and the ``cleaning_report``."""
-        report = self.output.write("cleaning_report", clean_feed(self._feed(), self.output.section("cleaned")))
+        report = self.output.write("cleaning_report", clean_feed(self._feed, self.output.section("cleaned")))
         per_table = report.groupBy("table_name").agg(
             F.max("row_count").alias("rows"),
             F.count_if("high_missing").alias("high_missing_columns"),
@@ -79,7 +83,7 @@ class FeedRun:
 
     def load(self) -> dict[str, int]:
         """Write the timetable ``store``."""
-        build_store(self._feed(), self._store)
+        build_store(self._feed, self._store)
         return {table: self._store.read(table).count() for table in ("stop_times", "trip_segments")}
 
     def route(self) -> dict[str, int]:
@@ -101,6 +105,8 @@ class FeedRun:
     def _store(self) -> Store:
         return self.output.section("store")
 
+    @cached_property
     def _feed(self) -> Mapping[str, DataFrame]:
-        spark = self.output.spark
-        return read_parquet_feed(spark, self.data_dir) if self.feed_path is None else read_feed(spark, self.feed_path)
+        if self.feed_path is None:
+            return read_parquet_feed(self.output.spark, self.data_dir)
+        return read_feed(self.output.spark, self.feed_path, self.missing_words)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from linewise.functions.dates import DATE_MARKER
 from linewise.operators import cleaning
 from linewise.operators.segments import preview, trip_segments, with_service_seconds
 from linewise.plans.inputs import calls_of, segments_of
-from linewise.relational.combine import small_table
-from linewise.runtime.parallel import spread
-from linewise.sources.csv_feed import read_feed, write_cleaned
-from linewise.sources.schemas import STORED_TABLES
+from linewise.relational.combine import small_table, union_all
+from linewise.runtime.parallel import concurrently, spread
+from linewise.runtime.scratch import materialize
+from linewise.sources.csv_feed import read_cleaned, read_feed, write_cleaned
+from linewise.sources.schemas import STORED_TABLES, schema_of
 from linewise.sources.store import MissingTableError, Store
 from linewise.sources.tables import read_parquet_feed, with_declared_columns
 
@@ -23,6 +24,7 @@ __all__ = [
     "build_trip_segments",
     "clean_feed_tables",
     "high_missing_columns",
+    "ingest_feed",
     "load_csv_feed",
     "segment_preview",
     "standardize_calendar_dates",
@@ -63,12 +65,46 @@ def segment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(segments_of(spark, data_dir))
 
 
-def load_csv_feed(spark: SparkSession, feed_path: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_feed(
+    spark: SparkSession, feed_path: str, output_dir: str | None = None, missing_words: Collection[str] = ()
+) -> DataFrame:
     """Store a folder or ZIP file of headed CSV as typed tables, and describe every stored column."""
-    stored = store_tables(read_feed(spark, feed_path), Store.at(spark, output_dir), STORED_TABLES)
-    if not stored:
+    feed = read_feed(spark, feed_path, missing_words)
+    if feed.keys().isdisjoint(STORED_TABLES):
         raise MissingTableError(f"The feed at {feed_path} has none of the tables {', '.join(STORED_TABLES)}")
-    return cleaning.column_statistics(stored)
+    return cleaning.column_statistics(store_tables(feed, Store.at(spark, output_dir), STORED_TABLES)).drop("total")
+
+
+def ingest_feed(
+    spark: SparkSession, feed_path: str, output_dir: str | None = None, missing_words: Collection[str] = ()
+) -> DataFrame:
+    """Take a ZIP file or folder of CSV to ``cleaned`` files and a timetable ``store``, and check both.
+
+    Sparse columns are listed in ``high_missing``. The result has figures for every written column, taken
+    from the output itself; ``value_total`` sums the lengths of text and the values of integers.
+    """
+    feed, output = read_feed(spark, feed_path, missing_words), Store.at(spark, output_dir)
+    feed = concurrently(spark, lambda name: materialize(feed[name]), feed)
+    cleaned, store = output.section("cleaned"), output.section("store")
+    segments = build_store(feed, store)
+    output.write("high_missing", clean_feed(feed, cleaned).where("high_missing"))
+
+    written = {
+        "clean": read_cleaned(spark, feed, cleaned.root),
+        "store": {name: store.read(name) for name in STORED_TABLES if name in feed} | {"trip_segments": segments},
+    }
+    return union_all(
+        cleaning.column_statistics({name: cleaning.missing_as_null(table) for name, table in tables.items()}).select(
+            F.lit(stage).alias("stage"),
+            "table_name",
+            "column_name",
+            "row_count",
+            F.col("null_count").alias("missing_count"),
+            "distinct_count",
+            F.coalesce("total_chars", "total").alias("value_total"),
+        )
+        for stage, tables in written.items()
+    )
 
 
 def clean_feed(feed: Mapping[str, DataFrame], output: Store) -> DataFrame:
@@ -79,7 +115,8 @@ def clean_feed(feed: Mapping[str, DataFrame], output: Store) -> DataFrame:
     before = {name: Observation() for name in feed}
     observed = {name: table.observe(before[name], *cleaning.missing_counts(table)) for name, table in feed.items()}
     cleaned = {name: cleaning.standardize_dates(table) for name, table in observed.items()}
-    after = cleaning.missing_profile(write_cleaned(output.spark, cleaned, output.root))
+    write_cleaned(output.spark, cleaned, output.root)
+    after = cleaning.missing_profile(read_cleaned(output.spark, cleaned, output.root))
 
     counts = [
         {**before[name].get, "table_name": name, "column_name": column, "missing_count": count}
@@ -97,10 +134,15 @@ def clean_feed(feed: Mapping[str, DataFrame], output: Store) -> DataFrame:
 
 
 def store_tables(feed: Mapping[str, DataFrame], store: Store, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Replace whichever of the named tables the feed has. The calls gain their times in seconds."""
+    """Replace and return whichever of the named tables the feed has. The calls gain their times in seconds.
+
+    A named table that only an earlier feed had is replaced by an empty one, so that no job mixes the two feeds.
+    """
     tables = {name: feed[name] for name in names if name in feed}
     if "stop_times" in tables:
         tables["stop_times"] = with_service_seconds(spread(tables["stop_times"], "trip_id"))
+    stale = [name for name in names if name not in feed and store.has(name)]
+    store.write_all({name: store.spark.createDataFrame([], schema_of(name)) for name in stale})
     return store.write_all(tables)
 
 

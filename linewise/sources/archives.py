@@ -6,6 +6,8 @@ columns by name, typing and everything after that are Spark expressions.
 
 from __future__ import annotations
 
+import codecs
+import contextlib
 import csv
 import io
 import lzma
@@ -14,19 +16,22 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from linewise.functions.text import parse_as
+from linewise.functions.text import field_at, parse_as
+from linewise.runtime import limits
 from linewise.sources.schemas import COLUMN_TYPES, TABLE_SUFFIX
 
 UNREADABLE = ("missing", "corrupt")
 CHUNK_ROWS = 2_000
 
 _BATCH_ROWS = 50_000
+_KEPT_BYTES = 64 << 20
 _LONGEST_FIELD = 2**31 - 1
 _CHUNK_SCHEMA = pa.schema(
     {
@@ -94,6 +99,22 @@ def unpack(archives: DataFrame, tables: Collection[str] | None = None, chunk_row
     return archives.select("archive_id", "zip_bytes").mapInArrow(unpack_batches, from_arrow_schema(_CHUNK_SCHEMA))
 
 
+def text_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The ``*.txt`` members of one ZIP file as numbered blocks of whole lines: ``file``, ``block`` and ``text``.
+
+    Members are inflated once, as a stream. A last row without a file follows only if all were intact.
+    """
+    block_bytes = limits.TEXT_BLOCK_BYTES.of(spark)
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["zip_bytes"]):
+            for member, number, text in _blocks(content.as_buffer(), block_bytes):
+                lines = text.removesuffix(b"\n").decode(errors="replace")
+                yield pa.record_batch({"file": pa.array([member], pa.string()), "block": [number], "text": [lines]})
+
+    return read_zip_files(spark, path).select("zip_bytes").mapInArrow(inflate, "file string, block long, text string")
+
+
 def unreadable_archives(chunks: DataFrame) -> DataFrame:
     """The id and status of each missing or corrupt archive."""
     return chunks.where(F.col("status").isin(*UNREADABLE)).select("archive_id", "status")
@@ -105,11 +126,6 @@ def offered_tables(chunks: DataFrame) -> DataFrame:
     return chunks.where(F.col("first_row") == 0).select("archive_id", table_name.alias("table_name"))
 
 
-def field_at(fields: Column, index: Column | int) -> Column:
-    """One of a row's raw fields; null if it is empty or the row is too short."""
-    return F.nullif(F.get(fields, index), F.lit(""))
-
-
 def typed_table(chunks: DataFrame, table: str) -> DataFrame:
     """One table of all archives, with its declared columns bound by header name.
 
@@ -138,35 +154,54 @@ def typed_table(chunks: DataFrame, table: str) -> DataFrame:
 
 
 def _archive_chunks(content: bytes | None, members: Collection[str] | None, chunk_rows: int) -> Iterator[dict]:
-    archive = None if content is None else _open_if_intact(content)
-    if archive is None:
+    opened = None if content is None else _open_if_intact(content)
+    if opened is None:
         yield {"status": "missing" if content is None else "corrupt"}
         return
-    last_by_name = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-    for name, entry in last_by_name.items():
+    archive, inflated = opened
+    for name, entry in _last_by_name(archive).items():
         if members is None or name in members:
-            for chunk in _member_chunks(archive, entry, chunk_rows):
+            for chunk in _member_chunks(name, inflated.get(entry) or archive.open(entry), chunk_rows):
                 yield {"member": name, "size_bytes": entry.file_size, **chunk}
 
 
-def _open_if_intact(content: bytes) -> zipfile.ZipFile | None:
-    """Verify every checksum first, so that no row of a damaged archive gets out."""
+def _last_by_name(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
+    return {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
+
+
+def _open_if_intact(content: bytes) -> tuple[zipfile.ZipFile, dict[zipfile.ZipInfo, BinaryIO]] | None:
+    """Verify every checksum first, so that no row of a damaged archive gets out. What fits is kept inflated."""
+    inflated, room = {}, _KEPT_BYTES
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for entry in archive.infolist():
             with archive.open(entry) as member:
+                if entry.file_size <= room:
+                    inflated[entry], room = io.BytesIO(member.read()), room - entry.file_size
                 while member.read(1 << 20):
                     pass
     except _ARCHIVE_ERRORS:
         return None
-    return archive
+    return archive, inflated
+
+
+def _blocks(content: pa.Buffer, block_bytes: int) -> Iterator[tuple[str | None, int, bytes]]:
+    with contextlib.suppress(*_ARCHIVE_ERRORS):
+        archive = zipfile.ZipFile(pa.BufferReader(content))
+        tables = [entry for name, entry in _last_by_name(archive).items() if name.endswith(TABLE_SUFFIX)]
+        for entry in archive.infolist():
+            with archive.open(entry) as member:
+                for number, text in enumerate(iter(lambda: member.read(block_bytes) + member.readline(), b"")):
+                    if entry in tables:
+                        yield entry.filename, number, text if number else text.removeprefix(codecs.BOM_UTF8)
+        yield None, 0, b""
 
 
-def _member_chunks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, chunk_rows: int) -> Iterator[dict]:
-    if not entry.filename.endswith(TABLE_SUFFIX):
+def _member_chunks(name: str, member: BinaryIO, chunk_rows: int) -> Iterator[dict]:
+    if not name.endswith(TABLE_SUFFIX):
         yield {"status": "ignored"}
         return
-    with io.TextIOWrapper(archive.open(entry), encoding="utf-8-sig", errors="replace", newline="") as text:
+    with io.TextIOWrapper(member, encoding="utf-8-sig", errors="replace", newline="") as text:
         records = filter(None, csv.reader(text))
         header = next(records, None)
         if header is None:

@@ -7,12 +7,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.text import column_named
+from linewise.functions.text import column_named, parse_as
 from linewise.runtime import files
-from linewise.runtime.parallel import concurrently
-from linewise.runtime.scratch import materialize
+from linewise.runtime.parallel import concurrently, task_count
+from linewise.runtime.scratch import materialize_measured
 from linewise.sources import archives
-from linewise.sources.csv_files import read_csv, write_csv
+from linewise.sources.csv_files import read_written_csv, write_csv
+from linewise.sources.csv_records import parse_lines, read_csv
 from linewise.sources.schemas import CLEANED_SUFFIX, COLUMN_TYPES, TABLE_SUFFIX
 
 
@@ -20,55 +21,57 @@ class UnreadableFeedError(ValueError):
     """A feed's ZIP file is damaged."""
 
 
-def read_feed(spark: SparkSession, path: str, na_values: Collection[str] = ()) -> dict[str, DataFrame]:
+def read_feed(spark: SparkSession, path: str, missing_words: Collection[str] = ()) -> dict[str, DataFrame]:
     """Every ``*.txt`` table with a header in a folder or ``.zip`` file, by name without the suffix.
 
-    Declared columns get their types and all others stay text. Empty fields and ``na_values`` are null.
+    Declared columns get their types and all others stay text. Empty fields and ``missing_words`` are null.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no feed at {path}")
     texts = _zipped_tables(spark, path) if path.lower().endswith(".zip") else _folder_tables(spark, path)
-    return {name: with_types(text, COLUMN_TYPES.get(name, {}), na_values) for name, text in texts.items()}
+    # Table names become file names later, so a member's folders must not stay in them.
+    named = {name.removesuffix(TABLE_SUFFIX).replace("/", "__"): text for name, text in texts.items() if text}
+    return {name: with_types(text, COLUMN_TYPES.get(name, {}), missing_words) for name, text in named.items()}
 
 
-def with_types(text: DataFrame, types: Mapping[str, str], na_values: Collection[str] = ()) -> DataFrame:
+def with_types(text: DataFrame, types: Mapping[str, str], missing_words: Collection[str] = ()) -> DataFrame:
     """Convert text columns by name, so that their order in the file does not matter. Bad values become null."""
 
     def converted(name: str) -> Column:
         value = column_named(name)
-        if na_values:
-            value = F.when(~value.isin(*na_values), value)
-        return value.try_cast(types.get(name, "string")).alias(name)
+        if missing_words:
+            value = F.when(~value.isin(*missing_words), value)
+        return parse_as(value, types.get(name, "string"), as_written=True).alias(name)
 
     return text.select(*map(converted, text.columns))
 
 
-def write_cleaned(spark: SparkSession, feed: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as ``<name>_cleaned.csv`` and return what those files hold."""
+def write_cleaned(spark: SparkSession, feed: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as ``<name>_cleaned.csv``."""
+    concurrently(spark, lambda name: write_csv(feed[name], f"{folder}/{name}{CLEANED_SUFFIX}"), feed)
 
-    def write_and_reopen(name: str) -> DataFrame:
-        path = f"{folder}/{name}{CLEANED_SUFFIX}"
-        write_csv(feed[name], path)
-        return with_types(read_csv(spark, path), dict(feed[name].dtypes))
 
-    return concurrently(spark, write_and_reopen, feed)
+def read_cleaned(spark: SparkSession, feed: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """What the files hold that ``write_cleaned`` wrote for these tables, with the tables' types."""
+    texts = {name: read_written_csv(spark, f"{folder}/{name}{CLEANED_SUFFIX}", feed[name].columns) for name in feed}
+    return {name: with_types(text, dict(feed[name].dtypes)) for name, text in texts.items()}
 
 
-def _folder_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _folder_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame | None]:
     names = [name for name in files.child_names(spark, folder) if name.endswith(TABLE_SUFFIX)]
-    tables = concurrently(spark, lambda name: read_csv(spark, f"{folder}/{name}"), names)
-    return {name.removesuffix(TABLE_SUFFIX): table for name, table in tables.items() if table.columns}
+    return concurrently(spark, lambda name: read_csv(spark, f"{folder}/{name}"), names)
 
 
-def _zipped_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Unpack once into shared storage, from where all tasks read. Only the headers are collected."""
-    chunks = materialize(archives.unpack(archives.read_zip_files(spark, path)))
-    if not archives.unreadable_archives(chunks).isEmpty():
+def _zipped_tables(spark: SparkSession, path: str) -> dict[str, DataFrame | None]:
+    """One task inflates the archive, which cannot be shared out. All tasks then split and parse its blocks of text."""
+    blocks = archives.text_blocks(spark, path).repartition(task_count(spark), "file", "block")
+    lines = blocks.select("file", "block", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    findings = F.struct(F.collect_set("file"), F.bool_or(F.isnull("file")))
+    lines, (members, is_intact) = materialize_measured(lines.withColumn("folder", F.hash("file")), findings, "folder")
+    if not is_intact:
         raise UnreadableFeedError(f"{path} is not an intact ZIP file")
-    tables = {}
-    for member, header in chunks.where(F.col("first_row") == 0).select("member", "header").collect():
-        rows = chunks.where(F.col("member") == member).select(F.explode("rows").alias("fields"))
-        columns = [archives.field_at(F.col("fields"), header.index(name)).alias(name) for name in dict.fromkeys(header)]
-        # Table names become file names later, so a member's folders must not stay in them.
-        tables[member.removesuffix(TABLE_SUFFIX).replace("/", "__")] = rows.select(*columns)
-    return tables
+
+    def parse(member: str) -> DataFrame | None:
+        return parse_lines(lines.where((F.col("folder") == F.hash(F.lit(member))) & (F.col("file") == member)))
+
+    return concurrently(spark, parse, sorted(members))

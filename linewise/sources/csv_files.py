@@ -1,73 +1,31 @@
-"""Reading and writing headed CSV of any size, with quotes, line breaks and outer blanks intact."""
+"""Headed CSV that this library writes itself, with quotes, line breaks and outer blanks intact.
+
+Spark's reader allows line breaks inside fields only if it takes each file whole. That is safe here,
+because these files are regular and of bounded length. Files from elsewhere go through ``csv_records``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.relational.ordering import RunningTotal, along
-from linewise.runtime import files
 from linewise.sources.store import replacing
 
-# A file up to this size is simply read by one task.
-SPLIT_ABOVE_BYTES = 256 << 20
-
-_OPENS_QUOTED_FIELD = r'(?:\A|,)"(?:[^"]++|"")*+\z'
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV files."""
-    replacing(table).csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def read_csv(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """A headed CSV file, or a folder of files with the same header, with every column as text.
-
-    Spark either splits a file or allows line breaks inside fields, but not both. A large file is therefore
-    searched for lines with an odd number of quotes. Without any it is split as usual; otherwise its lines
-    are read in parallel and joined into records. Only stray quotes, which make that ambiguous, leave a
-    large file to one task.
-    """
-    whole_files = spark.read.csv(path, header=True, escape='"', multiLine=True)
-    if not _has_file_above(spark, path, split_above_bytes):
-        return whole_files
-
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        "_metadata.file_path",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("is_odd"),
-        (~F.col("value").isin("", "\r")).cast("int").alias("is_filled"),
-    )
-    if lines.where(F.col("is_odd") == 1).isEmpty():
-        return spark.read.csv(path, header=True, escape='"')
-
-    so_far = {"odd_lines": RunningTotal("is_odd"), "filled_lines": RunningTotal("is_filled")}
-    lines = along(lines, ["file_path"], ["position"], so_far)
-    opening = lines.where((F.col("is_odd") == 1) & (F.col("odd_lines") % 2 == 1))
-    if not opening.where(~F.col("value").rlike(_OPENS_QUOTED_FIELD)).isEmpty():
-        return whole_files
-
-    schema = ", ".join(f"field_{index} string" for index in range(len(whole_files.columns)))
-    fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""), schema, {"escape": '"'})
-    return _data_records(lines).select(fields.alias("fields")).select("fields.*").toDF(*whole_files.columns)
-
-
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    if files.size_in_bytes(spark, path) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+    if len(table.columns) == 1:
+        # Readers skip empty lines, so a lone null is written as a quoted empty field.
+        table = table.select(F.coalesce(table[0].cast("string"), F.lit(""))).toDF(*table.columns)
+    writer = replacing(table).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _data_records(lines: DataFrame) -> DataFrame:
-    """Join each run of lines from one odd line to the next, and drop headers and empty lines."""
-    is_fragment = (F.col("is_odd") == 1) | (F.col("odd_lines") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-    joined = (
-        lines.where(is_fragment)
-        .groupBy("file_path", F.ceil(F.col("odd_lines") / 2))
-        .agg(F.array_join(in_order, "\n").alias("value"), F.min("filled_lines").alias("filled_lines"))
-    )
-    single = lines.where(~is_fragment & (F.col("is_filled") == 1))
-    records = single.select("value", "filled_lines").union(joined.select("value", "filled_lines"))
-    return records.where(F.col("filled_lines") > 1)
+def read_written_csv(spark: SparkSession, path: str, columns: Sequence[str], **options: str) -> DataFrame:
+    """The files below ``path``, which were written with these columns, with every column as text."""
+    schema = ", ".join(f"field_{index} string" for index in range(len(columns)))
+    return spark.read.options(**options).csv(path, schema, header=True, escape='"', multiLine=True).toDF(*columns)

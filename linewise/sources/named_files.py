@@ -1,8 +1,8 @@
-"""A sink for many small text files whose names come from the data.
+"""A sink for many text files whose names come from the data.
 
 Spark's own writers choose their file names and spend a folder and a commit on each. Here the tasks
 write through Arrow's file systems instead. A file gets its final name only once it is complete, and
-a repeated task writes the same bytes again, so losing an executor cannot leave half a file.
+a repeated task writes the same rows again, so losing an executor cannot leave half a file.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linewise.runtime import files
 from linewise.sources.store import Store, replacing
@@ -23,33 +25,51 @@ from linewise.sources.store import Store, replacing
 _LONGEST_NAME = 200
 
 
-def write_named_files(pieces: DataFrame, store: Store, table: str) -> None:
-    """Replace a table with a listing of files, which are written into subfolders of it.
+def write_named_files(pieces: DataFrame, store: Store, table: str) -> DataFrame:
+    """Replace a table with a listing of files, which are written into subfolders of it, and return the listing.
 
-    Consecutive rows with the same ``folder`` and ``name`` are the pieces of ``text`` of one file. Both are
-    percent-encoded, so whatever they contain, the file lies two levels below the table's folder.
+    Consecutive rows with the same ``names``, an array of folder names and a file name, are the pieces of
+    ``text`` of one file; a row without names writes nothing. Names are percent-encoded, so whatever they
+    contain, the file lies below the table's folder. Each non-null ``note`` is listed with its file's ``path``.
     """
     root_uri = files.qualified_uri(store.spark, store.path(table)).replace("s3a://", "s3://", 1)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (folder, name), file_rows in groupby(rows, key=lambda row: (row["folder"], row["name"])):
-            path = f"{_safe_name(folder)}/{_safe_name(name)}"
-            unfinished = f"{base}/{_safe_name(folder)}/.{uuid.uuid4().hex}"
-            file_system.create_dir(f"{base}/{_safe_name(folder)}")
+        for names, runs in groupby(_runs(batches), key=lambda run: run["names"][0].as_py()):
+            if names is None:
+                yield from (_listed(run, None) for run in runs)
+                continue
+            *folders, name = map(_safe_name, names)
+            folder = "/".join([base, *folders])
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            file_system.create_dir(folder)
             with file_system.open_output_stream(unfinished, compression=None) as file:
-                size = sum(file.write(row["text"].encode()) for row in file_rows)
-            file_system.move(unfinished, f"{base}/{path}")
-            yield pa.record_batch({"folder": [folder], "name": [name], "path": [path], "size_bytes": [size]})
+                for run in runs:
+                    file.write(b"".join(run["text"].to_pylist()))
+                    yield _listed(run, "/".join([*folders, name]))
+            file_system.move(unfinished, f"{folder}/{name}")
 
-    listing = pieces.mapInArrow(write_partition, "folder string, name string, path string, size_bytes long")
+    rows = pieces.select(F.to_json("names").alias("key"), "names", F.col("text").cast("binary"), "note")
+    listing = rows.mapInArrow(write_partition, pieces.select("note").schema.toNullable().add("path", "string"))
     replacing(listing).parquet(store.path(table))
+    return store.spark.read.schema(listing.schema).parquet(f"{store.path(table)}/part-*.parquet")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["key"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
+def _listed(run: pa.RecordBatch, path: str | None) -> pa.RecordBatch:
+    notes = run["note"].drop_null()
+    return pa.record_batch({"note": notes, "path": pa.array([path] * len(notes), pa.string())})
 
 
 def _safe_name(name: str) -> str:
-    """One path segment that is not hidden, not too long, and different for different names."""
+    """One path segment that is not empty, hidden or too long, and different for different names."""
     encoded = quote(name, safe="")
-    if len(encoded) > _LONGEST_NAME:
+    if len(encoded) > _LONGEST_NAME or not encoded:
         return f"{hashlib.sha256(name.encode()).hexdigest()}+{encoded[-_LONGEST_NAME // 2 :]}"
-    return "%2E" + encoded[1:] if encoded.startswith(".") else encoded
+    return f"%{ord(encoded[0]):X}{encoded[1:]}" if encoded[0] in "._" else encoded

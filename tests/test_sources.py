@@ -8,16 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.operators import archive_cleaning
-from linewise.plans.archives import clean_feed_archives, load_feed_archives
-from linewise.plans.feeds import load_csv_feed
+from linewise.plans import exports
+from linewise.plans.archives import clean_feed_archives, clean_with_missing_words, load_feed_archives
+from linewise.plans.exports_sql import AGENCY_FEED_SIZES
+from linewise.plans.feeds import build_store, load_csv_feed
 from linewise.plans.quality import quarantine_bad_calls
-from linewise.sources import archives, csv_feed, csv_files
+from linewise.plans.routes import route_from_store
+from linewise.sources import archives, csv_feed
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.named_files import write_named_files
+from linewise.sources.schemas import FEED_TABLES
 from linewise.sources.store import MissingTableError, Store
-from linewise.sources.tables import read_table
-from tests.support.compare import assert_same_rows, rows_of
-from tests.support.inputs import zipped
+from linewise.sources.tables import read_parquet_feed, read_table
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.inputs import monday, write_tables, zipped
 from tests.support.plain_archives import iso, plain_archives
 
 MEMBERS = {
@@ -44,7 +48,7 @@ def test_a_feed_is_typed_by_column_name(spark, feed_path):
     assert feed.keys() == {"stops", "stop_times", "trips"}
     assert feed["trips"].dtypes == [("trip_id", "string"), ("direction_id", "int")]
     assert_same_rows(feed["stops"], [(1.5, "NA", "007", "z"), (None, "two\nlines", " x ", None)])
-    without_na = csv_feed.read_feed(spark, feed_path, na_values=["NA"])["stops"]
+    without_na = csv_feed.read_feed(spark, feed_path, missing_words=["NA"])["stops"]
     assert_same_rows(without_na.select("stop_name"), [(None,), ("two\nlines",)])
 
 
@@ -65,32 +69,6 @@ def test_absent_and_damaged_feeds_are_refused(spark, tmp_path):
         csv_feed.read_feed(spark, str(tmp_path / "feed.zip"))
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, csv_files.SPLIT_ABOVE_BYTES])
-@pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb", '"\n\n"', "\n", "a\rb"]])
-def test_awkward_text_survives_csv(spark, tmp_path, line_breaks, split_above_bytes):
-    texts = [" x ", '"q"', 'a\\"b', "end\\", "a,b", "007", "NA", "#", "é", None, *line_breaks]
-    rows = [(text, str(number), text) for number, text in enumerate(texts * 5)]
-    csv_files.write_csv(spark.createDataFrame(rows, "a string, n string, b string"), str(tmp_path / "t"))
-    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "t"), split_above_bytes), rows)
-
-
-@pytest.mark.parametrize(
-    ("record", "expected", "is_split"),
-    [('{},"a\n""b"",\n\nc"\r\n\r\n', 'a\n"b",\n\nc', True), ('{},5" gauge\n', '5" gauge', False)],
-    ids=["quoted line breaks", "stray quotes"],
-)
-def test_a_large_file_is_split_if_its_quotes_can_be_trusted(spark, tmp_path, capsys, record, expected, is_split):
-    (tmp_path / "big.txt").write_bytes(("\ufeffn,text\n" + "".join(map(record.format, range(100)))).encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "301")
-    try:
-        table = csv_files.read_csv(spark, str(tmp_path / "big.txt"), split_above_bytes=0)
-        assert_same_rows(table, [(str(n), expected) for n in range(100)])
-        table.explain()
-        assert ("FileScan text" in capsys.readouterr().out) == is_split
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def cleaned_tables(data_dir):
     tables = {}
     for archive in plain_archives(data_dir).archives:
@@ -124,21 +102,70 @@ def test_results_do_not_depend_on_the_chunk_size(spark, dirty_dir, tmp_path):
     chunks = archives.unpack(read_table(spark, dirty_dir, "feed_archives"), chunk_rows=1)
     report = archive_cleaning.cleaning_report(archive_cleaning.profile_columns(chunks))
     assert_same_rows(report, plain_archives(dirty_dir).clean_feed_archives())
-    write_named_files(archive_cleaning.cleaned_text(chunks), Store(spark, str(tmp_path)), "files")
+    pieces = archive_cleaning.cleaned_text(archive_cleaning.without_words(chunks))
+    write_named_files(pieces, Store(spark, str(tmp_path)), "files")
     assert written_tables(tmp_path / "files") == cleaned_tables(dirty_dir)
 
 
 def test_any_name_makes_a_file_of_its_own(spark, tmp_path):
     # The hostile names are made up for the test.
-    names = ["..", "/etc/x", "é" * 300 + "a", "é" * 300 + "b", "a.gz"]
-    pieces = spark.createDataFrame([("..", name, name) for name in names], "folder string, name string, text string")
-    store, root = Store(spark, str(tmp_path)), tmp_path / "files"
-    write_named_files(pieces, store, "files")
-    listing = store.read("files").collect()
-    assert {row.name: (root / row.path).read_text("utf-8") for row in listing} == {name: name for name in names}
+    names = ["..", "/etc/x", "é" * 300 + "a", "é" * 300 + "b", "a.gz", "", "_SUCCESS"]
+    pieces = spark.createDataFrame([(["..", name], name, name) for name in names], ["names", "text", "note"])
+    listing, root = write_named_files(pieces, Store(spark, str(tmp_path)), "files").collect(), tmp_path / "files"
+    assert {row.note: (root / row.path).read_text("utf-8") for row in listing} == {name: name for name in names}
     assert all((root / row.path).resolve().parent.parent == root for row in listing)
 
 
+def test_cleaning_unpacks_each_archive_once(spark, dirty_dir, monkeypatch):
+    opened, open_if_intact = spark.sparkContext.accumulator(0), archives._open_if_intact
+    monkeypatch.setattr(archives, "_open_if_intact", lambda content: opened.add(1) or open_if_intact(content))
+    clean_feed_archives(spark, dirty_dir).collect()
+    assert opened.value == read_table(spark, dirty_dir, "feed_archives").where("zip_bytes IS NOT NULL").count()
+
+
+def test_missing_words_are_nulled_before_profiling_and_dates(spark, tmp_path):
+    members = {"stops.txt": 'NA,start_date\nNA,"N/A",NULL\nna,20240230\n NA\nNone,20240229\n', "routes.txt": "a\n"}
+    data_dir = write_tables(tmp_path, {"feed_archives": [(1, "a", monday(), zipped(members)), (2, "a", monday())]})
+    assert_same_rows(
+        clean_with_missing_words(spark, data_dir, f"{data_dir}/out"),
+        [
+            (1, "stops.txt", 1, "NA", 2, 50.0, True, 2),
+            (1, "stops.txt", 2, "start_date", 1, 50.0, True, 3),
+            (1, "routes.txt", 1, "a", 0, None, False, 0),
+        ],
+    )
+    assert (tmp_path / "out/cleaned/1/stops_cleaned.csv").read_text() == "NA,start_date\n,\nna,\n NA,\n,2024-02-29\n"
+
+
+def test_a_table_that_only_an_earlier_feed_had_does_not_reach_routing(spark, tmp_path):
+    tables = {"stops": [("A",), ("B",)], "transfers": [("A", "B", 2, 240)], "journey_requests": [(1, None, "A", "B")]}
+    data_dir, store = write_tables(tmp_path, tables), Store(spark, str(tmp_path / "store"))
+    feed, requests = read_parquet_feed(spark, data_dir), read_table(spark, data_dir, "journey_requests")
+    for expected in (("ok", 240), ("no_path", None)):
+        build_store(feed, store)
+        assert_same_rows(route_from_store(store, requests)[0].select("status", "total_sec"), [expected])
+        feed.pop("transfers", None)
+
+
+def test_each_exported_feed_loads_alone_and_stays_inside_its_folder(spark, tmp_path, monkeypatch):
+    # The hostile agency names are made up for the test.
+    calls = [(f"t{number % 2}", "P1", number, None, None, ' "x",\r\ny\r') for number in range(12)]
+    tables = {
+        "routes": [("r0", "../.."), ("r1", "_a=b"), ("r2", ""), ("r3", None)],
+        "trips": [("t0", "r0"), ("t0", "r0"), ("t1", "r0"), ("t1", "r1")],
+        "stop_times": calls,
+        "stops": [("P1", None, 1.5, None, 0, "S"), ("P2", None, None, None, 0, "S"), ("S",), ("elsewhere",)],
+        "transfers": [("P1", "S"), ("P1", "elsewhere")],
+    }
+    data_dir, output = write_tables(tmp_path, tables), tmp_path / "deep" / "out"
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 5)
+    assert_matches_sql(exports.export_agency_feeds(spark, data_dir, str(output)), data_dir, AGENCY_FEED_SIZES)
+    assert {path.parents[2] for path in tmp_path.rglob("*.csv")} == {output / "feeds"}
+    feed = csv_feed.read_feed(spark, str(output / "feeds" / "%2E.%2F.."))
+    assert feed.keys() == set(FEED_TABLES) and len(list(output.glob("feeds/%2E*/stop_times.txt/*.csv"))) == 3
+    assert_same_rows(feed["stop_times"].drop("pickup_type"), calls)
+
+
 def test_loaded_archives_keep_extra_columns_and_report_unreadable_ones(spark, dirty_dir, tmp_path):
     load_feed_archives(spark, dirty_dir, str(tmp_path))
     assert "trip_segments" in Store(spark, str(tmp_path)).register_views()
