@@ -24,7 +24,7 @@ def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network
     Travellers may wait without limit, change trains at a stop in no time, and walk at any time.
     """
     questions = timed_questions(requests, network.nodes)
-    links = union_all([_departure_boards(segments, service_layers(questions, dates, [0])), network.walks])
+    links = union_all([_departure_boards(segments, service_layers(questions, dates)), network.walks])
     size = F.coalesce(F.array_size("rides"), F.lit(1))
     cells = Cutter(F.array(*PAIR), size, limits.CELL_RIDES.of(requests.sparkSession)).cut(links)
     arrivals = Search(cells, _explore, rank=("arrival_sec",)).to_targets(*seeds_and_targets(questions))

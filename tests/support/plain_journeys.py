@@ -89,7 +89,7 @@ class PlainJourneys:
     def _runs_around(self, date):
         """The calls of each ``(trip, day offset)`` on the date's clock, and the runs that call at each stop."""
         calls, calling = defaultdict(list), defaultdict(set)
-        for offset in (-1, 0, 1):
+        for offset in range(-4, 2):
             for trip_id, stop, arrives, leaves, can_board in query(
                 self.data_dir,
                 f"""SELECT trip_id, stop_id, coalesce(arrival_time_sec, departure_time_sec) AS arrives,
