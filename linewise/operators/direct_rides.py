@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.requests import ENDS
 from linewise.operators.segments import CALL_ORDER, with_service_seconds
-from linewise.relational.combine import union_all
+from linewise.relational.combine import salted_join, union_all
 from linewise.relational.ordering import along, large_groups, preceding
 from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize, materialize_measured
@@ -62,7 +62,8 @@ def _with_quiet_and_busy_end(pairs: DataFrame, calls: DataFrame) -> DataFrame:
 
 def _probes(sided: DataFrame, calls: DataFrame) -> DataFrame:
     sequence, time = _signed(is_probe=True)
-    return sided.join(calls, "stop_id").select(*ENDS, *_VISIT, "sign", sequence.alias("sequence"), time.alias("time"))
+    at_quiet_end = salted_join(sided, calls.join(sided, "stop_id", "left_semi"), ["stop_id"], spread_by="trip_id")
+    return at_quiet_end.select(*ENDS, *_VISIT, "sign", sequence.alias("sequence"), time.alias("time"))
 
 
 def _signed(is_probe: bool) -> tuple[Column, Column]:

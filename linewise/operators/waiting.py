@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.relational.combine import union_all
+from linewise.relational.combine import salted_join, union_all
 from linewise.relational.ordering import along, following
+from linewise.runtime.scratch import materialize
 
 _BOARD = ("stop_id", "service_id")
 
@@ -37,7 +38,9 @@ def headways(segments: DataFrame) -> DataFrame:
 
 def transfer_waits(segments: DataFrame, walks: DataFrame) -> DataFrame:
     """Per walk and service, how long the travellers of each arriving train wait for the next departure."""
-    arrivals = _events(segments, "to_stop_id", "end_time_sec").withColumnRenamed("stop_id", "src").join(walks, "src")
+    arrivals = _events(segments, "to_stop_id", "end_time_sec").withColumnRenamed("stop_id", "src")
+    arrivals = materialize(arrivals.join(walks, "src", "left_semi").distinct())
+    arrivals = salted_join(walks, arrivals, ["src"], spread_by="second")
     ready = arrivals.withColumns({"stop_id": F.col("dst"), "second": F.col("second") + F.col("weight")})
     departures = (
         _events(segments, "from_stop_id", "start_time_sec")
@@ -47,11 +50,10 @@ def transfer_waits(segments: DataFrame, walks: DataFrame) -> DataFrame:
 
     # An as-of join: both kinds of moment share a timeline, on which being ready sorts before departing.
     timeline = along(
-        union_all([ready.distinct(), departures]),
+        materialize(union_all([ready.drop("trip_id"), departures])),
         _BOARD,
         ["second", "departure"],
         {"next_departure": following("departure", skip_nulls=True)},
-        sized_like=union_all([ready, departures]),
     )
     wait = F.col("next_departure") - F.col("second")
     return (

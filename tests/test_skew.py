@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.cli import BATCH_JOBS
-from linewise.operators.direct_rides import direct_rides
+from linewise.operators import direct_rides, waiting
 from linewise.operators.requests import requested_pairs, with_request_names
 from linewise.plans import feeds_sql, journeys_sql, quality_sql, service_sql
 from linewise.plans.inputs import calls_of, requests_of
@@ -65,7 +65,7 @@ def test_a_giant_trip_is_split_without_changing_results(spark, giant_trip_dir, j
 
 def test_rides_on_long_trips_are_found_by_sorting(spark, giant_trip_dir):
     pairs = requested_pairs(requests_of(spark, giant_trip_dir))
-    rides = direct_rides(calls_of(spark, giant_trip_dir), pairs, long_trip_calls=4)
+    rides = direct_rides.direct_rides(calls_of(spark, giant_trip_dir), pairs, long_trip_calls=4)
     assert_matches_sql(with_request_names(rides), giant_trip_dir, journeys_sql.DIRECT_RIDE_TIMES)
 
 
@@ -76,3 +76,27 @@ def test_a_crowded_key_is_joined_by_several_tasks(spark):
         joined = salted_join(left, right, ["key"], spread_by="b")
     assert_same_rows(joined, [("hot", a, b) for a in range(40) for b in range(60)])
     assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize(
+    ("module", "job", "statement"),
+    [
+        (direct_rides, "direct_ride_times", journeys_sql.DIRECT_RIDE_TIMES),
+        (waiting, "transfer_waits", service_sql.TRANSFER_WAITS),
+    ],
+    ids=["direct rides", "waits"],
+)
+def test_the_busiest_stop_is_joined_by_several_tasks(spark, giant_trip_dir, monkeypatch, module, job, statement):
+    tasks = []
+
+    def counting_join(left, right, keys, spread_by):
+        joined = salted_join(left, right, keys, spread_by)
+        placed = joined.withColumn("task", F.spark_partition_id())
+        per_stop = placed.groupBy(*keys).agg(F.count("*"), F.count_distinct("task"))
+        tasks.append(max(row[1:] for row in per_stop.collect())[1])
+        return joined
+
+    monkeypatch.setattr(module, "salted_join", counting_join)
+    with lowered(spark, {limits.JOIN_SLICE_ROWS: 5}):
+        assert_matches_sql(BATCH_JOBS[job](spark, giant_trip_dir), giant_trip_dir, statement)
+    assert min(tasks) > 1
