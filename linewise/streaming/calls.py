@@ -11,22 +11,22 @@ from linewise.operators.quality import is_unreadable
 from linewise.operators.segments import CALL_ORDER, trip_segments, with_service_seconds
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.store import Store
-from linewise.streaming.job import BatchLog, StreamJob
+from linewise.streaming.job import StreamJob
+from linewise.streaming.keyed_log import KeyedLog
 
 
 class SegmentKeeper(StreamJob):
     """Keeps ``trip_segments`` equal to a rebuild from all calls so far, in whatever order they came.
 
     A late call can fall anywhere in its trip, so the calls are kept in a table rather than in per-trip
-    state. A batch rebuilds the segments of just the trips that it touches, and an index of the trips in
-    each batch says which earlier calls it has to read for that.
+    state. A batch rebuilds the segments of just the trips that it touches, and reads only the
+    partitions of earlier calls that hold them.
     """
 
     def __init__(self, output: Store, trips: DataFrame) -> None:
         super().__init__(output)
         self.trips = trips
-        self.calls = BatchLog(output.section("calls"))
-        self.trip_index = BatchLog(output.section("trip_index"))
+        self.calls = KeyedLog(output.section("calls"), "trip_id")
         self.segments = KeyedTable(output.section("trip_segments"), ("trip_id",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -35,9 +35,7 @@ class SegmentKeeper(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Log the calls and replace the segments of their trips."""
-        touched = self.trip_index.append(self.calls.append(batch, batch_id).select("trip_id").distinct(), batch_id)
-        relevant = self.calls.read({batch_id, *self.trip_index.batches_holding(touched)})
-        calls = relevant.join(touched, "trip_id", "left_semi")
+        touched, calls = self.calls.append_and_recall(batch, batch_id)
         self.segments.update(trip_segments(calls, self.trips), cleared=touched, revision=batch_id)
 
     def result(self) -> DataFrame:

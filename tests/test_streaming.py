@@ -10,6 +10,7 @@ from linewise.sources.store import Store
 from linewise.streaming.archives import ArchiveLoader
 from linewise.streaming.calls import SegmentKeeper, StopMonitor
 from linewise.streaming.job import read_stream
+from linewise.streaming.keyed_log import KeyedLog
 from linewise.streaming.requests import DemandCounter, RouteAnswerer
 from linewise.streaming.updates import CorrectionTracker
 from tests.support.compare import assert_same_rows, rows_of
@@ -60,6 +61,15 @@ def test_a_late_call_withdraws_the_segment_that_skipped_it(spark, output, follow
     assert_same_rows([(*row[:3], row[5]) for row in final], repaired)
 
 
+def test_a_small_late_batch_reads_only_the_partitions_of_its_own_keys(spark, output):
+    log = KeyedLog(output, "key", buckets=4, fan_in=2)
+    for batch_id, keys in enumerate([range(40), range(40, 80), range(0), range(80, 120), range(40)]):
+        log.append_and_recall(spark.createDataFrame([(key, batch_id) for key in keys], "key int, came int"), batch_id)
+    _, recalled = log.append_and_recall(spark.createDataFrame([(7, 5)], "key int, came int"), 5)
+    assert_same_rows(recalled, [(7, 0), (7, 4), (7, 5)])
+    assert len(recalled.inputFiles()) == 3
+
+
 def test_stop_activity_counts_every_call_once(spark, output, follow):
     _, final = follow(StopMonitor(output, table(spark, "stops", STOPS)), "stop_times", FIRST_CALLS, LATE_CALLS)
     assert_same_rows(
