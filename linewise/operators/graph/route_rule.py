@@ -37,6 +37,10 @@ class RouteRule:
         """The best routes from a block's seeds to all of the cell's other stops that are no gates."""
         return self._labels(CellSearch(rows), CellSearch.reached_inside)
 
+    def tree_inside(self, rows: pa.Table) -> pa.Table:
+        """``label_inside`` with only the ``previous`` stop of each path."""
+        return self._labels(CellSearch(rows), CellSearch.reached_inside, whole_paths=False)
+
     def summarise_inside(self, rows: pa.Table, limits: Sequence[int]) -> pa.Table:
         """The first cost of what ``label_inside`` finds, reduced to one row per search."""
         cell = CellSearch(rows)
@@ -55,7 +59,9 @@ class RouteRule:
             }
         )
 
-    def _labels(self, cell: CellSearch, choose_slots: Callable[[CellSearch, np.ndarray], np.ndarray]) -> pa.Table:
+    def _labels(
+        self, cell: CellSearch, choose_slots: Callable[[CellSearch, np.ndarray], np.ndarray], whole_paths: bool = True
+    ) -> pa.Table:
         totals, is_cheapest = self._least_costs(cell)
         slots = choose_slots(cell, totals[self.costs[0]])
         columns = {cost: total[slots] for cost, total in totals.items()}
@@ -63,7 +69,7 @@ class RouteRule:
             tree = _RouteTree(cell, is_cheapest, by_path=self.path)
             columns["hops"] = tree.hops[slots]
             if self.path:
-                columns["path"] = tree.paths(slots)
+                columns |= {"path": tree.paths(slots)} if whole_paths else {"previous": tree.previous(slots)}
         return cell.labels(slots, columns)
 
     def _least_costs(self, cell: CellSearch) -> tuple[dict[str, np.ndarray], StepFunction]:
@@ -105,6 +111,10 @@ class _RouteTree:
         so_far = cell.seeds["path"].combine_chunks().take(self._seed[slots])
         return extend_lists(so_far, slots, self._parent, lambda steps: cell.nodes.take(steps % cell.graph.width))
 
+    def previous(self, slots: np.ndarray) -> pa.Array:
+        """The stop before each slot, which must be no seed."""
+        return self._cell.nodes.take(self._parent[slots] % self._cell.graph.width)
+
     def _restore_order(self, frontier: np.ndarray, joining: np.ndarray) -> None:
         """Sort, in place, the frontier of each search that a seed has just joined."""
         width = self._cell.graph.width

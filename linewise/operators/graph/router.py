@@ -66,6 +66,17 @@ class Router:
         rule = RouteRule(self.costs, hops, path)
         return _as_routes(self.flood(self.seeds_at(origins, rule), rule), *rule.rank)
 
+    def trees_from(self, origins: DataFrame) -> DataFrame:
+        """The routes of ``from_origins`` with ``hops`` and, instead of each path, only its ``previous`` stop.
+
+        Paths are kept only as far as the gates, where they are needed to break ties in the next cell.
+        """
+        rule = RouteRule(self.costs, path=True)
+        settled = self.search(rule).to_gates(self.seeds_at(origins, rule))
+        at_gates = settled.withColumn("previous", F.try_element_at("path", F.lit(-2))).drop("path")
+        inside = self.cells.run(rule.tree_inside, at_gates.schema.toNullable(), self.cells.place_widely(settled))
+        return _as_routes(at_gates.unionByName(inside), *self.costs, "hops", "previous")
+
     def flood(self, seeds: DataFrame, rule: RouteRule) -> DataFrame:
         """The best label at every stop reached by searches that start at one stop or at several gates."""
         settled = self.search(rule).to_gates(seeds)

@@ -54,7 +54,7 @@ def fastest_routes(requests: DataFrame, nodes: DataFrame, router: Router, path:
 
 def route_legs(requests: DataFrame, network: Network, max_legs: int = SHOWN_LEGS) -> DataFrame:
     """Directions for the first legs of each request's fastest route: one row per edge."""
-    steps = _route_steps(requests, network).where(F.col("step") <= max_legs)
+    steps = _route_steps(requests, network, max_legs)
     legs = with_request_names(with_stop_names(steps, network.nodes, from_name="src", to_name="dst"))
     return legs.join(distinct_requests(requests.select("request_id", *REQUEST_ENDS)), list(REQUEST_ENDS)).select(
         "request_id",
@@ -180,11 +180,12 @@ def pairs_of_nodes(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(_among(requests.select(*REQUEST_ENDS).toDF(*ENDS).distinct(), nodes))
 
 
-def _route_steps(requests: DataFrame, network: Network) -> DataFrame:
+def _route_steps(requests: DataFrame, network: Network, max_steps: int | None = None) -> DataFrame:
     """Each edge of each requested pair's fastest route, with its ``step`` from 1 and its ``mode`` in words."""
     edges = materialize(network.usable_edges)
     routes = Router.over(edges).between(requested_pairs(requests), path=True)
-    steps = routes.select(*ENDS, F.posexplode(steps_of(F.col("path"))).alias("index", "edge"))
+    path = F.col("path") if max_steps is None else F.slice("path", 1, max_steps + 1)
+    steps = routes.select(*ENDS, F.posexplode(steps_of(path)).alias("index", "edge"))
     riding = F.concat(F.lit("Take "), "route_id", F.lit(" line"))
     return (
         steps.select(*ENDS, (F.col("index") + 1).alias("step"), "edge.*")

@@ -136,13 +136,13 @@ def travel_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = calls_per_node.orderBy(F.desc("count"), "stop_id").limit(1).select(F.col("stop_id").alias("origin"))
     return (
         Router.over(network.usable_edges)
-        .from_origins(materialize(hub), path=True)
+        .trees_from(materialize(hub))
         .select(
             F.col("destination").alias("stop_id"),
             F.col("origin").alias("origin_stop_id"),
             F.col("weight").alias("total_sec"),
             "hops",
-            F.try_element_at("path", F.lit(-2)).alias("previous_stop_id"),
+            F.col("previous").alias("previous_stop_id"),
         )
     )
 
