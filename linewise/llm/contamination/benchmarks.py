@@ -79,7 +79,7 @@ def contamination_in(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The rows that are not contaminated, with all their columns. Rows that share an id are told apart by their text."""
+    """The rows that are not contaminated, with all their columns. Rows that share an id are told apart by text."""
     identity, name = F.xxhash64("doc_id", "text"), unused_name(documents, "identity")
     report = find_contamination(documents.select(identity.alias("doc_id"), "text"), benchmark, rule)
     unwanted = join_side(report.where("contaminated").select(F.col("doc_id").alias(name)).distinct())

@@ -47,7 +47,9 @@ class PositionalIndex:
     table: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
+    def build(
+        cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
+    ) -> PositionalIndex:
         """Index every word of every ``text``, into the new folder ``path`` or else into scratch space."""
         rows = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
         table = rows.mapInArrow(partial(_index_partition, segment_bytes), _SCHEMA)
@@ -81,7 +83,8 @@ def _index_segment(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     texts = Texts(rows["text"]).mapped(ASCII_LOWER)
     words = texts.runs(_IS_WORD)
     offsets, letters = bounds_of(words.ends - words.starts).astype(np.int32), texts.buffer.translate(None, _SEPARATORS)
-    terms = pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    spelt = pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+    terms = spelt.dictionary_encode()
     codes = terms.indices.to_numpy().astype(np.int64)
     positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
     frequencies = np.bincount(codes + 1, minlength=1)

@@ -49,7 +49,7 @@ class Postings:
         self._keys = np.concatenate([[-_FAR], keys, [_FAR]])
 
     def candidates(self, phrases: Phrases, slop: int, words: int = _FAR) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Phrases, and the start positions at which their rarest ``words`` words all stand within ``slop`` of their place.
+        """Phrases, and the starts from which their rarest ``words`` words all stand within ``slop`` of their place.
 
         The rarest word's list, less that word's offset, gives the starts. Each further word thins them out.
         """
@@ -73,7 +73,10 @@ class Postings:
     def matches(self, phrases: Phrases, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Phrase, start and end of each minimal stretch with a phrase's words in order, and ``slop`` others at most."""
         for alive, starts in self.candidates(phrases, slop):
-            yield self._in_order(phrases, alive, starts, slop) if slop else (alive, starts, starts + phrases.size(alive))
+            if slop:
+                yield self._in_order(phrases, alive, starts, slop)
+            else:
+                yield alive, starts, starts + phrases.size(alive)
 
     def _in_order(self, phrases: Phrases, alive: np.ndarray, starts: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
         """Grow each candidate from its rarest word to the nearest occurrences of the words on either side."""
@@ -85,7 +88,8 @@ class Postings:
             lasts[right] = self._next(phrases.term(alive[right], anchors[right] + step), lasts[right] + 1)
         alive, firsts, ends = np.unique(np.stack([alive, firsts, lasts + 1])[:, lasts - firsts < sizes + slop], axis=1)
         follows = np.diff(alive, prepend=-1) == 0
-        holds_another = (follows & (firsts == np.roll(firsts, 1))) | (np.roll(follows, -1) & (ends == np.roll(ends, -1)))
+        holds_another = follows & (firsts == np.roll(firsts, 1))
+        holds_another |= np.roll(follows, -1) & (ends == np.roll(ends, -1))
         return alive[~holds_another], firsts[~holds_another], ends[~holds_another]
 
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:

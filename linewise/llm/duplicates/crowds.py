@@ -21,6 +21,8 @@ from linewise.llm.joins import with_lookup
 from linewise.operators.graph.components import connected_labels
 from linewise.runtime.scratch import materialize
 
+_TALLY_SCHEMA = "block long, doc_id long, shingle long, holders long"
+
 
 def crowd_seats(crowd: DataFrame, blocks: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats in tiles such that any two similar documents of ``crowd`` with different labels meet in one."""
@@ -54,7 +56,7 @@ def _rare_shingle_ties(blocked: DataFrame, similarity: Similarity) -> DataFrame:
         links = pa.table({"src": block["doc_id"].take(owners[ties]), "dst": shared["doc_id"].take(ranks[ties])})
         return links.group_by(["src", "dst"], use_threads=False).aggregate([])
 
-    tallies = materialize(blocked.groupBy("block").applyInArrow(tally, "block long, doc_id long, shingle long, holders long"))
+    tallies = materialize(blocked.groupBy("block").applyInArrow(tally, _TALLY_SCHEMA))
     totals = tallies.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("doc_id").alias("doc_id"))
     shared = tallies.select("block", "shingle").join(materialize(totals.where("holders > 1")), "shingle")
     return blocked.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(tie, "src long, dst long")
@@ -77,8 +79,9 @@ def _family_seats(members: DataFrame) -> DataFrame:
         other_blocks.alias("other_blocks"),
         block_count(spark, largest["n_shingles"], largest["rows"]).alias("own_blocks"),
     )
-    placed = with_lookup(members, "layout", F.col("family"), layouts, scatter=F.col("doc_id")).where("layout is not null")
-    in_largest, others, own = F.col("label") == F.col("layout.largest"), F.col("layout.other_blocks"), F.col("layout.own_blocks")
+    placed = with_lookup(members, "layout", F.col("family"), layouts, scatter=F.col("doc_id"))
+    placed = placed.where("layout is not null").select("doc_id", "label", "family", "layout.*")
+    in_largest, others, own = F.col("label") == largest, F.col("other_blocks"), F.col("own_blocks")
     block = F.when(in_largest, others + block_of(own)).otherwise(block_of(others))
     partners = F.sequence(F.lit(0), F.when(in_largest, others).otherwise(others + own) - 1)
     meetings = placed.withColumn("partner", F.explode(partners)).where(F.col("partner") != block)

@@ -30,7 +30,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     words have no shingles and are linked to nothing. The ``n_rows`` rows that share an id are one
     document, whose text is the one with the greatest ``text_hash``. Rows without an id are left out.
     """
-    rows = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = documents.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return materialize_outcome(documents.sparkSession, lambda: _groups(rows, similarity))
 
 
@@ -74,12 +74,17 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     moved = moved.select(F.col("fingerprint").alias("key"), "rows", F.coalesce("component_id", "doc_id").alias("id"))
     component = F.coalesce("group.id", "doc_id")
     return with_lookup(sketches.drop("buckets"), "group", F.col("fingerprint"), moved, scatter=F.col("doc_id")).select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "n_rows", "text_hash"
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        (component == F.col("doc_id")).alias("kept"),
+        "n_rows",
+        "text_hash",
     )
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """The members of shared buckets, each with its ``home_tile`` and its ``centrality``, the sum of its buckets' sizes."""
+    """The members of shared buckets, each with its ``home_tile`` and, as ``centrality``, its buckets' total size."""
     members = classes.select("doc_id", "text_hash", "n_shingles", F.explode("buckets").alias("bucket"))
     blocks = block_count(classes.sparkSession, F.sum("n_shingles"), F.count("*")).alias("blocks")
     shared = members.groupBy(F.col("bucket").alias("key")).agg(F.count("*").alias("rows"), blocks).where("rows > 1")

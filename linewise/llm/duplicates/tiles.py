@@ -45,7 +45,9 @@ def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -
     return seats.join(texts, "doc_id").groupBy("tile").applyInArrow(verify, "src long, dst long")
 
 
-def spanning_links(hashes: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def spanning_links(
+    hashes: np.ndarray, sizes: np.ndarray, labels: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
     """Search the similarity graph of some sets, comparing each set reached with all that are not reached yet."""
     _, shingles, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     owners, is_shared = owners_of(sizes), counts[shingles] > 1

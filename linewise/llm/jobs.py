@@ -63,7 +63,8 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one to keep."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def judge_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
     report = find_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     n_items, digest = F.size("item_ids").cast("long"), F.sha2(F.array_join("item_ids", ","), 256)
-    return report.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated")
+    items = [n_items.alias("n_items"), digest.alias("items_sha256")]
+    return report.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def with_lookup(frame: DataFrame, name: str, key: Column, table: DataFrame, scat
     light = unused_name(frame, "light")
     light_key = F.col(light)["key"]
     route = F.when(F.col(name).isNull() & key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(scatter))
-    joined = frame.join(_as_struct(table.where(~is_heavy), light), [route == F.xxhash64(light_key), key == light_key], "left")
+    matches = [route == F.xxhash64(light_key), key == light_key]
+    joined = frame.join(_as_struct(table.where(~is_heavy), light), matches, "left")
     return joined.withColumn(name, F.coalesce(name, light)).drop(light)
 
 

@@ -31,12 +31,15 @@ _LETTER = r"\p{L}"
 _BLANK_NON_LETTERS = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
 _TYPES = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
+# Per language, the suffix automaton of its reference text and that text's size in bytes.
+References = Mapping[str, tuple[np.ndarray, int]]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The suffix automaton of each language's reference text, and that text's size in bytes."""
+    """What has been learned of each language."""
 
-    references: Mapping[str, tuple[np.ndarray, int]]
+    references: References
 
     def with_language(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its ``score`` from 0 to 1 and its cross entropy ``bits_per_byte``.
@@ -86,7 +89,7 @@ def _learn(sample: pa.Table) -> pa.Table:
     return pa.table({"lang": sample["lang"][:1], "transitions": [transitions], "size": [len(reference)]})
 
 
-def _identify(references: Mapping[str, tuple[np.ndarray, int]], column: pa.Array) -> Fields:
+def _identify(references: References, column: pa.Array) -> Fields:
     texts = normalised(column)
     sizes = np.array([len(text) for text in texts])
     bits = _code_lengths(references, texts, sizes) if references else np.zeros((1, len(texts)))
@@ -102,7 +105,7 @@ def _identify(references: Mapping[str, tuple[np.ndarray, int]], column: pa.Array
     }
 
 
-def _code_lengths(references: Mapping[str, tuple[np.ndarray, int]], texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
+def _code_lengths(references: References, texts: list[bytes], sizes: np.ndarray) -> np.ndarray:
     """Bits per language and text. A phrase names a place in the reference or one of 256 bytes."""
     block_counts = -(-sizes // BLOCK_BYTES)
     padded = b"".join(text.ljust(count * BLOCK_BYTES, bytes([PADDING])) for text, count in zip(texts, block_counts))

@@ -19,6 +19,7 @@ _NOT_WORD = r"[^\p{L}\p{N}]"
 # Comment marks, bullets and indentation at the start of a line.
 _MARGIN = r"[^\p{L}\p{N}\n]{0,40}+"
 _SENTENCE_END = rf"""(?:(?<!\b[vV])\.|[!?])["')\]*]{{0,3}}(?=\s)|\n(?={_MARGIN}\n)"""
+_OFFERED = "(?:licensed|released|distributed|published|provided|(?:made )?available)"
 
 # Replacements, in order, that take the spellings of a lower-case sentence to one form.
 _NORMAL_FORM = (
@@ -27,8 +28,8 @@ _NORMAL_FORM = (
     (rf"{_NOT_WORD}+", " "),
     (r"licenc(?=e)", "licens"),
     (r"^ (?:\d{1,2} )?(?:spdx license identifier|license) ", " licensed under "),
-    (r"^ (?:\S+ ){1,5}?(?:is|are) (?=(?:licensed|released|distributed|published|provided|(?:made )?available) under )", " "),
-    (r"^ (?:released|distributed|published|provided|(?:made )?available) under ", " licensed under "),
+    (rf"^ (?:\S+ ){{1,5}}?(?:is|are) (?={_OFFERED} under )", " "),
+    (rf"^ {_OFFERED} under ", " licensed under "),
     (r" (?:the |an? )?terms of(?= )| (?:the|an?|license|version|v)(?= )", ""),
     (r"(?<= |gpl)v(?=\d)", " "),
     (r" neither name of .{1,200}? nor ", " neither name of holder nor "),
@@ -93,7 +94,8 @@ def _known_sentences(spark: SparkSession, catalogue: Catalogue, symbols: dict[st
 
 def _sentences(text: Column, catalogue: Catalogue) -> Column:
     """A line end may merely wrap a sentence. It ends one only before a capital that opens a known sentence."""
-    firsts = {" ".join(re.findall(r"\w+", wording.lower())[:2]) for own in catalogue.sentences.values() for wording in own}
+    wordings = [wording.lower() for own in catalogue.sentences.values() for wording in own]
+    firsts = {" ".join(re.findall(r"\w+", wording)[:2]) for wording in wordings}
     firsts |= {"released under", "distributed under", "spdx license", "this work", "this file", "this library"}
     openings = "|".join(sorted(first.replace(" ", r"\W{1,20}") for first in firsts))
     before_known = rf"\n(?={_MARGIN}(?:\d{{1,2}}[.)]\s+)?(?=\p{{Lu}})(?i:{openings}|licen[cs]e(?=:))\b)"
@@ -121,7 +123,8 @@ def _numbered_ids(spelling: Column, symbols: dict[str, str]) -> Column:
 def _match(spelling: Column, rule: Rule, symbols: dict[str, str]) -> Column:
     pattern = f"{_UNKNOWN}{{0,{rule.max_gap}}}".join(symbols[name] for name in rule.sentences)
     first = F.regexp_instr(spelling, F.lit(pattern))
-    match = F.struct(F.lit(rule.licence).alias("licence"), F.lit(rule.category).alias("category"), first.alias("first_sentence"))
+    verdict = [F.lit(rule.licence).alias("licence"), F.lit(rule.category).alias("category")]
+    match = F.struct(*verdict, first.alias("first_sentence"))
     return F.when(first > 0, match)
 
 

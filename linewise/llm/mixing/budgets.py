@@ -64,7 +64,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int,
         nodes = leaves.groupBy(F.slice(path, 1, depth).alias("path")).agg(
             *[F.sum(name).alias(name) for name in leaves.columns if name != "path"]
         )
-        nodes = nodes.withColumns({"parent": F.slice(path, 1, depth - 1), "weight": level.weight(path, F.col("tokens"))})
+        weight = level.weight(path, F.col("tokens"))
+        nodes = nodes.withColumns({"parent": F.slice(path, 1, depth - 1), "weight": weight})
         if budgets is None:
             nodes = nodes.withColumn("available", F.lit(total_tokens).cast("long"))
         else:

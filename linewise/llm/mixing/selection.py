@@ -69,12 +69,13 @@ def mixture_plan(documents: DataFrame, recipe: Recipe, tokens: Column | None = N
     """
 
     def plan() -> DataFrame:
-        slim = documents.select(_path(recipe).alias("path"), _identity().alias("identity"), _tokens(tokens).alias("tokens"))
+        slim = documents.select(_path(recipe), _identity(), _tokens(tokens)).toDF("path", "identity", "tokens")
         slim, corpus_tokens = materialize_measured(slim, F.sum("tokens"))
         total = int((corpus_tokens or 0) * recipe.corpus_share) if recipe.total_tokens is None else recipe.total_tokens
         leaves = materialize(slim.groupBy("path").agg(F.count("*").alias("rows"), F.sum("tokens").alias("tokens")))
         leaves = leaf_budgets(leaves, recipe.levels, total, recipe.max_epochs)
-        leaves = materialize(leaves.withColumns({"key": _key(F.col("path")), "whole_epochs": F.expr("budget div tokens")}))
+        leaves = leaves.withColumns({"key": _key(F.col("path")), "whole_epochs": F.expr("budget div tokens")})
+        leaves = materialize(leaves)
         return leaves.join(_cuts(slim, leaves, recipe), "key", "left").fillna({"cut": -1})
 
     return materialize_outcome(documents.sparkSession, plan)
@@ -99,7 +100,7 @@ def _with_visits(documents: DataFrame, name: str, recipe: Recipe, tokens: Column
 def _cuts(slim: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Narrow each leaf's ``cut`` bit by bit. ``needed`` is what remains to be taken from the draws with that prefix."""
     needed = (F.col("budget") % F.col("tokens")).alias("needed")
-    searches = leaves.select("key", "rows", "whole_epochs", needed, F.lit(0).cast("long").alias("cut")).where("needed > 0")
+    searches = leaves.select("key", "rows", "whole_epochs", needed, F.lit(0).alias("cut")).where("needed > 0")
     known_bits, bits = 0, HISTOGRAM_BITS
     while known_bits < DRAW_BITS:
         rows = with_lookup(slim, "leaf", _key(F.col("path")), searches, scatter=F.col("identity"))

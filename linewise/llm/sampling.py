@@ -9,7 +9,7 @@ from linewise.llm.columns import valid_text
 
 
 def is_held_out(folds: int = 5) -> Column:
-    """Whether a document is in the one fold kept for testing: the CRC-32 of its id as text is a multiple of ``folds``."""
+    """Whether a document is in the one fold that is kept for testing, by the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
@@ -24,4 +24,5 @@ def sample_passages(documents: DataFrame, count: int, characters: int, *by: str)
     offset = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - characters + 1, F.lit(1))).cast("int")
     offers = documents.select(*by, valid_text("text").alias("text")).where(text != "")
     offers = offers.select(*by, draw.alias("draw"), F.substring(text, offset + 1, characters).alias("passage"))
-    return offers.groupBy(*by, F.pmod("draw", F.lit(count)).alias("slot")).agg(F.min_by("passage", "draw").alias("passage"))
+    slot = F.pmod("draw", F.lit(count)).alias("slot")
+    return offers.groupBy(*by, slot).agg(F.min_by("passage", "draw").alias("passage"))

@@ -28,7 +28,7 @@ _CLASS_PATTERNS = {
     _MARK: rb"[^\s\w+/\x80-\xFF-]",
 }
 _CLASSES = bytes(
-    sum(bit for bit, pattern in _CLASS_PATTERNS.items() if re.fullmatch(pattern, bytes([value]))) for value in range(256)
+    sum(bit for bit, pattern in _CLASS_PATTERNS.items() if re.match(pattern, bytes([value]))) for value in range(256)
 )
 _SPACE, _WORD, _PUNCTUATION, _QUOTE = range(4)
 _TOKEN_KINDS = bytes(
@@ -87,7 +87,7 @@ def token_features(texts: Texts, tokens: Spans) -> Iterator[np.ndarray]:
 
 
 def _file_kinds(tokens: Spans, mixture: np.ndarray) -> np.ndarray:
-    """What tells configuration, code and tables from prose: how many tokens are punctuation, and how many hold digits."""
+    """What tells settings, code and tables from prose: how many tokens are punctuation, and how many hold digits."""
     shares = [tokens.total(mixture & bit != 0) / (tokens.counts + 8) for bit in (_MARK, _DIGIT)]
     return np.digitize(shares[0], [0.25, 0.45]) << 2 | np.digitize(shares[1], [0.08, 0.25])
 

@@ -22,8 +22,9 @@ class SecretPattern:
     min_chars: int
 
 
+_KEYWORDS = "password|passwd|secret|token|api_?key"
 PATTERNS = (
-    SecretPattern("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    SecretPattern("assign", rf"""(?i)(?:{_KEYWORDS})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     SecretPattern("access", r"(AKIA[A-Z0-9]+)", 20),
     SecretPattern("hex", r"([0-9a-f]{24,})", 24),
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linewise.llm.columns import Fields, TextFunction
 from linewise.llm.sampling import sample_passages
 from linewise.llm.secrets.chain import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chain
-from linewise.llm.secrets.examples import planted_examples
+from linewise.llm.secrets.examples import Example, planted_examples
 from linewise.llm.secrets.features import TABLE_BITS, token_features, tokenise
 from linewise.llm.secrets.patterns import PATTERNS, Span, pattern_spans
 from linewise.llm.texts import Spans, Texts
@@ -37,7 +37,7 @@ def fit_secret_tagger(
     return fit_on_examples(planted_examples(sample, examples, seed), seed=seed)
 
 
-def fit_on_examples(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]], epochs: int = 4, seed: int = 0) -> ChainModel:
+def fit_on_examples(examples: Sequence[Example], epochs: int = 4, seed: int = 0) -> ChainModel:
     """Train on texts with the code point ranges of their secrets. What the patterns find counts as secret too."""
     column = pa.array([text for text, _ in examples], pa.string())
     texts = Texts(column)
@@ -74,7 +74,8 @@ def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
 
 def describe_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def tagged_spans(tagger: ChainModel, column: pa.Array) -> list[list[Span]]:
@@ -90,7 +91,8 @@ def tagged_spans(tagger: ChainModel, column: pa.Array) -> list[list[Span]]:
 
 def _tagged_ranges(texts: Texts, tokens: Spans, tags: np.ndarray) -> list[list[int]]:
     continues = (tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE) & (np.diff(tokens.owners, prepend=-1) == 0)
-    firsts, lasts = np.flatnonzero((tags != OUTSIDE) & ~continues), np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
+    firsts = np.flatnonzero((tags != OUTSIDE) & ~continues)
+    lasts = np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
     if not len(firsts):
         return []
     rows, before = tokens.owners[firsts], texts.characters_before()

@@ -78,7 +78,7 @@ def _directory(sizes: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]]:
 
 
 def _page(rows: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
-    """Weigh the buckets of all depths from ``top`` to ``depth`` at once. A slot that must split further has no shard."""
+    """Weigh the buckets of all depths from ``top`` to ``depth`` at once. A slot that must split on has no shard."""
     cells = rows.groupBy(_prefix(F.col("hash"), depth).alias("slot")).agg(
         F.sum("bytes").alias("bytes"), F.min("hash").alias("least"), F.max("hash").alias("most")
     )
@@ -95,7 +95,8 @@ def _page(rows: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
     siblings = Window.partitionBy("level", F.shiftright("prefix", 1))
     parent_splits = (F.col("level") == 0) | must_split(*[total.over(siblings) for total in totals.values()])
     splits = must_split(*map(F.col, totals))
-    leaves = buckets.withColumn("reached", parent_splits).where(F.col("reached") & (~splits | (F.col("level") == depth)))
+    reached = buckets.withColumn("is_reached", parent_splits).where("is_reached")
+    leaves = reached.where(~splits | (F.col("level") == depth))
     first_slot, next_slot = (F.expr(f"shiftleft(prefix + {step}, {depth} - level)") for step in (0, 1))
     return leaves.select(
         F.explode(F.sequence(first_slot, next_slot - 1)).alias("slot"),
