@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents to the weights of ``RECIPE``. Texts without words go; null languages and sources have a share."""
+    """Select to the weights of ``RECIPE``. Texts without words go; null languages and sources have a small share."""
     return select_mixture(docs, RECIPE)
 
 
