@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linewise.operators.graph.cells import CellFunction, Cells
 from linewise.operators.graph.in_cell import UNREACHED
 from linewise.runtime import limits
-from linewise.runtime.scratch import materialize, materialize_measured
+from linewise.runtime.scratch import materialize, materialize_measured, materialize_outcome
 
 SEARCH = ["layer", "search"]
 _LABEL_KEY = [*SEARCH, "node"]
@@ -59,18 +59,23 @@ class Search:
         if not self.cells.has_gates:
             return found
 
-        seeds = self._in_open_cells(seeds)
-        goals = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"), F.max("ceiling").alias("ceiling"))
-        seeds = materialize(seeds.join(goals, SEARCH))
-        targets = materialize(targets.join(seeds, SEARCH, "left_semi").select(*_LABEL_KEY))
-        return found.unionByName(self._final(self._settle(seeds, targets).join(targets, _LABEL_KEY, "left_semi")))
+        def across_cells() -> DataFrame:
+            goals = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"), F.max("ceiling").alias("ceiling"))
+            starts = materialize(self._in_open_cells(seeds).join(goals, SEARCH))
+            ends = materialize(targets.join(starts, SEARCH, "left_semi").select(*_LABEL_KEY))
+            return self._final(self._settle(starts, ends).join(ends, _LABEL_KEY, "left_semi"))
+
+        return found.unionByName(materialize_outcome(seeds.sparkSession, across_cells))
 
     def to_gates(self, seeds: DataFrame) -> DataFrame:
         """The final labels at the seeds and at all gates that they reach."""
         if not self.cells.has_gates:
             return seeds
-        settled = self._settle(materialize(self._in_open_cells(seeds)), None)
-        return materialize(self._final(settled.unionByName(seeds)))
+
+        def across_cells() -> DataFrame:
+            return self._final(self._settle(materialize(self._in_open_cells(seeds)), None).unionByName(seeds))
+
+        return materialize_outcome(seeds.sparkSession, across_cells)
 
     @property
     def columns(self) -> list[str]:

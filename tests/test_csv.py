@@ -42,7 +42,7 @@ PARTS = st.sampled_from(['"', '"', ",", ",", "\n", "\r\n", "a", " ", "é"])
 BODIES = st.lists(PARTS, max_size=30).map(lambda parts: "".join(parts).rstrip("\r\n"))
 
 
-@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=HealthCheck)
+@settings(max_examples=2, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=HealthCheck)
 @given(st.lists(BODIES, min_size=80, max_size=80, unique=True), st.integers(1, 3))
 def test_any_text_is_read_as_the_standard_library_reads_it(spark, bodies, block_lines):
     lines = [

@@ -4,7 +4,13 @@ import pytest
 
 from linewise.runtime import files, limits
 from linewise.runtime.parallel import concurrently
-from linewise.runtime.scratch import materialize, materialize_measured, shared_folder, short_lived_scratch
+from linewise.runtime.scratch import (
+    materialize,
+    materialize_measured,
+    materialize_outcome,
+    shared_folder,
+    short_lived_scratch,
+)
 from tests.support.inputs import lowered
 
 
@@ -40,3 +46,15 @@ def test_short_lived_scratch_removes_its_own_tables_only(spark):
 def test_a_limit_must_be_positive(spark):
     with lowered(spark, {limits.GROUP_ROWS: 0}), pytest.raises(ValueError, match="maxGroupRows"):
         limits.GROUP_ROWS.of(spark)
+
+
+def test_only_the_outcome_of_a_step_stays_in_scratch_space(spark):
+    passed = []
+
+    def steps():
+        passed.append(materialize(spark.range(3)))
+        return passed[0].where("id > 0")
+
+    outcome = materialize_outcome(spark, steps)
+    assert outcome.count() == 2
+    assert not any(files.exists(spark, path) for path in passed[0].inputFiles())
