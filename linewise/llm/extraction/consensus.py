@@ -1,4 +1,4 @@
-"""Letting the pages of each host vote on where its template puts the article.
+"""Letting the pages of each host vote on where its templates put the article.
 
 A page alone is easily misjudged, say when its comments outweigh its article. Each page therefore
 votes for the path of its best container, and is then read again along the paths that won.
@@ -11,17 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linewise.llm.columns import Fields, TextFunction, unused_name
-from linewise.llm.extraction.containers import Outline
+from linewise.llm.extraction.containers import BODY_PATH_ID, Outline, path_of
 from linewise.llm.joins import with_lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(?i:www\.)?(\[[^\]/]*\]|[^/?#:\s]*)"
 _TYPES = {"text": "string", "content_path": "string", "by_consensus": "boolean"}
 
 
-def with_main_text(pages: DataFrame, min_votes: int = 2, max_templates: int = 4) -> DataFrame:
+def with_main_text(pages: DataFrame, min_votes: int = 2, max_templates: int = 8) -> DataFrame:
     """Add the article of each page's ``html`` as ``text``: blocks with single blanks, joined by line ends.
 
-    A page is read along the first of its host's ``winning_paths`` that it has, and otherwise from its
+    A page is read along the first of its host's ``winning_paths`` that suits it, and otherwise from its
     own best container; ``content_path`` and ``by_consensus`` say which. A page whose ``url`` is null
     or names no host is judged alone. Null or empty markup, and a page of nothing but furniture, give an
     empty text. Repeated rows are all returned, and each votes. Markup is shuffled only if the hosts
@@ -33,24 +33,27 @@ def with_main_text(pages: DataFrame, min_votes: int = 2, max_templates: int = 4)
     return TextFunction(_extract, _TYPES).add_to(pages, "html", F.col(found)["path_ids"]).drop(found)
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 4) -> DataFrame:
-    """Per ``host_id``, its voting ``pages`` and its winning ``path_ids``, by votes and then by id.
+def winning_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 8) -> DataFrame:
+    """Per ``host_id`` with a winner, its number of ``pages`` and its leading ``path_ids``, by votes and then by id.
 
-    A path wins with ``min_votes`` votes if that is one in ``max_templates`` of the host's votes or more.
+    A path wins with ``min_votes`` votes if that is most of the pages on which it leads to prose.
     """
-    vote = TextFunction(_vote, {"path_id": "long"})("html")["path_id"]
-    ballots = pages.select(_host_id().alias("host_id"), vote.alias("path_id")).where(F.col("host_id").isNotNull())
-    # One pass counts each path and each host's total. Abstentions count 0, and the total sorts first.
-    tallies = ballots.groupingSets([("host_id", "path_id"), ("host_id",)], "host_id", "path_id").agg(
-        F.count("path_id").alias("votes"), F.grouping("path_id").alias("is_total")
+    ballot = TextFunction(_vote, {"vote": "long", "contenders": "array<long>"})
+    hosted = pages.select(_host_id().alias("host_id"), "html").where(F.isnotnull("host_id"))
+    tallies = (
+        ballot.add_to(hosted, "html")
+        .select("host_id", "vote", F.explode_outer("contenders").alias("path_id"))
+        .groupBy("host_id", "path_id")
+        .agg(F.count("*").alias("pages"), F.count_if(F.col("vote") == F.col("path_id")).alias("votes"))
     )
-    standing = Window.partitionBy("host_id").orderBy(F.desc("is_total"), F.desc("votes"), "path_id")
-    leaders = tallies.withColumn("place", F.row_number().over(standing)).where(F.col("place") <= max_templates + 1)
-    leaders = leaders.withColumn("pages", F.first("votes").over(standing))
-    votes = F.col("votes")
-    winners = leaders.where(F.col("path_id").isNotNull() & (votes >= min_votes) & (votes * max_templates >= F.col("pages")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path_id")))
-    return winners.groupBy("host_id", "pages").agg(in_order["path_id"].alias("path_ids"))
+    # Every page has a body, so that row is kept for the size of the host.
+    is_body, votes = F.col("path_id") == BODY_PATH_ID, F.col("votes")
+    wins = (votes >= min_votes) & (2 * votes > F.col("pages"))
+    place = F.row_number().over(Window.partitionBy("host_id").orderBy(~is_body, -votes, "path_id"))
+    leaders = tallies.where(wins | is_body).withColumn("place", place).where(F.col("place") <= max_templates + 1)
+    in_order = F.sort_array(F.collect_list(F.when(wins, F.struct(-votes, "path_id"))))
+    hosts = leaders.groupBy("host_id").agg(F.max("pages").alias("pages"), in_order["path_id"].alias("path_ids"))
+    return hosts.where(F.size("path_ids") > 0)
 
 
 def _host_id() -> Column:
@@ -59,9 +62,8 @@ def _host_id() -> Column:
 
 
 def _vote(markup: pa.Array) -> Fields:
-    outlines = map(Outline, markup.to_pylist())
-    votes = [outline.path_id(best) if (best := outline.best()) else None for outline in outlines]
-    return {"path_id": pa.array(votes, pa.int64())}
+    votes, contenders = zip(*[Outline(page).ballot() for page in markup.to_pylist()])
+    return {"vote": pa.array(votes, pa.int64()), "contenders": pa.array(contenders)}
 
 
 def _extract(markup: pa.Array, winners: pa.Array) -> Fields:
@@ -69,11 +71,8 @@ def _extract(markup: pa.Array, winners: pa.Array) -> Fields:
     return {name: pa.array(values) for name, values in zip(_TYPES, columns)}
 
 
-def _extract_page(markup: str | None, path_ids: list[int] | None) -> tuple[str, str, bool]:
+def _extract_page(markup: str | None, winners: list[int] | None) -> tuple[str, str, bool]:
     outline = Outline(markup)
-    for path_id in path_ids or ():
-        # A winner that merely surrounds this page's article, such as the body, belongs to another template.
-        if (containers := outline.on_path(path_id)) and not outline.surrounds_article(containers):
-            return outline.text_of(containers), outline.path(containers[0]), True
-    best = outline.best()
-    return outline.text_of([best] if best else []), outline.path(best), False
+    agreed = outline.along(winners or ())
+    containers = agreed or outline.own_choice()
+    return outline.text_of(containers), path_of(containers[0] if containers else None), bool(agreed)

@@ -4,39 +4,25 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
+from linewise.llm.extraction.hints import Hint
 from linewise.llm.extraction.markup import CONTAINER_TAGS, Element, parse_page
 
-# Tags and ARIA roles of page furniture. Nothing inside them is ever part of an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer header label menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
-)
-# Words in classes and ids that suggest furniture, or an article. Wrappers such as "has-sidebar" use them too.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-
-# A container counts this share of its children's scores, so it beats them only if several hold text.
+BODY_PATH_ID = 0
+
+# A container counts this share of its children's prose, so it beats them only if several hold some.
 CHILD_SHARE = 0.6
-ARTICLE_TAG_BONUS = 2.0
-ARTICLE_WORD_BONUS = 1.3
-# Inside suspected furniture a container keeps this share of its score, and needs some text unless named as an article.
+# Paragraphs that stand right beside a main heading count more.
+HEADING_BONUS = 1.5
+HINT_BONUS = {Hint.ARTICLE: 2.0, Hint.NAMED_ARTICLE: 1.3}
+# In or inside suspected furniture a container keeps this share of its score, and needs some prose or a good hint.
 SUSPECT_SHARE = 0.05
 SUSPECT_MIN_CHARS = 300
 # A list or container with several links, and this share of its text inside them, is a menu.
 MENU_LINK_SHARE = 0.75
-_MENU_TAGS = CONTAINER_TAGS | {"dl", "ol", "ul"}
 
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MENU_TAGS = CONTAINER_TAGS | {"dl", "ol", "ul"}
 _DIGITS = re.compile(r"\d+")
 
 
@@ -44,130 +30,111 @@ class Outline:
     """One page's containers, scored, and addressed by paths that are alike across a site."""
 
     def __init__(self, markup: str | None) -> None:
-        page = parse_page(markup or "", _is_unwanted)
+        page = parse_page(markup or "")
         self._elements, self._blocks = page.elements, page.blocks
-        self._steps = [_step(element) for element in page.elements]
-        self._path_ids = [0]
+        self._path_ids = [BODY_PATH_ID]
         for element in page.elements[1:]:
-            step = f">{self._steps[element.number]}".encode()
-            self._path_ids.append(zlib.crc32(step, self._path_ids[element.parent.number]))
-        self._left_out, self._scores = self._rate()
+            self._path_ids.append(zlib.crc32(f">{_step(element)}".encode(), self._path_ids[element.parent.number]))
+        self._left_out, prose = self._weigh()
+        self._scores = self._score(prose)
 
-    def best(self, among: Iterable[Element] | None = None) -> Element | None:
+    def own_choice(self) -> list[Element]:
         """The container with the highest score, the first on a tie; none if no container holds prose."""
-        best = max(self._elements if among is None else among, key=lambda element: self._scores[element.number])
-        return best if self._scores[best.number] > 0 else None
-
-    def path_id(self, element: Element) -> int:
-        """A checksum of the element's path."""
-        return self._path_ids[element.number]
-
-    def path(self, element: Element | None) -> str:
-        """The tags and names from the body down to the element, with numbers generalised."""
-        steps = []
-        while element:
-            steps.append(self._steps[element.number])
-            element = element.parent
-        return ">".join(reversed(steps))
-
-    def on_path(self, path_id: int) -> list[Element]:
-        """The containers that a path selects. Look-alikes without a name may be unrelated, so only the best counts."""
-        found = [element for element, own in zip(self._elements, self._path_ids) if own == path_id]
-        if len(found) > 1 and found[0].tag != "section" and (found[0].tag == "article" or not _names(found[0].attributes)):
-            return [self.best(found) or found[0]]
-        return found
-
-    def surrounds_article(self, containers: Sequence[Element]) -> bool:
-        """Whether the best container lies inside these and is marked as the article more plainly than they are."""
-        best = self.best()
-        if best is None or _bonus(best) <= _bonus(containers[0]):
-            return False
-        around, element = set(containers), best.parent
-        while element and element not in around:
-            element = element.parent
-        return element is not None
+        return self._best(self._elements)
+
+    def ballot(self) -> tuple[int | None, list[int]]:
+        """The path id of the page's own choice, and those of all containers that it could have chosen."""
+        contenders = {path_id for path_id, score in zip(self._path_ids, self._scores) if score > 0}
+        chosen = [self._path_ids[element.number] for element in self.own_choice()]
+        return min(chosen, default=None), sorted({BODY_PATH_ID, *contenders})
+
+    def along(self, winners: Sequence[int]) -> list[Element]:
+        """The containers on the first of the winning paths that suits this page; none if no path does.
+
+        A path belongs to another template of the site if it leads to no prose here and is not marked as the
+        article, or if two things speak for the page's own choice, of these three: it has won too, it is
+        marked more plainly, it lies inside.
+        """
+        own = self.own_choice()
+        for path_id in winners:
+            found = [element for element, other in zip(self._elements, self._path_ids) if other == path_id]
+            # Look-alikes without a name may be unrelated. Named ones and sections are the parts of one article.
+            are_parts = found and (found[0].tag == "section" or (found[0].names and found[0].tag != "article"))
+            chosen = [element for element in found if self._scores[element.number]] if are_parts else self._best(found)
+            chosen = chosen or [element for element in found[:1] if element.hint > Hint.NONE]
+            if chosen and not any(self._outranks(element, chosen, winners) for element in own):
+                return chosen
+        return []
 
     def text_of(self, containers: Sequence[Element]) -> str:
         """The blocks inside the containers, apart from furniture within them, joined by line ends."""
-        chosen, inside = {element.number for element in containers}, []
+        chosen, inside = set(containers), []
         for element in self._elements:
             inherited = element.parent and inside[element.parent.number] and not self._left_out[element.number]
-            inside.append(inherited or element.number in chosen and not _is_furniture(element.tag, element.attributes))
+            inside.append(inherited or element in chosen)
         return "\n".join(block.text for block in self._blocks if inside[block.element.number])
 
-    def _rate(self) -> tuple[list[bool], list[float]]:
-        """Whether each element is left out of the text around it, and its score as the article."""
+    def _best(self, elements: Sequence[Element]) -> list[Element]:
+        best = max(elements, key=lambda element: self._scores[element.number], default=None)
+        return [best] if best and self._scores[best.number] > 0 else []
+
+    def _outranks(self, own: Element, agreed: Sequence[Element], winners: Sequence[int]) -> bool:
+        is_plainer, has_won = own.hint > max(agreed[0].hint, Hint.NONE), self._path_ids[own.number] in winners
+        is_inside = not set(agreed).isdisjoint(_lineage(own.parent))
+        return is_plainer + has_won + is_inside >= 2
+
+    def _weigh(self) -> tuple[list[bool], list[float]]:
+        """From the inside out: whether each element is left out of the text around it, and its weight in prose."""
         elements = self._elements
-        furniture = [_is_furniture(element.tag, element.attributes) for element in elements]
-        suspect = [_is_suspect(element.tag, element.attributes) for element in elements]
-        left_out = [a or b for a, b in zip(furniture, suspect)]
-        chars, links, link_chars, prose = ([0] * len(elements) for _ in range(4))
+        left_out = [element.hint < Hint.NONE for element in elements]
+        chars, links, link_chars, own_prose, child_prose = ([0] * len(elements) for _ in range(5))
         for block in self._blocks:
             own = block.element.number
             chars[own] += len(block.text)
             links[own] += block.links
             link_chars[own] += block.link_chars
-            prose[own] += len(block.text) - block.link_chars
+            own_prose[own] += len(block.text) - block.link_chars
 
+        headed = {element.parent for element in elements if element.tag == "h1"}
         for element in reversed(elements[1:]):
             own, parent = element.number, element.parent.number
-            if element.tag in _MENU_TAGS and links[own] > 1 and link_chars[own] >= MENU_LINK_SHARE * chars[own]:
-                left_out[own] = True
-            if not left_out[own]:
-                for totals in (chars, links, link_chars):
-                    totals[parent] += totals[own]
-                prose[parent] += prose[own] * (CHILD_SHARE if element.tag in CONTAINER_TAGS else 1)
-
-        scores = [prose[0]]
-        for element in elements[1:]:
-            own, parent = element.number, element.parent.number
-            bonus, is_wrapper = _bonus(element), element.tag == "form"
-            candidate = element.tag in CONTAINER_TAGS and (not suspect[own] or is_wrapper)
-            furniture[own] |= furniture[parent]
-            suspect[own] |= suspect[parent]
-            if not candidate or furniture[own] or (suspect[own] and bonus == 1 and prose[own] < SUSPECT_MIN_CHARS):
-                scores.append(0)
-            else:
-                scores.append(prose[own] * bonus * (SUSPECT_SHARE if suspect[own] else 1))
-        return left_out, scores
-
-
-def _names(attributes: dict[str, str]) -> list[str]:
-    return f"{attributes.get('class', '')} {attributes.get('id', '')}".split() if attributes else []
-
-
-def _words(attributes: dict[str, str]) -> set[str]:
-    return {word.lower() for name in _names(attributes) for word in _NAME_WORD.findall(name)}
+            own_prose[own] *= HEADING_BONUS if element in headed else 1
+            is_linked = links[own] > 1 and link_chars[own] >= MENU_LINK_SHARE * chars[own]
+            if is_linked and element.tag in _MENU_TAGS and element.hint < Hint.ARTICLE:
+                left_out[own], own_prose[own], child_prose[own] = True, 0, 0
+            if left_out[own]:
+                continue
+            is_container = element.tag in CONTAINER_TAGS
+            for totals in (chars, links, link_chars, *(() if is_container else (own_prose, child_prose))):
+                totals[parent] += totals[own]
+            if is_container:
+                child_prose[parent] += CHILD_SHARE * (own_prose[own] + child_prose[own])
+        return left_out, [own + inherited for own, inherited in zip(own_prose, child_prose)]
+
+    def _score(self, prose: Sequence[float]) -> list[float]:
+        """From the outside in, since the worst hint above a container counts against it."""
+        scores, worst_hints = [prose[0]], [Hint.NONE]
+        for element in self._elements[1:]:
+            worst_hints.append(worst := min(element.hint, worst_hints[element.parent.number]))
+            score = prose[element.number] * HINT_BONUS.get(element.hint, 1)
+            if element.tag not in CONTAINER_TAGS or worst == Hint.FURNITURE or element.hint == Hint.NAMED_FURNITURE:
+                score = 0
+            elif worst < Hint.NONE:
+                score *= SUSPECT_SHARE * (element.hint > Hint.NONE or score >= SUSPECT_MIN_CHARS)
+            scores.append(score)
+        return scores
+
+
+def path_of(element: Element | None) -> str:
+    """The tags and names from the body down to an element, with numbers generalised."""
+    return ">".join(reversed([_step(ancestor) for ancestor in _lineage(element)]))
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _step(element: Element) -> str:
-    names = _names(element.attributes)
-    return ".".join([element.tag, *sorted({_DIGITS.sub("#", name.lower()) for name in names})]) if names else element.tag
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS or not attributes:
-        return tag in _FURNITURE_TAGS
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return hidden or attributes.get("role") in _FURNITURE_ROLES or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-
-
-def _is_suspect(tag: str, attributes: dict[str, str]) -> bool:
-    """Named like furniture, and by no name as an article alone, as in ``class="post has-comments"``."""
-    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in _names(attributes)]
-    if not names or tag in ("form", "main"):
-        return tag == "form"
-    outright = any(words and words <= _FURNITURE_WORDS for words in names)
-    vouched_for = any(words and words <= _ARTICLE_WORDS for words in names)
-    return outright or (any(words & _FURNITURE_WORDS for words in names) and not vouched_for)
-
-
-def _is_unwanted(tag: str, attributes: dict[str, str]) -> bool:
-    return _is_furniture(tag, attributes) or _is_suspect(tag, attributes)
-
-
-def _bonus(element: Element) -> float:
-    if element.tag == "article" or element.attributes.get("itemprop") == "articleBody":
-        return ARTICLE_TAG_BONUS
-    is_main = element.tag == "main" or element.attributes.get("role") == "main"
-    return ARTICLE_WORD_BONUS if is_main or _words(element.attributes) & _ARTICLE_WORDS else 1
+    return ".".join([element.tag, *sorted({_DIGITS.sub("#", name.lower()) for name in element.names})])

@@ -5,9 +5,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from linewise.llm.extraction.hints import Hint, hint_of, names_of
+
 # Elements that may hold an article, and those that only arrange its paragraphs.
 CONTAINER_TAGS = frozenset("article aside center dialog div footer form header main menu nav section td".split())
 _PARAGRAPH_TAGS = frozenset(
@@ -32,15 +33,14 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Numeric references this long are out of range, or padded with more zeros than Python reads as one number.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-ElementTest = Callable[[str, dict[str, str]], bool]
-
 
 @dataclass(eq=False)
 class Element:
     """A block-level element. ``number`` is its place in page order; its descendants follow it directly."""
 
     tag: str
-    attributes: dict[str, str]
+    names: list[str]
+    hint: Hint
     parent: Element | None
     number: int
 
@@ -59,13 +59,13 @@ class Block:
 class Page:
     """The elements and blocks of a page, in order. The first element stands for the body."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("body", {}, None, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("body", [], Hint.NONE, None, 0)])
     blocks: list[Block] = field(default_factory=list)
 
 
-def parse_page(markup: str, is_unwanted: ElementTest) -> Page:
-    """Read a whole page. Inline elements for which ``is_unwanted(tag, attributes)`` holds lose their text."""
-    reader, position = _Reader(is_unwanted), 0
+def parse_page(markup: str) -> Page:
+    """Read a whole page. Inline elements that hint at furniture lose their text."""
+    reader, position = _Reader(), 0
     while match := _MARKUP.search(markup, position):
         if match.start() > position:
             reader.add_text(markup[position : match.start()])
@@ -90,8 +90,8 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Reader:
-    def __init__(self, is_unwanted: ElementTest) -> None:
-        self.page, self.is_unwanted = Page(), is_unwanted
+    def __init__(self) -> None:
+        self.page = Page()
         self.current, self.open_tags = self.page.elements[0], Counter()
         self.parts: list[str] = []
         self.in_link, self.links, self.link_chars = False, 0, 0
@@ -110,7 +110,8 @@ class _Reader:
             self.end_block()
             while self.current.tag == "p" or self.current.tag in _IMPLIED_ENDS.get(tag, "").split():
                 self.close_current()
-            self.current = Element(tag, _attributes(attributes), self.current, len(self.page.elements))
+            parsed = _attributes(attributes)
+            self.current = Element(tag, names_of(parsed), hint_of(tag, parsed), self.current, len(self.page.elements))
             self.page.elements.append(self.current)
             self.open_tags[tag] += 1
         elif tag in _LINE_BREAK_TAGS:
@@ -119,7 +120,7 @@ class _Reader:
             return
         elif self.muted_depth:
             self.muted_depth += tag == self.muted_tag
-        elif self.is_unwanted(tag, parsed := _attributes(attributes)):
+        elif hint_of(tag, parsed := _attributes(attributes)) < Hint.NONE:
             self.muted_tag, self.muted_depth, self.muted_within = tag, 1, self.current
         elif tag == "a":
             self.in_link = "href" in parsed

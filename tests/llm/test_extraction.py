@@ -35,7 +35,7 @@ ARTICLES = {
 
 def read_alone(markup):
     outline = Outline(markup)
-    return outline.text_of([best] if (best := outline.best()) else [])
+    return outline.text_of(outline.own_choice())
 
 
 @pytest.mark.parametrize("case", ARTICLES)
@@ -86,6 +86,15 @@ def test_the_host_outvotes_a_page_whose_comments_outweigh_its_article(spark, bro
     assert extracted[0].content_path == "body>div.w>div.q#.z"
 
 
+def test_a_winning_path_is_not_forced_on_another_template(spark):
+    menu = '<div><a href="/">Home</a> <a href="/a">About</a></div>'
+    layouts = ["<div><p>%s</div>"] * 3 + [f"{menu}<main><p>%s</main>", "<div>Intro<article><p>%s</article></div>"]
+    texts = [prose(number, 20) for number in range(20)]
+    rows = [(number, "http://site.example/", layouts[number % 5] % text) for number, text in enumerate(texts)]
+    extracted = sorted(with_main_text(table(spark, "pages", rows)).collect())
+    assert [(row.text, row.by_consensus) for row in extracted] == [(text, True) for text in texts]
+
+
 def test_odd_pages(spark):
     long_text = "word " * 400_000 + "end"
     rows = [*[(1, None, "<p>a</p>")] * 2, (2, "http://h/", None), (3, "http://h/", ""), (4, "?", "<nav>x</nav>")]
