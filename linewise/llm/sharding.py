@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linewise.llm.columns import stored, unused_name
 from linewise.llm.joins import broadcast_if_few
+from linewise.runtime.parallel import task_count
 from linewise.runtime.scratch import materialize_measured
 
 SHARD_BYTES = 32 << 20
@@ -48,9 +49,16 @@ def with_shard(
     return documents.withColumns({name: F.coalesce(*entries)[name] for name in SHARD_COLUMNS}).drop(*entries)
 
 
+def gather_shards(sharded: DataFrame) -> DataFrame:
+    """Bring the rows of each shard together. Ids are nearly consecutive, so dealing them out in turn is even."""
+    tasks = task_count(sharded.sparkSession)
+    dealt = sharded.repartitionById(tasks, F.pmod("shard_id", F.lit(tasks)).cast("int"))
+    return dealt.sortWithinPartitions("shard_id")
+
+
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Write the result of ``with_shard`` to a new folder, one Parquet file per ``shard_id``, and read it back."""
-    return stored(sharded.repartition("shard_id"), path, "shard_id")
+    return stored(gather_shards(sharded), path, "shard_id")
 
 
 def shard_hash(keys: Sequence[str], seed: int) -> Column:
