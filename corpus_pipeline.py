@@ -15,7 +15,7 @@ from linewise.llm.contamination.benchmarks import drop_contaminated
 from linewise.llm.duplicates.groups import drop_near_duplicates
 from linewise.llm.jobs import MIN_QUALITY_SCORE, MIXTURE_TREE, read_corpus_table, train_quality_model
 from linewise.llm.mixing.selection import Recipe, select_mixture
-from linewise.llm.sharding import with_shard
+from linewise.llm.sharding import gather_shards, with_shard
 from linewise.runtime.scratch import new_folder
 from linewise.runtime.session import build_session
 
@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every row's shard, and bring the rows of each shard together. Null texts take no room."""
-    return with_shard(docs).repartition("shard_id").sortWithinPartitions("shard_id", "doc_id")
+    return gather_shards(with_shard(docs))
 
 
 STAGES = [
