@@ -8,13 +8,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.arrays import slices_within
 
 Fields = Mapping[str, "np.ndarray | pa.Array"]
 
+# Batches on their way to Python are buffered several times outside the heap, where Spark does not account for them.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class TextFunction:
@@ -37,6 +41,7 @@ class TextFunction:
             names = list(self.types)
             return pa.concat_arrays([pa.StructArray.from_arrays([r[name] for name in names], names) for r in results])
 
+        limit_batches(SparkSession.active())
         schema = ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
         return F.arrow_udf(apply, schema)(valid_text(text), *others)
 
@@ -46,6 +51,12 @@ class TextFunction:
         return frame.withColumns({name: result[name] for name in self.types})
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless its user has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def valid_text(name: str) -> Column:
     """A column as text, with broken UTF-8 sequences turned into replacement characters."""
     return F.make_valid_utf8(F.col(name).cast("string"))

@@ -19,12 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.llm.arrays import as_lists, bounds_of, slices_within
-from linewise.llm.columns import byte_sizes, valid_text
+from linewise.llm.columns import BATCH_BYTES, byte_sizes, limit_batches, valid_text
 from linewise.llm.texts import ASCII_LOWER, Texts, byte_class
 from linewise.runtime.scratch import materialize
 
-SEGMENT_BYTES = 8 << 20
-
 # No word is empty, so this term is free for the row that lists a segment's documents and where each begins.
 ROSTER = ""
 
@@ -47,10 +45,9 @@ class PositionalIndex:
     table: DataFrame
 
     @classmethod
-    def build(
-        cls, documents: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
-    ) -> PositionalIndex:
+    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = BATCH_BYTES) -> PositionalIndex:
         """Index every word of every ``text``, into the new folder ``path`` or else into scratch space."""
+        limit_batches(documents.sparkSession)
         rows = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
         table = rows.mapInArrow(partial(_index_partition, segment_bytes), _SCHEMA)
         if path is None:
