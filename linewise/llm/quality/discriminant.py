@@ -5,7 +5,6 @@ Spark sums the moments of all labelled documents, so only two small matrices lea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,10 +80,12 @@ def fit_quality_model(
     # Texts are reduced to their statistics before the join, so no text is shuffled.
     describe = TextFunction(_as_points, {"point": "array<double>"})
     points = describe.add_to(documents.select("doc_id", "text"), "text").drop("text").join(known, "doc_id")
-    parts = points.select("quality", "point").mapInArrow(_partial_moments, "cell long, total double")
+    products = F.array(*[F.sum(F.col("value") * F.col("point")[column]) for column in range(_SIZE)])
+    # From a plain explode Spark would infer a filter, and compute the statistics a second time for it.
+    rows = points.select("quality", "point", F.posexplode_outer("point").alias("row", "value"))
     moments = np.zeros((2, _SIZE, _SIZE))
-    for cell, total in parts.groupBy("cell").sum("total").collect():
-        moments.flat[cell] = total
+    for label, row, totals in rows.groupBy("quality", "row").agg(products).collect():
+        moments[label, row] = totals
     return model_of_moments(moments, pooling, shrinkage)
 
 
@@ -111,13 +112,3 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _as_points(column: pa.Array) -> Fields:
     points = np.column_stack([np.ones(len(column)), text_statistics(column)])
     return {"point": as_lists(points.ravel(), np.full(len(column), _SIZE))}
-
-
-def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    moments = np.zeros((2, _SIZE, _SIZE))
-    for batch in batches:
-        points, labels = batch["point"].flatten().to_numpy().reshape(-1, _SIZE), batch["quality"].to_numpy()
-        for label in (BAD, GOOD):
-            own = points[labels == label]
-            moments[label] += own.T @ own
-    yield pa.record_batch({"cell": np.arange(moments.size), "total": moments.ravel()})
