@@ -123,8 +123,8 @@ def _numbered_ids(spelling: Column, symbols: dict[str, str]) -> Column:
 def _match(spelling: Column, rule: Rule, symbols: dict[str, str]) -> Column:
     pattern = f"{_UNKNOWN}{{0,{rule.max_gap}}}".join(symbols[name] for name in rule.sentences)
     first = F.regexp_instr(spelling, F.lit(pattern))
-    verdict = [F.lit(rule.licence).alias("licence"), F.lit(rule.category).alias("category")]
-    match = F.struct(*verdict, first.alias("first_sentence"))
+    names = [F.lit(rule.licence).alias("licence"), F.lit(rule.category).alias("category")]
+    match = F.struct(*names, first.alias("first_sentence"))
     return F.when(first > 0, match)
 
 
