@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.arrays import owners_of
-from linewise.llm.columns import Fields, TextFunction
+from linewise.llm.columns import BATCH_BYTES, Fields, TextFunction
 from linewise.llm.language.automaton import PADDING, build_automaton, count_phrases
 from linewise.llm.sampling import sample_passages
+from linewise.runtime.parallel import task_count
 from linewise.runtime.scratch import materialize_measured, short_lived_scratch
 
 UNDETERMINED = "und"
@@ -48,7 +49,7 @@ class LanguageModel:
         without a letter, or any text under a model of no languages is ``und``, with score 0 and null bits.
         """
         shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(self.references.items())))
-        function = TextFunction(lambda column: _identify(shared.value, column), _TYPES, piece_bytes=8 << 20)
+        function = TextFunction(lambda column: _identify(shared.value, column), _TYPES, piece_bytes=BATCH_BYTES)
         return function.add_to(documents, "text")
 
 
@@ -62,7 +63,8 @@ def fit_language_model(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sample = sample_passages(usable.select(F.col("lang").cast("string"), "text"), passages, passage_chars, "lang")
-    automata = sample.groupBy("lang").applyInArrow(_learn, "lang string, transitions binary, size long")
+    by_language = sample.repartition(task_count(labelled.sparkSession), "lang").groupBy("lang")
+    automata = by_language.applyInArrow(_learn, "lang string, transitions binary, size long")
     with short_lived_scratch(labelled.sparkSession):
         automata, model_bytes = materialize_measured(automata, F.sum(F.octet_length("transitions")))
         if (model_bytes or 0) > max_model_bytes:
