@@ -7,6 +7,9 @@ import numpy as np
 # Fills a block after its text has ended. It never occurs in a reference, and costs no phrase.
 PADDING = 0
 
+# Parses that start at different bytes soon share a phrase end, nearly always within this many bytes.
+RUN_UP_BYTES = 64
+
 
 def build_automaton(reference: bytes) -> np.ndarray:
     """The transitions as rows of state, byte and next state: under three per byte of text. State 0 is the start."""
@@ -37,26 +40,54 @@ def build_automaton(reference: bytes) -> np.ndarray:
     return np.fromiter(rows, np.int32).reshape(-1, 3)
 
 
-def count_phrases(transitions: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-    """How many longest matches in the reference it takes to spell each column of ``blocks``.
+def count_phrases(transitions: np.ndarray, blocks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How many longest matches in the reference it takes to spell each text. A byte that it lacks is one too.
 
-    A byte that the reference lacks is a phrase of its own. All columns advance together, one row of
-    bytes per step, through a dense table whose lowest bit says that a new phrase begins.
+    A text is the consecutive columns of ``blocks`` that ``owners`` gives to it. All columns are parsed side by
+    side, each from a state guessed from the last bytes of the one before. Those whose guess proves wrong are
+    parsed again in turn, so the count is exact for any block size and takes linear time.
     """
-    sources, values, targets = transitions.T
-    alphabet = values[sources == 0]
-    symbol_of = np.ones(256, np.int32)
-    symbol_of[PADDING], symbol_of[alphabet] = 0, 2 + np.arange(len(alphabet))
-    width, no_match = len(alphabet) + 2, int(targets.max(initial=0)) + 1
-
-    restart = np.full(width, no_match, np.int32)
-    restart[symbol_of[alphabet]] = targets[sources == 0]
-    table = np.tile(2 * width * restart + (np.arange(width) > 0), no_match + 1)
-    table[width * sources + symbol_of[values]] = 2 * width * targets
-
-    entries = np.full(blocks.shape[1], 2 * width * no_match, np.int32)
-    phrases = np.zeros(blocks.shape[1], np.int32)
-    for row in blocks:
-        entries = table.take((entries >> 1) + symbol_of.take(row))
-        phrases += entries & 1
-    return phrases
+    parser, continues = _Parser(transitions), np.diff(owners, prepend=-1) == 0
+    fresh = np.full(len(owners), parser.start, np.int32)
+    guesses, _ = parser.side_by_side(fresh, blocks[-RUN_UP_BYTES:])
+    starts = np.where(continues, np.roll(guesses, 1), fresh)
+    ends, phrases = parser.side_by_side(starts, blocks)
+    for column in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+        while column < len(owners) and continues[column] and starts[column] != ends[column - 1]:
+            starts[column] = ends[column - 1]
+            ends[column], phrases[column] = parser.alone(int(starts[column]), blocks[:, column])
+            column += 1
+    return np.bincount(owners, phrases)
+
+
+class _Parser:
+    """An automaton as a dense table. An entry locates the next state's row; its lowest bit marks a new phrase."""
+
+    def __init__(self, transitions: np.ndarray) -> None:
+        sources, values, targets = transitions.T
+        alphabet = values[sources == 0]
+        self._symbol_of = np.ones(256, np.int32)
+        self._symbol_of[PADDING], self._symbol_of[alphabet] = 0, 2 + np.arange(len(alphabet))
+        width, no_match = len(alphabet) + 2, int(targets.max(initial=0)) + 1
+
+        restart = np.full(width, no_match, np.int32)
+        restart[self._symbol_of[alphabet]] = targets[sources == 0]
+        self._table = np.tile(2 * width * restart + (np.arange(width) > 0), no_match + 1)
+        self._table[width * sources + self._symbol_of[values]] = 2 * width * targets
+        self.start = 2 * width * no_match
+
+    def side_by_side(self, entries: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry at which each column ends, and the number of phrases that begin in it."""
+        phrases = np.zeros_like(entries)
+        for row in blocks:
+            entries = self._table.take((entries >> 1) + self._symbol_of.take(row))
+            phrases += entries & 1
+        return entries, phrases
+
+    def alone(self, entry: int, block: np.ndarray) -> tuple[int, int]:
+        """The same for one column, for which array steps would be slower."""
+        table, phrases = memoryview(self._table), 0
+        for symbol in self._symbol_of[block].tolist():
+            entry = table[(entry >> 1) + symbol]
+            phrases += entry & 1
+        return entry, phrases

@@ -25,7 +25,7 @@ from linewise.runtime.scratch import materialize_measured, short_lived_scratch
 
 UNDETERMINED = "und"
 
-# Texts are parsed in blocks of this many bytes, side by side. No phrase crosses from one block to the next.
+# Texts are parsed in blocks of this many bytes, so that long and short ones advance side by side.
 BLOCK_BYTES = 256
 
 _LETTER = r"\p{L}"
@@ -113,6 +113,4 @@ def _code_lengths(references: References, texts: list[bytes], sizes: np.ndarray)
     padded = b"".join(text.ljust(count * BLOCK_BYTES, bytes([PADDING])) for text, count in zip(texts, block_counts))
     blocks = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T)
     owners = owners_of(block_counts)
-    return np.stack(
-        [np.bincount(owners, count_phrases(moves, blocks)) * np.log2(size + 256) for moves, size in references.values()]
-    )
+    return np.stack([count_phrases(moves, blocks, owners) * np.log2(size + 256) for moves, size in references.values()])

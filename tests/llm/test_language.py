@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from linewise.llm.language.automaton import build_automaton, count_phrases
-from linewise.llm.language.identifier import fit_language_model
+from linewise.llm.language.identifier import BLOCK_BYTES, fit_language_model
 from tests.llm.corpus import (
     ODD_TEXTS,
     SYLLABLES,
@@ -30,13 +30,27 @@ def greedy_phrases(reference, text):
     return count
 
 
-@given(st.text("abc", min_size=1, max_size=40), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
-def test_phrases_are_the_longest_matches(reference, texts):
-    blocks = np.array([list(text.encode().ljust(30, b"\0")) for text in texts], np.uint8).T
-    counts = count_phrases(build_automaton(reference.encode()), blocks)
+def assert_parsed_greedily(reference, texts, size):
+    pieces = [(row, text[at : at + size]) for row, text in enumerate(texts) for at in range(0, len(text) or 1, size)]
+    blocks = np.array([list(piece.encode().ljust(size, b"\0")) for _, piece in pieces], np.uint8).T
+    counts = count_phrases(build_automaton(reference.encode()), blocks, np.array([row for row, _ in pieces]))
     assert counts.tolist() == [greedy_phrases(reference, text) for text in texts]
 
 
+@given(
+    reference=st.text("abc", min_size=1, max_size=40),
+    texts=st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4),
+    block_size=st.integers(1, 30),
+)
+def test_phrases_are_the_longest_matches_at_any_block_size(reference, texts, block_size):
+    assert_parsed_greedily(reference, texts, block_size)
+
+
+def test_phrases_cross_blocks_in_periodic_text_and_long_quotations():
+    reference = prose(1, 400) + " wwwwwww"
+    assert_parsed_greedily(reference, ["w" * 30_000, reference[5:1500], prose(2, 3000), reference * 3], BLOCK_BYTES)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """English has thirty times the text of the others, and a third of the rows are one text."""
