@@ -23,6 +23,8 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # A name that begins with one of these, such as "has-sidebar" or "tag-social", does not say what its element is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# The id of a heading is an anchor made of its words, such as "side-effects".
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -47,8 +49,8 @@ def names_of(attributes: dict[str, str]) -> list[str]:
     return f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
 
 
-def hint_of(tag: str, attributes: dict[str, str]) -> Hint:
-    """The strongest hint that an element gives."""
+def hint_of(tag: str, attributes: dict[str, str], in_listing: bool = False) -> Hint:
+    """The strongest hint that an element gives. Within a code listing, names such as "comment" only pick colours."""
     role = attributes.get("role")
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _is_hidden(attributes):
         return Hint.FURNITURE
@@ -56,7 +58,10 @@ def hint_of(tag: str, attributes: dict[str, str]) -> Hint:
         return Hint.SUSPECT
     if "main" in (tag, role):
         return Hint.NAMED_ARTICLE
-    spelt = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names_of(attributes)]
+    if in_listing or tag == "th":
+        return Hint.NONE
+    telling = attributes.get("class", "").split() if tag in _HEADING_TAGS else names_of(attributes)
+    spelt = [[word.lower() for word in _NAME_WORD.findall(name)] for name in telling]
     names = [set(words) for words in spelt if words and words[0] not in _QUALIFIERS]
     if any(words <= _FURNITURE_WORDS for words in names):
         return Hint.NAMED_FURNITURE

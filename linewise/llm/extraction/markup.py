@@ -120,7 +120,7 @@ class _Reader:
             return
         elif self.muted_depth:
             self.muted_depth += tag == self.muted_tag
-        elif hint_of(tag, parsed := _attributes(attributes)) < Hint.NONE:
+        elif hint_of(tag, parsed := _attributes(attributes), in_listing=self.open_tags["pre"] > 0) < Hint.NONE:
             self.muted_tag, self.muted_depth, self.muted_within = tag, 1, self.current
         elif tag == "a":
             self.in_link = "href" in parsed

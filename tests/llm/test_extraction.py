@@ -28,6 +28,9 @@ ARTICLES = {
     "hidden": ('<p hidden>no</p><p style="display: none">no</p><p>yes<svg><text>no</text></svg></p>', "yes"),
     "menus": ('<p>Some text.</p><ul><li><a href="/1">one</a><li><a href="/2">two</a></ul>', "Some text."),
     "a paragraph that is a link": ('<p>See:</p><p><a href="/1">the source</a></p>', "See:\nthe source"),
+    "anchors": ('<h2 id="side-effects">Side effects</h2><p>None.<h2 class="promo">Buy</h2>', "Side effects\nNone."),
+    "listings": ('<pre>x = 1 <span class="comment"># one</span><button>Copy</button></pre>', "x = 1 # one"),
+    "column heads": ('<p>Figures:</p><table><tr><th class="header">Year<tr><td>1</table>', "Figures:\nYear\n1"),
     "sections": ("<section><p>one</p></section><section><p>two</p></section>", "one\ntwo"),
     "tables": ("<p>Figures:</p><table><tr><td>1<td>2<tr><td>3</table>", "Figures:\n1\n2\n3"),
 }
