@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 LINK, GATE, SEED, TARGET = range(4)
 UNREACHED = 2**62
 
+# Up to this many slots, a step costs hardly more than the calls that make it.
+_FEW_SLOTS = 1000
+
 # Given the slots that steps leave, the edges they take and the slots they reach, one value per step.
 StepFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -97,14 +100,20 @@ class Digraph:
         return tail, edge, tail + self._stride[edge]
 
     def relax(self, values: np.ndarray, frontier: np.ndarray, offer: StepFunction) -> None:
-        """Lower ``values`` in place to what steps offer, starting at the frontier, until none offers less."""
+        """Lower ``values`` in place to what steps offer, starting at the frontier, until none offers less.
+
+        Of a large frontier only the lowest third moves on. The rest may yet be lowered, and would have to move again.
+        """
         claimed_by = np.empty(len(values), np.int64)
         while len(frontier):
-            tail, edge, head = self.steps(frontier)
+            standing, last = values[frontier], min(len(frontier), max(_FEW_SLOTS, len(frontier) // 3)) - 1
+            waits = standing > np.partition(standing, last)[last]
+            tail, edge, head = self.steps(frontier[~waits])
             offered = offer(tail, edge, head)
             improves = offered < values[head]
             head = head[improves]
             np.minimum.at(values, head, offered[improves])
+            head = np.concatenate([head, frontier[waits]])
             claims = np.arange(len(head))
             claimed_by[head] = claims
             frontier = head[claimed_by[head] == claims]
@@ -113,11 +122,11 @@ class Digraph:
 class CellSearch:
     """One block of searches in one cell whose links are edges from ``src`` to ``dst``.
 
-    A gate is two nodes: one where seeds start, and one where routes arrive and end. Whether an
-    arrival is worth continuing is decided outside, where the arrivals of all cells meet.
+    A gate is two nodes: one where seeds start, and one where routes arrive. They end there unless they
+    may go on ``through_gates``, which saves a route along the cell's border a pass for each of its stops.
     """
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, through_gates: bool = False) -> None:
         self.links = with_role(rows, LINK).sort_by([("src", "ascending"), ("dst", "ascending")])
         self.seeds = with_role(rows, SEED)
         gates = distinct_values(with_role(rows, GATE)["node"])
@@ -125,9 +134,13 @@ class CellSearch:
 
         self.nodes = pa.concat_arrays([self._stops, gates])
         self.is_inner = positions(self.nodes, gates) < 0
+        src, gate_left = positions(self.links["src"], self._stops), positions(self.links["src"], gates)
+        if through_gates:
+            self.links = pa.concat_tables([self.links, self.links.filter(gate_left >= 0)])
+            src = np.concatenate([src, len(self._stops) + gate_left[gate_left >= 0]])
         gate_entered = positions(self.links["dst"], gates)
         dst = np.where(gate_entered < 0, positions(self.links["dst"], self._stops), len(self._stops) + gate_entered)
-        self.graph = Digraph(positions(self.links["src"], self._stops), dst, len(self.nodes))
+        self.graph = Digraph(src, dst, len(self.nodes))
 
         self.searches = distinct_values(self.seeds["search"])
         self.shape = (len(self.searches), len(self.nodes))

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linewise.operators.graph.in_cell import UNREACHED, CellSearch, StepFunction, extend_lists, positions
 
@@ -29,9 +31,28 @@ class RouteRule:
         """The label columns in the order in which they are compared."""
         return (*self.costs, *["hops"] * (self.hops or self.path), *["path"] * self.path)
 
+    def at_start(self, starts: DataFrame, links: DataFrame) -> DataFrame:
+        """Add the label of the route over ``links`` that has not left its first ``node``."""
+        zero = {cost: F.lit(0).cast(links.schema[cost].dataType) for cost in self.costs}
+        zero.update(hops=F.lit(0), path=F.array("node"))
+        return starts.withColumns({name: zero[name] for name in self.rank})
+
     def label_ends(self, rows: pa.Table) -> pa.Table:
         """The best routes from a block's seeds to its targets and to the cell's gates."""
-        return self._labels(CellSearch(rows), CellSearch.reached_ends)
+        return self._labels(CellSearch(rows, through_gates=True), CellSearch.reached_ends)
+
+    def retrace_ends(self, rows: pa.Table) -> pa.Table:
+        """The costs and hops to the targets and gates by routes that pass no gate, and where those routes come from.
+
+        Of equal routes, each stop takes that with the least ``previous`` stop. ``entry`` is the seed that this
+        leads back to.
+        """
+        cell = CellSearch(rows)
+        totals, is_cheapest = self._least_costs(cell)
+        slots, tree = cell.reached_ends(totals[self.costs[0]]), _RouteTree(cell, is_cheapest, by_path=False)
+        columns = {name: values[slots] for name, values in {**totals, "hops": tree.hops}.items()}
+        columns |= {"previous": tree.previous(slots), "entry": tree.entries(slots)}
+        return cell.labels(slots, {**columns, "cell": pa.repeat(rows["cell"][0], len(slots))})
 
     def label_inside(self, rows: pa.Table) -> pa.Table:
         """The best routes from a block's seeds to all of the cell's other stops that are no gates."""
@@ -84,7 +105,8 @@ class _RouteTree:
     """Each slot's ``hops`` and path, from a breadth-first walk over the cheapest steps.
 
     The frontier is kept in the order of its paths and a node's edges are in the order of their stop
-    ids, so the first step to reach a slot is the one with the smallest path.
+    ids, so the first step to reach a slot is the one with the smallest path. Unless it goes ``by_path``,
+    the frontier is in the order of its stop ids, and the first step is the one from the least stop.
     """
 
     def __init__(self, cell: CellSearch, is_cheapest: StepFunction, by_path: bool) -> None:
@@ -97,7 +119,9 @@ class _RouteTree:
         while len(frontier) or np.any(seed_hops >= level):
             joining = cell.starts[seed_hops == level]
             frontier = np.concatenate([frontier, joining])
-            if by_path and len(joining):
+            if not by_path:
+                frontier.sort()
+            elif len(joining):
                 self._restore_order(frontier, joining)
             tail, edge, head = cell.graph.steps(frontier)
             discovers = np.flatnonzero((self.hops[head] < 0) & is_cheapest(tail, edge, head))
@@ -115,6 +139,10 @@ class _RouteTree:
         """The stop before each slot, which must be no seed."""
         return self._cell.nodes.take(self._parent[slots] % self._cell.graph.width)
 
+    def entries(self, slots: np.ndarray) -> pa.ChunkedArray:
+        """The stop at which the route to each slot enters the cell."""
+        return self._cell.seeds["node"].take(self._seed[slots])
+
     def _restore_order(self, frontier: np.ndarray, joining: np.ndarray) -> None:
         """Sort, in place, the frontier of each search that a seed has just joined."""
         width = self._cell.graph.width

@@ -12,7 +12,7 @@ from linewise.operators.graph.cells import Cells
 from linewise.operators.graph.cutting import cut_edges
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.search import ONLY_LAYER, SEARCH, Search
-from linewise.runtime.scratch import materialize
+from linewise.operators.graph.tracing import traced_routes
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,8 @@ class Router:
         """The best route for each distinct ``origin``, ``destination`` and optional ``layer`` that has one.
 
         The result has those columns and the costs, and on request ``hops`` or both ``hops`` and ``path``.
-        Equal ends give a route without edges. All pairs with the same origin share one search.
+        Equal ends give a route without edges. All pairs with the same origin share one search; those with the
+        same destination do if their paths may lead through several cells.
         """
         rule = RouteRule(self.costs, hops, path)
         layer = ["layer"] if "layer" in pairs.columns else []
@@ -55,11 +56,14 @@ class Router:
             F.col("destination").alias("node"),
         )
         targets = asked.where(F.col("search") != F.col("node"))
+        seeds = rule.at_start(targets.withColumn("node", F.col("search")).distinct(), self.cells.links)
         if path and self.cells.has_through_cells:
-            targets = self._reachable_with_ceilings(targets)
-        staying = self._at_start(asked.where(F.col("search") == F.col("node")), rule)
-        routes = self._labels_at(targets, rule).unionByName(staying)
-        return _as_routes(routes, *layer, *rule.rank)
+            routes = self.search(rule).in_closed_cells(seeds, targets)
+            routes = routes.unionByName(traced_routes(self.cells, self.costs, targets))
+        else:
+            routes = self.search(rule).to_targets(seeds, targets)
+        staying = rule.at_start(asked.where(F.col("search") == F.col("node")), self.cells.links)
+        return _as_routes(routes.unionByName(staying), *layer, *rule.rank)
 
     def from_origins(self, origins: DataFrame, hops: bool = False, path: bool = False) -> DataFrame:
         """Like ``between``, from each distinct ``origin`` to every stop that it reaches, itself included."""
@@ -89,22 +93,8 @@ class Router:
 
     def seeds_at(self, origins: DataFrame, rule: RouteRule) -> DataFrame:
         """A search for each ``origin``, named after it."""
-        return self._at_start(origins.select(F.lit(ONLY_LAYER), "origin", "origin").toDF(*SEARCH, "node"), rule)
-
-    def _labels_at(self, targets: DataFrame, rule: RouteRule) -> DataFrame:
-        seeds = self._at_start(targets.select(*SEARCH, F.col("search").alias("node")).distinct(), rule)
-        return self.search(rule).to_targets(seeds, targets)
-
-    def _reachable_with_ceilings(self, targets: DataFrame) -> DataFrame:
-        """Carrying paths to many gates is costly, so a search without them first finds out how far to go."""
-        found = self._labels_at(targets, RouteRule(self.costs[:1]))
-        return materialize(found.withColumnRenamed(self.costs[0], "ceiling"))
-
-    def _at_start(self, starts: DataFrame, rule: RouteRule) -> DataFrame:
-        """The label of the route that has not left its first stop."""
-        zero = {cost: F.lit(0).cast(self.cells.links.schema[cost].dataType) for cost in rule.costs}
-        zero.update(hops=F.lit(0), path=F.array("node"))
-        return starts.select(*SEARCH, "node", *[zero[name].alias(name) for name in rule.rank])
+        starts = origins.select(F.lit(ONLY_LAYER), "origin", "origin").toDF(*SEARCH, "node")
+        return rule.at_start(starts, self.cells.links)
 
 
 def _checked(cost: str) -> Column:

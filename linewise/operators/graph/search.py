@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linewise.operators.graph.cells import CellFunction, Cells
 from linewise.operators.graph.in_cell import UNREACHED
@@ -18,7 +19,7 @@ from linewise.runtime import limits
 from linewise.runtime.scratch import materialize, materialize_measured, materialize_outcome
 
 SEARCH = ["layer", "search"]
-_LABEL_KEY = [*SEARCH, "node"]
+LABEL_KEY = [*SEARCH, "node"]
 
 # The layer of all searches in a graph that has no layers.
 ONLY_LAYER = ""
@@ -47,26 +48,30 @@ class Search:
     payload: tuple[str, ...] = ()
 
     def to_targets(self, seeds: DataFrame, targets: DataFrame) -> DataFrame:
-        """The final labels at the targets that can be reached. A search has one seed, which is no target.
-
-        Targets may state a ``ceiling`` that their first rank column is known not to exceed. A search that
-        starts in a closed cell ends there, in one pass and with nothing to compare.
-        """
-        if "ceiling" not in targets.columns:
-            targets = targets.withColumn("ceiling", F.lit(UNREACHED))
-        is_closed = F.col("is_closed")
-        found = self._explored(self.cells.place(seeds, is_closed), self.cells.place(targets, is_closed))
+        """The final labels at the targets that can be reached. A search has one seed, which is no target."""
+        found = self.in_closed_cells(seeds, targets)
         if not self.cells.has_gates:
             return found
 
         def across_cells() -> DataFrame:
-            goals = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"), F.max("ceiling").alias("ceiling"))
-            starts = materialize(self._in_open_cells(seeds).join(goals, SEARCH))
-            ends = materialize(targets.join(starts, SEARCH, "left_semi").select(*_LABEL_KEY))
-            return self._final(self._settle(starts, ends).join(ends, _LABEL_KEY, "left_semi"))
+            starts, ends = self._open_searches(seeds, targets)
+            return self._final(self._settle(starts, ends).join(ends, LABEL_KEY, "left_semi"))
 
         return found.unionByName(materialize_outcome(seeds.sparkSession, across_cells))
 
+    def in_closed_cells(self, seeds: DataFrame, targets: DataFrame) -> DataFrame:
+        """``to_targets`` for the searches that start in a closed cell. They end there, in one pass."""
+        is_closed = F.col("is_closed")
+        return self._explored(self.cells.place(seeds, is_closed), self.cells.place(targets, is_closed))
+
+    def retraced(self, seeds: DataFrame, targets: DataFrame, retrace: CellFunction, schema: StructType) -> DataFrame:
+        """Settle the other searches, then ``retrace`` their cells from all labels that may lie on a best route."""
+        starts, ends = self._open_searches(seeds, targets)
+        known = materialize_outcome(seeds.sparkSession, lambda: self._final(self._settle(starts, ends)))
+        entries = known.join(self.cells.place(ends, ~F.col("is_gate")), LABEL_KEY, "left_anti")
+        entries = materialize(self._promising(entries, known, starts, ends))
+        return self.cells.run(retrace, schema, *self._placed(entries, ends))
+
     def to_gates(self, seeds: DataFrame) -> DataFrame:
         """The final labels at the seeds and at all gates that they reach."""
         if not self.cells.has_gates:
@@ -80,18 +85,24 @@ class Search:
     @property
     def columns(self) -> list[str]:
         """The columns of a label."""
-        return [*_LABEL_KEY, *self.tiers, *self.rank, *self.payload]
+        return [*LABEL_KEY, *self.tiers, *self.rank, *self.payload]
 
     def _in_open_cells(self, seeds: DataFrame) -> DataFrame:
         return seeds.join(self.cells.members.where(~F.col("is_closed")), "node", "left_semi").select(*self.columns)
 
+    def _open_searches(self, seeds: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The seeds in open cells, each with its ``target_count``, and their targets."""
+        goals = targets.groupBy(*SEARCH).agg(F.count("*").alias("target_count"))
+        starts = materialize(self._in_open_cells(seeds).join(goals, SEARCH))
+        return starts, materialize(targets.join(starts, SEARCH, "left_semi").select(*LABEL_KEY))
+
     def _settle(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
         """The seeds and every label that was an improvement when it was found."""
         allowed = limits.SEARCH_PASSES.of(seeds.sparkSession)
         gates = self.cells.members.where("is_gate").select("node", "is_gate").distinct()
         known, frontier = seeds.select(*self.columns), seeds
         for number in range(1, allowed + 1):
-            improved = self._unbeaten(self._best(self._advance(frontier, targets)), known, _LABEL_KEY)
+            improved = self._unbeaten(self._best(self._explored(*self._placed(frontier, targets))), known, LABEL_KEY)
             improved, waiting = materialize_measured(improved.join(gates, "node", "left"), F.count("is_gate"))
             known = known.unionByName(improved.select(*self.columns))
             frontier = improved.where("is_gate").select(*self.columns)
@@ -103,20 +114,20 @@ class Search:
                 known = materialize(self._best(known))
         raise SearchNotSettledError(f"Routes still improve after {allowed} passes; raise {limits.SEARCH_PASSES.key}")
 
-    def _advance(self, frontier: DataFrame, targets: DataFrame | None) -> DataFrame:
-        """One pass. A dead end leads nowhere else, so only the searches with a target there enter it."""
+    def _placed(self, frontier: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """The seeds and targets of one pass. Only the searches with a target in a dead end enter it."""
         entering = self.cells.place(frontier, ~F.col("is_dead_end"))
         if targets is None:
-            return self._explored(entering, None)
+            return entering, None
         wanted = self.cells.place(targets.join(frontier, SEARCH, "left_semi"), ~F.col("is_gate"))
         doors = wanted.select(*SEARCH, "cell").distinct().join(self.cells.places(F.col("is_dead_end")), "cell")
-        return self._explored(entering.unionByName(frontier.join(doors, _LABEL_KEY)), wanted)
+        return entering.unionByName(frontier.join(doors, LABEL_KEY)), wanted
 
     def _explored(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
         return self.cells.run(self.explore, seeds.select(*self.columns).schema.toNullable(), seeds, targets)
 
     def _best(self, labels: DataFrame) -> DataFrame:
-        key = [*_LABEL_KEY, *self.tiers]
+        key = [*LABEL_KEY, *self.tiers]
         best = F.min(F.struct(*self.rank, *self.payload))
         return labels.groupBy(*key).agg(best.alias("best")).select(*key, "best.*")
 
@@ -125,7 +136,7 @@ class Search:
         if not self.tiers:
             return best
         lower_tiers = best.withColumns({tier: F.col(tier) + 1 for tier in self.tiers})
-        return self._unbeaten(best, lower_tiers, _LABEL_KEY)
+        return self._unbeaten(best, lower_tiers, LABEL_KEY)
 
     def _unbeaten(self, labels: DataFrame, rivals: DataFrame, key: list[str]) -> DataFrame:
         """The labels for which no rival with the same key is at least as good."""
@@ -142,14 +153,14 @@ class Search:
 
         Once a search has reached all its targets, nothing worse than the worst of them is worth following.
         """
-        goals = seeds.select(*SEARCH, "target_count", "ceiling")
+        goals = seeds.select(*SEARCH, "target_count")
         worst = (
-            self._best(known.join(targets, _LABEL_KEY, "left_semi"))
+            self._best(known.join(targets, LABEL_KEY, "left_semi"))
             .groupBy(*SEARCH, *self.tiers)
             .agg(F.max(F.struct(*self.rank)).alias("worst"), F.count("*").alias("target_count"))
             .join(goals, [*SEARCH, "target_count"], "left_semi")
             .select(*SEARCH, *self.tiers, "worst.*")
         )
-        reached = worst.groupBy(*SEARCH).agg(F.max(self.rank[0]).alias("reached"))
-        goals = goals.join(reached, SEARCH, "left").withColumn("ceiling", F.least("ceiling", "reached")).drop("reached")
+        ceilings = worst.groupBy(*SEARCH).agg(F.max(self.rank[0]).alias("ceiling"))
+        goals = goals.join(ceilings, SEARCH, "left").withColumn("ceiling", F.coalesce("ceiling", F.lit(UNREACHED)))
         return self._unbeaten(frontier, worst, SEARCH).join(goals, SEARCH)
