@@ -1,11 +1,12 @@
-"""The corpus jobs on the sample data and on empty tables."""
+"""The corpus jobs on the sample data, on empty tables and on odd rows."""
 
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from linewise.llm import jobs, jobs_sql
-from tests.llm.corpus import write_corpus
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, SCHEMAS, junk, prose, table, write_corpus
 from tests.support.compare import assert_matches_sql, assert_same_rows, query
 
 LEADING_COLUMNS = {
@@ -37,6 +38,36 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, job):
     assert result.collect() == []
 
 
+@pytest.fixture(scope="module")
+def odd_dirs(spark, tmp_path_factory):
+    """The same odd rows twice: plainly, and reversed over several files with extra columns of clashing names."""
+    texts = [*ODD_TEXTS, *map(prose, range(20)), *map(junk, range(9)), prose(0), f"{prose(1)} All rights reserved."]
+    documents = [(n, text, ("en", "de", None)[n % 3], ("src1", None)[n % 2]) for n, text in enumerate(texts)]
+    urls = ("https://example.com/a", "no address", None)
+    tables = {
+        "documents": [*documents, (None, prose("nameless"), "en")],
+        "pages": [(n, urls[n % 3], text and f"<div class=post><p>{text}</div>") for n, text in enumerate(texts)],
+        "labels": [(3, None), (None, 1), *[(n, int(9 <= n < 29)) for n in range(38)]],
+        "benchmark": [(1, None), (2, ""), (None, prose(4, 20)), (3, prose(5, 20))],
+    }
+    tables = {name: [*rows, rows[-1], ()] for name, rows in tables.items()}
+    results = re.findall(r"(\w+) \w+", ",".join(LEADING_COLUMNS.values()))
+    names = {*CLASHING_NAMES, *results, *(name for schema in SCHEMAS.values() for name in schema.names)}
+    scattered = tmp_path_factory.mktemp("scattered")
+    for name, rows in tables.items():
+        extra = dict.fromkeys(sorted(names - set(SCHEMAS[name].names)), F.lit("mine"))
+        table(spark, name, rows[::-1]).withColumns(extra).repartition(3).write.parquet(f"{scattered}/{name}.parquet")
+    return write_corpus(tmp_path_factory.mktemp("plain"), **tables), str(scattered)
+
+
+@pytest.mark.parametrize("job", LEADING_COLUMNS)
+def test_neither_layout_nor_extra_columns_change_the_result_for_odd_rows(spark, odd_dirs, job):
+    plain, scattered = (job(spark, folder) for folder in odd_dirs)
+    expected = plain.toArrow()
+    assert len(expected) > 10
+    assert_same_rows(scattered.select(plain.columns), expected)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_sql(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, STATEMENTS[job])
