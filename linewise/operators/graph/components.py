@@ -7,17 +7,24 @@ Connected Component Analysis", 2020). A remainder that fits in one task is finis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructType
 
-from linewise.operators.graph.in_cell import distinct_values, positions
+from linewise.operators.graph.in_cell import UNREACHED, Digraph, distinct_values, positions
 from linewise.runtime import limits
 from linewise.runtime.scratch import materialize, materialize_measured
 
+# Given a remainder's nodes, and the two ends of its links as positions among them, one value per node.
+NodeFunction = Callable[[pa.Array, np.ndarray], pa.Array]
+
+# This many halvings leave a few dozen links in each part of the largest remainder.
+_HALVINGS = 12
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node's ``component_id`` and ``component_size`` when edges are followed in both directions."""
@@ -39,7 +46,7 @@ def connected_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Each ``node`` that is linked to another, with one node of its component as its ``label``."""
     links, count = materialize_measured(_undirected(edges))
     if count <= limits.GROUP_ROWS.of(edges.sparkSession):
-        return links.coalesce(1).mapInArrow(_label_remainder, links.toDF("node", "label").schema)
+        return _finished(links, _least_connected, "label", links.schema["src"].dataType)
     leaders = _leaders(links, seed)
     labels = connected_labels(_contracted(links, leaders), seed + 1).withColumnRenamed("node", "leader")
     return leaders.join(labels, "leader", "left").select("node", F.coalesce("label", "leader").alias("label"))
@@ -48,18 +55,18 @@ def connected_labels(edges: DataFrame, seed: int = 0) -> DataFrame:
 def neighbourhoods(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Each linked ``node`` with an ``address`` that sorts it next to the nodes around it.
 
-    The address lists the clusters that contraction merges the node into, from the largest down.
+    The address lists the clusters that contraction merges the node into, from the largest down. Random merging
+    would give large clusters ragged borders, so the remainder is ordered by halving it again and again instead.
     """
     links, count = materialize_measured(_undirected(edges))
-    own_part = F.array(F.xxhash64("node"))
-    if count == 0:
-        return links.select(F.col("src").alias("node")).withColumn("address", own_part)
+    if count <= limits.GROUP_ROWS.of(edges.sparkSession):
+        return _finished(links, _places_by_halving, "address", LongType()).withColumn("address", F.array("address"))
     # A node that others follow stays with them here. That keeps clusters connected, and so their borders short.
     choices = _leaders(links, seed)
     followed = choices.select("leader", "leader").toDF("node", "itself").distinct()
     leaders = choices.join(followed, "node", "left").select("node", F.coalesce("itself", "leader").alias("leader"))
     clusters = neighbourhoods(_contracted(links, leaders), seed + 1).withColumnRenamed("node", "leader")
-    cluster_part = F.coalesce("address", F.array(F.xxhash64("leader")))
+    cluster_part, own_part = F.coalesce("address", F.array(F.xxhash64("leader"))), F.array(F.xxhash64("node"))
     return leaders.join(clusters, "leader", "left").select("node", F.concat(cluster_part, own_part).alias("address"))
 
 
@@ -83,17 +90,53 @@ def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finished(remainder: DataFrame, function: NodeFunction, name: str, data_type: DataType) -> DataFrame:
+    """Each ``node`` of links that are few enough for one task, with the function's value as ``name``."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            links = pa.Table.from_batches(gathered)
+            nodes = distinct_values(links["src"], links["dst"])
+            ends = np.stack([positions(links["src"], nodes), positions(links["dst"], nodes)])
+            yield pa.record_batch({"node": nodes, name: function(nodes, ends)})
+
+    schema = StructType().add("node", remainder.schema["src"].dataType).add(name, data_type)
+    return remainder.coalesce(1).mapInArrow(finish, schema)
+
+
+def _least_connected(nodes: pa.Array, ends: np.ndarray) -> pa.Array:
+    return nodes.take(_roots(ends, len(nodes)))
+
+
+def _roots(ends: np.ndarray, width: int) -> np.ndarray:
     """Hook the root of each link's one end onto that of its other until both ends agree."""
-    gathered = list(batches)
-    if not gathered:
-        return
-    links = pa.Table.from_batches(gathered)
-    nodes = distinct_values(links["src"], links["dst"])
-    ends = np.stack([positions(links["src"], nodes), positions(links["dst"], nodes)])
-    root = np.arange(len(nodes))
+    root = np.arange(width)
     while np.any(root[ends[0]] != root[ends[1]]):
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while np.any(root != root[root]):
             root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes.take(root)})
+    return root
+
+
+def _places_by_halving(nodes: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Split all parts between two of their nodes that lie far apart. Each node goes with the nearer one."""
+    part = _roots(ends, len(nodes))
+    steps = np.concatenate([ends, ends[::-1]], axis=1)
+    steps = steps[:, np.argsort(steps[0])]
+    for _ in range(_HALVINGS):
+        steps = steps[:, part[steps[0]] == part[steps[1]]]
+        graph = Digraph(*steps, len(nodes))
+        from_anywhere = _hops_from_farthest(graph, part, np.zeros_like(part))
+        from_one_end = _hops_from_farthest(graph, part, from_anywhere)
+        part = 2 * part + (_hops_from_farthest(graph, part, from_one_end) < from_one_end)
+    return pa.array(np.argsort(np.lexsort((from_one_end, part))))
+
+
+def _hops_from_farthest(graph: Digraph, part: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Each node's hops from the node of its part with the greatest ``distance``."""
+    order = np.lexsort((-distance, part))
+    starts = order[np.diff(part[order], prepend=-1) != 0]
+    hops = np.full(graph.width, UNREACHED)
+    hops[starts] = 0
+    graph.relax(hops, starts, lambda tail, edge, head: hops[tail] + 1)
+    return hops
