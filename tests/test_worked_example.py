@@ -4,7 +4,7 @@ import pytest
 
 from linewise.operators import cleaning, routing
 from linewise.operators.graph.router import Router
-from linewise.operators.model.features import feature_table
+from linewise.operators.model.features import category_codes, feature_table
 from linewise.operators.network import build_network
 from linewise.operators.segments import plausible_segments, trip_segments
 from tests.support.compare import assert_same_rows
@@ -103,8 +103,9 @@ def test_requests_get_one_of_three_statuses(spark, network):
 
 
 def test_features_use_one_sorted_list_for_both_stops(segments):
+    rows = plausible_segments(segments)
     assert_same_rows(
-        feature_table(plausible_segments(segments)),
+        feature_table(rows, category_codes(rows)),
         [
             ("t1", 0, 1, 28800, 0, 1, 150),
             ("t1", 0, 1, 28980, 1, 2, 120),
