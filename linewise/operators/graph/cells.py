@@ -32,17 +32,25 @@ class Cells:
     exists only for searches in one of those layers, or for all where it is null. ``members`` has a row
     per ``node`` and ``cell`` with three flags: ``is_gate`` if the node lies in several cells, ``is_dead_end``
     if it is the cell's only gate, and ``is_closed`` if the cell has none. ``node_count`` is the size of the
-    cell, or null if all cells are known to be small. A *through cell* has more than one gate.
+    cell, or null if all cells are known to be small. A *through cell* has more than one gate. ``margins`` may
+    hold copies of other cells' links that each ``cell`` borrows.
     """
 
     links: DataFrame
     members: DataFrame
     has_gates: bool = False
     has_through_cells: bool = False
+    margins: DataFrame | None = None
 
     def reversed(self) -> Cells:
         """The same cut with every edge turned the other way."""
-        return replace(self, links=self.links.withColumns({"src": F.col("dst"), "dst": F.col("src")}))
+        turned = {"src": F.col("dst"), "dst": F.col("src")}
+        margins = None if self.margins is None else self.margins.withColumns(turned)
+        return replace(self, links=self.links.withColumns(turned), margins=margins)
+
+    def widened(self) -> Cells:
+        """The cells with their margins among their links, for searches that report only gates and targets."""
+        return self if self.margins is None else replace(self, links=self.links.unionByName(self.margins), margins=None)
 
     def places(self, where: Column | None = None) -> DataFrame:
         """The ``node``, ``cell`` and ``node_count`` of all memberships, or of those that meet a condition."""

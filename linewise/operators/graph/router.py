@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.graph.cells import Cells
 from linewise.operators.graph.cutting import cut_edges
+from linewise.operators.graph.margins import with_margins
 from linewise.operators.graph.route_rule import RouteRule
 from linewise.operators.graph.search import ONLY_LAYER, SEARCH, Search
 from linewise.operators.graph.tracing import traced_routes
@@ -31,7 +32,7 @@ class Router:
         """
         optional = [name for name in ("layers", "closed_for") if name in edges.columns]
         links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", *map(_checked, costs), *optional)
-        return cls(cut_edges(links), tuple(costs))
+        return cls(with_margins(cut_edges(links)), tuple(costs))
 
     def by(self, *costs: str) -> Router:
         """The router that minimises only some of the costs, or in another order."""

@@ -124,7 +124,7 @@ class Search:
         return entering.unionByName(frontier.join(doors, LABEL_KEY)), wanted
 
     def _explored(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
-        return self.cells.run(self.explore, seeds.select(*self.columns).schema.toNullable(), seeds, targets)
+        return self.cells.widened().run(self.explore, seeds.select(*self.columns).schema.toNullable(), seeds, targets)
 
     def _best(self, labels: DataFrame) -> DataFrame:
         key = [*LABEL_KEY, *self.tiers]

@@ -36,6 +36,7 @@ JOIN_SLICE_ROWS = Limit("spark.linewise.joinSliceRows", 500)
 TEXT_BLOCK_BYTES = Limit("spark.linewise.textBlockBytes", 2 << 20)
 
 # Edges of a network, and scheduled rides of a day's timetable, that one search task holds.
+# It may borrow half as many edges again from the cells around its own.
 CELL_EDGES = Limit("spark.linewise.maxCellEdges", 1_000_000)
 CELL_RIDES = Limit("spark.linewise.maxCellRides", 250_000)
 
