@@ -13,31 +13,43 @@ from pyspark.sql import functions as F
 from linewise.llm.columns import Fields, TextFunction, unused_name
 from linewise.llm.extraction.containers import BODY_PATH_ID, Outline, path_of
 from linewise.llm.joins import with_lookup
+from linewise.runtime.limits import Limit
+from linewise.runtime.scratch import materialize, materialize_measured
+
+# Winners that a host hands to all its pages as one list. With more, each page looks up its own paths among them.
+LISTED_PATHS = Limit("spark.linewise.maxListedPaths", 8)
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(?i:www\.)?(\[[^\]/]*\]|[^/?#:\s]*)"
 _TYPES = {"text": "string", "content_path": "string", "by_consensus": "boolean"}
 
 
-def with_main_text(pages: DataFrame, min_votes: int = 2, max_templates: int = 8) -> DataFrame:
+def with_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """Add the article of each page's ``html`` as ``text``: blocks with single blanks, joined by line ends.
 
-    A page is read along the first of its host's ``winning_paths`` that suits it, and otherwise from its
-    own best container; ``content_path`` and ``by_consensus`` say which. A page whose ``url`` is null
-    or names no host is judged alone. Null or empty markup, and a page of nothing but furniture, give an
-    empty text. Repeated rows are all returned, and each votes. Markup is shuffled only if the hosts
-    are too many to broadcast, and then no host crowds a task.
-    """
-    winners = winning_paths(pages, min_votes, max_templates).withColumnsRenamed({"host_id": "key", "pages": "rows"})
-    found = unused_name(pages, "winners")
-    pages = with_lookup(pages, found, _host_id(), winners, scatter=F.struct("url", "html"))
-    return TextFunction(_extract, _TYPES).add_to(pages, "html", F.col(found)["path_ids"]).drop(found)
-
-
-def winning_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 8) -> DataFrame:
-    """Per ``host_id`` with a winner, its number of ``pages`` and its leading ``path_ids``, by votes and then by id.
-
-    A path wins with ``min_votes`` votes if that is most of the pages on which it leads to prose.
+    A path wins on a host with ``min_votes`` votes if that is most of the pages on which it leads to prose.
+    Any number of paths may win. A page is read along the first that suits it, by votes and then by id, and
+    otherwise from its own best container; ``content_path`` and ``by_consensus`` say which. A page whose
+    ``url`` is null or names no host is judged alone. Null or empty markup, and a page of nothing but
+    furniture, give an empty text. Repeated rows are all returned, and each votes. Markup is shuffled only
+    if the lists of winners are too many to broadcast, and then no host crowds a task.
     """
+    tallies, limit = materialize(_tallies(pages, min_votes)), LISTED_PATHS.of(pages.sparkSession)
+    hosts = tallies.groupBy("host_id").agg(F.max("pages").alias("rows"), F.count_if("wins").alias("winners"))
+    hosts, most_winners = materialize_measured(hosts.where(F.col("winners") > 0), F.max("winners"))
+    winners, has_few = tallies.where("wins"), F.col("winners") <= limit
+
+    lookups = {unused_name(pages, "host_winners"): (_host_id(), _winners_by_host(hosts.where(has_few), winners))}
+    if (most_winners or 0) > limit:
+        by_page = _winners_by_page(pages, hosts.where(~has_few), winners)
+        lookups[unused_name(pages, "page_winners")] = (_page_key(), by_page)
+    for name, (key, lists) in lookups.items():
+        pages = with_lookup(pages, name, key, lists, scatter=F.struct("url", "html"))
+    path_ids = F.coalesce(*[F.col(name)["path_ids"] for name in lookups])
+    return TextFunction(_extract, _TYPES).add_to(pages, "html", path_ids).drop(*lookups)
+
+
+def _tallies(pages: DataFrame, min_votes: int) -> DataFrame:
+    """The ``pages`` and ``votes`` of each ``host_id`` and ``path_id`` that ``wins``, and of each host's body."""
     ballot = TextFunction(_vote, {"vote": "long", "contenders": "array<long>"})
     hosted = pages.select(_host_id().alias("host_id"), "html").where(F.isnotnull("host_id"))
     tallies = (
@@ -49,11 +61,42 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 8)
     # Every page has a body, so that row is kept for the size of the host.
     is_body, votes = F.col("path_id") == BODY_PATH_ID, F.col("votes")
     wins = (votes >= min_votes) & (2 * votes > F.col("pages"))
-    place = F.row_number().over(Window.partitionBy("host_id").orderBy(~is_body, -votes, "path_id"))
-    leaders = tallies.where(wins | is_body).withColumn("place", place).where(F.col("place") <= max_templates + 1)
-    in_order = F.sort_array(F.collect_list(F.when(wins, F.struct(-votes, "path_id"))))
-    hosts = leaders.groupBy("host_id").agg(F.max("pages").alias("pages"), in_order["path_id"].alias("path_ids"))
-    return hosts.where(F.size("path_ids") > 0)
+    return tallies.where(wins | is_body).withColumn("wins", wins)
+
+
+def _winners_by_host(hosts: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each of the ``hosts``, all its winners."""
+    return winners.join(hosts, "host_id").groupBy(F.col("host_id").alias("key"), "rows").agg(_ranked_paths())
+
+
+def _winners_by_page(pages: DataFrame, hosts: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each page of the ``hosts``, the winners among its own candidates, so that no list outgrows its page."""
+    hosts = hosts.select(F.col("host_id").alias("key"), "rows")
+    hosted = with_lookup(pages.select("url", "html"), "host", _host_id(), hosts, scatter=F.struct("url", "html"))
+    candidates = (
+        TextFunction(_list_candidates, {"candidates": "array<long>"})
+        .add_to(hosted.where(F.isnotnull("host")).select(_page_key().alias("page"), "html"), "html")
+        .select("page", "page.host_id", F.explode_outer("candidates").alias("path_id"))
+    )
+    path = F.struct("host_id", "path_id")
+    paths = winners.select(path.alias("key"), F.col("pages").alias("rows"), "votes")
+    return (
+        with_lookup(candidates, "winner", path, paths, scatter=F.col("page"))
+        .where(F.isnotnull("winner"))
+        .select(F.col("page").alias("key"), "path_id", "winner.votes")
+        .groupBy("key")
+        .agg(F.count("*").alias("rows"), _ranked_paths())
+        .withColumn("rows", F.col("rows") / F.size("path_ids"))
+    )
+
+
+def _ranked_paths() -> Column:
+    return F.sort_array(F.collect_set(F.struct(-F.col("votes"), "path_id")))["path_id"].alias("path_ids")
+
+
+def _page_key() -> Column:
+    """Pages whose hashes collide pool their winners, which changes the text of neither."""
+    return F.struct(_host_id().alias("host_id"), F.xxhash64("url", "html").alias("digest"))
 
 
 def _host_id() -> Column:
@@ -66,6 +109,10 @@ def _vote(markup: pa.Array) -> Fields:
     return {"vote": pa.array(votes, pa.int64()), "contenders": pa.array(contenders)}
 
 
+def _list_candidates(markup: pa.Array) -> Fields:
+    return {"candidates": pa.array([Outline(page).candidates() for page in markup.to_pylist()], pa.list_(pa.int64()))}
+
+
 def _extract(markup: pa.Array, winners: pa.Array) -> Fields:
     columns = zip(*map(_extract_page, markup.to_pylist(), winners.to_pylist()))
     return {name: pa.array(values) for name, values in zip(_TYPES, columns)}

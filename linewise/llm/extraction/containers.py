@@ -48,6 +48,11 @@ class Outline:
         chosen = [self._path_ids[element.number] for element in self.own_choice()]
         return min(chosen, default=None), sorted({BODY_PATH_ID, *contenders})
 
+    def candidates(self) -> list[int]:
+        """The ids of the paths that lead to prose or are marked as the article. No other winner affects ``along``."""
+        scored = zip(self._path_ids, self._scores, self._elements)
+        return sorted({path_id for path_id, score, element in scored if score or element.hint > Hint.NONE})
+
     def along(self, winners: Sequence[int]) -> list[Element]:
         """The containers on the first of the winning paths that suits this page; none if no path does.
 

@@ -98,6 +98,32 @@ def test_a_winning_path_is_not_forced_on_another_template(spark):
     assert [(row.text, row.by_consensus) for row in extracted] == [(text, True) for text in texts]
 
 
+def pages_of_template(name):
+    """Articles in two parts, one that its comments outweigh, and an empty one that only its tag marks."""
+    first, second, comment = prose(1, 25), prose(2, 6), prose(3, 300)
+    frame = f'<div class="category-{name}">%s</div>'
+    part, remark = '<div class="text"><p>%s</div>', f'<div class="k{name}"><p>{comment}</div>'
+    return [
+        *[(frame % (part % first + part % second), f"{first}\n{second}")] * 3,
+        (frame % (part % second) + remark, second),
+        *[(frame % f"<article><p>{first}</article>", first)] * 2,
+        (frame % "<article></article>" + f'<div class="m{name}"><p>{second}</div>', ""),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_every_template_of_a_host_is_read_by_consensus(spark, broadcast_rows):
+    templates = {"http://many.example/": "abcdefghijkl", "http://more.example/": "klmno", "http://few.example/": "a"}
+    pages = [(url, *page) for url, names in templates.items() for name in names for page in pages_of_template(name)]
+    rows = [(number, url, markup) for number, (url, markup, _) in enumerate(pages)]
+    alone = [(1000, "http://many.example/", None), (1001, "http://many.example/", "<p>a"), (1002, None, "<p>b")]
+    with lowered(spark, {BROADCAST_ROWS: broadcast_rows}):
+        extracted = with_main_text(with_clashing_columns(table(spark, "pages", [*rows, *alone])))
+    assert_extra_columns_survive(extracted)
+    found = [row[1:] for row in sorted(extracted.select("page_id", "text", "by_consensus").collect())]
+    assert found == [*[(text, True) for _, _, text in pages], ("", False), ("a", False), ("b", False)]
+
+
 def test_odd_pages(spark):
     long_text = "word " * 400_000 + "end"
     rows = [*[(1, None, "<p>a</p>")] * 2, (2, "http://h/", None), (3, "http://h/", ""), (4, "?", "<nav>x</nav>")]
