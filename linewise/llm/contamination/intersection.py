@@ -23,10 +23,11 @@ class Phrases(NamedTuple):
     rarest_first: np.ndarray
 
     @classmethod
-    def of(cls, sizes: np.ndarray, terms: np.ndarray, frequencies: np.ndarray) -> Phrases:
-        """Order the words of each phrase by their frequency in the corpus."""
-        order = np.lexsort((frequencies[terms], owners_of(sizes)))
-        return cls(bounds_of(sizes), terms.astype(np.int64), ranges(0, sizes)[order])
+    def of(cls, sizes: np.ndarray, terms: np.ndarray, offsets: np.ndarray) -> Phrases:
+        """From each phrase's terms and their word offsets, both listed from the rarest word on."""
+        bounds, in_order = bounds_of(sizes), np.empty(len(terms), np.int64)
+        in_order[bounds[owners_of(sizes)] + offsets] = terms
+        return cls(bounds, in_order, offsets.astype(np.int64))
 
     def size(self, phrases: np.ndarray) -> np.ndarray:
         """The number of words of each."""

@@ -6,25 +6,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linewise.llm.arrays import bounds_of, owners_of, ranges
+from linewise.llm.arrays import bounds_of
 from linewise.llm.contamination.index import ROSTER, PositionalIndex
 from linewise.llm.contamination.intersection import Phrases, Postings
-from linewise.llm.joins import join_side
-from linewise.relational.combine import union_all
+from linewise.llm.joins import BROADCAST_ROWS, join_side
 from linewise.runtime.limits import Limit
-from linewise.runtime.scratch import materialize_measured
+from linewise.runtime.scratch import materialize, materialize_measured
 
-# The phrases that are sent to the executors together. More are searched in further blocks.
+# The phrases that one task matches against a segment together. More are divided into blocks, which run side by side.
 QUERY_BLOCK_BYTES = Limit("spark.linewise.maxQueryBlockBytes", 64 << 20)
 _BYTES_PER_WORD = 24
 
 # A segment's common words are fetched only if this many of a phrase's rarest words line up in it.
 PROBE_WORDS = 3
 
-_ROSTER_NUMBER = -1
+_PLACED_COLUMNS = ["segment", "block", "phrase_id", "terms", "offsets"]
 _MATCH_SCHEMA = "segment long, row int, doc_id long, phrase_id string, start long, end long"
 
 
@@ -41,58 +41,89 @@ def search(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFra
     words = F.filter("words", lambda word: word != ROSTER)
     wanted = phrases.select(F.col("phrase_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
     size = F.octet_length(F.concat_ws("", "phrase_id", "words")) + _BYTES_PER_WORD * F.size("words").cast("long")
-    wanted, total_bytes = materialize_measured(wanted.distinct(), F.sum(size))
+    numbered = wanted.distinct().withColumn("number", F.monotonically_increasing_id())
+    wanted, total_bytes = materialize_measured(numbered, F.sum(size))
     blocks = 1 + (total_bytes or 0) // QUERY_BLOCK_BYTES.of(phrases.sparkSession)
-    block = F.pmod(F.xxhash64("phrase_id", "words"), F.lit(blocks))
-    return union_all(_search_block(index, wanted.where(block == number).toArrow(), slop) for number in range(blocks))
-
-
-def _search_block(index: PositionalIndex, block: pa.Table, slop: int) -> DataFrame:
-    words = block["words"].combine_chunks()
-    sizes, terms = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
-    vocabulary = terms.dictionary
-
-    def lists_of(numbers: np.ndarray) -> DataFrame:
-        names = pa.concat_arrays([pa.array([ROSTER], vocabulary.type), vocabulary.take(numbers)])
-        chosen = pa.table({"term": names, "number": np.append(_ROSTER_NUMBER, numbers)})
-        return index.table.join(F.broadcast(index.table.sparkSession.createDataFrame(chosen)), "term").drop("term")
-
-    counted = lists_of(np.arange(len(vocabulary))).groupBy("number").agg(F.sum("frequency").alias("total")).toArrow()
-    frequencies = np.zeros(len(vocabulary) + 1, np.int64)
-    frequencies[counted["number"].to_numpy()] = counted["total"].to_numpy()
-    phrases = Phrases.of(sizes, terms.indices.to_numpy(), frequencies)
-    shared = index.table.sparkSession.sparkContext.broadcast((tuple(phrases), block["phrase_id"].combine_chunks()))
-
-    owners, ranks = owners_of(sizes), ranges(0, sizes)
-    by_rarity = phrases.term(owners, phrases.offset(owners, ranks))
-    may_occur = frequencies[by_rarity[phrases.bounds[owners]]] > 0
-
-    def probe(lists: pa.Table) -> pa.Table:
-        found = any(True for _ in _postings(lists).candidates(Phrases(*shared.value[0]), slop, PROBE_WORDS))
-        return lists.select(["segment"])[: int(found)]
-
-    def match(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _segment_matches(pa.Table.from_batches(lists), Phrases(*shared.value[0]), shared.value[1], slop)
-
-    rare_lists = lists_of(np.unique(by_rarity[may_occur & (ranks < PROBE_WORDS)])).drop("doc_ids", "sizes")
-    promising = join_side(rare_lists.groupBy("segment").applyInArrow(probe, "segment long"))
-    all_lists = lists_of(np.unique(by_rarity[may_occur])).join(promising, "segment", "left_semi")
-    return all_lists.groupBy("segment").applyInArrow(match, _MATCH_SCHEMA)
+    ranked = materialize(_by_rarity(index, wanted, blocks))
+
+    # A phrase can match only in the segments that hold its rarest word.
+    rarest = ranked.withColumn("term", F.col("terms")[0])
+    placed = index.table.select("segment", "term").join(rarest, "term").select(_PLACED_COLUMNS)
+
+    def probe(group: pa.Table) -> pa.Table:
+        return _promising(group, slop)
+
+    def match(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _segment_matches(pa.Table.from_batches(group), slop)
+
+    probed = _with_lists(placed, index.table.drop("doc_ids", "sizes"), ranked, F.slice("terms", 1, PROBE_WORDS))
+    promising = materialize(probed.groupBy("segment", "block").applyInArrow(probe, placed.schema.toNullable()))
+    matched = _with_lists(promising, index.table, promising, F.array_append("terms", ROSTER))
+    matched = matched.join(join_side(promising.select("segment", "block").distinct()), ["segment", "block"], "semi")
+    return matched.groupBy("segment", "block").applyInArrow(match, _MATCH_SCHEMA)
+
+
+def _by_rarity(index: PositionalIndex, phrases: DataFrame, blocks: int) -> DataFrame:
+    """Each phrase whose words all occur in the corpus: its ``block``, and ``terms`` and ``offsets``, rarest first."""
+    spelt = F.posexplode("words").alias("offset", "term")
+    words = phrases.select("number", "phrase_id", F.size("words").alias("size"), spelt)
+    counted = index.table.join(join_side(words.select("term").distinct()), "term", "semi")
+    totals = join_side(counted.groupBy("term").agg(F.sum("frequency").alias("total")))
+    return (
+        words.join(totals, "term")
+        .groupBy("number", "phrase_id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("total", "offset", "term"))).alias("ranked"))
+        .where(F.size("ranked") == F.col("size"))
+        .select(
+            F.pmod(F.xxhash64("number"), F.lit(blocks)).alias("block"),
+            "phrase_id",
+            F.col("ranked.term").alias("terms"),
+            F.col("ranked.offset").alias("offsets"),
+        )
+    )
+
+
+def _with_lists(placed: DataFrame, lists: DataFrame, phrases: DataFrame, terms: Column) -> DataFrame:
+    """The ``phrases`` as ``placed`` in segments, and as further rows each block's ``lists`` of their ``terms``.
+
+    Terms that are too many to broadcast are joined segment by segment, so that no common word crowds a task.
+    """
+    term = F.explode(terms).alias("term")
+    vocabulary, count = materialize_measured(phrases.select("block", term).distinct())
+    if count <= BROADCAST_ROWS.of(placed.sparkSession):
+        lists = lists.join(F.broadcast(vocabulary), "term")
+    else:
+        lists = lists.join(placed.select("segment", "block", term).distinct(), ["segment", "term"])
+    return placed.unionByName(lists, allowMissingColumns=True)
+
+
+def _unpacked(group: pa.Table) -> tuple[pa.Table, Phrases, Postings]:
+    """The phrase rows of one segment and block, and its phrases and position lists with the terms numbered alike."""
+    placed = group.select(_PLACED_COLUMNS).filter(group["term"].is_null())
+    lists = group.select(["term", "frequency", "positions"]).filter(group["term"].is_valid())
+    terms, offsets = placed["terms"].combine_chunks(), placed["offsets"].combine_chunks()
+    numbers = pc.index_in(terms.flatten(), lists["term"].combine_chunks()).fill_null(len(lists))
+    phrases = Phrases.of(terms.value_lengths().to_numpy(), numbers.to_numpy(), offsets.flatten().to_numpy())
+    positions = lists["positions"].combine_chunks().flatten().to_numpy()
+    return placed, phrases, Postings(np.arange(len(lists)), lists["frequency"].to_numpy(), positions)
 
 
-def _postings(lists: pa.Table) -> Postings:
-    lists = lists.select(["number", "frequency", "positions"]).sort_by("number")
-    positions = lists["positions"].combine_chunks().flatten().to_numpy()
-    return Postings(lists["number"].to_numpy(), lists["frequency"].to_numpy(), positions)
+def _promising(group: pa.Table, slop: int) -> pa.Table:
+    placed, phrases, postings = _unpacked(group)
+    lines_up = np.zeros(len(placed), bool)
+    for found, _ in postings.candidates(phrases, slop, PROBE_WORDS):
+        lines_up[found] = True
+    return placed.filter(lines_up)
 
 
-def _segment_matches(lists: pa.Table, phrases: Phrases, ids: pa.Array, slop: int) -> Iterator[pa.RecordBatch]:
-    roster = lists["number"].index(_ROSTER_NUMBER).as_py()
-    doc_ids, bounds = lists["doc_ids"][roster].values, bounds_of(lists["sizes"][roster].values.to_numpy())
-    for found, starts, ends in _postings(lists).matches(phrases, slop):
+def _segment_matches(group: pa.Table, slop: int) -> Iterator[pa.RecordBatch]:
+    placed, phrases, postings = _unpacked(group)
+    ids, roster = placed["phrase_id"].combine_chunks(), group["term"].index(ROSTER).as_py()
+    doc_ids, bounds = group["doc_ids"][roster].values, bounds_of(group["sizes"][roster].values.to_numpy())
+    for found, starts, ends in postings.matches(phrases, slop):
         rows = np.searchsorted(bounds, starts, "right") - 1
         columns = {
-            "segment": np.full(len(rows), lists["segment"][0].as_py()),
+            "segment": np.full(len(rows), group["segment"][0].as_py()),
             "row": rows.astype(np.int32),
             "doc_id": doc_ids.take(rows),
             "phrase_id": ids.take(found),

@@ -8,6 +8,7 @@ import pytest
 from linewise.llm.contamination.benchmarks import ContaminationRule, drop_contaminated, find_contamination
 from linewise.llm.contamination.index import PositionalIndex
 from linewise.llm.contamination.search import QUERY_BLOCK_BYTES, search
+from linewise.llm.joins import BROADCAST_ROWS
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -74,6 +75,24 @@ def test_search_finds_what_scanning_finds(spark, index, slop, block_bytes):
     assert_same_rows(found, expected)
 
 
+def test_phrases_are_never_collected(spark, index, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("The phrases left the executors")
+
+    phrases = spark.createDataFrame(list(enumerate(PHRASES)), "phrase_id int, words array<string>")
+    with monkeypatch.context() as patch, lowered(spark, {QUERY_BLOCK_BYTES: 1000, BROADCAST_ROWS: 1}):
+        for name in ("collect", "toArrow", "toLocalIterator", "toPandas"):
+            patch.setattr(type(phrases), name, refuse)
+        found = search(index, phrases).select("doc_id", "phrase_id", "start", "end")
+    expected = [
+        (doc_id, str(number), *match)
+        for doc_id, text in enumerate(TEXTS)
+        for number, phrase in enumerate(PHRASES)
+        for match in plain_matches(plain_words(text), phrase, 0)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_the_rule_at_its_edges(spark):
     quote, filler = " ".join(ITEM[:13]), words(2, 300)
     items = [(10, " ".join(ITEM)), (9, quote), (9, quote), (3, "Short; item"), (None, "nameless item"), (4, "?"), (5,)]
