@@ -7,24 +7,24 @@ columns by name, typing and everything after that are Spark expressions.
 from __future__ import annotations
 
 import codecs
-import contextlib
 import csv
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linewise.functions.text import field_at, parse_as
-from linewise.runtime import limits
+from linewise.runtime import files, limits
 from linewise.sources.schemas import COLUMN_TYPES, TABLE_SUFFIX
 
 UNREADABLE = ("missing", "corrupt")
@@ -33,6 +33,9 @@ CHUNK_ROWS = 2_000
 _BATCH_ROWS = 50_000
 _KEPT_BYTES = 64 << 20
 _LONGEST_FIELD = 2**31 - 1
+# Members beyond this number share the tasks.
+_MEMBER_TASKS = 1_000
+_BLOCK_SCHEMA = pa.schema({"file": pa.string(), "block": pa.int64(), "text": pa.string(), "intact": pa.bool_()})
 _CHUNK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -102,17 +105,25 @@ def unpack(archives: DataFrame, tables: Collection[str] | None = None, chunk_row
 def text_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The ``*.txt`` members of one ZIP file as numbered blocks of whole lines: ``file``, ``block`` and ``text``.
 
-    Members are inflated once, as a stream. A last row without a file follows only if all were intact.
+    Each member is streamed from storage and inflated by a task of its own. Every task ends with a row
+    without a file, in which ``intact`` says whether its members were. If Arrow cannot open the storage,
+    Spark hands the whole archive to one task instead, and refuses one of 2 GiB or more.
     """
-    block_bytes = limits.TEXT_BLOCK_BYTES.of(spark)
+    block_bytes, schema = limits.TEXT_BLOCK_BYTES.of(spark), from_arrow_schema(_BLOCK_SCHEMA)
+    uri = files.qualified_uri(spark, path).replace("s3a://", "s3://", 1)
 
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inflate_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = [number for batch in batches for number in batch["id"].to_pylist()]
+        with _open_stored(uri) as source:
+            yield from _block_batches(source, numbers, block_bytes)
+
+    def inflate_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content in (content for batch in batches for content in batch["zip_bytes"]):
-            for member, number, text in _blocks(content.as_buffer(), block_bytes):
-                lines = text.removesuffix(b"\n").decode(errors="replace")
-                yield pa.record_batch({"file": pa.array([member], pa.string()), "block": [number], "text": [lines]})
+            yield from _block_batches(pa.BufferReader(content.as_buffer()), None, block_bytes)
 
-    return read_zip_files(spark, path).select("zip_bytes").mapInArrow(inflate, "file string, block long, text string")
+    if count := _count_members(uri):
+        return spark.range(count, numPartitions=min(count, _MEMBER_TASKS)).mapInArrow(inflate_members, schema)
+    return read_zip_files(spark, path).select("zip_bytes").mapInArrow(inflate_whole, schema)
 
 
 def unreadable_archives(chunks: DataFrame) -> DataFrame:
@@ -185,16 +196,40 @@ def _open_if_intact(content: bytes) -> tuple[zipfile.ZipFile, dict[zipfile.ZipIn
     return archive, inflated
 
 
-def _blocks(content: pa.Buffer, block_bytes: int) -> Iterator[tuple[str | None, int, bytes]]:
-    with contextlib.suppress(*_ARCHIVE_ERRORS):
-        archive = zipfile.ZipFile(pa.BufferReader(content))
-        tables = [entry for name, entry in _last_by_name(archive).items() if name.endswith(TABLE_SUFFIX)]
-        for entry in archive.infolist():
+def _open_stored(uri: str) -> pa.NativeFile:
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_file(path)
+
+
+def _count_members(uri: str) -> int | None:
+    """The number of entries in the central directory, or none if it cannot be read through Arrow."""
+    try:
+        with _open_stored(uri) as source:
+            return len(zipfile.ZipFile(source).infolist())
+    except _ARCHIVE_ERRORS:
+        return None
+
+
+def _block_batches(source: pa.NativeFile, numbers: Sequence[int] | None, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA) for row in _blocks(source, numbers, block_bytes))
+
+
+def _blocks(source: pa.NativeFile, numbers: Sequence[int] | None, block_bytes: int) -> Iterator[dict]:
+    """Read the entries of the given ``numbers``, or all. Those that hold no table are only verified."""
+    try:
+        archive = zipfile.ZipFile(source)
+        entries = archive.infolist()
+        tables = {entry for name, entry in _last_by_name(archive).items() if name.endswith(TABLE_SUFFIX)}
+        for entry in entries if numbers is None else [entries[number] for number in numbers]:
             with archive.open(entry) as member:
-                for number, text in enumerate(iter(lambda: member.read(block_bytes) + member.readline(), b"")):
+                for block, text in enumerate(iter(lambda: member.read(block_bytes) + member.readline(), b"")):
                     if entry in tables:
-                        yield entry.filename, number, text if number else text.removeprefix(codecs.BOM_UTF8)
-        yield None, 0, b""
+                        lines = (text if block else text.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n")
+                        yield {"file": entry.filename, "block": block, "text": lines.decode(errors="replace")}
+    except _ARCHIVE_ERRORS:
+        yield {"intact": False, "text": ""}
+    else:
+        yield {"intact": True, "text": ""}
 
 
 def _member_chunks(name: str, member: BinaryIO, chunk_rows: int) -> Iterator[dict]:

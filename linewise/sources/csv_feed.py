@@ -63,13 +63,14 @@ def _folder_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame | No
 
 
 def _zipped_tables(spark: SparkSession, path: str) -> dict[str, DataFrame | None]:
-    """One task inflates the archive, which cannot be shared out. All tasks then split and parse its blocks of text."""
+    """One task inflates each member, which cannot be shared out. All tasks then split and parse the blocks of text."""
     blocks = archives.text_blocks(spark, path).repartition(task_count(spark), "file", "block")
-    lines = blocks.select("file", "block", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    findings = F.struct(F.collect_set("file"), F.bool_or(F.isnull("file")))
+    lines = blocks.select("file", "block", "intact", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    findings = F.struct(F.collect_set("file"), F.bool_and("intact"))
     lines, (members, is_intact) = materialize_measured(lines.withColumn("folder", F.hash("file")), findings, "folder")
     if not is_intact:
         raise UnreadableFeedError(f"{path} is not an intact ZIP file")
+    lines = lines.drop("intact")
 
     def parse(member: str) -> DataFrame | None:
         return parse_lines(lines.where((F.col("folder") == F.hash(F.lit(member))) & (F.col("file") == member)))

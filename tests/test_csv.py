@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linewise.runtime import limits
 from linewise.runtime.scratch import materialize
-from linewise.sources.csv_feed import read_feed
+from linewise.sources.archives import text_blocks
+from linewise.sources.csv_feed import UnreadableFeedError, read_feed
 from linewise.sources.csv_files import read_written_csv, write_csv
 from linewise.sources.csv_records import LINE_KEY, UnreadableCsvError, parse_lines, read_csv
 from tests.support.compare import assert_same_rows
@@ -71,6 +72,28 @@ def test_awkward_text_survives_writing(spark, tmp_path, columns):
     assert_same_rows(read_csv(spark, path), rows)
 
 
+def test_each_member_is_inflated_by_its_own_task_without_loading_the_archive(spark, tmp_path):
+    path = tmp_path / "a feed.zip"
+    path.write_bytes(zipped({f"{name}.txt": f"{name}\n1\n" for name in "abc"}))
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 10}):
+        blocks = text_blocks(spark, str(path)).where(F.isnotnull("file")).select("file", "text", F.spark_partition_id())
+        assert_same_rows(blocks, [(f"{name}.txt", f"{name}\n1", task) for task, name in enumerate("abc")])
+
+
+@pytest.mark.parametrize("member", ["b.txt", "notes.md"])
+def test_one_damaged_member_spoils_the_archive(spark, tmp_path, member):
+    # The damage is made up for the test.
+    (tmp_path / "feed.zip").write_bytes(zipped({"a.txt": "a\n1\n", member: "sound"}).replace(b"sound", b"wrong"))
+    with pytest.raises(UnreadableFeedError):
+        read_feed(spark, str(tmp_path / "feed.zip"))
+
+
+def test_a_zip_file_is_read_from_storage_that_only_spark_can_open(spark, tmp_path):
+    (tmp_path / "feed.zip").write_bytes(zipped({"a.txt": "a\n1\n"}))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.feeds.link./in", tmp_path.as_uri())
+    assert_same_rows(read_feed(spark, "viewfs://feeds/in/feed.zip")["a"], [("1",)])
+
+
 def test_several_tasks_parse_one_member_of_a_zip_file(spark, tmp_path):
     rows = [(f"t{number}", 2_000_000_000 + number, "two\r\nlines" if number % 7 else None) for number in range(300)]
     text = io.StringIO()
