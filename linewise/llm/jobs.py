@@ -77,7 +77,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir)
     counts = {kind: F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS}
     by_tagger = counts.pop(TAGGED)
-    return with_secrets(documents, fit_secret_tagger(documents)).select(
+    return with_secrets(documents, fit_secret_tagger(documents), whole_matches=True).select(
         "doc_id",
         *counts.values(),
         F.sha2(describe_spans(_of_kinds(*counts)), 256).alias("base_sha256"),

@@ -30,12 +30,16 @@ PATTERNS = (
 )
 
 
-def pattern_spans(column: pa.Array) -> list[list[Span]]:
-    """The secrets that the patterns find in each text. Arrow's faster matcher first picks out the texts with any."""
+def pattern_spans(column: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """The secrets that the patterns find in each text. Arrow's faster matcher first picks out the texts with any.
+
+    With ``whole_matches`` a span covers all that its pattern matched, such as the name that a value is assigned to.
+    """
+    group = 0 if whole_matches else 1
     spans: list[list[Span]] = [[] for _ in range(len(column))]
     for pattern in PATTERNS:
         has_match = pc.match_substring_regex(column, pattern.expression).fill_null(False)
         for row in np.flatnonzero(has_match):
-            ranges = (match.span(1) for match in re.finditer(pattern.expression, column[row].as_py(), re.ASCII))
-            spans[row] += [(pattern.kind, start, end) for start, end in ranges if end - start >= pattern.min_chars]
+            matches = re.finditer(pattern.expression, column[row].as_py(), re.ASCII)
+            spans[row] += [(pattern.kind, *hit.span(group)) for hit in matches if len(hit[1]) >= pattern.min_chars]
     return spans

@@ -54,16 +54,18 @@ def fit_on_examples(examples: Sequence[Example], epochs: int = 4, seed: int = 0)
     return fit_chain(np.stack(list(token_features(texts, tokens))), tags, tokens.counts, 1 << TABLE_BITS, epochs, seed)
 
 
-def with_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
+def with_secrets(documents: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end``, in code points, of each secret in ``text``.
 
     They are ordered by start and then as in ``KINDS``. All that the patterns find are listed. The
     tagger reads every token; ``n_tagged`` counts its spans of ``MIN_TAGGED_CHARS`` or more, and those
     that no single pattern span contains are listed as ``crf``. Null and empty texts have none. Rows
-    are scanned one by one, without a shuffle.
+    are scanned one by one, without a shuffle. The span of an assignment is its value, which suits masking,
+    or with ``whole_matches`` runs from its keyword to the end of the value.
     """
     shared = documents.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
-    return TextFunction(lambda column: _scan(ChainModel(*shared.value), column), _TYPES).add_to(documents, "text")
+    function = TextFunction(lambda column: _scan(ChainModel(*shared.value), column, whole_matches), _TYPES)
+    return function.add_to(documents, "text")
 
 
 def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -100,9 +102,9 @@ def _tagged_ranges(texts: Texts, tokens: Spans, tags: np.ndarray) -> list[list[i
     return np.column_stack([rows, starts, ends])[ends - starts >= MIN_TAGGED_CHARS].tolist()
 
 
-def _scan(tagger: ChainModel, column: pa.Array) -> Fields:
+def _scan(tagger: ChainModel, column: pa.Array, whole_matches: bool) -> Fields:
     tagged = tagged_spans(tagger, column)
-    secrets = [_combined(*found) for found in zip(pattern_spans(column), tagged)]
+    secrets = [_combined(*found) for found in zip(pattern_spans(column, whole_matches), tagged)]
     return {"secrets": pa.array(secrets, _SPANS), "n_tagged": np.array([len(spans) for spans in tagged])}
 
 

@@ -1,11 +1,13 @@
 """The secret scanner. Every credential here is made up for the tests."""
 
+from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from linewise.llm.jobs import scan_secrets
 from linewise.llm.secrets.chain import INSIDE, OUTSIDE, ChainModel, expectations
 from linewise.llm.secrets.examples import planted_examples
 from linewise.llm.secrets.patterns import pattern_spans
@@ -90,3 +92,19 @@ def test_the_tagger_adds_to_the_patterns_and_masking_removes_both(spark, tagger)
     masked = "Été\nAuthorization: Bearer *\ntoken = * or postgres://app:*@db.example.com/x"
     assert rows[0].text == rows[1].text == masked
     assert [(row.secrets, row.text) for row in rows[2:]] == [([], text) for text in [harmless, *ODD_TEXTS]]
+
+
+def test_the_scan_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        "😀 PassWord\"  = 'abc.de'": (1, 0, 0, "assign:2:22"),
+        f"secret={HEX}": (1, 0, 1, "assign:0:39,hex:7:39"),
+        f"{HEX}api_key: AKIA{'B' * 16}": (1, 1, 1, "hex:0:33,assign:32:61,access:41:61"),
+        "password = short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    numbered(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(scan_secrets(spark, str(tmp_path)).collect())
+    for row, (*counts, spans) in zip(rows, cases.values(), strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == sha256(spans.encode()).hexdigest()
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("crf")) == spans
