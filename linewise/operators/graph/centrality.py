@@ -9,6 +9,7 @@ from linewise.operators.graph.reach import reach_totals
 from linewise.operators.graph.router import Router
 from linewise.operators.graph.strong_components import with_component_ends
 from linewise.relational.ordering import along, row_number
+from linewise.runtime.parallel import spread
 from linewise.runtime.scratch import materialize
 
 # With this many routes a share's standard error is at most 0.0056, and far less for small shares.
@@ -30,11 +31,13 @@ def betweenness(components: DataFrame, edges: DataFrame, sampled_routes: int = S
     # Each origin takes evenly spaced partners from a random start, so no pair is drawn twice.
     spacing = F.col("draw") * (size - 1) + F.pmod(F.xxhash64("position", "component_id"), size - 1)
     partner = (F.col("position") + 1 + F.floor(spacing / draws_per_origin)) % size
+    # Spark takes the draws to be as small as the stops that they come from. Without the hint it would broadcast them.
     pairs = (
-        numbered.where(F.col("position") < sampled_routes)
+        spread(numbered, "stop_id")
+        .where(F.col("position") < sampled_routes)
         .withColumn("draw", F.explode(F.sequence(F.lit(0), draws_per_origin - 1)))
         .select(F.col("stop_id").alias("origin"), "component_id", partner.alias("position"))
-        .join(numbered, ["component_id", "position"])
+        .join(numbered.hint("shuffle_hash"), ["component_id", "position"])
         .select("origin", F.col("stop_id").alias("destination"))
     )
     routes = Router.over(edges).between(pairs, path=True)

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from linewise.cli import BATCH_JOBS
+from linewise.operators.graph.centrality import betweenness
+from linewise.operators.graph.router import Router
 from linewise.plans.inputs import segments_of
 
 
@@ -44,3 +46,17 @@ def test_routing_joins_on_keys_only(spark, sample_dir, plan_of):
     plan = nodes(plan_of(BATCH_JOBS["route_legs"](spark, sample_dir)))
     assert plan.count("FlatMapGroupsInArrow") == 1
     assert not [node for node in plan if re.search("Cartesian|NestedLoop", node)]
+
+
+def test_the_pairs_drawn_for_betweenness_never_pass_through_the_driver(spark, plan_of, monkeypatch):
+    asked, between = [], Router.between
+
+    def recording_between(router, pairs, **options):
+        asked.append(pairs)
+        return between(router, pairs, **options)
+
+    monkeypatch.setattr(Router, "between", recording_between)
+    stops = spark.range(50).selectExpr("string(id) AS stop_id", "'0' AS component_id", "50L AS component_size")
+    betweenness(stops, spark.range(49).selectExpr("string(id) AS src", "string(id + 1) AS dst", "1L AS weight"))
+    plan = nodes(plan_of(asked[0]))
+    assert "Generate" in plan and "BroadcastExchange" not in plan
