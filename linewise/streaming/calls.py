@@ -14,13 +14,17 @@ from linewise.sources.store import Store
 from linewise.streaming.job import StreamJob
 from linewise.streaming.keyed_log import KeyedLog
 
+# For a batch with this share of all calls so far, rebuilding every trip costs a fixed multiple of its own size.
+_REBUILD_SHARE = 0.25
+
 
 class SegmentKeeper(StreamJob):
     """Keeps ``trip_segments`` equal to a rebuild from all calls so far, in whatever order they came.
 
     A late call can fall anywhere in its trip, so the calls are kept in a table rather than in per-trip
     state. A batch rebuilds the segments of just the trips that it touches, and reads only the
-    partitions of earlier calls that hold them.
+    partitions of earlier calls that hold them. A batch that brings a large share of all calls writes
+    a new snapshot instead, which spares it the lookups and its readers the superseded segments.
     """
 
     def __init__(self, output: Store, trips: DataFrame) -> None:
@@ -35,8 +39,12 @@ class SegmentKeeper(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Log the calls and replace the segments of their trips."""
-        touched, calls = self.calls.append_and_recall(batch, batch_id)
-        self.segments.update(trip_segments(calls, self.trips), cleared=touched, revision=batch_id)
+        rows = self.calls.append(batch, batch_id)
+        if self.calls.share_of(batch_id) >= _REBUILD_SHARE:
+            self.segments.replace(trip_segments(self.calls.recall_all(rows, batch_id), self.trips), revision=batch_id)
+        else:
+            touched, calls = self.calls.recall(rows, batch_id)
+            self.segments.update(trip_segments(calls, self.trips), cleared=touched, revision=batch_id)
 
     def result(self) -> DataFrame:
         """The current segments."""

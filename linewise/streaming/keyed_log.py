@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.relational.combine import union_all
+from linewise.runtime import files
 from linewise.sources.store import Store
 
 
@@ -28,15 +29,32 @@ class KeyedLog:
 
     def append_and_recall(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Return its distinct keys, and their rows from it and from all earlier batches."""
-        rows = self._write(f"rows/batch_id={batch_id}", batch, 1)
-        keys = rows.select(self.key).dropna().distinct()
-        runs = self._runs(batch_id)
-        entries = keys.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        return self.recall(self.append(batch, batch_id), batch_id)
+
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and index a batch, and return its stored rows."""
+        rows = self._write(f"rows/batch_id={batch_id}", batch, 1).drop("bucket")
+        entries = self._entries(rows, batch_id)
         _, span = self._runs(batch_id + 1)[0]
-        merged = [self._read_run(end, entries) for end, size in runs if size < span]
+        merged = [self._read_run(end, entries) for end, size in self._runs(batch_id) if size < span]
         self._write(f"index/{batch_id + 1}", union_all([entries, *merged]).drop("bucket"), span)
+        return rows
+
+    def share_of(self, batch_id: int) -> float:
+        """How much of the log's bytes a stored batch takes up."""
+        names = (f"rows/batch_id={batch_id}", "rows")
+        own, total = (files.size_in_bytes(self.folder.spark, self.folder.path(name)) for name in names)
+        return own / max(total, 1)
 
-        recalled = [rows]
+    def recall_all(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """A stored batch's ``rows`` and those of all earlier batches."""
+        logged = self.folder.spark.read.schema(rows.withColumn("batch_id", F.lit(0).cast("long")).schema)
+        return logged.parquet(self.folder.path("rows")).where(F.col("batch_id") <= batch_id).select(*rows.columns)
+
+    def recall(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The distinct keys of a stored batch's ``rows``, and their rows from it and from all earlier batches."""
+        entries, runs = self._entries(rows, batch_id), self._runs(batch_id)
+        keys, recalled = entries.select(self.key), [rows]
         if runs:
             (wanted,) = keys.agg(F.collect_set(self._bucket(runs[-1][1]))).first()
             index = union_all(
@@ -45,9 +63,12 @@ class KeyedLog:
             )
             places = index.join(keys, self.key, "left_semi").select("batch_id", self._bucket(1)).distinct().collect()
             paths = [self.folder.path(f"rows/batch_id={earlier}/bucket={bucket}") for earlier, bucket in places]
-            recalled += [self.folder.spark.read.schema(batch.schema).parquet(*paths)] if paths else []
+            recalled += [self.folder.spark.read.schema(rows.schema).parquet(*paths)] if paths else []
         return keys, union_all(recalled).drop("bucket").join(keys, self.key, "left_semi")
 
+    def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.select(self.key).dropna().distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+
     def _runs(self, batches: int) -> list[tuple[int, int]]:
         """The runs that cover so many batches, newest first: after how many each ends, and how many it spans."""
         runs, span = [], 1
@@ -63,7 +84,8 @@ class KeyedLog:
 
     def _write(self, name: str, rows: DataFrame, span: int) -> DataFrame:
         bucketed = rows.withColumn("bucket", self._bucket(span)).hint("rebalance", "bucket")
-        return self.folder.write(name, bucketed, "bucket")
+        # Rows in key order take far less room, on disk and in every later shuffle.
+        return self.folder.write(name, bucketed.sortWithinPartitions("bucket", self.key), "bucket")
 
     def _read_run(self, end: int, entries: DataFrame) -> DataFrame:
         schema = entries.withColumn("bucket", self._bucket(1)).schema

@@ -61,6 +61,15 @@ def test_a_late_call_withdraws_the_segment_that_skipped_it(spark, output, follow
     assert_same_rows([(*row[:3], row[5]) for row in final], repaired)
 
 
+@pytest.mark.parametrize(("other_calls", "kind"), [(0, "snapshot"), (20_000, "changes")])
+def test_only_a_large_share_of_all_calls_rebuilds_the_segments(spark, output, follow, other_calls, kind):
+    trips = table(spark, "trips", [*TRIPS, ("v0", "R")])
+    first = [*FIRST_CALLS, *[(f"v{number % 500}", f"stop {number}", number) for number in range(other_calls)]]
+    _, final = follow(SegmentKeeper(output, trips), "stop_times", first, LATE_CALLS)
+    assert_same_rows(final, trip_segments(table(spark, "stop_times", first + LATE_CALLS), trips))
+    assert output.has(f"trip_segments/0000000001-{kind}")
+
+
 def test_a_small_late_batch_reads_only_the_partitions_of_its_own_keys(spark, output):
     log = KeyedLog(output, "key", buckets=4, fan_in=2)
     for batch_id, keys in enumerate([range(40), range(40, 80), range(0), range(80, 120), range(40)]):
