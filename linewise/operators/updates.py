@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.network import PAIR, travel_edges
 from linewise.operators.segments import SEGMENT_COLUMNS, trip_segments
-from linewise.relational.combine import union_all
+from linewise.relational.combine import sieved_semi_join, union_all
 from linewise.runtime.scratch import materialize
 
 CALL_KEY = ("trip_id", "stop_sequence")
@@ -58,7 +58,7 @@ def apply_updates(stop_times: DataFrame, winners: DataFrame) -> DataFrame:
 def corrected_segments(stop_times: DataFrame, trips: DataFrame, winners: DataFrame) -> DataFrame:
     """All segments of the trips that the winners touch, after the update. Other trips are not shuffled."""
     touched = winners.select("trip_id").distinct()
-    return trip_segments(apply_updates(stop_times.join(touched, "trip_id", "left_semi"), winners), trips)
+    return trip_segments(apply_updates(sieved_semi_join(stop_times, touched, ["trip_id"]), winners), trips)
 
 
 def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def changes_by_updates(stop_times: DataFrame, trips: DataFrame, winners: DataFrame) -> DataFrame:
     """The ``segment_changes`` that the winners make, from the calls of the trips that they touch alone."""
-    calls = materialize(stop_times.join(winners, "trip_id", "left_semi"))
+    calls = materialize(sieved_semi_join(stop_times, winners, ["trip_id"]))
     return segment_changes(trip_segments(calls, trips), trip_segments(apply_updates(calls, winners), trips))
 
 

@@ -10,7 +10,7 @@ from linewise.operators.network import PAIR, network_of_rides, travel_edges
 from linewise.operators.routing import changed_journeys
 from linewise.operators.updates import CALL_KEY, CALL_VALUES
 from linewise.plans.inputs import calls_of, requests_of, segments_of
-from linewise.relational.combine import changed_rows
+from linewise.relational.combine import changed_rows, sieved_semi_join
 from linewise.runtime.scratch import materialize, materialize_measured
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.store import Store
@@ -84,7 +84,7 @@ def _correct_segments(segments: KeyedTable, data_dir: str) -> DataFrame:
     spark = segments.folder.spark
     trips, winners = read_table(spark, data_dir, "trips"), _winners(spark, data_dir)
     touched = winners.select("trip_id").distinct()
-    before = segments.read().join(touched, "trip_id", "left_semi")
+    before = sieved_semi_join(segments.read(), touched, ["trip_id"])
     after = materialize(updates.corrected_segments(calls_of(spark, data_dir), trips, winners))
     segments.update(after, cleared=touched)
     return updates.segment_changes(before, after)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from linewise.runtime import limits
 from linewise.runtime.parallel import task_count
 
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 19
+
 
 def small_table(spark: SparkSession, rows: list[dict], schema: str | None = None) -> DataFrame:
     """A few figures as a DataFrame. Going through Arrow spares the Python tasks that a list would start."""
@@ -30,6 +33,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of ``rows``, those whose keys may be among the ``wanted`` and those whose keys are not.
+
+    Only a bitmap of the wanted keys' hashes is broadcast. The keys must have the same types in both tables.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * _SIEVE_WORDS)).cast("int")
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+
+
+def sieved_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact semi-join that shuffles few rows besides those it keeps, even if ``wanted`` cannot be broadcast."""
+    return sieved(rows, wanted, keys)[0].join(wanted, list(keys), "left_semi")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner many-to-many join that divides crowded keys among tasks.
 

@@ -1,6 +1,7 @@
 """Comparing results as multisets of plain tuples."""
 
 import math
+import re
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -66,3 +67,11 @@ def _same_value(actual, expected):
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-6) or math.isnan(actual) and math.isnan(expected)
     return actual == expected
+
+
+def most_shuffled_rows(frame, capsys):
+    """Run a frame and return the number of rows in its largest shuffle."""
+    frame.collect()
+    frame.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*?rowCount=([^)]+)\)", capsys.readouterr().out)
+    return max(map(float, counts))
