@@ -7,7 +7,8 @@ are dropped. A quote that is never closed ends with the file's last line.
 
 Whether a line end lies inside a field depends on all lines before it. But each line, and likewise
 each block of lines, only maps the state at its start to that at its end. Those maps are composed
-within blocks and then across them, so no task has to read a whole file.
+within blocks and then across them, so no task has to read a whole file. Only the short *stretches* of
+lines that hold a part of a multi-line record are shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from linewise.functions.text import field_at
 from linewise.relational.ordering import RunningTotal, along
-from linewise.runtime.scratch import materialize
+from linewise.runtime.scratch import materialize, materialize_measured
 
 # A line's file, a number that orders the file's blocks of lines, and one that orders the lines of a block.
 LINE_KEY = ["file", "block", "number"]
 
+_STRETCH_LINES = 256
+
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _CLOSED_FIELDS = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+'
 _ENDS_INSIDE = rf'\A{_CLOSED_FIELDS}"{_QUOTED_TEXT}\z'
@@ -45,24 +48,45 @@ def parse_lines(lines: DataFrame) -> DataFrame | None:
 
     Of columns with the same name the first counts.
     """
-    records = lines if lines.where(_ends_inside(F.col("line"))).isEmpty() else materialize(_joined(lines))
     record = F.regexp_replace("line", r"\r\z", "")
-    records = records.where(record != "").select(*LINE_KEY, _fields(record).alias("fields"))
+    records, fields = _records(lines).where(~F.col("line").isin("", "\r")), _fields(record).alias("fields")
 
     first = F.min(F.struct("block", "number")).alias("first")
     headers = materialize(records.groupBy("file").agg(first).select("file", "first.*"))
-    spellings = records.join(headers, LINE_KEY, "left_semi").select("fields").distinct().take(2)
+    spellings = records.join(headers, LINE_KEY, "left_semi").select(fields).distinct().take(2)
     if len(spellings) > 1:
         raise UnreadableCsvError(f"One table has the headers {spellings[0].fields} and {spellings[1].fields}")
     if not spellings:
         return None
     names = spellings[0].fields
     columns = [field_at(F.col("fields"), names.index(name)).alias(name or "unnamed") for name in dict.fromkeys(names)]
-    return records.join(headers, LINE_KEY, "left_anti").select(*columns)
+    return records.join(headers, LINE_KEY, "left_anti").select(fields).select(*columns)
+
 
+def _records(lines: DataFrame) -> DataFrame:
+    """One ``line`` per record.
 
-def _ends_inside(line: Column) -> Column:
-    return line.contains('"') & line.rlike(_ENDS_INSIDE)
+    A stretch in which no line opens a field is a single step, whatever the order of its lines: it ends
+    inside a field only if it begins there and no line closes it. If it begins outside, its lines are records.
+    """
+    lines = lines.withColumn("stretch", F.xxhash64("file", "block", F.expr(f"number DIV {_STRETCH_LINES}")))
+    summary = {"number": F.min, "from_outside": F.bool_or, "from_inside": F.bool_and}
+    stretches = _with_ends(lines).groupBy("file", "block", "stretch")
+    stretches = stretches.agg(*[aggregate(name).alias(name) for name, aggregate in summary.items()])
+    stretches, has_breaks = materialize_measured(stretches, F.bool_or("from_outside"))
+    if not has_breaks:
+        return lines
+    opening = lines.join(materialize(stretches.where("from_outside").select("stretch")), "stretch", "left_semi")
+    steps = _with_ends(opening).select(*stretches.columns).union(stretches.where("not from_outside"))
+    broken = materialize(_marked(steps).where("is_fragment").select("stretch").distinct())
+    joined = materialize(_joined(lines.join(broken, "stretch", "left_semi")))
+    return lines.join(broken, "stretch", "left_anti").select(*LINE_KEY, "line").union(joined)
+
+
+def _with_ends(lines: DataFrame) -> DataFrame:
+    has_quote = F.col("line").contains('"')
+    opens, stays_open = (text.rlike(_ENDS_INSIDE) for text in (F.col("line"), F.concat(F.lit('"'), "line")))
+    return lines.withColumns({"from_outside": has_quote & opens, "from_inside": ~has_quote | stays_open})
 
 
 def _fields(record: Column) -> Column:
@@ -71,21 +95,23 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """The lines with those of each multi-line record joined into the first."""
+def _marked(lines: DataFrame) -> DataFrame:
+    """Add to each step whether it ``is_fragment`` of a multi-line record, and the number of records it ``starts``."""
     in_block = Window.partitionBy("file", "block").orderBy("number")
     in_file = Window.partitionBy("file").orderBy("block")
-    ends = {"from_outside": F.col("line"), "from_inside": F.concat(F.lit('"'), "line")}
-    lines = _composed(lines.withColumns({name: _ends_inside(line) for name, line in ends.items()}), in_block)
+    lines, ends = _composed(lines, in_block), ("from_outside", "from_inside")
     blocks = lines.groupBy("file", "block").agg(*[F.max_by(name, "number").alias(name) for name in ends])
     entered_inside = F.lag("from_outside", default=False).over(in_file).alias("entered_inside")
     lines = lines.join(_composed(blocks, in_file).select("file", "block", entered_inside), ["file", "block"])
 
     is_open = F.when(F.col("entered_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
     continues = F.coalesce(F.lag(is_open).over(in_block), "entered_inside")
-    marks = [(is_open | continues).alias("is_fragment"), (~continues).cast("int").alias("starts")]
-    lines = materialize(lines.select(*LINE_KEY, "line", *marks))
+    return lines.withColumns({"is_fragment": is_open | continues, "starts": (~continues).cast("int")})
+
 
+def _joined(lines: DataFrame) -> DataFrame:
+    """The lines with those of each multi-line record joined into the first."""
+    lines = materialize(_marked(_with_ends(lines)).select(*LINE_KEY, "line", "is_fragment", "starts"))
     fragments = along(lines.where("is_fragment"), ["file"], ["block", "number"], {"record": RunningTotal("starts")})
     parts = F.sort_array(F.collect_list(F.struct("block", "number", "line")))
     record = F.array_join(parts["line"], "\n")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linewise.runtime import limits
 from linewise.runtime.scratch import materialize
+from linewise.sources import csv_records
 from linewise.sources.archives import text_blocks
 from linewise.sources.csv_feed import UnreadableFeedError, read_feed
 from linewise.sources.csv_files import read_written_csv, write_csv
@@ -103,3 +104,23 @@ def test_several_tasks_parse_one_member_of_a_zip_file(spark, tmp_path):
         calls = read_feed(spark, str(tmp_path / "feed.zip"))["stop_times"]
     assert_same_rows(calls, rows)
     assert calls.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("split_bytes", [5_000, 1 << 20])
+def test_only_the_lines_around_a_multi_line_record_are_written_again(spark, tmp_path, monkeypatch, split_bytes):
+    records = [(str(number), 'say "hi", twice' if number % 7 else "plain") for number in range(10_000)]
+    records[4_000] = ("long", "\n".join(["looks,like a record"] * 1_000))
+    with open(tmp_path / "table.txt", "w", newline="") as file:
+        csv.writer(file).writerows([("a", "b"), *records])
+    sizes = []
+
+    def counting_materialize(frame):
+        table = materialize(frame)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(csv_records, "materialize", counting_materialize)
+    with configured(spark, {SPLIT_BYTES: split_bytes}):
+        table = read_csv(spark, str(tmp_path / "table.txt"))
+    assert_same_rows(table, records)
+    assert sizes[0] == 11_000 and max(sizes[1:]) < 2_000
