@@ -81,8 +81,8 @@ def affected_pairs(changes: DataFrame) -> DataFrame:
 
 def recomputed_edges(segments: DataFrame, pairs: DataFrame) -> DataFrame:
     """The travel edges of only some pairs. A minimum cannot be undone, so all their segments are read."""
-    ends = ["from_stop_id", "to_stop_id"]
-    return travel_edges(segments.join(pairs.toDF(*ends), ends, "left_semi"))
+    # Corrections hit the busy pairs, which hold most segments, so these are reduced before the join.
+    return travel_edges(segments).join(pairs.toDF(*PAIR), list(PAIR), "left_semi")
 
 
 def edges_before_and_after(stop_times: DataFrame, trips: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.relational.combine import sieved
 from linewise.runtime import files
 from linewise.runtime.scratch import materialize
 from linewise.sources.store import MissingTableError, Store
@@ -52,7 +53,9 @@ class KeyedTable:
             changes = self.folder.spark.read.schema(rows.schema).parquet(*paths[:-1])
             newest = changes.groupBy(*self.keys).agg(F.max("_revision").alias("_newest"))
             is_current = F.col("_newest").isNull() | (F.col("_newest") == F.col("_revision"))
-            rows = rows.join(newest, list(self.keys), "left").where(is_current).select(*rows.columns)
+            doubtful, untouched = sieved(rows, changes, self.keys)
+            current = doubtful.join(newest, list(self.keys), "left").where(is_current).select(*rows.columns)
+            rows = untouched.union(current)
         return rows.where(~F.col("_is_marker")).drop("_revision", "_is_marker")
 
     def replace(self, rows: DataFrame, revision: int | None = None) -> None:

@@ -4,6 +4,8 @@ import pytest
 
 from linewise.operators import updates
 from linewise.relational import combine
+from linewise.sources.keyed_table import KeyedTable
+from linewise.sources.store import Store
 from tests.support.compare import assert_same_rows, most_shuffled_rows
 from tests.support.inputs import configured
 
@@ -31,3 +33,13 @@ def test_only_the_calls_of_corrected_trips_are_shuffled(spark, capsys):
     winners = spark.createDataFrame(calls.take(1), calls.schema).selectExpr("*", "true AS is_deleted")
     segments = updates.corrected_segments(calls, trips, winners)
     assert most_shuffled_rows(segments, capsys) <= 100 and segments.count() == 18
+
+
+def test_edges_are_recomputed_without_shuffling_the_stored_segments(spark, tmp_path, capsys):
+    ride = ["id trip_id", "'A' from_stop_id", "'B' to_stop_id", "'R' route_id", "60 + id duration_sec"]
+    segments = KeyedTable(Store(spark, str(tmp_path)), ("trip_id",))
+    segments.replace(spark.range(2_000).selectExpr(*ride))
+    segments.update(spark.range(5, 6).selectExpr(*ride), cleared=spark.range(2).toDF("trip_id"))
+    edges = updates.recomputed_edges(segments.read(), spark.createDataFrame([("A", "B")], "src string, dst string"))
+    assert most_shuffled_rows(edges, capsys) < 100
+    assert_same_rows(edges, [("A", "B", 62, "R", 1_998)])
