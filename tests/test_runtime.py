@@ -1,9 +1,10 @@
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from linewise.runtime import files, limits
-from linewise.runtime.parallel import concurrently
+from linewise.runtime.parallel import concurrently, small_jobs_at_once
 from linewise.runtime.scratch import (
     materialize,
     materialize_measured,
@@ -58,3 +59,9 @@ def test_only_the_outcome_of_a_step_stays_in_scratch_space(spark):
     outcome = materialize_outcome(spark, steps)
     assert outcome.count() == 2
     assert not any(files.exists(spark, path) for path in passed[0].inputFiles())
+
+
+def test_small_jobs_fill_a_large_cluster(spark):
+    cluster, together = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12)), Barrier(24, timeout=30)
+    places = concurrently(spark, lambda _: together.wait(), range(24), small_jobs_at_once(cluster))
+    assert sorted(places.values()) == list(range(24))
