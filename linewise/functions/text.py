@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,11 +47,26 @@ def is_missing(value: Column, data_type: str = "string") -> Column:
 
 def csv_record(fields: Column) -> Column:
     """An array of text as one CSV record, for tables whose columns are only known from the data."""
+    return _never_empty(F.array_join(F.transform(fields, _quoted), ",", ""))
+
+
+def csv_row(dtypes: Sequence[tuple[str, str]]) -> Column:
+    """The ``csv_record`` of columns whose names and types are known, in a form that Spark compiles."""
+
+    def field(name: str, data_type: str) -> Column:
+        text = column_named(name).cast("string")
+        return F.coalesce(text if data_type in _NUMBER_PATTERNS else _quoted(text), F.lit(""))
+
+    fields = [field(*column) for column in dtypes]
+    return _never_empty(fields[0]) if len(fields) == 1 else F.concat_ws(",", *fields)
+
+
+def _quoted(field: Column) -> Column:
+    needs_quotes = field.contains('"') | field.contains(",") | field.contains("\r") | field.contains("\n")
+    wrapped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, wrapped).otherwise(field)
 
-    def quoted(field: Column) -> Column:
-        wrapped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[",\r\n]'), wrapped).otherwise(field)
 
-    record = F.array_join(F.transform(fields, quoted), ",", "")
-    # Readers skip empty lines, so a lone empty field has to be quoted to stay a row.
+def _never_empty(record: Column) -> Column:
+    """Readers skip empty lines, so a lone empty field has to be quoted to stay a row."""
     return F.coalesce(F.nullif(record, F.lit("")), F.lit('""'))

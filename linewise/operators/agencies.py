@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.runtime.parallel import concurrently
 from linewise.runtime.scratch import materialize
 
 # The columns that ``agency_feeds`` adds: whose feed a row is in, and whether it is in another feed too.
@@ -14,7 +15,7 @@ FEED, IS_SHARED = "_feed", "_is_shared"
 
 
 def agency_feeds(feed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table's rows, once for every agency that needs them.
+    """Each table's rows, stored once for every agency that needs them.
 
     An agency needs its routes, their trips, and those trips' calls and services; the stations called
     at, with all their platforms and entrances; and the transfers between all those stops. Membership
@@ -23,7 +24,8 @@ def agency_feeds(feed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     routes = _members(feed["routes"].select(F.col("agency_id").alias(FEED), "route_id"))
     trips = materialize(feed["trips"].select("route_id", "trip_id", "service_id").join(routes, "route_id"))
     trip_ids, services = (_members(trips.select(FEED, key)) for key in ("trip_id", "service_id"))
-    called = _members(feed["stop_times"].select("trip_id", "stop_id").join(trip_ids, "trip_id").select(FEED, "stop_id"))
+    calls = materialize(feed["stop_times"].join(trip_ids, "trip_id"))
+    called = _members(calls.select(FEED, "stop_id"))
 
     stops = feed["stops"].select("stop_id", "parent_station")
     station = F.coalesce("parent_station", "stop_id").alias("station")
@@ -36,9 +38,13 @@ def agency_feeds(feed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     walks = walks.join(ends.toDF(FEED, "from_stop_id"), "from_stop_id")
     walks = _members(walks.join(ends.toDF(FEED, "to_stop_id"), [FEED, "to_stop_id"], "left_semi"))
 
-    members = {"routes": routes, "trips": routes, "stop_times": trip_ids, "stops": included, "transfers": walks}
+    members = {"routes": routes, "trips": routes, "stops": included, "transfers": walks}
     members |= dict.fromkeys(["calendar", "calendar_dates"], services)
-    return {name: feed[name].join(members[name], _key(members[name])) for name in feed}
+
+    def divide(name: str) -> DataFrame:
+        return calls if name == "stop_times" else materialize(feed[name].join(members[name], _key(members[name])))
+
+    return concurrently(calls.sparkSession, divide, feed)
 
 
 def _members(keys: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.functions.text import column_named, csv_record
+from linewise.functions.text import column_named, csv_record, csv_row, is_missing
 from linewise.operators.agencies import FEED, IS_SHARED, agency_feeds
-from linewise.relational.combine import union_all
-from linewise.runtime.parallel import concurrently, task_count
-from linewise.runtime.scratch import materialize
+from linewise.relational.combine import as_lookup, union_all
+from linewise.runtime.parallel import task_count
+from linewise.runtime.scratch import materialize_measured
+from linewise.runtime.session import default_setting
 from linewise.sources.csv_files import ROWS_PER_FILE, read_written_csv
 from linewise.sources.named_files import write_named_files
 from linewise.sources.schemas import FEED_TABLES, TABLE_SUFFIX, schema_of
@@ -20,6 +21,9 @@ __all__ = ["export_agency_feeds"]
 
 _TABLE = ["agency_id", "table_name"]
 
+# Left to itself, Spark starts a task for every agency's folder each time it looks for a table's files.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def export_agency_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one self-contained CSV feed per operator, and count what the files of each table hold.
@@ -30,17 +34,18 @@ def export_agency_feeds(spark: SparkSession, data_dir: str, output_dir: str | No
     empty_feed = {name: spark.createDataFrame([], schema_of(name)) for name in FEED_TABLES}
     feed = empty_feed | read_parquet_feed(spark, data_dir)
     output, divided = Store.at(spark, output_dir), agency_feeds(feed)
-    records = concurrently(spark, lambda name: materialize(_records(name, feed[name], divided[name])), feed)
-    records = union_all(records.values())
+    records = union_all(_records(name, feed[name], divided[name]) for name in feed)
 
     agencies = feed["routes"].select("agency_id").dropna().distinct()
     tables = agencies.withColumn("table_name", F.explode(F.lit(list(feed))))
     counts = records.groupBy(*_TABLE).agg(F.count("*").alias("rows"), F.count_if(IS_SHARED).alias("shared_rows"))
     file_count = F.greatest(F.ceil(F.col("rows") / ROWS_PER_FILE), F.lit(1)).alias("files")
-    tables = materialize(tables.join(counts, _TABLE, "left").select(*_TABLE, "shared_rows", file_count))
-    listing = write_named_files(_pieces(feed, tables, records), output, "feeds")
+    tables = tables.join(counts, _TABLE, "left").select(*_TABLE, "rows", "shared_rows", file_count)
+    tables, record_count = materialize_measured(tables, F.zeroifnull(F.sum("rows")))
+    listing = write_named_files(_pieces(feed, tables, records, record_count), output, "feeds")
 
-    measured = union_all(_measure_files(output, name, table) for name, table in feed.items())
+    with default_setting(spark, _LISTING_TASKS, task_count(spark)):
+        measured = union_all(_measure_files(output, name, table) for name, table in feed.items())
     figures = ("row_count", "empty_fields", "total_chars")
     written = (
         listing.select("note.*", F.substring_index("path", "/", -1).alias("file_name"))
@@ -52,24 +57,26 @@ def export_agency_feeds(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _records(name: str, table: DataFrame, divided: DataFrame) -> DataFrame:
-    record = csv_record(F.array(*[column_named(column).cast("string") for column in table.columns]))
-    return divided.select(FEED, F.lit(name), IS_SHARED, record).toDF(*_TABLE, IS_SHARED, "record")
+    return divided.select(FEED, F.lit(name), IS_SHARED, csv_row(table.dtypes)).toDF(*_TABLE, IS_SHARED, "record")
 
 
-def _pieces(feed: dict[str, DataFrame], tables: DataFrame, records: DataFrame) -> DataFrame:
+def _pieces(feed: dict[str, DataFrame], tables: DataFrame, records: DataFrame, record_count: int) -> DataFrame:
     """Every file's header followed by its records. No two files have the same name, even in different folders."""
     columns = F.create_map(*[F.lit(item) for name, table in feed.items() for item in (name, table.columns)])
     headers = tables.withColumn("file", F.explode(F.sequence(F.lit(0), F.col("files") - 1))).withColumns(
         {"record": csv_record(columns[F.col("table_name")]), "note": F.struct(*_TABLE)}
     )
-    rows = records.join(tables, _TABLE).withColumn("file", F.pmod(F.xxhash64("record"), F.col("files")))
+    full_files = record_count // ROWS_PER_FILE
+    large = as_lookup(tables.where(F.col("files") > 1), full_files)
+    file = F.zeroifnull(F.pmod(F.xxhash64("record"), F.col("files")))
     file_name = F.format_string("%s-%s-%d.csv", "table_name", F.md5("agency_id"), "file")
+    names = F.array("agency_id", F.concat("table_name", F.lit(TABLE_SUFFIX)), file_name)
     return (
-        union_all([headers, rows])
-        .repartition(task_count(tables.sparkSession), *_TABLE, "file")
+        union_all([headers, records.join(large, _TABLE, "left").withColumn("file", file)])
+        .repartition(max(task_count(tables.sparkSession), full_files), *_TABLE, "file")
         .sortWithinPartitions(*_TABLE, "file", F.isnull("note"))
         .select(
-            F.array("agency_id", F.concat("table_name", F.lit(TABLE_SUFFIX)), file_name).alias("names"),
+            F.when(F.isnotnull("note"), names).otherwise(F.array()).alias("names"),
             F.concat("record", F.lit("\n")).alias("text"),
             "note",
         )
@@ -79,10 +86,10 @@ def _pieces(feed: dict[str, DataFrame], tables: DataFrame, records: DataFrame) -
 def _measure_files(output: Store, name: str, table: DataFrame) -> DataFrame:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": f"{name}-*.csv"}
     rows = read_written_csv(output.spark, output.path("feeds"), table.columns, **options)
-    fields = F.array_compact(F.array(*[F.nullif(column_named(column), F.lit("")) for column in table.columns]))
+    empty_fields = sum(is_missing(column_named(column)).cast("int") for column in table.columns)
     texts = F.concat_ws("", *[column_named(column) for column, kind in table.dtypes if kind == "string"])
     return rows.groupBy(rows.metadataColumn("_metadata")["file_name"].alias("file_name")).agg(
         F.count("*").alias("row_count"),
-        F.sum(len(table.columns) - F.array_size(fields)).alias("empty_fields"),
+        F.sum(empty_fields).alias("empty_fields"),
         F.sum(F.length(texts)).alias("total_chars"),
     )

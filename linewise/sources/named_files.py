@@ -11,6 +11,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,37 +30,48 @@ def write_named_files(pieces: DataFrame, store: Store, table: str) -> DataFrame:
     """Replace a table with a listing of files, which are written into subfolders of it, and return the listing.
 
     Consecutive rows with the same ``names``, an array of folder names and a file name, are the pieces of
-    ``text`` of one file; a row without names writes nothing. Names are percent-encoded, so whatever they
-    contain, the file lies below the table's folder. Each non-null ``note`` is listed with its file's ``path``.
+    ``text`` of one file. An empty array stands for the names of the row before, and a row with null names
+    writes nothing. Names are percent-encoded, so whatever they contain, the file lies below the table's
+    folder. Each non-null ``note`` is listed with its file's ``path``.
     """
     root_uri = files.qualified_uri(store.spark, store.path(table)).replace("s3a://", "s3://", 1)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
-        for names, runs in groupby(_runs(batches), key=lambda run: run["names"][0].as_py()):
+        for names, runs in groupby(_runs(batches), key=itemgetter(0)):
             if names is None:
-                yield from (_listed(run, None) for run in runs)
+                yield from (_listed(run, None) for _, run in runs)
                 continue
             *folders, name = map(_safe_name, names)
             folder = "/".join([base, *folders])
             unfinished = f"{folder}/.{uuid.uuid4().hex}"
             file_system.create_dir(folder)
             with file_system.open_output_stream(unfinished, compression=None) as file:
-                for run in runs:
-                    file.write(b"".join(run["text"].to_pylist()))
+                for _, run in runs:
+                    file.write(joined_bytes(run["text"]))
                     yield _listed(run, "/".join([*folders, name]))
             file_system.move(unfinished, f"{folder}/{name}")
 
-    rows = pieces.select(F.to_json("names").alias("key"), "names", F.col("text").cast("binary"), "note")
+    key = F.when(F.array_size("names") == 0, "").otherwise(F.to_json("names"))
+    rows = pieces.select(key.alias("key"), "names", F.col("text").cast("binary"), "note")
     listing = rows.mapInArrow(write_partition, pieces.select("note").schema.toNullable().add("path", "string"))
     replacing(listing).parquet(store.path(table))
     return store.spark.read.schema(listing.schema).parquet(f"{store.path(table)}/part-*.parquet")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def joined_bytes(pieces: pa.Array) -> pa.Buffer:
+    """The values of a binary array one after the other, without making a Python object of each."""
+    together = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+    return pc.binary_join(together, pa.scalar(b"", pieces.type))[0].as_buffer()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str] | None, pa.RecordBatch]]:
+    names = None
     for batch in batches:
-        ends = pc.run_end_encode(batch["key"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+        for start, end in pairwise([0, *pc.run_end_encode(batch["key"]).run_ends.to_pylist()]):
+            if (own := batch["names"][start].as_py()) != []:
+                names = own
+            yield names, batch[start:end]
 
 
 def _listed(run: pa.RecordBatch, path: str | None) -> pa.RecordBatch:
