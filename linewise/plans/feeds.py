@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linewise.functions.dates import DATE_MARKER
+from linewise.functions.text import column_named
 from linewise.operators import cleaning
 from linewise.operators.segments import preview, trip_segments, with_service_seconds
 from linewise.plans.inputs import calls_of, segments_of
@@ -84,9 +85,14 @@ def ingest_feed(
     from the output itself; ``value_total`` sums the lengths of text and the values of integers.
     """
     feed, output = read_feed(spark, feed_path, missing_words), Store.at(spark, output_dir)
-    feed = concurrently(spark, lambda name: materialize(feed[name]), feed)
     cleaned, store = output.section("cleaned"), output.section("store")
     segments = build_store(feed, store)
+
+    def parsed(name: str) -> DataFrame:
+        table = store.read(name) if name in STORED_TABLES else materialize(feed[name])
+        return table.select(*map(column_named, feed[name].columns))
+
+    feed = concurrently(spark, parsed, feed)
     output.write("high_missing", clean_feed(feed, cleaned).where("high_missing"))
 
     written = {

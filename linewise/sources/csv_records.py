@@ -48,8 +48,9 @@ def parse_lines(lines: DataFrame) -> DataFrame | None:
 
     Of columns with the same name the first counts.
     """
-    record = F.regexp_replace("line", r"\r\z", "")
-    records, fields = _records(lines).where(~F.col("line").isin("", "\r")), _fields(record).alias("fields")
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+    records, fields = _records(lines).where(~line.isin("", "\r")), _fields(record).alias("fields")
 
     first = F.min(F.struct("block", "number")).alias("first")
     headers = materialize(records.groupBy("file").agg(first).select("file", "first.*"))
