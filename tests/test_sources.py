@@ -14,7 +14,7 @@ from linewise.plans.exports_sql import AGENCY_FEED_SIZES
 from linewise.plans.feeds import build_store, load_csv_feed
 from linewise.plans.quality import quarantine_bad_calls
 from linewise.plans.routes import route_from_store
-from linewise.sources import archives, csv_feed
+from linewise.sources import archives, csv_feed, named_files
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.named_files import write_named_files
 from linewise.sources.schemas import FEED_TABLES
@@ -116,6 +116,18 @@ def test_any_name_makes_a_file_of_its_own(spark, tmp_path):
     assert all((root / row.path).resolve().parent.parent == root for row in listing)
 
 
+def test_a_writing_task_holds_few_of_its_pieces_at_a_time(spark, tmp_path, monkeypatch):
+    oversized, runs = spark.sparkContext.accumulator(0), named_files._runs
+
+    def measured_runs(batches):
+        return runs(oversized.add(int(batch.nbytes > 4 << 20)) or batch for batch in batches)
+
+    monkeypatch.setattr(named_files, "_runs", measured_runs)
+    pieces = spark.range(0, 200, 1, 1).selectExpr("array('d', 'f') AS names", "space(100000) AS text", "id AS note")
+    write_named_files(pieces, Store(spark, str(tmp_path)), "files")
+    assert (oversized.value, (tmp_path / "files" / "d" / "f").stat().st_size) == (0, 20_000_000)
+
+
 def test_cleaning_unpacks_each_archive_once(spark, dirty_dir, monkeypatch):
     opened, open_if_intact = spark.sparkContext.accumulator(0), archives._open_if_intact
     monkeypatch.setattr(archives, "_open_if_intact", lambda content: opened.add(1) or open_if_intact(content))
