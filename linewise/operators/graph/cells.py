@@ -44,6 +44,9 @@ class Cells:
     if it is the cell's only gate, and ``is_closed`` if the cell has none. ``node_count`` is the size of the
     cell, or null if all cells are known to be small. A *through cell* has more than one gate. ``margins`` may
     hold copies of other cells' links that each ``cell`` borrows.
+
+    If there are gates, members also have the ``district`` that their cell is a part of, and ``is_entrance``
+    if the node is the only one that this district shares with others.
     """
 
     links: DataFrame

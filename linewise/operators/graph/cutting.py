@@ -5,7 +5,7 @@ for any cut but fast for one with few gates, so the graph is cut only as far as
 
 1. Each connected component is a cell without gates. Tiny ones share a cell.
 2. A large component is taken apart at its hubs. A city that hangs on a hub then has that hub as its only gate.
-3. A piece that is still too large is split into neighbourhoods.
+3. A piece that is still too large is split into neighbourhoods. Together they remain one *district*.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linewise.functions.paths import steps_of
 from linewise.operators.graph.cells import Cells
 from linewise.operators.graph.components import connected_labels, neighbourhoods
+from linewise.relational.combine import as_lookup
 from linewise.relational.ordering import RunningTotal, along
 from linewise.runtime import limits
 from linewise.runtime.scratch import materialize, materialize_measured
@@ -50,7 +51,8 @@ class Cutter:
         pieces = components if fill <= 1 else _refined(components, self._fill > 1, self._between_hubs)
         if pieces is components:
             return self._closed_cells(components)
-        return self._gated_cells(_refined(pieces, F.sum(self.size) > self.capacity, self._by_neighbourhood))
+        districts = pieces.withColumn("district", F.col("cell"))
+        return self._gated_cells(_refined(districts, F.sum(self.size) > self.capacity, self._by_neighbourhood))
 
     @property
     def _fill(self) -> Column:
@@ -86,8 +88,8 @@ class Cutter:
     def _adjacent(self, links: DataFrame) -> DataFrame:
         return links.select(F.inline(steps_of(self.stops)))
 
-    def _memberships(self, links: DataFrame) -> DataFrame:
-        return links.select(F.explode(self.stops).alias("node"), "cell").distinct()
+    def _memberships(self, links: DataFrame, *columns: str) -> DataFrame:
+        return links.select(F.explode(self.stops).alias("node"), "cell", *columns).distinct()
 
     def _closed_cells(self, links: DataFrame) -> Cells:
         flags = {"is_gate": F.lit(False), "is_dead_end": F.lit(False), "is_closed": F.lit(True)}
@@ -95,24 +97,34 @@ class Cutter:
         return Cells(links, members)
 
     def _gated_cells(self, links: DataFrame) -> Cells:
-        memberships = self._memberships(links)
-        members = memberships.join(memberships.groupBy("node").agg((F.count("*") > 1).alias("is_gate")), "node")
+        memberships = materialize(self._memberships(links, "district"))
+        is_border = F.min("district") != F.max("district")
+        nodes = memberships.groupBy("node").agg((F.count("*") > 1).alias("is_gate"), is_border.alias("is_border"))
+        members = memberships.join(nodes, "node")
         counts = members.groupBy("cell").agg(F.count("*").alias("node_count"), F.count_if("is_gate").alias("gates"))
-        flags = {"is_dead_end": F.col("is_gate") & (F.col("gates") == 1), "is_closed": F.col("gates") == 0}
-        kinds = F.array(F.bool_or("is_gate"), F.bool_or(F.col("gates") > 1))
-        members, found = materialize_measured(members.join(counts, "cell").withColumns(flags), kinds)
-        return Cells(links, members, has_gates=found[0], has_through_cells=found[1])
+        borders = members.where("is_border").groupBy("district").agg(F.count_distinct("node").alias("borders"))
+        flags = {
+            "is_dead_end": F.col("is_gate") & (F.col("gates") == 1),
+            "is_closed": F.col("gates") == 0,
+            "is_entrance": F.col("is_border") & (F.col("borders") == 1),
+        }
+        members = members.join(counts, "cell").join(borders, "district", "left").withColumns(flags)
+        members, found = materialize_measured(members, F.array(F.bool_or("is_gate"), F.bool_or(F.col("gates") > 1)))
+        return Cells(links.drop("district"), members, has_gates=found[0], has_through_cells=found[1])
 
 
 def _refined(links: DataFrame, is_too_large: Column, recut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The links with those of too large cells cut again, or the same frame if there are none."""
     large = links.groupBy("cell").agg(is_too_large.alias("is_too_large")).where("is_too_large")
-    if large.isEmpty():
+    large, count = materialize_measured(large)
+    if not count:
         return links
+    large = as_lookup(large, count)
     unchanged = links.join(large, "cell", "left_anti")
     return materialize(unchanged.unionByName(recut(links.join(large, "cell", "left_semi"))))
 
 
 def _with_label(links: DataFrame, node: Column, labels: DataFrame) -> DataFrame:
-    labelled = links.withColumn("_node", node).join(labels.toDF("_node", "_label"), "_node", "left")
+    labels = as_lookup(*materialize_measured(labels.toDF("_node", "_label")))
+    labelled = links.withColumn("_node", node).join(labels, "_node", "left")
     return labelled.withColumn("_label", F.coalesce("_label", "_node"))

@@ -115,12 +115,21 @@ class Search:
         raise SearchNotSettledError(f"Routes still improve after {allowed} passes; raise {limits.SEARCH_PASSES.key}")
 
     def _placed(self, frontier: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
-        """The seeds and targets of one pass. Only the searches with a target in a dead end enter it."""
-        entering = self.cells.place(frontier, ~F.col("is_dead_end"))
+        """The seeds and targets of one pass.
+
+        Only the searches with a target in a dead end enter it. The same holds for a district with one entrance.
+        """
+        is_dead_end, is_entrance, members = F.col("is_dead_end"), F.col("is_entrance"), self.cells.members
         if targets is None:
-            return entering, None
-        wanted = self.cells.place(targets.join(frontier, SEARCH, "left_semi"), ~F.col("is_gate"))
-        doors = wanted.select(*SEARCH, "cell").distinct().join(self.cells.places(F.col("is_dead_end")), "cell")
+            return self.cells.place(frontier, ~is_dead_end), None
+        targets = targets.join(frontier, SEARCH, "left_semi")
+        wanted = self.cells.place(targets, ~F.col("is_gate"))
+        doors = wanted.select(*SEARCH, "cell").distinct().join(self.cells.places(is_dead_end), "cell")
+        if self.cells.has_through_cells:
+            districts = targets.join(members.where(~is_entrance), "node").select(*SEARCH, "district").distinct()
+            entrances = districts.join(members.where(is_entrance & ~is_dead_end), "district")
+            doors = doors.union(entrances.select(*doors.columns))
+        entering = self.cells.place(frontier, ~is_dead_end & ~is_entrance)
         return entering.unionByName(frontier.join(doors, LABEL_KEY)), wanted
 
     def _explored(self, seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
