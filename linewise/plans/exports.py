@@ -10,7 +10,7 @@ from linewise.operators.agencies import FEED, IS_SHARED, agency_feeds
 from linewise.relational.combine import as_lookup, union_all
 from linewise.runtime.parallel import task_count
 from linewise.runtime.scratch import materialize_measured
-from linewise.runtime.session import default_setting
+from linewise.runtime.session import temporary_setting
 from linewise.sources.csv_files import ROWS_PER_FILE, read_written_csv
 from linewise.sources.named_files import write_named_files
 from linewise.sources.schemas import FEED_TABLES, TABLE_SUFFIX, schema_of
@@ -44,7 +44,7 @@ def export_agency_feeds(spark: SparkSession, data_dir: str, output_dir: str | No
     tables, record_count = materialize_measured(tables, F.zeroifnull(F.sum("rows")))
     listing = write_named_files(_pieces(feed, tables, records, record_count), output, "feeds")
 
-    with default_setting(spark, _LISTING_TASKS, task_count(spark)):
+    with temporary_setting(spark, _LISTING_TASKS, task_count(spark)):
         measured = union_all(_measure_files(output, name, table) for name, table in feed.items())
     figures = ("row_count", "empty_fields", "total_chars")
     written = (

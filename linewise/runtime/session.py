@@ -38,13 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Within the block, give a setting that affects no result this value, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def temporary_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Within the block, give a setting that affects no result this value."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

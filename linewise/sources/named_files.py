@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.runtime import files
-from linewise.runtime.session import default_setting
+from linewise.runtime.session import temporary_setting
 from linewise.sources.store import Store, replacing
 
 # A piece, or the archive that it is made from, may be a whole file, so a number of rows does not bound a batch.
@@ -59,7 +59,7 @@ def write_named_files(pieces: DataFrame, store: Store, table: str) -> DataFrame:
     key = F.when(F.array_size("names") == 0, "").otherwise(F.to_json("names"))
     rows = pieces.select(key.alias("key"), "names", F.col("text").cast("binary"), "note")
     listing = rows.mapInArrow(write_partition, pieces.select("note").schema.toNullable().add("path", "string"))
-    with default_setting(store.spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+    with temporary_setting(store.spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
         replacing(listing).parquet(store.path(table))
     return store.spark.read.schema(listing.schema).parquet(f"{store.path(table)}/part-*.parquet")
 
