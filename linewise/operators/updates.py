@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linewise.operators.network import PAIR, travel_edges
-from linewise.operators.segments import SEGMENT_COLUMNS, trip_segments
-from linewise.relational.combine import sieved_semi_join, union_all
+from linewise.operators.segments import (
+    CALL_ORDER,
+    SEGMENT_COLUMNS,
+    trip_segments,
+    with_service_seconds,
+    with_trip_attributes,
+)
+from linewise.relational.combine import sieved, sieved_semi_join, union_all
+from linewise.relational.ordering import along, following
 from linewise.runtime.scratch import materialize
 
 CALL_KEY = ("trip_id", "stop_sequence")
@@ -16,6 +23,9 @@ CALL_VALUES = ("stop_id", "arrival_time", "departure_time")
 # Of two updates to one call, the one that is greater in these columns wins.
 PRECEDENCE = ("issued_at", "update_id")
 
+# The timetable before and after some updates, with what each of its segments adds to ``copies_change``.
+_SIGNS = {"before": -1, "after": 1}
+
 
 def is_valid_update() -> Column:
     """Whether an update names a call and says what to do with it. Never null."""
@@ -63,15 +73,31 @@ def corrected_segments(stop_times: DataFrame, trips: DataFrame, winners: DataFra
 
 def segment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct segment whose number of copies differs, with the difference as ``copies_change``."""
-    signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-    net = signed.groupBy(*SEGMENT_COLUMNS).agg(F.sum("sign").alias("copies_change"))
-    return net.where(F.col("copies_change") != 0)
+    return _net_changes(union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))]))
 
 
 def changes_by_updates(stop_times: DataFrame, trips: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ``segment_changes`` that the winners make, from the calls of the trips that they touch alone."""
-    calls = materialize(sieved_semi_join(stop_times, winners, ["trip_id"]))
-    return segment_changes(trip_segments(calls, trips), trip_segments(apply_updates(calls, winners), trips))
+    """The ``segment_changes`` that the winners make, from one pass along the trips that they may touch.
+
+    Old and new calls are sorted together, and each finds its successor in both versions of its trip. Only the
+    rides that differ go on to be joined to their trips and counted.
+    """
+    touched = winners.select("trip_id")
+    stored = materialize(sieved(stop_times.select(*CALL_KEY, *CALL_VALUES), touched, ["trip_id"])[0])
+    trips = sieved(trips, touched, ["trip_id"])[0]
+    old = stored.join(winners.select(*CALL_KEY, F.lit(False).alias("in_after")).distinct(), list(CALL_KEY), "left")
+    new = winners.where(~F.col("is_deleted")).select(*CALL_KEY, *CALL_VALUES, F.lit(False).alias("in_before"))
+    calls = union_all([old, new]).fillna(True, ["in_before", "in_after"]).where(F.isnotnull("trip_id"))
+
+    def with_arrivals(rows: DataFrame) -> DataFrame:
+        arrival = F.struct(F.col("stop_id").alias("to_stop_id"), F.col("arrival_time_sec").alias("end_time_sec"))
+        arrivals = {version: F.when(F.col(f"in_{version}"), arrival) for version in _SIGNS}
+        return with_service_seconds(rows).withColumns(arrivals)
+
+    successors = {f"next_{version}": following(version, skip_nulls=True) for version in _SIGNS}
+    sizes = union_all(rows.select("trip_id") for rows in (stored, touched, trips))
+    calls = along(calls, ["trip_id"], CALL_ORDER, successors, with_arrivals, sizes)
+    return _net_changes(with_trip_attributes(_differing_rides(calls), trips))
 
 
 def affected_pairs(changes: DataFrame) -> DataFrame:
@@ -93,3 +119,22 @@ def edges_before_and_after(stop_times: DataFrame, trips: DataFrame, winners: Dat
     new = corrected_segments(stop_times, trips, winners).withColumn("version", F.lit("after"))
     edges = materialize(travel_edges(union_all([old, new]), scope=["version"]))
     return edges.where(F.col("version") == "before"), edges.where(F.col("version") == "after")
+
+
+def _differing_rides(calls: DataFrame) -> DataFrame:
+    """The ride that leaves a call in each version, with that version's ``sign``, unless it is the same in both."""
+    ends = {version: F.when(F.col(f"in_{version}"), F.col(f"next_{version}")) for version in _SIGNS}
+    rides = [F.struct(ends[version].alias("end"), F.lit(sign).alias("sign")) for version, sign in _SIGNS.items()]
+    start = F.col("stop_id").alias("from_stop_id"), F.col("departure_time_sec").alias("start_time_sec")
+    return (
+        calls.where(~ends["before"].eqNullSafe(ends["after"]))
+        .select("trip_id", *start, F.inline(F.array(*rides)))
+        .select("trip_id", "from_stop_id", "start_time_sec", "end.*", "sign")
+        .where(F.isnotnull("to_stop_id"))
+        .withColumn("duration_sec", F.col("end_time_sec") - F.col("start_time_sec"))
+    )
+
+
+def _net_changes(signed: DataFrame) -> DataFrame:
+    net = signed.groupBy(*SEGMENT_COLUMNS).agg(F.sum("sign").alias("copies_change"))
+    return net.where(F.col("copies_change") != 0)

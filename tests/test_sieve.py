@@ -1,13 +1,20 @@
 """A few changes to a large table do not shuffle all of it, even where the changes cannot be broadcast."""
 
+import re
+
 import pytest
 
 from linewise.operators import updates
+from linewise.operators.segments import trip_segments
+from linewise.plans.inputs import calls_of
 from linewise.relational import combine
+from linewise.runtime import limits
+from linewise.runtime.scratch import materialize
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.store import Store
+from linewise.sources.tables import read_tables
 from tests.support.compare import assert_same_rows, most_shuffled_rows
-from tests.support.inputs import configured
+from tests.support.inputs import configured, lowered
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +50,25 @@ def test_edges_are_recomputed_without_shuffling_the_stored_segments(spark, tmp_p
     edges = updates.recomputed_edges(segments.read(), spark.createDataFrame([("A", "B")], "src string, dst string"))
     assert most_shuffled_rows(edges, capsys) < 100
     assert_same_rows(edges, [("A", "B", 62, "R", 1_998)])
+
+
+@pytest.fixture(scope="module")
+def corrected_feed(spark, dirty_dir):
+    trips, corrections = read_tables(spark, dirty_dir, "trips", "stop_time_updates")
+    return calls_of(spark, dirty_dir), trips, materialize(updates.latest_updates(corrections))
+
+
+def test_both_versions_of_a_corrected_trip_share_one_window(corrected_feed, capsys):
+    updates.changes_by_updates(*corrected_feed).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Window", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize(("words", "group_rows"), [(1 << 19, 1_000), (1, 8)], ids=["plain", "full sieve, long trips"])
+def test_the_changes_equal_those_between_two_whole_timetables(spark, corrected_feed, monkeypatch, words, group_rows):
+    calls, trips, winners = corrected_feed
+    before, after = (trip_segments(rows, trips) for rows in (calls, updates.apply_updates(calls, winners)))
+    expected = materialize(updates.segment_changes(before, after))
+    monkeypatch.setattr(combine, "_SIEVE_WORDS", words)
+    with lowered(spark, {limits.GROUP_ROWS: group_rows}):
+        assert_same_rows(updates.changes_by_updates(calls, trips, winners), expected)
+    assert not expected.isEmpty()
