@@ -14,8 +14,9 @@ from linewise.operators.graph.in_cell import UNREACHED, CellSearch, TimeIndex
 from linewise.operators.graph.search import Search
 from linewise.operators.journeys.questions import seeds_and_targets, service_layers, timed_questions, with_answers
 from linewise.operators.network import PAIR, Network
-from linewise.relational.combine import union_all
+from linewise.relational.combine import as_lookup, union_all
 from linewise.runtime import limits
+from linewise.runtime.scratch import materialize_measured
 
 
 def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network, dates: DataFrame) -> DataFrame:
@@ -24,33 +25,42 @@ def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network
     Travellers may wait without limit, change trains at a stop in no time, and walk at any time.
     """
     questions = timed_questions(requests, network.nodes)
-    links = union_all([_departure_boards(segments, service_layers(questions, dates)), network.walks])
-    size = F.coalesce(F.array_size("rides"), F.lit(1))
+    links = union_all([_departure_boards(segments, network.rides, service_layers(questions, dates)), network.walks])
+    size = F.coalesce(F.array_size("leaves"), F.lit(1))
     cells = Cutter(F.array(*PAIR), size, limits.CELL_RIDES.of(requests.sparkSession)).cut(links)
     arrivals = Search(cells, _explore, rank=("arrival_sec",)).to_targets(*seeds_and_targets(questions))
     return with_answers(questions, arrivals).select("request_id", "status", "start_sec", "arrival_sec")
 
 
-def _departure_boards(segments: DataFrame, layers: DataFrame) -> DataFrame:
-    """One row per stop pair, service and 24 hours, with at most one of its ``rides`` for each second."""
-    board = ["service_id", *PAIR]
+def _departure_boards(segments: DataFrame, edges: DataFrame, layers: DataFrame) -> DataFrame:
+    """One row per stop pair, service and 24 hours, with arrays of when each of its rides ``leaves`` and ``arrives``.
+
+    No row has more rides than a day has seconds: on the travel ``edges`` that have more segments than that, only
+    the fastest ride of each second is kept. All other rides are shuffled just once.
+    """
+    board = [*PAIR, "service_id"]
     rides = segments.where((F.col("duration_sec") >= 0) & (F.col("from_stop_id") != F.col("to_stop_id")))
+    rides = rides.select("from_stop_id", "to_stop_id", "service_id", "start_time_sec", "end_time_sec")
+    rides = rides.toDF(*board, "leaves", "arrives").join(layers, "service_id", "left_semi")
+    crowded, count = materialize_measured(edges.where(F.col("segment_count") > SECONDS_PER_DAY).select(*PAIR))
+    if count:
+        on_crowded, others = (rides.join(as_lookup(crowded, count), list(PAIR), how) for how in ("semi", "anti"))
+        rides = others.unionByName(on_crowded.groupBy(*board, "leaves").agg(F.min("arrives").alias("arrives")))
+    # Collecting sorts the rides, and a leading number spares that sort from comparing ids that begin alike.
     return (
-        rides.join(layers, "service_id", "left_semi")
-        .withColumnsRenamed({"from_stop_id": "src", "to_stop_id": "dst", "start_time_sec": "leaves"})
-        .groupBy(*board, "leaves")
-        .agg(F.min("end_time_sec").alias("arrives"))
-        .groupBy(*board, F.floor(F.col("leaves") / SECONDS_PER_DAY))
+        rides.withColumn("day", F.floor(F.col("leaves") / SECONDS_PER_DAY))
+        .repartition(*board, "day")
+        .groupBy(F.xxhash64(*board), *board, "day")
         .agg(F.collect_list(F.struct("leaves", "arrives")).alias("rides"))
         .join(layers, "service_id")
-        .select(*PAIR, "rides", "layers")
+        .select(*PAIR, "rides.leaves", "rides.arrives", "layers")
     )
 
 
 def _explore(rows: pa.Table) -> pa.Table:
     cell = CellSearch(rows)
     schedule, time = _Schedule(cell.links), cell.seeded("arrival_sec")
-    cell.spread(time, lambda tail, edge, head: schedule.arrival(edge, time[tail]))
+    cell.spread(time, lambda tail, edge, head: schedule.arrival(edge, time[tail], time[head]))
     slots = cell.reached_ends(time)
     return cell.labels(slots, {"arrival_sec": time[slots]})
 
@@ -60,10 +70,11 @@ class _Schedule:
 
     def __init__(self, links: pa.Table) -> None:
         self._walk = links["weight"].fill_null(UNREACHED).to_numpy()
-        rides = pc.list_flatten(links["rides"]).combine_chunks()
-        edge = pc.list_parent_indices(links["rides"]).to_numpy()
-        leaves, arrives = rides.field("leaves").to_numpy(), rides.field("arrives").to_numpy()
+        edge = pc.list_parent_indices(links["leaves"]).to_numpy()
+        leaves, arrives = (pc.list_flatten(links[name]).to_numpy() for name in ("leaves", "arrives"))
         self._index = TimeIndex(edge, leaves)
+        self._fastest_ride = np.full(len(links), UNREACHED)
+        np.minimum.at(self._fastest_ride, edge, arrives - leaves)
 
         # A later train may overtake, so each ride stands for the best arrival of itself and all after it.
         # Lifting every edge above those before it keeps that running minimum within the edge.
@@ -71,7 +82,14 @@ class _Schedule:
         best = np.minimum.accumulate((arrives[self._index.order] + lift)[::-1])[::-1] - lift
         self._best = np.append(best, UNREACHED)
 
-    def arrival(self, edge: np.ndarray, ready: np.ndarray) -> np.ndarray:
-        """When someone who is ready at the start of an edge reaches its end."""
-        ride = self._index.first(edge, ready)
-        return np.where(ride < self._index.end(edge), self._best[ride], ready + self._walk[edge])
+    def arrival(self, edge: np.ndarray, ready: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
+        """When someone who is ready at the start of an edge reaches its end.
+
+        Rides are looked up only where the fastest of them could arrive before the time ``to_beat``.
+        """
+        arrival = ready + self._walk[edge]
+        hopeful = np.flatnonzero(ready + self._fastest_ride[edge] < to_beat)
+        edge = edge[hopeful]
+        ride = self._index.first(edge, ready[hopeful])
+        arrival[hopeful] = np.where(ride < self._index.end(edge), self._best[ride], arrival[hopeful])
+        return arrival
