@@ -1,5 +1,5 @@
 """Journeys by the clock: which trains a traveller can really catch on the day of the request.
 
-The timetable is cut into cells like any other graph. Each requested date is a layer, so a task sees
-only the trips of one cell that matter on one day.
+The timetable is cut into cells like any other graph. Each requested date is a layer, so a search sees
+only the trips of one cell that matter on its day.
 """

@@ -2,94 +2,60 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.functions.clock import SECONDS_PER_DAY
+from linewise.operators.graph.cells import Cells
 from linewise.operators.graph.cutting import Cutter
-from linewise.operators.graph.in_cell import UNREACHED, CellSearch, TimeIndex
 from linewise.operators.graph.search import Search
+from linewise.operators.journeys.board_scan import scan_boards
+from linewise.operators.journeys.bundles import TIMES, bundled, unbundled
 from linewise.operators.journeys.questions import seeds_and_targets, service_layers, timed_questions, with_answers
 from linewise.operators.network import PAIR, Network
 from linewise.relational.combine import as_lookup, union_all
 from linewise.runtime import limits
 from linewise.runtime.scratch import materialize_measured
 
+_LINK = [*PAIR, "part"]
+
 
 def earliest_arrivals(requests: DataFrame, segments: DataFrame, network: Network, dates: DataFrame) -> DataFrame:
     """Per request, its ``start_sec`` and the earliest ``arrival_sec`` by the services of its UTC date.
 
-    Travellers may wait without limit, change trains at a stop in no time, and walk at any time.
+    Travellers may wait without limit, change trains at a stop in no time, and walk at any time. The segments
+    are read twice, so those of a large feed are best stored ``bundled``.
     """
     questions = timed_questions(requests, network.nodes)
-    links = union_all([_departure_boards(segments, network.rides, service_layers(questions, dates)), network.walks])
-    size = F.coalesce(F.array_size("leaves"), F.lit(1))
-    cells = Cutter(F.array(*PAIR), size, limits.CELL_RIDES.of(requests.sparkSession)).cut(links)
-    arrivals = Search(cells, _explore, rank=("arrival_sec",)).to_targets(*seeds_and_targets(questions))
+    cells = _cut(_departure_boards(segments, network.rides, service_layers(questions, dates)), network.walks)
+    search = Search(replace(cells, layers_at_once=True), scan_boards, rank=("arrival_sec",))
+    arrivals = search.to_targets(*seeds_and_targets(questions))
     return with_answers(questions, arrivals).select("request_id", "status", "start_sec", "arrival_sec")
 
 
 def _departure_boards(segments: DataFrame, edges: DataFrame, layers: DataFrame) -> DataFrame:
-    """One row per stop pair, service and 24 hours, with arrays of when each of its rides ``leaves`` and ``arrives``.
+    """The bundles that can be ridden on a requested day, with their ``layers`` and their ``part`` of the stop pair.
 
-    No row has more rides than a day has seconds: on the travel ``edges`` that have more segments than that, only
-    the fastest ride of each second is kept. All other rides are shuffled just once.
+    No part has more rides than a day has seconds. The travel ``edges`` that have more segments than that get a
+    part per service and 24 hours, and keep only the fastest ride of each second. All others are one part.
     """
-    board = [*PAIR, "service_id"]
-    rides = segments.where((F.col("duration_sec") >= 0) & (F.col("from_stop_id") != F.col("to_stop_id")))
-    rides = rides.select("from_stop_id", "to_stop_id", "service_id", "start_time_sec", "end_time_sec")
-    rides = rides.toDF(*board, "leaves", "arrives").join(layers, "service_id", "left_semi")
+    boards = bundled(segments).where(F.isnotnull("day") & (F.col("src") != F.col("dst"))).withColumn("part", F.lit(0))
     crowded, count = materialize_measured(edges.where(F.col("segment_count") > SECONDS_PER_DAY).select(*PAIR))
     if count:
-        on_crowded, others = (rides.join(as_lookup(crowded, count), list(PAIR), how) for how in ("semi", "anti"))
-        rides = others.unionByName(on_crowded.groupBy(*board, "leaves").agg(F.min("arrives").alias("arrives")))
-    # Collecting sorts the rides, and a leading number spares that sort from comparing ids that begin alike.
-    return (
-        rides.withColumn("day", F.floor(F.col("leaves") / SECONDS_PER_DAY))
-        .repartition(*board, "day")
-        .groupBy(F.xxhash64(*board), *board, "day")
-        .agg(F.collect_list(F.struct("leaves", "arrives")).alias("rides"))
-        .join(layers, "service_id")
-        .select(*PAIR, "rides.leaves", "rides.arrives", "layers")
-    )
-
-
-def _explore(rows: pa.Table) -> pa.Table:
-    cell = CellSearch(rows)
-    schedule, time = _Schedule(cell.links), cell.seeded("arrival_sec")
-    cell.spread(time, lambda tail, edge, head: schedule.arrival(edge, time[tail], time[head]))
-    slots = cell.reached_ends(time)
-    return cell.labels(slots, {"arrival_sec": time[slots]})
-
-
-class _Schedule:
-    """The rides and walks of a cell's edges, indexed for lookup by edge and time."""
-
-    def __init__(self, links: pa.Table) -> None:
-        self._walk = links["weight"].fill_null(UNREACHED).to_numpy()
-        edge = pc.list_parent_indices(links["leaves"]).to_numpy()
-        leaves, arrives = (pc.list_flatten(links[name]).to_numpy() for name in ("leaves", "arrives"))
-        self._index = TimeIndex(edge, leaves)
-        self._fastest_ride = np.full(len(links), UNREACHED)
-        np.minimum.at(self._fastest_ride, edge, arrives - leaves)
-
-        # A later train may overtake, so each ride stands for the best arrival of itself and all after it.
-        # Lifting every edge above those before it keeps that running minimum within the edge.
-        lift = edge * (arrives.max(initial=0) - arrives.min(initial=0) + 1)
-        best = np.minimum.accumulate((arrives[self._index.order] + lift)[::-1])[::-1] - lift
-        self._best = np.append(best, UNREACHED)
-
-    def arrival(self, edge: np.ndarray, ready: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
-        """When someone who is ready at the start of an edge reaches its end.
-
-        Rides are looked up only where the fastest of them could arrive before the time ``to_beat``.
-        """
-        arrival = ready + self._walk[edge]
-        hopeful = np.flatnonzero(ready + self._fastest_ride[edge] < to_beat)
-        edge = edge[hopeful]
-        ride = self._index.first(edge, ready[hopeful])
-        arrival[hopeful] = np.where(ride < self._index.end(edge), self._best[ride], arrival[hopeful])
-        return arrival
+        on_crowded, others = (boards.join(as_lookup(crowded, count), list(PAIR), how) for how in ("semi", "anti"))
+        seconds = unbundled(on_crowded).groupBy("from_stop_id", "to_stop_id", "service_id", "start_time_sec")
+        fastest = seconds.agg(F.min("end_time_sec").alias("end_time_sec"), F.lit(None).cast("string").alias("route_id"))
+        boards = others.unionByName(bundled(fastest).withColumn("part", F.xxhash64("service_id", "day")))
+    return boards.join(layers, "service_id").select(*_LINK, *TIMES, "layers")
+
+
+def _cut(boards: DataFrame, walks: DataFrame) -> Cells:
+    """Cutting rewrites its links several times, so it gets only their sizes, and the times join them afterwards."""
+    sizes = boards.groupBy(*_LINK).agg(F.sum(F.array_size("leaves")).alias("size"))
+    cutter = Cutter(F.array(*PAIR), F.coalesce("size", F.lit(1)), limits.CELL_RIDES.of(boards.sparkSession))
+    cells = cutter.cut(union_all([sizes, walks]))
+    links, is_walk = cells.marked_links(), F.isnull("size")
+    ridden = boards.join(links.where(~is_walk).hint("shuffle_hash"), _LINK)
+    return cells.with_links(union_all([ridden, links.where(is_walk)]).drop("part", "size"))
