load_feed_folder: find CSV headers without sorting the lines

Symptom: Loading CSV made every task sort all its lines, each with its file's path, which spills once splits are large.
Evidence: The header was the minimum of a struct, which Spark finds by sorting; on 6 million calls that stage held 134 MB in a task, and no other more than 53 MB.
Fix: The pass that already summarises stretches of lines notes their first filled line, and two numeric minima over those summaries locate the header.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1390 -> 1267 s, shuffle 0.51 -> 0.52 GB, spill 0.27 -> 0.00 GB, read 15.54 -> 14.21 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 973 -> 201 MB; at 6 GB of input CPU 5619 -> 5505 s, shuffle 2.89 -> 2.90 GB, spill 1.48 -> 0.00 GB, read 93.12 -> 85.17 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 1394 -> 1202 s, shuffle 0.52 -> 0.52 GB, spill 0.28 -> 0.00 GB, read 16.10 -> 14.70 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 973 -> 201 MB.

@@ -48,12 +48,13 @@ def parse_lines(lines: DataFrame) -> DataFrame | None:
 
     Of columns with the same name the first counts.
     """
+    lines = lines.withColumn("stretch", F.xxhash64("file", "block", F.expr(f"number DIV {_STRETCH_LINES}")))
+    stretches, has_breaks = materialize_measured(_stretches(lines), F.bool_or("from_outside"))
+    records = _records(lines, stretches.drop("first_filled"), has_breaks).where(_is_filled())
+
     line = F.col("line")
     record = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
-    records, fields = _records(lines).where(~line.isin("", "\r")), _fields(record).alias("fields")
-
-    first = F.min(F.struct("block", "number")).alias("first")
-    headers = materialize(records.groupBy("file").agg(first).select("file", "first.*"))
+    headers, fields = materialize(_header_keys(stretches)), _fields(record).alias("fields")
     spellings = records.join(headers, LINE_KEY, "left_semi").select(fields).distinct().take(2)
     if len(spellings) > 1:
         raise UnreadableCsvError(f"One table has the headers {spellings[0].fields} and {spellings[1].fields}")
@@ -64,17 +65,31 @@ def parse_lines(lines: DataFrame) -> DataFrame | None:
     return records.join(headers, LINE_KEY, "left_anti").select(fields).select(*columns)
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each stretch as one step, with the number of its first line that is not empty as ``first_filled``."""
+    summary = {"number": F.min, "from_outside": F.bool_or, "from_inside": F.bool_and, "first_filled": F.min}
+    lines = _with_ends(lines).withColumn("first_filled", F.when(_is_filled(), F.col("number")))
+    stretches = lines.groupBy("file", "block", "stretch")
+    return stretches.agg(*[aggregate(name).alias(name) for name, aggregate in summary.items()])
+
+
+def _header_keys(stretches: DataFrame) -> DataFrame:
+    """The ``LINE_KEY`` of each file's first record, which begins on the first line that is not empty."""
+    # Two minima of numbers, because Spark sorts all its input to find the minimum of a struct.
+    blocks = stretches.dropna(subset="first_filled").groupBy("file", "block").agg(F.min("first_filled").alias("number"))
+    return blocks.groupBy("file").agg(F.min("block").alias("block"), F.min_by("number", "block").alias("number"))
+
+
+def _records(lines: DataFrame, stretches: DataFrame, has_breaks: bool) -> DataFrame:
     """One ``line`` per record.
 
     A stretch in which no line opens a field is a single step, whatever the order of its lines: it ends
     inside a field only if it begins there and no line closes it. If it begins outside, its lines are records.
     """
-    lines = lines.withColumn("stretch", F.xxhash64("file", "block", F.expr(f"number DIV {_STRETCH_LINES}")))
-    summary = {"number": F.min, "from_outside": F.bool_or, "from_inside": F.bool_and}
-    stretches = _with_ends(lines).groupBy("file", "block", "stretch")
-    stretches = stretches.agg(*[aggregate(name).alias(name) for name, aggregate in summary.items()])
-    stretches, has_breaks = materialize_measured(stretches, F.bool_or("from_outside"))
     if not has_breaks:
         return lines
     opening = lines.join(materialize(stretches.where("from_outside").select("stretch")), "stretch", "left_semi")

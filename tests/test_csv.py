@@ -57,6 +57,36 @@ def test_any_text_is_read_as_the_standard_library_reads_it(spark, bodies, block_
     assert_same_rows(table, [[field or None for field in [*record, "", ""][:3]] for record in records])
 
 
+@pytest.mark.parametrize("block_lines", [7, 1_000])
+def test_the_header_is_the_first_record_however_many_empty_lines_precede_it(spark, block_lines):
+    files = {
+        "late": [*["", "\r"] * 150, "a,b", "1,", "", "a,b", "1,"],
+        "early": ["a,b\r", ",2"],
+        "header only": ["", "a,b"],
+        "empty": ["", "\r"],
+    }
+    lines = [
+        (file, number // block_lines, number % block_lines, line)
+        for file, texts in files.items()
+        for number, line in enumerate(texts)
+    ]
+    stored = materialize(spark.createDataFrame(lines[::-1], [*LINE_KEY, "line"]))
+    assert_same_rows(parse_lines(stored), [("1", None), ("a", "b"), ("1", None), (None, "2")])
+    assert parse_lines(stored.where("file = 'empty'")) is None
+
+
+def test_finding_the_header_sorts_nothing(spark, tmp_path, monkeypatch, capsys):
+    def explaining_materialize(frame):
+        frame.explain()
+        return materialize(frame)
+
+    (tmp_path / "table.txt").write_text("a,b\n1,2\n")
+    monkeypatch.setattr(csv_records, "materialize", explaining_materialize)
+    assert_same_rows(read_csv(spark, str(tmp_path / "table.txt")), [("1", "2")])
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "Sort" not in plans
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     for header in ("a,b", "b,a"):
         (tmp_path / f"{header[0]}.csv").write_text(header)
