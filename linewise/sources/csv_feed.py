ingest_large_archive: store the lines of a ZIP file without sorting them

Symptom: Each task held its whole share of the inflated text in memory, so a larger archive spills.
Evidence: Writing one folder per member made Spark sort all lines first; on 6 million calls that stage held 151 MB in a task, the most of the job.
Fix: A task keeps a file open per member and writes lines as they come; it falls back to sorting only once 16 are open.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2057 -> 2036 s, shuffle 4.20 -> 4.16 GB, spill 1.29 -> 0.00 GB, read 22.06 -> 20.43 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 10188 -> 9246 s, shuffle 26.63 -> 26.68 GB, spill 9.99 -> 0.00 GB, read 135.84 -> 123.30 GB, longest task 94 -> 94 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 2305 -> 2121 s, shuffle 5.83 -> 5.79 GB, spill 1.50 -> 0.11 GB, read 24.76 -> 23.11 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 772 -> 1309 MB.

@@ -11,11 +11,15 @@ from linewise.functions.text import column_named, parse_as
 from linewise.runtime import files
 from linewise.runtime.parallel import concurrently, task_count
 from linewise.runtime.scratch import materialize_measured
+from linewise.runtime.session import temporary_setting
 from linewise.sources import archives
 from linewise.sources.csv_files import read_written_csv, write_csv
 from linewise.sources.csv_records import parse_lines, read_csv
 from linewise.sources.schemas import CLEANED_SUFFIX, COLUMN_TYPES, TABLE_SUFFIX
 
+# A task that may keep a file open for each member need not sort its lines by member. It sorts only past this many.
+_OPEN_MEMBERS = 16
+
 
 class UnreadableFeedError(ValueError):
     """A feed's ZIP file is damaged."""
@@ -66,8 +70,9 @@ def _zipped_tables(spark: SparkSession, path: str) -> dict[str, DataFrame | None
     """One task inflates each member, which cannot be shared out. All tasks then split and parse the blocks of text."""
     blocks = archives.text_blocks(spark, path).repartition(task_count(spark), "file", "block")
     lines = blocks.select("file", "block", "intact", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    findings = F.struct(F.collect_set("file"), F.bool_and("intact"))
-    lines, (members, is_intact) = materialize_measured(lines.withColumn("folder", F.hash("file")), findings, "folder")
+    lines, findings = lines.withColumn("folder", F.hash("file")), F.struct(F.collect_set("file"), F.bool_and("intact"))
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_MEMBERS):
+        lines, (members, is_intact) = materialize_measured(lines, findings, "folder")
     if not is_intact:
         raise UnreadableFeedError(f"{path} is not an intact ZIP file")
     lines = lines.drop("intact")

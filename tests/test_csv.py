@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linewise.runtime import limits
-from linewise.runtime.scratch import materialize
-from linewise.sources import csv_records
+from linewise.runtime.scratch import materialize, materialize_measured
+from linewise.sources import csv_feed, csv_records
 from linewise.sources.archives import text_blocks
 from linewise.sources.csv_feed import UnreadableFeedError, read_feed
 from linewise.sources.csv_files import read_written_csv, write_csv
@@ -136,6 +136,32 @@ def test_several_tasks_parse_one_member_of_a_zip_file(spark, tmp_path):
     assert calls.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_the_lines_of_a_zip_file_are_stored_without_a_sort(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def explaining_materialize(lines, measure, folder):
+        lines.limit(0).write.partitionBy(folder).saveAsTable("zip_lines", path=str(tmp_path / "lines"))
+        plans.append(spark.sql("EXPLAIN INSERT INTO zip_lines BY NAME SELECT * FROM {lines}", lines=lines).first().plan)
+        spark.sql("DROP TABLE zip_lines")
+        return materialize_measured(lines, measure, folder)
+
+    (tmp_path / "feed.zip").write_bytes(zipped({"a.txt": "a\n1\n"}))
+    monkeypatch.setattr(csv_feed, "materialize_measured", explaining_materialize)
+    assert_same_rows(read_feed(spark, str(tmp_path / "feed.zip"))["a"], [("1",)])
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+
+
+def test_a_task_may_meet_more_members_than_it_keeps_files_open(spark, tmp_path, monkeypatch):
+    members = {f"{name}.txt": "a,b\n" + f'{name},\n\n,"two\nlines"\n' * 30 for name in "xyz"}
+    (tmp_path / "feed.zip").write_bytes(zipped(members | {"empty.txt": ""}))
+    monkeypatch.setattr(csv_feed, "_OPEN_MEMBERS", 2)
+    with lowered(spark, {limits.TEXT_BLOCK_BYTES: 20}):
+        feed = read_feed(spark, str(tmp_path / "feed.zip"))
+    assert sorted(feed) == ["x", "y", "z"]
+    for name, rows in feed.items():
+        assert_same_rows(rows, [(name, None), (None, "two\nlines")] * 30)
+
+
 @pytest.mark.parametrize("split_bytes", [5_000, 1 << 20])
 def test_only_the_lines_around_a_multi_line_record_are_written_again(spark, tmp_path, monkeypatch, split_bytes):
     records = [(str(number), 'say "hi", twice' if number % 7 else "plain") for number in range(10_000)]
