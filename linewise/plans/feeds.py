ingest_large_archive: sort the calls in more partitions as they grow

Symptom: Building the stored segments sorted all calls in the session's fixed number of partitions, so each task's share grew with the feed until it spilled.
Evidence: That stage held 38 MB in a task on 600,000 calls and 86 MB on 6 million, in 12 shuffle partitions both times.
Fix: The store counts its calls and, where the session has too few partitions, takes one per maxGroupRows calls for this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2057 -> 2036 s, shuffle 4.20 -> 4.16 GB, spill 1.29 -> 0.00 GB, read 22.06 -> 20.43 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 10188 -> 9246 s, shuffle 26.63 -> 26.68 GB, spill 9.99 -> 0.00 GB, read 135.84 -> 123.30 GB, longest task 94 -> 94 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 2305 -> 2121 s, shuffle 5.83 -> 5.79 GB, spill 1.50 -> 0.11 GB, read 24.76 -> 23.11 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 772 -> 1309 MB.

@@ -16,6 +16,7 @@ from linewise.plans.inputs import calls_of, segments_of
 from linewise.relational.combine import small_table, union_all
 from linewise.runtime.parallel import concurrently, spread
 from linewise.runtime.scratch import materialize
+from linewise.runtime.session import enough_partitions
 from linewise.sources.csv_feed import read_cleaned, read_feed, write_cleaned
 from linewise.sources.schemas import STORED_TABLES, schema_of
 from linewise.sources.store import MissingTableError, Store
@@ -157,7 +158,8 @@ def build_store(feed: Mapping[str, DataFrame], store: Store, tables: Sequence[st
     if not {"stop_times", "trips"} <= feed.keys():
         raise MissingTableError("Segments need both stop_times and trips, and the feed lacks one of them")
     sources = {**feed, **store_tables(feed, store, tables)}
-    trips = with_declared_columns(sources["trips"], "trips")
-    segments = store.write("trip_segments", trip_segments(sources["stop_times"], trips))
+    calls, trips = sources["stop_times"], with_declared_columns(sources["trips"], "trips")
+    with enough_partitions(store.spark, calls.count()):
+        segments = store.write("trip_segments", trip_segments(calls, trips))
     log.info("Stored segments in %s, for example:\n%s", store.root, "\n".join(map(str, segments.take(5))))
     return segments

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from linewise.runtime import limits
+
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 RECOMMENDED_SETTINGS = {
@@ -49,3 +52,9 @@ def temporary_setting(spark: SparkSession, key: str, value: int) -> Iterator[Non
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def enough_partitions(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within the block, raise the number of shuffle partitions if it is too low for tasks to sort so many rows."""
+    key, needed = "spark.sql.shuffle.partitions", math.ceil(rows / limits.GROUP_ROWS.of(spark))
+    return temporary_setting(spark, key, max(needed, int(spark.conf.get(key))))

@@ -1,8 +1,13 @@
 """Taking one zipped feed to cleaned files and a store."""
 
+import pytest
+
+from linewise.operators.segments import trip_segments
 from linewise.plans import feeds
+from linewise.runtime import limits
+from linewise.sources.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.inputs import zipped
+from tests.support.inputs import configured, lowered, table, zipped
 
 
 def test_stored_tables_are_cleaned_from_the_store_without_another_copy(spark, tmp_path, monkeypatch):
@@ -20,3 +25,17 @@ def test_stored_tables_are_cleaned_from_the_store_without_another_copy(spark, tm
     cleaned = report.where("stage = 'clean' AND table_name != 'trips'").select("column_name", "value_total")
     totals = {"trip_id": 2, "stop_id": 2, "stop_sequence": 3, "arrival_time": 16, "departure_time": 16, "zone.id": 1}
     assert_same_rows(cleaned, [*totals.items(), ("feed_start_date", 10)])
+
+
+@pytest.mark.parametrize(("trip_count", "files"), [(0, 1), (50, 4), (300, 10)])
+def test_more_calls_are_sorted_in_more_partitions(spark, tmp_path, trip_count, files):
+    calls = [(f"t{trip}", stop, 1) for trip in range(trip_count) for stop in ("A", "B", None)]
+    calls += [(None, "A", 1), (None, "B", 2), *calls[:2]]
+    trips = [(f"t{trip}", "R") for trip in range(trip_count)] + [("t0", None), (None, "R")]
+    feed = {"stop_times": table(spark, "stop_times", calls), "trips": table(spark, "trips", trips)}
+    settings = {"spark.sql.shuffle.partitions": 4, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, settings), lowered(spark, {limits.GROUP_ROWS: 100}):
+        segments = feeds.build_store(feed, Store(spark, str(tmp_path)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert len(segments.inputFiles()) == files
+    assert_same_rows(segments, trip_segments(feed["stop_times"], feed["trips"]))
