@@ -62,18 +62,22 @@ def with_trip_attributes(rows: DataFrame, trips: DataFrame, scope: Sequence[str]
     return rows.join(trips.select(*key, "route_id", "service_id", "direction_id"), key)
 
 
-def trip_segments(stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def trip_segments(
+    stop_times: DataFrame, trips: DataFrame, scope: Sequence[str] = (), all_small: bool = False
+) -> DataFrame:
     """One row per ride from a call to the next call of its trip.
 
     The duration runs from departure to the next arrival, so it leaves out time spent at stops. Null,
-    zero and negative durations stay; ``plausible_segments`` removes them.
+    zero and negative durations stay; ``plausible_segments`` removes them. A caller who knows that no trip is
+    too large for one task may say ``all_small``, which spares a scan of both tables and changes no result.
     """
     needed = {*scope, "trip_id", *CALL_ORDER, *TIME_COLUMNS}
     calls = stop_times.select(*[name for name in stop_times.columns if name in needed]).where(F.isnotnull("trip_id"))
     # The join normally shares the window's partitions. Counting the trips' rows too makes a much repeated
     # trip take the other path, whose join has its own shuffle that adaptive execution can split.
+    counted = union_all(rows.select(*scope, "trip_id") for rows in (calls, trips))
     rides = (
-        with_next_stop(calls, scope, sized_like=union_all(rows.select(*scope, "trip_id") for rows in (calls, trips)))
+        with_next_stop(calls, scope, sized_like=counted.limit(0) if all_small else counted)
         .where(F.col("to_stop_id").isNotNull())
         .select(
             *scope,

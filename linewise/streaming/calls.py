@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from linewise.functions.text import is_missing
 from linewise.operators.cleaning import is_high_missing
 from linewise.operators.quality import is_unreadable
 from linewise.operators.segments import CALL_ORDER, trip_segments, with_service_seconds
+from linewise.relational.ordering import large_groups
+from linewise.runtime import limits
 from linewise.sources.keyed_table import KeyedTable
 from linewise.sources.store import Store
 from linewise.streaming.job import StreamJob
@@ -41,7 +46,9 @@ class SegmentKeeper(StreamJob):
         """Log the calls and replace the segments of their trips."""
         rows = self.calls.append(batch, batch_id)
         if self.calls.share_of(batch_id) >= _REBUILD_SHARE:
-            self.segments.replace(trip_segments(self.calls.recall_all(rows, batch_id), self.trips), revision=batch_id)
+            calls = self.calls.recall_all(rows, batch_id)
+            all_small = not (self._has_much_repeated_trip or self.calls.may_exceed(batch_id, self._half_limit))
+            self.segments.replace(trip_segments(calls, self.trips, all_small=all_small), revision=batch_id)
         else:
             touched, calls = self.calls.recall(rows, batch_id)
             self.segments.update(trip_segments(calls, self.trips), cleared=touched, revision=batch_id)
@@ -50,6 +57,16 @@ class SegmentKeeper(StreamJob):
         """The current segments."""
         return self.segments.read()
 
+    @property
+    def _half_limit(self) -> int:
+        """A trip's calls and its rows in ``trips`` count together, so it is small if neither exceeds this."""
+        return math.ceil(limits.GROUP_ROWS.of(self.output.spark) / 2)
+
+    @cached_property
+    def _has_much_repeated_trip(self) -> bool:
+        """The trips are static, so one look serves every batch."""
+        return not large_groups(self.trips, ["trip_id"], self._half_limit).isEmpty()
+
 
 class StopMonitor(StreamJob):
     """Keeps ``stop_activity``: per stop, its calls, their faulty departure times, and its first and last departure."""

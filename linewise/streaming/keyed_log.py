@@ -14,7 +14,7 @@ from linewise.sources.store import Store
 
 @dataclass(frozen=True)
 class KeyedLog:
-    """Each batch's ``rows`` in hash buckets of the key, and an ``index`` of the batches that hold each key.
+    """Each batch's ``rows`` in hash buckets of the key, and an ``index`` of how many each batch has per key.
 
     The index is compacted like a counter in base ``fan_in``: the n-th batch merges the last ``fan_in ** k``
     batches, for the greatest k by which n divides, into one run with as many times more buckets. So the
@@ -46,6 +46,16 @@ class KeyedLog:
         own, total = (files.size_in_bytes(self.folder.spark, self.folder.path(name)) for name in names)
         return own / max(total, 1)
 
+    def may_exceed(self, batch_id: int, limit: int) -> bool:
+        """Whether a key may have more than ``limit`` rows in a stored batch and all earlier ones together.
+
+        Such a key has more than an even share of the limit in some batch. Parquet's statistics let Spark skip
+        every index file without such an entry, so usually no row is read. An entry without a count rules nothing out.
+        """
+        runs = [self.folder.path(f"index/{end}") for end, _ in self._runs(batch_id + 1)]
+        index = self.folder.spark.read.schema("row_count long").parquet(*runs, recursiveFileLookup=True)
+        return index.where(F.isnull("row_count") | (F.col("row_count") > limit // (batch_id + 1))).count() > 0
+
     def recall_all(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """A stored batch's ``rows`` and those of all earlier batches."""
         logged = self.folder.spark.read.schema(rows.withColumn("batch_id", F.lit(0).cast("long")).schema)
@@ -67,7 +77,8 @@ class KeyedLog:
         return keys, union_all(recalled).drop("bucket").join(keys, self.key, "left_semi")
 
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(self.key).dropna().distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        counts = rows.select(self.key).dropna().groupBy(self.key).agg(F.count("*").alias("row_count"))
+        return counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     def _runs(self, batches: int) -> list[tuple[int, int]]:
         """The runs that cover so many batches, newest first: after how many each ends, and how many it spans."""

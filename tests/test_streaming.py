@@ -6,6 +6,8 @@ from pyspark.errors import StreamingQueryException
 
 from linewise.operators.network import build_network
 from linewise.operators.segments import trip_segments
+from linewise.relational import ordering
+from linewise.runtime import limits
 from linewise.sources.store import Store
 from linewise.streaming.archives import ArchiveLoader
 from linewise.streaming.calls import SegmentKeeper, StopMonitor
@@ -15,7 +17,7 @@ from linewise.streaming.requests import DemandCounter, RouteAnswerer
 from linewise.streaming.updates import CorrectionTracker
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.dirty_feed import dirty_tables
-from tests.support.inputs import arrow_table, monday, table
+from tests.support.inputs import arrow_table, lowered, monday, table
 from tests.support.plain_archives import plain_archives
 
 FIRST_CALLS = [("t", "A", 1, "8:00:00", "8:00:00"), ("t", "C", 3, "8:05:00", ""), ("u", "A", 1), ("u", "B", 2)]
@@ -70,6 +72,37 @@ def test_only_a_large_share_of_all_calls_rebuilds_the_segments(spark, output, fo
     assert output.has(f"trip_segments/0000000001-{kind}")
 
 
+@pytest.mark.parametrize(("calls_per_batch", "listings", "is_large"), [(2, 2, False), (15, 1, True), (2, 30, True)])
+def test_a_rebuild_searches_the_calls_for_large_trips_only_if_there_may_be_one(
+    spark, output, monkeypatch, calls_per_batch, listings, is_large
+):
+    searches, large_groups = [], ordering.large_groups
+
+    def recording_large_groups(frame, *arguments):
+        searches.append((frame.count() > 0, large_groups(frame, *arguments).count() > 0))
+        return large_groups(frame, *arguments)
+
+    odd_calls = [(None, "A", 1), ("u", None, 1), ("u", "B", 2, "", "tbd"), ("unlisted", "A", 1)]
+    calls = [*odd_calls, *[("t", f"stop {number}", number) for number in range(calls_per_batch)]]
+    trips = table(spark, "trips", [("u", None), (None, "R"), *[("t", "R")] * listings])
+    job, expected = SegmentKeeper(output, trips), rows_of(trip_segments(table(spark, "stop_times", calls * 2), trips))
+    monkeypatch.setattr(ordering, "large_groups", recording_large_groups)
+    with lowered(spark, {limits.GROUP_ROWS: 20}):
+        for batch_id in range(2):
+            job.store_batch(job.transform(table(spark, "stop_times", calls)), batch_id)
+    assert searches[-1] == (is_large, is_large)
+    assert_same_rows(job.result(), expected)
+
+
+def test_the_index_never_overlooks_a_key_that_grew_over_several_batches(spark, output):
+    log = KeyedLog(output, "key", buckets=2, fan_in=2)
+    for batch_id, keys in enumerate([[1, 1, 2], [], [1, 1, *[None] * 9]]):
+        log.append(spark.createDataFrame([(key,) for key in keys], "key int"), batch_id)
+    assert log.may_exceed(2, 3) and not log.may_exceed(2, 6)
+    output.write("index/3", spark.createDataFrame([(1, 2, 0)], "key int, batch_id long, bucket long"), "bucket")
+    assert log.may_exceed(2, 6)
+
+
 def test_a_small_late_batch_reads_only_the_partitions_of_its_own_keys(spark, output):
     log = KeyedLog(output, "key", buckets=4, fan_in=2)
     for batch_id, keys in enumerate([range(40), range(40, 80), range(0), range(80, 120), range(40)]):
